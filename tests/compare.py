@@ -36,6 +36,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     found, expected = actual.toArrow(), run_sql(sql, data_dir)
+    assert expected.num_rows, "the tables do not exercise this statement"
     assert found.column_names == expected.column_names
     for got, want in zip(found.schema, expected.schema):
         assert got.type == want.type or pa.types.is_nested(want.type), f"{got} is not {want}"

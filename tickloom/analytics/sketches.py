@@ -78,8 +78,10 @@ def heavy_keys(messages: DataFrame, min_share: float = 0.015) -> DataFrame:
     )
     merged = f"approx_top_k_combine(sketch, {_KEYS_TRACKED})"
     top = f"approx_top_k_estimate({merged}, {math.ceil(1 / min_share)})"
+    # Merging no sketches is an error, and only a grouped aggregation has no row for no input.
     return (
-        sketches.agg(*named(top=top, total="sum(total)"))
+        sketches.groupBy(F.lit("all"))
+        .agg(*named(top=top, total="sum(total)"))
         .selectExpr("total", "inline(top) AS (message_key, messages)")
         .where(f"messages >= {min_share}D * total")
         .drop("total")

@@ -1,12 +1,11 @@
 """Upkeep of the point store: catching up, retention, downsampling and repair."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.dashboards import hourly_field_summaries
-from tickloom.functions.times import parse_duration
 from tickloom.operators.projection import named
 from tickloom.schemas import MEASUREMENT
 from tickloom.sinks.point_store import PointStore
@@ -15,7 +14,7 @@ from tickloom.storage import materialize
 from tickloom.transforms.points import arriving_points, as_points
 from tickloom.transforms.quotes import QUOTE_KEY, preferred_version, quotes_between, with_quote
 
-RETENTION = "7d"
+RETENTION = timedelta(days=7)
 
 
 def merge_backlog(store: PointStore, messages: DataFrame, measurement: str = MEASUREMENT) -> None:
@@ -23,9 +22,9 @@ def merge_backlog(store: PointStore, messages: DataFrame, measurement: str = MEA
     store.upsert(materialize(arriving_points(with_quote(messages), measurement), "backlog-points"))
 
 
-def enforce_retention(store: PointStore, now: datetime, retention: str = RETENTION) -> None:
+def enforce_retention(store: PointStore, now: datetime, retention: timedelta = RETENTION) -> None:
     """Remove the points that are older than `retention` at `now`, in every measurement."""
-    store.expire(now - parse_duration(retention))
+    store.expire(now - retention)
 
 
 def roll_up_hours(points: DataFrame, path: str) -> DataFrame:
@@ -43,14 +42,14 @@ def backfill_points(
     store: PointStore,
     archive: DataFrame,
     now: datetime,
-    retention: str = RETENTION,
+    retention: timedelta = RETENTION,
     measurement: str = MEASUREMENT,
 ) -> DataFrame:
     """Add the archived quotes of the retention period that have no point, and return those.
 
     Stored points are never rewritten, and a repeated run adds only what is still missing.
     """
-    start = now - parse_duration(retention)
+    start = now - retention
     store.table.recover()
     present = store.read_range(start, now).where(F.col("measurement") == measurement)
     candidates = quotes_between(archive, start, now).unionByName(

@@ -121,7 +121,8 @@ def _fit_line(training: DataFrame, target: str, features: Sequence[str]) -> Colu
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     examples = assembler.transform(training.withColumn("label", F.expr(target)))
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    terms = [f"({weight!r}D * {name})" for weight, name in zip(model.coefficients.tolist(), features)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"({weight!r}D * {name})" for weight, name in zip(weights, features)]
     return F.expr(" + ".join([f"({model.intercept!r}D)", *terms]))
 
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 LEAD_SYMBOL = "zorvanium"
+RETENTION = "7d"
 
 # When the archive and the point store end, and the topic's backlog begins.
 SNAPSHOT_TIME = datetime(2025, 2, 10)

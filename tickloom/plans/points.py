@@ -7,14 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.analytics.layers import reconcile, with_outcome
 from tickloom.functions.times import parse_duration
 from tickloom.jobs.archive import export_line_protocol
-from tickloom.jobs.points import (
-    RETENTION,
-    backfill_points,
-    enforce_retention,
-    merge_backlog,
-    roll_up_hours,
-)
-from tickloom.plans.defaults import SNAPSHOT_TIME
+from tickloom.jobs.points import backfill_points, enforce_retention, merge_backlog, roll_up_hours
+from tickloom.plans.defaults import RETENTION, SNAPSHOT_TIME
 from tickloom.schemas import POINT_KEY
 from tickloom.sinks.point_store import PointStore
 from tickloom.sources.tables import read_table
@@ -40,7 +34,7 @@ def points_retention(
 ) -> DataFrame:
     """Remove expired points from a copy of the store, and show what remains."""
     store = _copy_to_store(read_table(spark, data_dir, "quote_points"))
-    enforce_retention(store, now, retention)
+    enforce_retention(store, now, parse_duration(retention))
     return store.read()
 
 
@@ -49,7 +43,8 @@ def points_backfill(
 ) -> DataFrame:
     """Repair a copy of the store from the archive, and show the points that were added."""
     store = _copy_to_store(read_table(spark, data_dir, "quote_points"))
-    return backfill_points(store, read_table(spark, data_dir, "quote_archive"), now, retention)
+    archive = read_table(spark, data_dir, "quote_archive")
+    return backfill_points(store, archive, now, parse_duration(retention))
 
 
 def points_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
