@@ -24,7 +24,7 @@ FAR_TIMES = [
 ]
 BAD_TIMES = [None, "", "2025-02-30T00:00:00", "2025-02-09 10:00:00", "2025-02-09T10:00:00\n"]
 ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, -2.0]
-ODD_TEXTS = ["", "n/a", " 7 ", "1e2", "1.9", ".", "0x1p3", "-Inf", "4f", "99999999999", True, [1], 2]
+ODD_TEXTS = ["", "n/a", " 7 ", "1e2", "1.9", ".", "0x1p3", "-Inf", "4f", "9" * 11, True, [1], 2]
 JUNK = [None, b"", b" ", b"null", b"[]", b'{"symbol": "cut', b'{"symbol": "x"} 1', b'{"a": "\xff"}']
 
 
@@ -70,6 +70,8 @@ def _archive(rng: Random) -> list[dict]:
     rows = [_quote(rng, _grid_time(rng, -60, 0, 5)) for _ in range(1500)]
     rows += [_quote(rng, _grid_time(rng, -200, -160, 60)) for _ in range(200)]
     rows += [quote("pegged", at(hours=-hour)) for hour in range(40)]
+    rows += [quote("\tSteady", at(hours=-hour), 100.0 + hour % 7) for hour in range(121)]
+    rows += [quote("steady", at(), 1.0)]
     return rows + rng.sample(rows, 100) + [{}, {}]
 
 
@@ -83,7 +85,8 @@ def _messages(rng: Random, archive: list[dict]) -> list[dict]:
             for name, field in fields.items()
             if rng.random() > 0.02
         }
-        repeated = f'{{"symbol": 1, "RANK": {{"a": 1, "a": 2}},\n{json.dumps({"x": "[", **value})[1:]}'
+        members = json.dumps({"x": "[", **value})[1:]
+        repeated = '{"symbol": 1, "RANK": {"a": 1, "a": 2},\n' + members
         partition = rng.choice(list(offsets))
         offsets[partition] += _sometimes(rng, 1, [2, 64, 200])
         rows.append(
@@ -107,7 +110,7 @@ def _points(rng: Random, archive: list[dict]) -> list[dict]:
                 "symbol": row["symbol"],
                 "point_time": datetime.fromisoformat(row["timestamp"]),
             }
-            fields = {name: _sometimes(rng, row.get(name) or 0, [3], 0.02) for name in NUMERIC_FIELDS}
+            fields = {n: _sometimes(rng, row.get(n) or 0, [3], 0.02) for n in NUMERIC_FIELDS}
             points[tuple(identity.values())] = identity | fields
     return list(points.values())
 

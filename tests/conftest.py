@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.rows import write_tables
-from tickloom.operators.ordering import SLICE_WIDTH_SETTING
+from tickloom.operators.skew import BUSY_ROWS_SETTING, SLICE_WIDTH_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +39,13 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def slice_width(spark):
-    """Sets the width of time slices for one test."""
-    yield lambda width: spark.conf.set(SLICE_WIDTH_SETTING, width)
+def slice_assets(spark):
+    """For one test, cuts the assets with more than `busy_rows` rows into slices of `width`."""
+
+    def configure(width: str, busy_rows: int = 0) -> None:
+        spark.conf.set(SLICE_WIDTH_SETTING, width)
+        spark.conf.set(BUSY_ROWS_SETTING, busy_rows)
+
+    yield configure
     spark.conf.unset(SLICE_WIDTH_SETTING)
+    spark.conf.unset(BUSY_ROWS_SETTING)

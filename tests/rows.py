@@ -34,7 +34,11 @@ def quote(symbol: str | None, time: datetime | str | None, price=1.0, **fields)
 
 
 def message(
-    offset: int, value: dict | bytes | None, logged_at: datetime = START, partition: int = 0, key=None
+    offset: int,
+    value: dict | bytes | None,
+    logged_at: datetime = START,
+    partition: int = 0,
+    key: bytes | None = None,
 ) -> dict:
     return {
         "key": key,

@@ -11,8 +11,8 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.rows import START, at, frame, message, quote
 from tickloom.analytics.dashboards import field_series, panel_window_means
-from tickloom.analytics.indicators import max_drawdown
 from tickloom.analytics.market import cap_leaderboard
+from tickloom.analytics.risk import max_drawdown
 from tickloom.analytics.sketches import (
     CHANGE_QUANTILES,
     change_quantiles,
@@ -36,9 +36,10 @@ def sequential_swings(symbol, quotes):
             candidate = time, price
 
 
-@pytest.mark.parametrize("width", ["1m", "4m", "50m", "1w"])
-def test_swings_equal_a_sequential_walk_for_any_slices(spark, slice_width, width):
-    slice_width(width)
+@pytest.mark.parametrize("width", [None, "1m", "4m", "50m", "1w"])
+def test_swings_equal_a_sequential_walk_for_any_slices(spark, slice_assets, width):
+    if width:
+        slice_assets(width)
     rng, series = Random(1), {}
     for no in range(60):
         level, step, walk = 0.0, rng.choice([0.003, 0.02, 0.06]), []
@@ -54,9 +55,10 @@ def test_swings_equal_a_sequential_walk_for_any_slices(spark, slice_width, width
     )
 
 
-@pytest.mark.parametrize("width", ["1m", "3m", "1w"])
-def test_drawdown_takes_the_earliest_peak_and_trough(spark, slice_width, width):
-    slice_width(width)
+@pytest.mark.parametrize("width", [None, "1m", "3m", "1w"])
+def test_drawdown_takes_the_earliest_peak_and_trough(spark, slice_assets, width):
+    if width:
+        slice_assets(width)
     series = {"tied": [8, 10, 9, 10, 5, 7, 5, 10, 20, 10], "rising": [1, 1, 2], "sunk": [4, 1, 3]}
     rows = [quote(s, at(i), float(p)) for s, prices in series.items() for i, p in enumerate(prices)]
     assert_rows(

@@ -94,7 +94,8 @@ def test_a_bad_setting_is_named(variables, culprit):
 
 
 def test_kafka_records_become_messages_logged_in_utc(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    place = "partition int, offset long, timestamp timestamp"
+    schema = f"key binary, value binary, topic string, {place}"
     records = spark.createDataFrame([(b"k", b"v", "t", 2, 7, START.replace(tzinfo=UTC))], schema)
     assert_rows(from_kafka_records(records), [(b"k", b"v", "t", START, 2, 7)])
 

@@ -21,6 +21,8 @@ from tickloom.sinks.collection import FolderCollection
 from tickloom.sinks.point_store import PointStore
 from tickloom.sources.tables import read_table, stream_files
 from tickloom.streaming.archiver import Archiver
+from tickloom.transforms.points import arriving_points
+from tickloom.transforms.quotes import with_quote
 
 
 def point(symbol, time, price):
@@ -52,7 +54,8 @@ def test_an_incremental_refresh_adds_what_landed_whatever_its_time(spark, tmp_pa
 
     def refresh(run_no):
         job = IncrementalRefresh(spark, str(tmp_path), collection, run_no)
-        return job.catch_up(stream_files(spark, str(archive), QUOTE_SCHEMA)).select("symbol", "run_no")
+        documents = job.catch_up(stream_files(spark, str(archive), QUOTE_SCHEMA))
+        return documents.select("symbol", "run_no")
 
     land(archive, [quote("a", START)], QUOTE_SCHEMA)
     refresh(1)
@@ -79,6 +82,30 @@ def test_merging_a_backlog_again_changes_nothing(spark, store, awkward_dir):
     assert_rows(store.read(), once)
 
 
+def stored_rows(store):
+    return sum(pq.read_metadata(f).num_rows for f in Path(store.table.path).glob("on_date=*/part*"))
+
+
+def test_upserts_only_add_files_and_read_like_a_merge(spark, store, awkward_dir, tmp_path):
+    backlog = read_table(spark, awkward_dir, "quote_messages")
+    merged = PointStore(spark, str(tmp_path / "merged"))
+    merged.load(store.read())
+    merge_backlog(merged, backlog)
+    expected = rows_of(merged.read())
+
+    files = set(Path(store.table.path).rglob("*.parquet"))
+    for partitions in ("partition_no > 0", "partition_no < 7", "partition_no > 0"):
+        store.upsert(arriving_points(with_quote(backlog.where(partitions))))
+    assert files < set(Path(store.table.path).rglob("*.parquet"))
+    assert_rows(store.read(), expected)
+    assert_rows(store.read_range(START, at(90)), [r for r in expected if START <= r[2] < at(90)])
+
+    assert stored_rows(store) > len(expected)
+    store.compact()
+    assert stored_rows(store) == len(expected)
+    assert_rows(store.read(), expected)
+
+
 def test_retention_leaves_no_expired_point_in_any_file(spark, store, awkward_dir):
     merge_backlog(store, read_table(spark, awkward_dir, "quote_messages"))
     now, limit = at(30), at(30, days=-7)
@@ -152,7 +179,8 @@ def test_exported_lines_read_back_as_exactly_the_archived_quotes(spark, awkward_
     for row in run_sql(f"WITH {ARCHIVE} FROM timed", awkward_dir).to_pylist():
         if 1970 <= row["quote_time"].year <= 2261:
             fields = [(name, row[name] or 0) for name in sorted(NUMERIC_FIELDS)]
-            expected.append((row["symbol"], row["quote_time"], [f for f in fields if isfinite(f[1])]))
+            finite = [(name, value) for name, value in fields if isfinite(value)]
+            expected.append((row["symbol"], row["quote_time"], finite))
 
     found = []
     for series, nanos, rank_field, count, line in rows_of(line_protocol_export(spark, awkward_dir)):
@@ -160,7 +188,8 @@ def test_exported_lines_read_back_as_exactly_the_archived_quotes(spark, awkward_
         fields = [pair.split("=") for pair in pairs.split(",")]
         assert (series, nanos, count) == (head, int(time), len(fields))
         assert rank_field in pairs.split(",") and re.fullmatch(r"rank=-?\d+i", rank_field)
-        symbol = re.sub(r"\\([,= ])", r"\1", head.removeprefix(f"{MEASUREMENT},symbol="))
+        tag = head.removeprefix(f"{MEASUREMENT},symbol=")
+        symbol = re.sub(r"\\([,= ])", r"\1", tag).replace(r"\t", "\t")
         moment = datetime(1970, 1, 1) + timedelta(microseconds=nanos // 1000)
         found.append((symbol, moment, [(name, float(text.rstrip("i"))) for name, text in fields]))
     assert sorted(found) == sorted(expected)

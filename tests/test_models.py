@@ -129,7 +129,8 @@ def test_each_of_a_few_distinct_profiles_gets_its_own_cluster(spark, profiles):
     ]
     assets = cluster_assets(frame(spark, rows, QUOTE_SCHEMA)).toPandas()
     assert len(assets) == len(caps)
-    assert assets["cluster_no"].nunique() == len(assets.groupby(["log_cap", "cluster_no"])) == profiles
+    assert assets["cluster_no"].nunique() == profiles
+    assert len(assets.groupby(["log_cap", "cluster_no"])) == profiles
 
 
 def assert_best_factors(factors, returns):
@@ -199,4 +200,6 @@ def test_planted_anomalies_and_only_they_are_flagged(spark):
         for row in scores[scores["anomalous"]].itertuples()
     }
     assert flagged.pop((rows[100]["symbol"], rows[100]["timestamp"]))
-    assert flagged == {(rows[n]["symbol"], rows[n]["timestamp"]): f for n, (f, _) in planted.items()}
+    assert flagged == {
+        (rows[no]["symbol"], rows[no]["timestamp"]): figure for no, (figure, _) in planted.items()
+    }

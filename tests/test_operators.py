@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, frame
-from tickloom.functions.times import MINUTE, micros, period_no
+from tickloom.functions.times import MINUTE, WEEK, micros
 from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlated_series, correlation_links, pack_series
@@ -21,6 +21,7 @@ from tickloom.operators.ordering import Ordering
 from tickloom.operators.ranking import VALUES_PER_SLICE, exact_percentiles
 from tickloom.operators.running import Running, Span, with_running
 from tickloom.operators.runs import runs
+from tickloom.operators.skew import busy_keys
 from tickloom.operators.trailing import trailing_stats
 
 SCHEMA = "key string, time timestamp_ntz, x double"
@@ -39,9 +40,21 @@ def as_frame(spark, series):
     return frame(spark, [(key, *row) for key, rows in series.items() for row in rows], SCHEMA)
 
 
-@pytest.fixture(params=[1, 23, 10_000], ids="{}-minute slices".format)
-def ordering(spark, request):
-    return Ordering(["key"], ["time"], period_no("time", request.param * MINUTE))
+@pytest.fixture(params=[None, MINUTE, 3 * MINUTE, 23 * MINUTE, WEEK], ids="slices of {}".format)
+def width(request):
+    return request.param
+
+
+@pytest.fixture
+def ordering(spark, width):
+    return Ordering.by_time(["key"], "time", width)
+
+
+def test_only_keys_with_a_large_share_of_many_rows_are_busy(spark):
+    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 10 > 7 THEN NULL ELSE string(id % 1000) END"
+    rows = spark.range(300_000).selectExpr("id", f"{key} AS key")
+    assert busy_keys(rows, "key") == ["hot"]
+    assert busy_keys(rows.where("id < 3000"), "key") == []
 
 
 def test_running_figures(spark, ordering):
@@ -96,9 +109,7 @@ def test_runs(spark, ordering):
     assert_rows(result.select(*columns), expected)
 
 
-@pytest.mark.parametrize("width", ["1m", "23m", "1w"])
-def test_asof_join(spark, slice_width, width):
-    slice_width(width)
+def test_asof_join(spark, width):
     probes, series, max_age = random_series(4), random_series(5), 7 * MINUTE
     probes["unknown"], probes["sparse"] = probes["sparse"], probes["dense"]
     expected = []
@@ -107,22 +118,23 @@ def test_asof_join(spark, slice_width, width):
             fresh = [row for row in series.get(key, []) if time - max_age <= row[0] <= time]
             expected.append((key, time, x, *max(fresh, default=(None, None))))
     right = as_frame(spark, series).toDF("key", "then", "y")
-    assert_rows(asof_join(as_frame(spark, probes), right, ["key"], "time", "then", max_age), expected)
+    joined = asof_join(as_frame(spark, probes), right, ["key"], "time", "then", max_age, width)
+    assert_rows(joined, expected)
 
 
-@pytest.mark.parametrize("width", ["1m", "23m", "1w"])
 @pytest.mark.parametrize("own_rows", [True, False], ids=["at own rows", "at probes"])
-def test_trailing_stats(spark, slice_width, width, own_rows):
-    slice_width(width)
+def test_trailing_stats(spark, width, own_rows):
     series, window = random_series(6, values=[0.1, 0.2, 0.7] * 20 + [1e30]), timedelta(minutes=17)
     moments = series if own_rows else random_series(7)
     expected = []
     for key, rows in moments.items():
         for time, _ in rows:
             xs = [x for then, x in series[key] if time - window < then <= time]
-            expected.append((key, time, len(xs), *((fmean(xs), min(xs), max(xs)) if xs else [None] * 3)))
+            figures = (fmean(xs), min(xs), max(xs)) if xs else (None, None, None)
+            expected.append((key, time, len(xs), *figures))
     probes = None if own_rows else as_frame(spark, moments)
-    result = trailing_stats(as_frame(spark, series), ["key"], "time", "x", micros(window), probes)
+    rows = as_frame(spark, series)
+    result = trailing_stats(rows, ["key"], "time", "x", micros(window), width, probes)
     assert_rows(result.drop("x"), expected)
 
 
@@ -133,7 +145,8 @@ def test_exact_percentiles(spark):
         "tied": [3] * 19 + [4],
         "single": [-1],
     }
-    rows = frame(spark, [(k, v) for k, values in groups.items() for v in values], "k string, v bigint")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = frame(spark, pairs, "k string, v bigint")
     percents = {"p1": 1, "p50": 50, "p95": 95, "p96": 96, "p100": 100}
     expected = [
         (key, *(sorted(values)[ceil(p * len(values) / 100) - 1] for p in percents.values()))
@@ -197,7 +210,8 @@ def test_correlated_series(spark, gappy_series, block_size):
 
 
 def test_links_connect_what_the_pairs_connect(spark, gappy_series):
-    pairs = frame(spark, [pair[:2] for pair in brute_force_pairs(gappy_series)], "a string, b string")
+    names = [pair[:2] for pair in brute_force_pairs(gappy_series)]
+    pairs = frame(spark, names, "a string, b string")
     links = correlation_links(packed(spark, gappy_series), 0.7, 12, block_size=14)
     assert links.count() < pairs.count()
     assert_rows(

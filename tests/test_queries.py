@@ -36,14 +36,19 @@ STATEMENTS = {
     "panel_window_means": dashboards_sql.PANEL_WINDOW_MEANS,
     "panel_view_last_value": dashboards_sql.VIEW_LAST_VALUES,
     "panel_view_range_stats": dashboards_sql.VIEW_RANGE_STATS,
+    "panel_audit": dashboards_sql.PANEL_PROBLEMS,
     "chart_downsample": dashboards_sql.DOWNSAMPLED_PRICES,
     "poll_health": ingest_sql.POLL_HEALTH,
     "delivery_counts": ingest_sql.DELIVERY_COUNTS,
     "topic_partition_audit": ingest_sql.PARTITION_AUDIT,
     "ingest_lag": ingest_sql.INGEST_LAG,
+    "message_resends": ingest_sql.MESSAGE_RESENDS,
+    "producer_clocks": ingest_sql.PRODUCER_CLOCKS,
     "field_quality_profile": ingest_sql.FIELD_QUALITY,
     "message_schema_drift": ingest_sql.SCHEMA_DRIFT,
     "quote_rule_violations": archive_sql.RULE_VIOLATIONS,
+    "symbol_variants": archive_sql.SYMBOL_VARIANTS,
+    "feed_coverage": archive_sql.FEED_COVERAGE,
     "feed_gaps": archive_sql.FEED_GAPS,
     "frozen_prices": archive_sql.FROZEN_PRICES,
     "price_spikes": archive_sql.PRICE_SPIKES,
@@ -60,12 +65,15 @@ STATEMENTS = {
     "trailing_24h_stats": prices_sql.TRAILING_PRICE_STATS,
     "realized_volatility": prices_sql.REALIZED_VOLATILITY,
     "max_drawdown": prices_sql.MAX_DRAWDOWN,
+    "value_at_risk": prices_sql.VALUE_AT_RISK,
+    "bollinger_bands": prices_sql.BOLLINGER_BANDS,
     "macd_signals": prices_sql.MACD,
     "relative_strength": prices_sql.RELATIVE_STRENGTH,
     "price_swings": prices_sql.PRICE_SWINGS,
     "daily_top_movers": market_sql.TOP_MOVERS,
     "market_cap_leaderboard": market_sql.CAP_LEADERBOARD,
     "market_rollup": market_sql.MARKET_ROLLUP,
+    "market_concentration": market_sql.MARKET_CONCENTRATION,
     "cap_weighted_index": market_sql.CAP_WEIGHTED_INDEX,
     "cross_rates": market_sql.CROSS_RATES,
     "beta_to_lead": market_sql.BETA_TO_LEAD,
@@ -81,6 +89,18 @@ STATEMENTS = {
     "stream_delivery_match": live_sql.DELIVERY_OUTCOMES,
 }
 
+SLICING_BUSY_ASSETS = [
+    "change_24h_check",
+    "frozen_prices",
+    "max_drawdown",
+    "price_spikes",
+    "price_swings",
+    "rank_spells",
+    "supply_history",
+    "time_weighted_price",
+    "trailing_24h_stats",
+]
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql_on_the_sample(spark, sample_dir, name):
@@ -92,6 +112,12 @@ def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", SLICING_BUSY_ASSETS)
+def test_query_matches_its_sql_when_some_assets_are_sliced(spark, awkward_dir, slice_assets, name):
+    slice_assets("25m", busy_rows=240)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

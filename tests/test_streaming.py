@@ -17,7 +17,7 @@ from tickloom.plans.layers import micro_batch_counts
 from tickloom.schemas import ARRIVAL, MESSAGE_ID, MESSAGE_SCHEMA, POLL_SCHEMA, REPORT_SCHEMA
 from tickloom.sinks.point_sender import PointSender
 from tickloom.sources.tables import read_table, stream_files
-from tickloom.sources.topic import FolderTopic
+from tickloom.sources.topic import FolderTopic, KafkaTopic
 from tickloom.streaming.alerts import PriceJumps, RangeBreakouts
 from tickloom.streaming.archiver import Archiver
 from tickloom.streaming.boards import FeedSessions, LatestQuotes, SlidingStats
@@ -158,7 +158,14 @@ def test_the_publisher_reports_deliveries_and_failed_polls(spark, home, tmp_path
     stream = Feed(spark, tmp_path / "polls", POLL_SCHEMA).after(polls)
     Publisher(spark, home, FolderTopic(f"{home}/topic")).catch_up(stream)
     assert "'failed_polls': 2, 'failed_statuses': ['429', 'timeout']" in caplog.text
-    assert "'delivered': 2" in caplog.text
+    assert "'delivered': 2, 'failed': 0" in caplog.text
+
+
+def test_the_publisher_counts_the_messages_that_it_could_not_send(spark, home, tmp_path, caplog):
+    stream = Feed(spark, tmp_path / "polls", POLL_SCHEMA).after([poll(1, [{"id": "a"}, {}])])
+    with pytest.raises(StreamingQueryException):
+        Publisher(spark, home, KafkaTopic(servers="")).catch_up(stream)
+    assert "'delivered': 0, 'failed': 2" in caplog.text
 
 
 def test_the_console_view_prints_its_schema_and_stores_nothing(spark, home, feed, capsys):
@@ -217,7 +224,8 @@ class TestSpeedLayer:
 
     def test_points_are_sent_in_groups(self, spark, home, feed, tmp_path):
         (outbox := tmp_path / "outbox").mkdir()
-        SpeedLayer(spark, home, sender=self.sender(outbox)).catch_up(feed.after(self.quotes(45) * 2))
+        job = SpeedLayer(spark, home, sender=self.sender(outbox))
+        job.catch_up(feed.after(self.quotes(45) * 2))
         groups = [file.read_text().split("\n") for file in outbox.iterdir()]
         assert sorted(map(len, groups)) == [5, 20, 20]
         assert len({line for group in groups for line in group}) == 45
@@ -243,6 +251,14 @@ class TestSpeedLayer:
         assert "batch 0 has 0 records" in caplog.text
         assert not Path(home, "points").exists()
 
+    def test_rewritten_points_are_compacted_between_batches(self, spark, home, feed):
+        job, stored = SpeedLayer(spark, home, upkeep_every=2), []
+        for no in range(3):
+            points = job.catch_up(feed.after([message(no, quote("a", START, float(no)))]))
+            assert_rows(points.select("priceUsd"), [(float(no),)])
+            stored.append(job.store.table.read().count())
+        assert stored == [1, 2, 1]
+
     def test_expired_dates_are_removed_between_batches(self, spark, home, feed):
         now = datetime.now(UTC).replace(tzinfo=None)
         rows = [message(age, quote("a", now - timedelta(days=age))) for age in (6, 9)]

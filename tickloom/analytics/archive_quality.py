@@ -1,22 +1,22 @@
 """Checks of archived quotes: impossible figures, outages, and stale or stray prices."""
 
+import string
 from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite_or_null, is_finite
-from tickloom.functions.times import DAY, HOUR, MINUTE, micros, micros_between, period_no
+from tickloom.functions.numbers import finite_or_null, is_finite, is_positive
+from tickloom.functions.times import DAY, HOUR, MINUTE, micros, micros_between
 from tickloom.operators.asof import asof_join
 from tickloom.operators.neighbours import with_neighbours
-from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
 from tickloom.operators.runs import runs
-from tickloom.storage import materialize
-from tickloom.transforms.prices import by_quote_time, price_series
-from tickloom.transforms.quotes import QUOTE_KEY, priced_quotes, timed_quotes
+from tickloom.transforms.prices import highest_prices
+from tickloom.transforms.quotes import QUOTE_KEY, timed_quotes
+from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
 
 # Each rule's name, the fields that must be finite to check it, and when it is broken.
 QUOTE_RULES = {
@@ -38,8 +38,57 @@ def rule_violations(quotes: DataFrame) -> DataFrame:
         checked = reduce(and_, map(is_finite, fields))
         counts = named(checked=F.count_if(checked), violations=F.count_if(checked & F.expr(broken)))
         tallies.append(F.struct(F.lit(rule).alias("rule"), *counts))
-    per_symbol = quotes.where("symbol <> ''").groupBy("symbol").agg(F.array(*tallies).alias("rules"))
-    return per_symbol.selectExpr("symbol", "inline(rules)")
+    return (
+        quotes.where("symbol <> ''")
+        .groupBy("symbol")
+        .agg(F.array(*tallies).alias("rules"))
+        .selectExpr("symbol", "inline(rules)")
+    )
+
+
+def symbol_variants(quotes: DataFrame) -> DataFrame:
+    """Symbols that differ from a more frequent one only in case or surrounding white space.
+
+    Symbols compare exactly everywhere, so each such spelling splits rows off an asset's history.
+    """
+    spellings = (
+        quotes.where("symbol <> ''")
+        .groupBy("symbol")
+        .agg(*named(archived_rows="count(*)"))
+        .withColumn("plain", F.lower(F.btrim("symbol", F.lit(string.whitespace))))
+    )
+    usual = spellings.groupBy("plain").agg(
+        F.expr("min(struct(-archived_rows, symbol)).symbol AS usual_symbol"),
+        F.max("archived_rows").alias("usual_rows"),
+    )
+    return (
+        spellings.join(usual, "plain")
+        .where("symbol <> usual_symbol")
+        .select("symbol", "archived_rows", "usual_symbol", "usual_rows")
+    )
+
+
+def feed_coverage(quotes: DataFrame) -> DataFrame:
+    """Per asset and day, the share of the feed's live minutes in which the asset was quoted.
+
+    A minute is live if any asset has a quote in it, so outages of the whole feed count against no
+    asset. The minutes of an hour are the bits of one number, which keeps the shuffle small.
+    """
+    hours = (
+        timed_quotes(quotes)
+        .groupBy("symbol", *named(day="cast(quote_time AS date)", hour="hour(quote_time)"))
+        .agg(*named(minute_bits="bit_or(shiftleft(1L, minute(quote_time)))"))
+    )
+    live = (
+        hours.groupBy("day", "hour")
+        .agg(*named(minute_bits="bit_or(minute_bits)"))
+        .groupBy("day")
+        .agg(*named(live_minutes="sum(bit_count(minute_bits))"))
+    )
+    quoted = hours.groupBy("symbol", "day").agg(*named(minutes="sum(bit_count(minute_bits))"))
+    return quoted.join(live, "day").selectExpr(
+        "symbol", "day", "minutes", "live_minutes", "minutes / live_minutes AS coverage"
+    )
 
 
 def feed_gaps(
@@ -50,7 +99,7 @@ def feed_gaps(
     Such a pause cannot fit inside a period of that length, so the first and last time of each
     period is all that has to be shuffled.
     """
-    ordering = Ordering(["symbol"], ["quote_time"], period_no("quote_time", longer_than))
+    ordering = by_quote_time(longer_than)
     periods = (
         ordering.sliced(timed_quotes(quotes))
         .groupBy(*ordering.slice_keys)
@@ -68,9 +117,12 @@ def feed_gaps(
 
 def frozen_prices(quotes: DataFrame, min_quotes: int = 3, min_span: timedelta = HOUR) -> DataFrame:
     """Runs of exactly equal prices that are at least `min_quotes` and `min_span` long."""
-    prices = price_series(quotes)
+
+    def price_runs(timed: DataFrame, width: SliceWidth) -> DataFrame:
+        return runs(highest_prices(timed), by_quote_time(width), state=["priceUsd"])
+
     return (
-        runs(prices, by_quote_time(prices), state=["priceUsd"])
+        per_asset(quotes, price_runs)
         .where(f"run_length >= {min_quotes}")
         .where(micros_between("run_start", "run_end") >= micros(min_span))
         .selectExpr("symbol", "run_start", "run_end", "priceUsd", "run_length AS quotes")
@@ -81,17 +133,21 @@ def price_spikes(
     quotes: DataFrame, reach: int = 5, min_quotes: int = 5, factor: float = 1.25
 ) -> DataFrame:
     """Prices more than `factor` away from the median of up to `reach` quotes on either side."""
-    prices = price_series(quotes)
 
-    def neighbourhood(window):
+    def nearby(window: WindowSpec) -> dict[str, Column]:
         return {"nearby": F.collect_list("priceUsd").over(window.rowsBetween(-reach, reach))}
 
+    def neighbourhoods(timed: DataFrame, width: SliceWidth) -> DataFrame:
+        return with_neighbours(highest_prices(timed), by_quote_time(width), nearby, reach)
+
     lower, upper = "nearby[int((size(nearby) - 1) div 2)]", "nearby[int(size(nearby) div 2)]"
+    # Most neighbourhoods are too narrow to hold a spike, and need not be sorted.
+    is_wide = f"array_max(nearby) / array_min(nearby) >= {factor}D"
     return (
-        with_neighbours(prices, by_quote_time(prices), neighbourhood, reach)
-        .where(f"size(nearby) >= {min_quotes}")
+        per_asset(quotes, neighbourhoods)
+        .where(f"size(nearby) >= {min_quotes} AND {is_wide}")
         .withColumn("nearby", F.sort_array("nearby"))
-        .selectExpr(*prices.columns, f"{lower} / 2 + {upper} / 2 AS local_median")
+        .selectExpr(*QUOTE_KEY, "priceUsd", f"{lower} / 2 + {upper} / 2 AS local_median")
         .selectExpr("*", "try_divide(priceUsd, local_median) AS ratio")
         .where(f"ratio > {factor}D OR ratio < {1 / factor}D")
     )
@@ -101,19 +157,19 @@ def change_24h_check(
     quotes: DataFrame, base_leeway: timedelta = HOUR, tolerance: float = 1.0
 ) -> DataFrame:
     """Each quote's change since the latest quote a day earlier, next to the source's figure."""
-    prices = materialize(
-        priced_quotes(quotes)
-        .groupBy(*QUOTE_KEY)
-        .agg(
-            F.max("priceUsd").alias("priceUsd"),
-            F.max(finite_or_null("changePercent24Hr")).alias("reported_percent"),
-        ),
-        "prices",
+    figures = named(
+        priceUsd="max(priceUsd)", reported_percent=F.max(finite_or_null("changePercent24Hr"))
     )
-    probes = prices.withColumn("day_before", F.col("quote_time") - F.lit(DAY))
-    bases = prices.selectExpr("symbol", "quote_time AS base_time", "priceUsd AS base_price")
+
+    def with_base(timed: DataFrame, width: SliceWidth) -> DataFrame:
+        prices = timed.where(is_positive("priceUsd")).groupBy(*QUOTE_KEY).agg(*figures)
+        probes = prices.withColumn("day_before", F.col("quote_time") - F.lit(DAY))
+        # Both sides keep all columns, so that they share one scan and shuffle.
+        bases = prices.toDF("symbol", "base_time", "base_price", "base_reported")
+        return asof_join(probes, bases, ["symbol"], "day_before", "base_time", base_leeway, width)
+
     return (
-        asof_join(probes, bases, ["symbol"], "day_before", "base_time", base_leeway)
+        per_asset(quotes, with_base)
         .selectExpr(
             *QUOTE_KEY,
             "base_time",

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import (
@@ -11,16 +11,16 @@ from tickloom.functions.times import (
     HOUR,
     MICROSECOND,
     MINUTE,
-    from_epoch_micros,
-    micros,
     micros_between,
+    period_from_no,
     period_no,
     period_start,
 )
 from tickloom.operators.neighbours import with_neighbours
 from tickloom.operators.projection import named
-from tickloom.transforms.prices import by_quote_time, price_series
+from tickloom.transforms.prices import highest_prices, price_series
 from tickloom.transforms.quotes import priced_quotes
+from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
 
 BAR_SIZES = {"1m": MINUTE, "1h": HOUR, "1d": DAY}
 BAR_VALUES = ("open", "high", "low", "close", "quotes")
@@ -100,7 +100,7 @@ def hourly_grid(quotes: DataFrame, carry_hours: int = 24) -> DataFrame:
         .selectExpr("*", f"explode(sequence(first_hour, {last_hour})) AS hour_no")
         .select(
             "symbol",
-            from_epoch_micros(f"hour_no * {micros(HOUR)}").alias("grid_time"),
+            period_from_no("hour_no", HOUR).alias("grid_time"),
             "latest.*",
             *named(carried="hour_no > first_hour"),
         )
@@ -109,10 +109,13 @@ def hourly_grid(quotes: DataFrame, carry_hours: int = 24) -> DataFrame:
 
 def time_weighted_prices(quotes: DataFrame, max_hold: timedelta = HOUR) -> DataFrame:
     """Daily mean prices, each weighted by how long it held: until the next, `max_hold` at most."""
-    prices = price_series(quotes)
-    linked = with_neighbours(
-        prices, by_quote_time(prices), lambda window: {"next": F.lead("quote_time").over(window)}
-    )
+
+    def successor(window: WindowSpec) -> dict[str, Column]:
+        return {"next": F.lead("quote_time").over(window)}
+
+    def linked(timed: DataFrame, width: SliceWidth) -> DataFrame:
+        return with_neighbours(highest_prices(timed), by_quote_time(width), successor)
+
     held_until = F.least("next", F.col("quote_time") + F.lit(max_hold))
     last_day = (F.col("held_until") - F.lit(MICROSECOND)).cast("date")
     held = micros_between(
@@ -120,7 +123,8 @@ def time_weighted_prices(quotes: DataFrame, max_hold: timedelta = HOUR) -> DataF
         "least(held_until, cast(day + 1 AS timestamp_ntz))",
     )
     return (
-        linked.withColumns({"held_until": held_until, "first_day": F.to_date("quote_time")})
+        per_asset(quotes, linked)
+        .withColumns({"held_until": held_until, "first_day": F.to_date("quote_time")})
         .withColumn("later", F.explode(F.sequence(F.lit(0), F.datediff(last_day, "first_day"))))
         .withColumn("day", F.expr("first_day + later"))
         .withColumn("held", held)

@@ -10,6 +10,7 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlated_series, correlation_links, pack_series
 from tickloom.operators.projection import named
+from tickloom.operators.skew import slice_width
 from tickloom.storage import materialize
 from tickloom.transforms.prices import hourly_returns, price_series
 
@@ -24,9 +25,10 @@ def cross_rates(quotes: DataFrame, base_symbol: str, max_age: timedelta = 5 * MI
     bases = price_series(quotes.where(is_base)).selectExpr(
         "quote_time AS base_time", "priceUsd AS base_price"
     )
-    return asof_join(others, bases, [], "quote_time", "base_time", max_age).selectExpr(
-        *others.columns, "base_time", "priceUsd / base_price AS rate"
-    )
+    # All assets share one time line here, so its slices have to be short.
+    width = min(slice_width(quotes.sparkSession), 5 * MINUTE)
+    rated = asof_join(others, bases, [], "quote_time", "base_time", max_age, width)
+    return rated.selectExpr(*others.columns, "base_time", "priceUsd / base_price AS rate")
 
 
 def beta_to_lead(

@@ -1,32 +1,32 @@
-"""What dashboards ask of the point store: series, windows, and what each viewer saw."""
+"""What dashboards ask of the point store, and which panels can get no answer."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite_or_null, is_finite, is_positive
+from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import (
-    HOUR,
-    MICROSECOND,
-    duration_micros,
+    EPOCH,
     epoch_micros,
     floor_div,
     from_epoch_micros,
     in_range,
     micros,
-    micros_between,
     parse_lookback,
-    period_start,
     time_literal,
 )
-from tickloom.operators.asof import asof_join
 from tickloom.operators.projection import named
-from tickloom.operators.trailing import trailing_stats
 from tickloom.schemas import MEASUREMENT, NUMERIC_FIELDS
+from tickloom.transforms.panels import (
+    SERIES_KEY,
+    answerable_panels,
+    has_known_field,
+    panel_values,
+    with_durations,
+)
 from tickloom.transforms.points import long_points
 
-_EPOCH = datetime(1970, 1, 1)
 _WINDOWS_PER_CHUNK = 10_000
 
 
@@ -51,163 +51,78 @@ def field_series(
 
 def panel_series(panels: DataFrame, points: DataFrame, now: datetime) -> DataFrame:
     """Every panel's points within its own range before `now`. Malformed panels have none."""
-    return _values_in_range(_readable_panels(panels), points, now).select(
-        "panel_id", "_time", "_value"
-    )
+    return _values_in_range(panels, points, now).select("panel_id", "_time", "_value")
 
 
 def panel_window_means(panels: DataFrame, points: DataFrame, now: datetime) -> DataFrame:
     """Count and mean of each panel's finite values per window, empty windows included."""
-    now_micros = micros(now - _EPOCH)
-    charts = (
-        _readable_panels(panels)
-        .withColumn("every", duration_micros("window_every"))
-        .where("every IS NOT NULL")
-    )
     filled = (
-        _values_in_range(charts, points, now)
-        .where(is_finite("_value"))
+        _values_in_range(panels, points, now)
+        .where(F.isnotnull("every") & is_finite("_value"))
         .withColumn("moment", epoch_micros("_time"))
         .select("panel_id", "every", floor_div("moment", "every").alias("window_no"), "_value")
     )
-    # A fine window over a long range means very many rows, so they are made in spread-out chunks.
-    empty = (
-        charts.withColumns(
-            {
-                "first_no": floor_div(f"{now_micros}L - lookback", "every"),
-                "last_no": floor_div(f"{now_micros}L - 1", "every"),
-            }
-        )
-        .withColumn("chunk", F.expr(f"explode(sequence(first_no, last_no, {_WINDOWS_PER_CHUNK}L))"))
-        .repartition("panel_id", "chunk")
-        .selectExpr(
-            "panel_id",
-            "every",
-            f"explode(sequence(chunk, least(chunk + {_WINDOWS_PER_CHUNK - 1}, last_no))) window_no",
-        )
-    )
     return (
-        filled.unionByName(empty, allowMissingColumns=True)
+        filled.unionByName(_all_windows(panels, now), allowMissingColumns=True)
         .groupBy("panel_id", from_epoch_micros("window_no * every").alias("window_start"))
         .agg(*named(points="count(_value)", mean_value="avg(_value)"))
     )
 
 
-def view_last_values(views: DataFrame, panels: DataFrame, points: DataFrame) -> DataFrame:
-    """For every view, the newest point in its panel's range at that moment, and its age."""
-    panels = _readable_panels(panels)
-    series = _panel_values(panels, points).select("panel_id", "_time", "_value")
-    probes = _view_probes(views, panels)
-    found = asof_join(probes, series, ["panel_id"], "seen_until", "_time", F.expr("lookback - 1"))
-    age = micros_between("_time", "seen_until") + 1
-    return _answer_views(views, found).select("view_id", "_time", "_value", age.alias("age_micros"))
-
-
-def view_range_stats(views: DataFrame, panels: DataFrame, points: DataFrame) -> DataFrame:
-    """For every view, count, low, high and mean of the finite values in its panel's range."""
-    panels = _readable_panels(panels)
-    series = _panel_values(panels, points).where(is_finite("_value"))
-    found = trailing_stats(
-        series.withColumnRenamed("_time", "seen_until"),
-        keys=["panel_id", "lookback"],
-        time="seen_until",
-        value="_value",
-        width="lookback",
-        probes=_view_probes(views, panels),
-    )
-    return _answer_views(views, found).select(
-        "view_id",
-        *named(points="coalesce(values, 0)", min_value="low", max_value="high", mean_value="mean"),
-    )
-
-
-def downsample_prices(
-    points: DataFrame,
-    start: datetime,
-    stop: datetime,
-    slices: int = 100,
-    measurement: str = MEASUREMENT,
+def audit_panels(
+    panels: DataFrame, points: DataFrame, views: DataFrame, now: datetime
 ) -> DataFrame:
-    """Each asset's first, last, lowest and highest price point in each of `slices` equal slices.
+    """Each panel's first `problem` at `now`, if any, with its newest point and its view count.
 
-    A line chart that is `slices` pixels wide looks the same with these as with all points (M4,
-    Jugel et al. 2014). Price ties go to the earliest point.
+    A broken panel just shows an empty chart. This says why, and how many people it affects.
     """
-    elapsed = (epoch_micros("point_time") - micros(start - _EPOCH)).cast("decimal(20)")
-    slice_no = F.call_function("div", elapsed * slices, F.lit(micros(stop - start))).cast("int")
-    point = "struct(point_time, priceUsd)"
-    corners = f"""array(
-        min({point}),
-        max({point}),
-        min(struct(priceUsd, {point} AS point)).point,
-        min(struct(-priceUsd, {point} AS point)).point)"""
-    return (
-        points.where(F.col("measurement") == measurement)
-        .where(is_positive("priceUsd") & in_range("point_time", start, stop))
-        .groupBy("symbol", slice_no.alias("slice_no"))
-        .agg(*named(corners=corners))
-        .selectExpr("symbol", "slice_no", "inline(array_distinct(corners))")
-        .select("symbol", "point_time", "slice_no", "priceUsd")
+    newest = (
+        points.where(F.col("point_time") < time_literal(now))
+        .groupBy(*SERIES_KEY)
+        .agg(*named(newest_point="max(point_time)"))
     )
-
-
-def hourly_field_summaries(points: DataFrame) -> DataFrame:
-    """Count, extremes, mean, first and last of each field's finite values per series and hour.
-
-    All fields are aggregated side by side, and only the summaries are turned into one row each.
-    """
-    keys = ["measurement", "symbol", "hour_start"]
-    finite = {name: finite_or_null(f"double({name})") for name in NUMERIC_FIELDS}
-    summaries = ", ".join(
-        f"""struct('{name}' AS field_name, count({name}) AS points, min({name}) AS min_value,
-            max({name}) AS max_value, avg({name}) AS mean_value,
-            min_by({name}, nvl2({name}, point_time, NULL)) AS first_value,
-            max_by({name}, nvl2({name}, point_time, NULL)) AS last_value)"""
-        for name in NUMERIC_FIELDS
+    audience = views.groupBy("panel_id").agg(*named(views="count(DISTINCT view_id)"))
+    age = micros(now - EPOCH) - epoch_micros("newest_point")
+    problem = (
+        F.when(F.isnull("lookback"), "bad_range")
+        .when(F.isnull("every"), "bad_window")
+        .when(~has_known_field().eqNullSafe(True), "unknown_field")
+        .when(F.isnull("newest_point"), "unknown_series")
+        .when(age > F.col("lookback"), "stale")
     )
-    figures = ["points", "min_value", "max_value", "mean_value", "first_value", "last_value"]
     return (
-        points.withColumns({"hour_start": period_start("point_time", HOUR), **finite})
-        .groupBy(*keys)
-        .agg(*named(fields=f"array({summaries})"))
-        .selectExpr(*keys, "inline(fields)")
-        .where("points > 0")
-        .select("measurement", "symbol", "field_name", "hour_start", *figures)
-    )
-
-
-def _readable_panels(panels: DataFrame) -> DataFrame:
-    """The panels with a well-formed range, and its length in microseconds as `lookback`."""
-    lookback = duration_micros("range_start", prefix="-")
-    return panels.withColumn("lookback", lookback).where("lookback IS NOT NULL")
-
-
-def _panel_values(panels: DataFrame, points: DataFrame) -> DataFrame:
-    """Each panel with every `_time` and `_value` of its series."""
-    cases = " ".join(f"WHEN '{name}' THEN double({name})" for name in NUMERIC_FIELDS)
-    known = panels.where(F.col("field_name").isin(*NUMERIC_FIELDS))
-    return points.join(known, ["measurement", "symbol"]).selectExpr(
-        *panels.columns, "point_time AS _time", f"CASE field_name {cases} END AS _value"
+        with_durations(panels)
+        .join(newest, list(SERIES_KEY), "left")
+        .join(audience, "panel_id", "left")
+        .select(
+            "panel_id",
+            *named(problem=problem, newest_point="newest_point", views="coalesce(views, 0)"),
+        )
     )
 
 
 def _values_in_range(panels: DataFrame, points: DataFrame, now: datetime) -> DataFrame:
     past = points.where(F.col("point_time") < time_literal(now))
-    start = F.expr(f"{micros(now - _EPOCH)}L - lookback")
-    return _panel_values(panels, past).where(epoch_micros("_time") >= start)
+    start = micros(now - EPOCH) - F.col("lookback")
+    return panel_values(answerable_panels(panels), past).where(epoch_micros("_time") >= start)
 
 
-def _with_seen_until(views: DataFrame) -> DataFrame:
-    """A view's range excludes the moment of viewing, so it ends one microsecond before."""
-    return views.withColumn("seen_until", F.col("viewed_at") - F.lit(MICROSECOND))
+def _all_windows(panels: DataFrame, now: datetime) -> DataFrame:
+    """The `window_no` of every window that overlaps its panel's range.
 
-
-def _view_probes(views: DataFrame, panels: DataFrame) -> DataFrame:
-    """The distinct questions that views ask. Views of one panel and instant ask the same one."""
-    moments = _with_seen_until(views).select("panel_id", "seen_until").distinct()
-    return moments.join(panels.select("panel_id", "lookback"), "panel_id")
-
-
-def _answer_views(views: DataFrame, answers: DataFrame) -> DataFrame:
-    distinct = _with_seen_until(views).select("view_id", "panel_id", "seen_until").distinct()
-    return distinct.join(answers, ["panel_id", "seen_until"], "left")
+    A fine window over a long range means very many rows, so they are made in spread-out chunks.
+    """
+    end = f"{micros(now - EPOCH)}L"
+    numbers = {
+        "first_no": floor_div(f"{end} - lookback", "every"),
+        "last_no": floor_div(f"{end} - 1", "every"),
+    }
+    last_in_chunk = f"least(chunk + {_WINDOWS_PER_CHUNK - 1}, last_no)"
+    return (
+        with_durations(panels)
+        .dropna(subset=["lookback", "every"])
+        .withColumns(numbers)
+        .withColumn("chunk", F.expr(f"explode(sequence(first_no, last_no, {_WINDOWS_PER_CHUNK}L))"))
+        .repartition("panel_id", "chunk")
+        .selectExpr("panel_id", "every", f"explode(sequence(chunk, {last_in_chunk})) AS window_no")
+    )

@@ -9,10 +9,9 @@ from tickloom.operators.projection import named
 from tickloom.operators.running import Running, with_running
 from tickloom.operators.runs import runs
 from tickloom.schemas import NUMERIC_FIELDS
-from tickloom.storage import materialize
 from tickloom.transforms.polls import listings
-from tickloom.transforms.prices import by_quote_time
 from tickloom.transforms.quotes import QUOTE_KEY, preferred_version, timed_quotes
+from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
 
 
 def clean_history(quotes: DataFrame) -> DataFrame:
@@ -60,34 +59,36 @@ def asset_directory(polls: DataFrame) -> DataFrame:
 def supply_history(quotes: DataFrame) -> DataFrame:
     """Numbered periods during which an asset's supply and supply limit stayed the same."""
     figures = F.struct("supply", finite_or_null("maxSupply").alias("maxSupply"))
-    supplies = (
-        timed_quotes(quotes.where(is_positive("supply")))
-        .groupBy(*QUOTE_KEY)
-        .agg(F.max(figures).alias("figures"))
-        .select(*QUOTE_KEY, "figures.*")
-    )
-    periods = materialize(
-        runs(supplies, by_quote_time(supplies), state=["supply", "maxSupply"]).selectExpr(
-            "symbol", "run_start AS valid_from", "next_start AS valid_to", "supply", "maxSupply"
-        ),
-        "supply-periods",
-    )
-    ordering = Ordering.by_time(quotes.sparkSession, ["symbol"], "valid_from")
-    return with_running(periods, ordering, version=Running.sum(F.lit(1))).selectExpr(
-        "symbol", "int(version) AS version", "valid_from", "valid_to", "supply", "maxSupply"
+
+    def numbered_runs(timed: DataFrame, width: SliceWidth) -> DataFrame:
+        supplies = (
+            timed.where(is_positive("supply"))
+            .groupBy(*QUOTE_KEY)
+            .agg(F.max(figures).alias("figures"))
+            .select(*QUOTE_KEY, "figures.*")
+        )
+        periods = runs(supplies, by_quote_time(width), state=["supply", "maxSupply"])
+        by_start = Ordering.by_time(["symbol"], "run_start", width)
+        return with_running(periods, by_start, version=Running.sum(F.lit(1)))
+
+    return per_asset(quotes, numbered_runs).select(
+        "symbol",
+        *named(version="int(version)", valid_from="run_start", valid_to="next_start"),
+        "supply",
+        "maxSupply",
     )
 
 
 def rank_spells(quotes: DataFrame, top: int = 20) -> DataFrame:
     """Every stay of an asset among the `top` ranks: when it entered, left, and its best rank."""
-    ranks = (
-        timed_quotes(quotes.where("rank >= 1"))
-        .groupBy(*QUOTE_KEY)
-        .agg(*named(rank="min(rank)"))
-        .withColumn("in_top", F.expr(f"rank <= {top}"))
-    )
+
+    def rank_runs(timed: DataFrame, width: SliceWidth) -> DataFrame:
+        ranks = timed.where("rank >= 1").groupBy(*QUOTE_KEY).agg(*named(rank="min(rank)"))
+        marked = ranks.withColumn("in_top", F.col("rank") <= top)
+        return runs(marked, by_quote_time(width), state=["in_top"], lowest=["rank"])
+
     return (
-        runs(ranks, by_quote_time(ranks), state=["in_top"], lowest=["rank"])
+        per_asset(quotes, rank_runs)
         .where("in_top")
         .select(
             "symbol",

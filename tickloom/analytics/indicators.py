@@ -1,130 +1,92 @@
-"""Indicators of a single asset's price history."""
+"""Moving figures along each asset's prices: trailing statistics, bands, MACD and RSI."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, from_epoch_micros, micros
+from tickloom.functions.times import DAY, HOUR, micros, period_from_no
 from tickloom.operators.projection import named
-from tickloom.operators.running import Running, with_running
+from tickloom.operators.scan import scan_groups
 from tickloom.operators.trailing import trailing_stats
-from tickloom.transforms.prices import by_quote_time, hourly_closes, hourly_returns, price_series
+from tickloom.transforms.prices import highest_prices, hourly_closes
+from tickloom.transforms.series import SliceWidth, per_asset
 
 
 def trailing_price_stats(quotes: DataFrame, window: timedelta = DAY) -> DataFrame:
     """Every quote with count, mean, low and high of its asset's prices in the trailing window."""
-    stats = trailing_stats(
-        price_series(quotes), ["symbol"], "quote_time", "priceUsd", micros(window)
-    )
-    return stats.withColumnsRenamed({"values": "quotes", "mean": "mean_price"})
 
+    def stats(timed: DataFrame, width: SliceWidth) -> DataFrame:
+        prices = highest_prices(timed)
+        return trailing_stats(prices, ["symbol"], "quote_time", "priceUsd", micros(window), width)
 
-def realized_volatility(quotes: DataFrame) -> DataFrame:
-    """Per asset and day, the sum, root sum of squares and lowest of its hourly log returns."""
-    return (
-        hourly_returns(quotes)
-        .groupBy("symbol", *named(day="cast(hour_start AS date)"))
-        .agg(
-            *named(
-                hours="int(count(*))",
-                log_return="sum(log_return)",
-                volatility="sqrt(sum(log_return * log_return))",
-                worst_return="min(log_return)",
-            )
-        )
-    )
+    return per_asset(quotes, stats).withColumnsRenamed({"values": "quotes", "mean": "mean_price"})
 
 
-def max_drawdown(quotes: DataFrame) -> DataFrame:
-    """Each asset's deepest fall from an earlier peak, and when it was back at that peak.
+def bollinger_bands(quotes: DataFrame, periods: int = 20, deviations: float = 2.0) -> DataFrame:
+    """Each hourly close with the mean of the last `periods` closes, and a band around that mean.
 
-    A fall has recovered at the next quote that stands at the running peak. That quote is looked for
-    in the rest of the trough's slice and then among later slices' summaries, all in one pass.
+    The band reaches `deviations` standard deviations either way. Hours without quotes are skipped,
+    and an asset's rows begin with its first full window.
     """
-    prices = price_series(quotes)
-    ordering = by_quote_time(prices)
-    earliest_high = F.expr("struct(-priceUsd AS negated_price, quote_time)")
-    at_peak = F.expr("CASE WHEN priceUsd = -peak.negated_price THEN quote_time END")
-    later_rows, later_slices = (
-        window(backwards=True).rowsBetween(Window.unboundedPreceding, -1)
-        for window in (ordering.in_slice, ordering.across_slices)
-    )
-    fall = """struct(
-        -(1 - priceUsd / -peak.negated_price) AS negated_depth, quote_time AS trough_time,
-        priceUsd AS trough_price, peak.quote_time AS peak_time, -peak.negated_price AS peak_price,
-        next_at_peak)"""
-    deepest = (
-        with_running(prices, ordering, peak=Running.min(earliest_high))
-        .withColumn("next_at_peak", F.min(at_peak).over(later_rows))
-        .groupBy(*ordering.slice_keys)
-        .agg(*named(fall=f"min({fall})", first_at_peak=F.min(at_peak)))
-        .withColumn(
-            "recovery_time",
-            F.coalesce("fall.next_at_peak", F.min("first_at_peak").over(later_slices)),
+    recent = Window.partitionBy("symbol").orderBy("period_no").rowsBetween(1 - periods, 0)
+    middle, reach = F.avg("close").over(recent), deviations * F.stddev_pop("close").over(recent)
+    return (
+        hourly_closes(quotes)
+        .select("*", *named(closes=F.count("*").over(recent), middle=middle, reach=reach))
+        .where(f"closes = {periods}")
+        .select(
+            "symbol",
+            "hour_start",
+            "close",
+            *named(lower="middle - reach", middle="middle", upper="middle + reach"),
         )
-        .groupBy("symbol")
-        .agg(*named(worst="min(struct(fall, recovery_time))"))
-        .select("symbol", "worst.fall.*", "worst.recovery_time")
-    )
-    details = ("peak_time", "peak_price", "trough_time", "trough_price", "recovery_time")
-    return deepest.selectExpr(
-        "symbol",
-        "abs(negated_depth) AS drawdown",
-        *[f"CASE WHEN negated_depth < 0 THEN {name} END AS {name}" for name in details],
     )
 
 
 def macd(quotes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Exponential moving averages of hourly closes, their difference and its signal line."""
 
-    def add_lines(closes: pd.Series) -> dict[str, pd.Series]:
-        fast_line, slow_line = (closes.ewm(span=n, adjust=False).mean() for n in (fast, slow))
-        spread = fast_line - slow_line
-        return {
-            f"ema_{fast}": fast_line,
-            f"ema_{slow}": slow_line,
-            "macd": spread,
-            "signal": spread.ewm(span=signal, adjust=False).mean(),
-        }
+    def lines(closes: Iterator[tuple]) -> Iterator[tuple]:
+        fast_line = slow_line = signal_line = None
+        for hour_no, close in closes:
+            fast_line = _moved_towards(fast_line, close, 2 / (fast + 1))
+            slow_line = _moved_towards(slow_line, close, 2 / (slow + 1))
+            spread = fast_line - slow_line
+            signal_line = _moved_towards(signal_line, spread, 2 / (signal + 1))
+            yield hour_no, close, fast_line, slow_line, spread, signal_line
 
-    return _along_closes(quotes, add_lines, [f"ema_{fast}", f"ema_{slow}", "macd", "signal"])
+    return _along_closes(quotes, lines, [f"ema_{fast}", f"ema_{slow}", "macd", "signal"])
 
 
 def relative_strength(quotes: DataFrame, periods: int = 14) -> DataFrame:
     """Wilder's relative strength index over hourly closes, once there are `periods` changes."""
 
-    def smoothed(moves: pd.Series) -> pd.Series:
-        seeded = moves.iloc[periods:].copy()
-        seeded.iloc[:1] = moves.iloc[1 : periods + 1].mean()
-        return seeded.ewm(alpha=1 / periods, adjust=False).mean()
+    def indices(closes: Iterator[tuple]) -> Iterator[tuple]:
+        gain = loss = 0.0
+        for changes, ((_, before), (hour_no, close)) in enumerate(pairwise(closes), 1):
+            # The first changes get equal weights, which makes the averages plain means.
+            weight = 1 / min(changes, periods)
+            gain = _moved_towards(gain, max(close - before, 0.0), weight)
+            loss = _moved_towards(loss, max(before - close, 0.0), weight)
+            if changes >= periods:
+                yield hour_no, close, 100 * (gain / (gain + loss)) if gain or loss else 50.0
+
+    return _along_closes(quotes, indices, ["rsi"])
 
-    def add_index(closes: pd.Series) -> dict[str, pd.Series]:
-        change = closes.diff()
-        gain, loss = smoothed(change.clip(lower=0)), smoothed((-change).clip(lower=0))
-        return {"rsi": (100 * (gain / (gain + loss))).fillna(50.0)}
 
-    return _along_closes(quotes, add_index, ["rsi"]).where("rsi IS NOT NULL")
+def _moved_towards(average: float | None, value: float, weight: float) -> float:
+    """One step of an exponential average, which starts at its first value."""
+    return value if average is None else average + weight * (value - average)
 
 
 def _along_closes(
-    quotes: DataFrame, compute: Callable[[pd.Series], dict[str, pd.Series]], names: Sequence[str]
+    quotes: DataFrame, scan: Callable[[Iterator[tuple]], Iterable[tuple]], names: Sequence[str]
 ) -> DataFrame:
-    """Add recursive indicators to each asset's closes, which number at most 8,784 a year."""
-
-    def per_asset(closes: pd.DataFrame) -> pd.DataFrame:
-        closes = closes.sort_values("period_no", ignore_index=True)
-        return closes.assign(**compute(closes["close"]))
-
-    added = ", ".join(f"{name} double" for name in names)
-    schema = f"symbol string, period_no bigint, close double, {added}"
-    hour_start = from_epoch_micros(f"period_no * {micros(HOUR)}").alias("hour_start")
-    return (
-        hourly_closes(quotes)
-        .drop("hour_start")
-        .groupBy("symbol")
-        .applyInPandas(per_asset, schema)
-        .select("symbol", hour_start, "close", *names)
-    )
+    """Run a recursion over each asset's hourly closes, which number at most 8,784 a year."""
+    yields = ", ".join(["period_no bigint", *(f"{name} double" for name in ("close", *names))])
+    scanned = scan_groups(hourly_closes(quotes), ["symbol"], ["period_no"], ["close"], scan, yields)
+    hour_start = period_from_no("period_no", HOUR).alias("hour_start")
+    return scanned.select("symbol", hour_start, "close", *names)

@@ -10,8 +10,16 @@ from tickloom.operators.neighbours import with_neighbours
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
 from tickloom.operators.ranking import exact_percentiles
+from tickloom.operators.skew import slice_width
+from tickloom.schemas import MESSAGE_ID, PRICE_FIELDS
 from tickloom.transforms.polls import POLL_FAILED, listed_assets
-from tickloom.transforms.quotes import with_members, with_quote_time
+from tickloom.transforms.quotes import (
+    QUOTE_KEY,
+    timed_quotes,
+    with_members,
+    with_quote,
+    with_quote_time,
+)
 
 
 def delivery_counts(reports: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def poll_health(polls: DataFrame) -> DataFrame:
     instants = outcomes.groupBy("producer_id", "polled_at").agg(*named(**counts))
     linked = with_neighbours(
         instants,
-        Ordering.by_time(polls.sparkSession, ["producer_id"], "polled_at"),
+        Ordering.by_time(["producer_id"], "polled_at", slice_width(polls.sparkSession)),
         lambda window: {"previous_at": F.lag("polled_at").over(window)},
     )
     wait = F.coalesce(micros_between("previous_at", "polled_at"), F.expr("if(polls > 1, 0L, NULL)"))
@@ -81,14 +89,7 @@ def partition_audit(messages: DataFrame) -> DataFrame:
 
 def ingest_lag(messages: DataFrame, late_after: timedelta = 10 * MINUTE) -> DataFrame:
     """Exact percentiles of the time from quote to topic, per hour of logging."""
-    lags = (
-        with_quote_time(with_members(messages, ["timestamp"]))
-        .where("quote_time IS NOT NULL")
-        .select(
-            period_start("logged_at", HOUR).alias("hour_start"),
-            micros_between("quote_time", "logged_at").alias("lag"),
-        )
-    )
+    lags = _with_lag(messages).select(period_start("logged_at", HOUR).alias("hour_start"), "lag")
     percents = {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99, "max_micros": 100}
     counts = named(
         messages="sum(occurrences)",
@@ -98,6 +99,64 @@ def ingest_lag(messages: DataFrame, late_after: timedelta = 10 * MINUTE) -> Data
     return exact_percentiles(lags, ["hour_start"], "lag", percents, *counts)
 
 
+def message_resends(messages: DataFrame) -> DataFrame:
+    """Per hour of first arrival, how many quotes came again, how changed and how much later.
+
+    The longest delay says how long a deduplicator has to remember a quote.
+    """
+    per_quote = (
+        timed_quotes(with_quote(messages, PRICE_FIELDS))
+        .groupBy(*QUOTE_KEY)
+        .agg(
+            *named(
+                copies="count(*)",
+                first_at="min(logged_at)",
+                last_at="max(logged_at)",
+                repriced="min(priceUsd) <> max(priceUsd)",
+            )
+        )
+    )
+    delay = F.when(F.col("copies") > 1, micros_between("first_at", "last_at"))
+    return per_quote.groupBy(period_start("first_at", HOUR).alias("hour_start")).agg(
+        *named(
+            quotes="count(*)",
+            resent="count_if(copies > 1)",
+            repriced="count_if(repriced)",
+            extra_messages="sum(copies - 1)",
+            longest_delay_micros=F.max(delay),
+        )
+    )
+
+
+def producer_clocks(
+    messages: DataFrame, reports: DataFrame, leeway: timedelta = 10 * MINUTE
+) -> DataFrame:
+    """Per producer and day, how its quotes' times compare with the broker's clock.
+
+    Messages do not name their producer, but its delivery reports do. A quote is `ahead` or `behind`
+    if its time is more than `leeway` away from when it was logged.
+    """
+    senders = reports.where("error IS NULL").select(*MESSAGE_ID, "producer_id").distinct()
+    lags = (
+        _with_lag(messages)
+        .join(senders, list(MESSAGE_ID))
+        .selectExpr("producer_id", "cast(logged_at AS date) AS day", "lag")
+    )
+    counts = named(
+        messages="sum(occurrences)",
+        ahead=f"sum(if(lag < {-micros(leeway)}, occurrences, 0))",
+        behind=f"sum(if(lag > {micros(leeway)}, occurrences, 0))",
+    )
+    median = {"median_lag_micros": 50}
+    return exact_percentiles(lags, ["producer_id", "day"], "lag", median, *counts)
+
+
+def _with_lag(messages: DataFrame) -> DataFrame:
+    """The messages with a valid time, and the microseconds from it to their logging as `lag`."""
+    timed = with_quote_time(with_members(messages, ["timestamp"])).where("quote_time IS NOT NULL")
+    return timed.withColumn("lag", micros_between("quote_time", "logged_at"))
+
+
 def _offset_coverage(messages: DataFrame) -> DataFrame:
     """Offset range and gaps per partition.
 

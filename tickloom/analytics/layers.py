@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import or_zero
 from tickloom.functions.times import in_range
 from tickloom.operators.projection import named
-from tickloom.schemas import ARRIVAL, MEASUREMENT, PRICE_FIELDS
-from tickloom.transforms.quotes import QUOTE_KEY, priced_quotes, quotes_between, with_quote
+from tickloom.schemas import ARRIVAL, MEASUREMENT
+from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, priced_quotes, quotes_between
 
 
 def merged_prices(archive: DataFrame, messages: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def merged_prices(archive: DataFrame, messages: DataFrame) -> DataFrame:
 
     The topic's last arrival wins. Archived rows have no arrival and sort before every message.
     """
-    live = priced_quotes(with_quote(messages, PRICE_FIELDS)).select(*QUOTE_KEY, *ARRIVAL, "priceUsd")
+    live = priced_messages(messages).select(*QUOTE_KEY, *ARRIVAL, "priceUsd")
     archived = priced_quotes(archive).select(*QUOTE_KEY, "priceUsd")
     found_in = """CASE WHEN count(logged_at) = 0 THEN 'archive'
                        WHEN count(logged_at) = count(*) THEN 'topic' ELSE 'both' END"""

@@ -7,6 +7,7 @@ from tickloom.functions.numbers import is_finite, is_positive
 from tickloom.functions.times import DAY, HOUR
 from tickloom.operators.projection import named
 from tickloom.operators.ranking import top_per_group
+from tickloom.storage import materialize
 from tickloom.transforms.prices import period_closes, with_previous_period
 from tickloom.transforms.quotes import priced_quotes, timed_quotes
 
@@ -38,7 +39,7 @@ def cap_leaderboard(quotes: DataFrame, count: int = 20) -> DataFrame:
     level with it, which takes `count` comparisons per asset.
     """
     used = timed_quotes(quotes.where(is_positive("marketCapUsd")))
-    caps = period_closes(used, HOUR, ["marketCapUsd"]).drop("quote_time")
+    caps = materialize(period_closes(used, HOUR, ["marketCapUsd"]).drop("quote_time"), "caps")
     leaders = top_per_group(caps, ["period_no"], [F.desc("marketCapUsd"), "symbol"], count)
     totals = caps.groupBy("period_no").agg(*named(total="sum(marketCapUsd)"))
 
@@ -93,6 +94,28 @@ def market_rollup(quotes: DataFrame) -> DataFrame:
     )
 
 
+def market_concentration(quotes: DataFrame) -> DataFrame:
+    """Per day, how much of the market's closing capitalisation lies with how few assets.
+
+    `herfindahl` is the sum of the squared shares. Its inverse, `effective_assets`, is the number of
+    equally large assets that would be as concentrated.
+    """
+    used = timed_quotes(quotes.where(is_positive("marketCapUsd")))
+    return (
+        period_closes(used, DAY, ["marketCapUsd"])
+        .groupBy(*named(day="cast(period_start AS date)"))
+        .agg(
+            *named(
+                assets="count(*)",
+                largest_symbol="min(struct(-marketCapUsd, symbol)).symbol",
+                largest_share="max(marketCapUsd) / sum(marketCapUsd)",
+                herfindahl="try_divide(sum(pow(marketCapUsd, 2)), pow(sum(marketCapUsd), 2))",
+            )
+        )
+        .selectExpr("*", "try_divide(1, herfindahl) AS effective_assets")
+    )
+
+
 def cap_weighted_index(
     quotes: DataFrame, base: float = 100.0, plausible_ratios: tuple[float, float] = (0.7, 1.4)
 ) -> DataFrame:

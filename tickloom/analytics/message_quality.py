@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_text import json_object, json_type, mark_strings, utf8_text
+from tickloom.functions.json_text import json_type, mark_strings, utf8_text
 from tickloom.functions.numbers import read_double, read_int
 from tickloom.functions.times import valid_time
-from tickloom.operators.projection import named, with_columns_once
+from tickloom.operators.projection import named, with_json_object
 from tickloom.schemas import QUOTE_FIELDS
 
 _VERDICTS = ("absent", "nulls", "unreadable", "non_finite", "good")
@@ -20,7 +20,7 @@ def field_quality(messages: DataFrame) -> DataFrame:
     turned into one row per field.
     """
     members = _with_member_lists(messages, utf8_text("value"))
-    places = {f"{name}_at": F.expr(f"int(array_position(names, '{name}'))") for name in QUOTE_FIELDS}
+    places = {f"{name}_at": F.array_position("names", name).cast("int") for name in QUOTE_FIELDS}
     texts = {name: F.expr(f"get(texts, {name}_at - 1)") for name in QUOTE_FIELDS}
     verdicts = {name: _verdict(name) for name in QUOTE_FIELDS}
     totals = {name: f"sum(if(verdict = {no}, messages, 0))" for no, name in enumerate(_VERDICTS)}
@@ -61,7 +61,7 @@ def _with_member_lists(messages: DataFrame, text: Column) -> DataFrame:
 
     The lists run backwards, so that searching them finds the last of a repeated name.
     """
-    parsed = with_columns_once(messages, {"members": json_object(text, "map<string, string>")})
+    parsed = with_json_object(messages, "members", text, "map<string, string>")
     return parsed.where("members IS NOT NULL").selectExpr(
         "logged_at", "reverse(map_keys(members)) AS names", "reverse(map_values(members)) AS texts"
     )

@@ -51,13 +51,12 @@ def daily_distincts(quotes: DataFrame, trailing_days: int = 7) -> DataFrame:
 def change_quantiles(quotes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Daily quantiles of the 24-hour change, off by at most `1 / accuracy` in rank."""
     estimates = F.percentile_approx("changePercent24Hr", list(CHANGE_QUANTILES.values()), accuracy)
+    picks = [f"estimates[{no}] AS {name}" for no, name in enumerate(CHANGE_QUANTILES)]
     return (
         timed_quotes(quotes.where(is_finite("changePercent24Hr")))
         .groupBy(*named(day="cast(quote_time AS date)"))
         .agg(*named(quotes="count(*)", estimates=estimates))
-        .selectExpr(
-            "day", "quotes", *[f"estimates[{no}] {name}" for no, name in enumerate(CHANGE_QUANTILES)]
-        )
+        .selectExpr("day", "quotes", *picks)
     )
 
 

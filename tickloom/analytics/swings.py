@@ -1,8 +1,9 @@
 """Turning points of price swings (the zigzag indicator), exactly and in parallel.
 
-Following swings is sequential: whether a quote confirms a turn depends on everything before it. Yet
-the trend that enters a time slice can only be disturbed by a quote that is a new high or low of
-that slice, and from that quote on its past no longer matters. So the work takes three steps:
+Following swings is sequential: whether a quote confirms a turn depends on everything before it. An
+ordinary asset is simply walked through. A busy one is cut into time slices, which works because the
+trend that enters a slice can only be disturbed by a quote that is a new high or low of that slice,
+and from that quote on its past no longer matters:
 
 1. Each slice lists its successive highs and lows, with the trend at its end if that quote were the
    first to disturb the incoming trend.
@@ -12,7 +13,7 @@ that slice, and from that quote on its past no longer matters. So the work takes
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -22,9 +23,9 @@ from tickloom.functions.times import epoch_micros, from_epoch_micros
 from tickloom.operators.ordering import SLICE
 from tickloom.operators.projection import named
 from tickloom.operators.scan import scan_groups
-from tickloom.transforms.prices import by_quote_time, price_series
+from tickloom.transforms.prices import highest_prices
+from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
 
-_TREND_COLUMNS = ["rising", "extreme_at", "extreme", "turns"]
 _TREND_SCHEMA = "rising boolean, extreme_at bigint, extreme double, turns bigint"
 
 
@@ -37,6 +38,10 @@ class _Trend(NamedTuple):
     turns: int
 
 
+# An asset starts in a rise from zero, which its first quote takes over.
+_OPENING = _Trend(True, 0, 0.0, 0)
+
+
 @dataclass(frozen=True)
 class _Zigzag:
     fall: float
@@ -63,8 +68,8 @@ class _Zigzag:
             yield step, is_high, prices[-1], *ending
 
     def slice_starts(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        """Step 2. An asset starts in a rise from zero, which its first quote takes over."""
-        trend = _Trend(True, 0, 0.0, 0)
+        """Step 2. Yields the slices that contain turns, each with the trend that enters it."""
+        trend = _OPENING
         for slice_no, records in groupby(rows, itemgetter(0)):
             for _, _, is_high, price, *ending, later_turns in records:
                 disturbed = self.advance(trend, 0, price)
@@ -74,14 +79,17 @@ class _Zigzag:
                         yield slice_no, *start
                     break
 
-    def slice_turns(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        """Step 3. Yields each trend that a quote ends, and that quote's time."""
-        trend = None
-        for moment, price, *start in rows:
-            before = trend or _Trend(*start)
-            trend = self.advance(before, moment, price)
+    def turns(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        """Step 3, or a whole series. Yields each trend that a quote ends, and that quote's time.
+
+        The rows of a slice carry its starting trend after their price.
+        """
+        first = next(rows)
+        trend = _Trend(*first[2:]) if first[2:] else _OPENING
+        for row in chain([first], rows):
+            before, trend = trend, self.advance(trend, row[0], row[1])
             if trend.turns > before.turns:
-                yield *before, moment
+                yield *before, row[0]
 
     def _ending(self, quotes: list[tuple], index: int, rising: bool, known: dict) -> _Trend:
         """The trend at the slice's end if `quotes[index]` becomes the candidate.
@@ -121,42 +129,45 @@ def price_swings(quotes: DataFrame, fall: float = 0.95, rise: float = 1.05) -> D
     times it.
     """
     zigzag = _Zigzag(fall, rise)
-    prices = price_series(quotes)
-    ordering = by_quote_time(prices)
-    slices = ordering.slice_keys
-    sliced = ordering.sliced(prices).withColumn("moment", epoch_micros("quote_time"))
 
+    def turns(timed: DataFrame, width: SliceWidth) -> DataFrame:
+        ordering = by_quote_time(width)
+        prices = highest_prices(timed).withColumn("moment", epoch_micros("quote_time"))
+        keys, values = ordering.keys, ["priceUsd"]
+        if not ordering.is_whole:
+            keys, values = ordering.slice_keys, ["priceUsd", *_Trend._fields]
+            sliced = ordering.sliced(prices)
+            prices = sliced.join(_slice_starts(sliced, zigzag), keys)
+        yields = f"{_TREND_SCHEMA}, confirmed bigint"
+        return scan_groups(prices, keys, ["moment"], values, zigzag.turns, yields).drop(SLICE)
+
+    return per_asset(quotes, turns).select(
+        "symbol",
+        *named(
+            turn_no="int(turns + 1)",
+            kind="if(rising, 'peak', 'trough')",
+            turn_time=from_epoch_micros("extreme_at"),
+            priceUsd="extreme",
+            confirmed_at=from_epoch_micros("confirmed"),
+        ),
+    )
+
+
+def _slice_starts(sliced: DataFrame, zigzag: _Zigzag) -> DataFrame:
+    """The trend at the start of every slice in which a turn is confirmed."""
     endings = scan_groups(
         sliced,
-        keys=slices,
+        keys=["symbol", SLICE],
         order=["moment"],
         values=["priceUsd"],
         scan=zigzag.slice_endings,
         yields=f"step int, is_high boolean, price double, {_TREND_SCHEMA}",
     )
-    starts = scan_groups(
+    return scan_groups(
         endings,
         keys=["symbol"],
         order=[SLICE, "step"],
-        values=["is_high", "price", *_TREND_COLUMNS],
+        values=["is_high", "price", *_Trend._fields],
         scan=zigzag.slice_starts,
         yields=f"{SLICE} bigint, {_TREND_SCHEMA}",
     )
-    turns = scan_groups(
-        sliced.join(starts, slices),
-        keys=slices,
-        order=["moment"],
-        values=["priceUsd", *_TREND_COLUMNS],
-        scan=zigzag.slice_turns,
-        yields=f"{_TREND_SCHEMA}, confirmed bigint",
-    )
-    return turns.select(
-        "symbol",
-        *named(
-            turn_no="int(turns + 1)",
-            kind="if(rising, 'peak', 'trough')",
-            turn_time=from_epoch_micros("extreme_at"),
-            priceUsd="extreme",
-            confirmed_at=from_epoch_micros("confirmed"),
-        ),
-    )

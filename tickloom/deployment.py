@@ -172,6 +172,10 @@ class BatchJobs(_Deployment):
         """Remove expired points."""
         enforce_retention(self._speed_layer().store, self.now, self._retention())
 
+    def compact_points(self) -> None:
+        """Rewrite the point store's recent writes with one row per point."""
+        self._speed_layer().store.compact()
+
     def backfill(self) -> None:
         """Add archived quotes that are missing from the point store."""
         store, measurement = self._speed_layer().store, self.settings.measurement

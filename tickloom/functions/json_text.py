@@ -31,19 +31,25 @@ def printable_text(data: str) -> Column:
 
 
 def json_object(text: Column, object_type: str) -> Column:
-    """`text` read as a struct or map type; null unless it is exactly one well-formed object.
+    """`text` read as a struct or map type; null unless it is exactly one well-formed object."""
+    return F.transform(F.array(parse_framed(text, object_type)), framed_object)[0]
+
+
+def parse_framed(text: Column, object_type: str) -> Column:
+    """The first half of `json_object`, for callers that keep its result in a column.
 
     `from_json` stops at the first closing brace and ignores what follows. Reading the text inside
     a frame makes the same single pass notice trailing junk and glued-on second objects.
     """
     framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     schema = f"items array<{object_type}>, closed boolean, corrupt string"
+    return F.from_json(framed, schema, _STRICT)
 
-    def only_item(frame: Column) -> Column:
-        items = frame["items"]
-        return F.when(frame["closed"] & F.isnull(frame["corrupt"]) & (F.size(items) == 1), items[0])
 
-    return F.transform(F.array(F.from_json(framed, schema, _STRICT)), only_item)[0]
+def framed_object(frame: Column) -> Column:
+    """The second half of `json_object`: the only item of an intact frame."""
+    items = frame["items"]
+    return F.when(frame["closed"] & F.isnull(frame["corrupt"]) & (F.size(items) == 1), items[0])
 
 
 def mark_strings(text: Column) -> Column:

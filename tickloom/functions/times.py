@@ -11,6 +11,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -21,7 +23,7 @@ WEEK = timedelta(weeks=1)
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY, "w": WEEK}
 _DURATION = r"([0-9]{1,5})([smhdw])"
 _TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ONE_MICRO = "INTERVAL '0.000001' SECOND"
 
 
@@ -29,6 +31,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def interval_text(span: timedelta) -> str:
+    """Whole seconds in the form that triggers, watermarks and windows take."""
+    return f"{span // SECOND} seconds"
+
+
 def parse_duration(text: str) -> timedelta:
     """A duration such as `90m` or `7d`: up to five digits above zero, then s, m, h, d or w."""
     match = re.fullmatch(_DURATION, text)
@@ -79,11 +86,11 @@ def micros_between(earlier: str, later: str) -> Column:
 
 
 def epoch_micros(time: str) -> Column:
-    return F.expr(_elapsed(_EPOCH, time))
+    return F.expr(_elapsed(_EPOCH_SQL, time))
 
 
 def from_epoch_micros(count: str) -> Column:
-    return F.expr(f"{_EPOCH} + ({count}) * {_ONE_MICRO}")
+    return F.expr(f"{_EPOCH_SQL} + ({count}) * {_ONE_MICRO}")
 
 
 def to_instant(time: str) -> Column:
@@ -102,12 +109,17 @@ def floor_div(count: str, width: int | str) -> Column:
 
 def period_no(time: str, width: timedelta) -> Column:
     """The number of the period that holds `time`, counting periods of `width` from 1970."""
-    return floor_div(_elapsed(_EPOCH, time), micros(width))
+    return floor_div(_elapsed(_EPOCH_SQL, time), micros(width))
+
+
+def period_from_no(number: str, width: timedelta) -> Column:
+    """The start of the period that `period_no` gave this number."""
+    return from_epoch_micros(f"{number} * {micros(width)}")
 
 
 def period_start(time: str, width: timedelta) -> Column:
     """The start of the clock minute, hour or other period of `width` that holds `time`."""
-    return from_epoch_micros(_floored(_elapsed(_EPOCH, time), micros(width)))
+    return from_epoch_micros(_floored(_elapsed(_EPOCH_SQL, time), micros(width)))
 
 
 def _elapsed(earlier: str, later: str) -> str:

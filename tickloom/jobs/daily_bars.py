@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.analytics.bars import daily_bars
-from tickloom.operators.projection import named
-from tickloom.schemas import PRICE_FIELDS
+from tickloom.schemas import PRICE_SCHEMA
 from tickloom.sinks.tables import PartitionedTable, Partitioning
-from tickloom.storage import materialize
-from tickloom.transforms.prices import price_series
-from tickloom.transforms.quotes import QUOTE_KEY, priced_quotes, with_quote
+from tickloom.storage import cached
+from tickloom.transforms.prices import highest_prices
+from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, priced_quotes
 
-_PRICE_SCHEMA = "symbol string, quote_time timestamp_ntz, priceUsd double"
 _BAR_SCHEMA = (
     "symbol string, day date, open double, high double, low double, close double, quotes bigint"
 )
@@ -24,10 +22,9 @@ class DailyBarStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.bars = PartitionedTable(spark, f"{path}/bars", _BAR_SCHEMA, Partitioning.by_date("day"))
-        self.merged_prices = PartitionedTable(
-            spark, f"{path}/merged-prices", _PRICE_SCHEMA, Partitioning.by_date("quote_time")
-        )
+        by_day, by_quote_date = Partitioning.by_date("day"), Partitioning.by_date("quote_time")
+        self.bars = PartitionedTable(spark, f"{path}/bars", _BAR_SCHEMA, by_day)
+        self.merged_prices = PartitionedTable(spark, f"{path}/prices", PRICE_SCHEMA, by_quote_date)
 
     def read(self) -> DataFrame:
         return self.bars.read()
@@ -39,9 +36,9 @@ class DailyBarStore:
     def merge(self, messages: DataFrame, archive: DataFrame) -> None:
         """Work messages in, however late, restating only the days that they touch."""
         table = self.merged_prices
-        prices = materialize(price_series(with_quote(messages, PRICE_FIELDS)), "message-prices")
-        table.merge(prices, _highest_prices)
-        days = table.partitions_of(prices)
+        with cached(priced_messages(messages).select(*QUOTE_KEY, "priceUsd")) as prices:
+            table.merge(prices, _highest_prices)
+            days = table.partitions_of(prices)
         of_those_days = F.substring("timestamp", 1, 10).isin([day.isoformat() for day in days])
         self._restate(archive.where(of_those_days), table.read(table.partition.isin(days)))
 
@@ -51,4 +48,4 @@ class DailyBarStore:
 
 
 def _highest_prices(some: DataFrame, others: DataFrame) -> DataFrame:
-    return some.unionByName(others).groupBy(*QUOTE_KEY).agg(*named(priceUsd="max(priceUsd)"))
+    return highest_prices(some.unionByName(others))

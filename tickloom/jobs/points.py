@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.dashboards import hourly_field_summaries
+from tickloom.analytics.downsampling import hourly_field_summaries
 from tickloom.operators.projection import named
 from tickloom.schemas import MEASUREMENT
 from tickloom.sinks.point_store import PointStore
@@ -19,7 +19,7 @@ RETENTION = timedelta(days=7)
 
 def merge_backlog(store: PointStore, messages: DataFrame, measurement: str = MEASUREMENT) -> None:
     """Write the points of stored messages into the store, later arrivals replacing earlier ones."""
-    store.upsert(materialize(arriving_points(with_quote(messages), measurement), "backlog-points"))
+    store.merge(arriving_points(with_quote(messages), measurement))
 
 
 def enforce_retention(store: PointStore, now: datetime, retention: timedelta = RETENTION) -> None:
@@ -63,5 +63,5 @@ def backfill_points(
         .select(*QUOTE_KEY, "quote.*")
     )
     added = materialize(as_points(missing, measurement), "missing-points")
-    store.load(added)
+    store.upsert(added)
     return added

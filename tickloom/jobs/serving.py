@@ -11,7 +11,6 @@ from tickloom.schemas import QUOTE_SCHEMA
 from tickloom.sinks.collection import Collection
 from tickloom.sinks.tables import Partitioning
 from tickloom.sources.tables import read_archive
-from tickloom.storage import materialize
 from tickloom.streaming.job import UNTIL_CAUGHT_UP, StreamJob
 
 
@@ -41,6 +40,6 @@ class IncrementalRefresh(StreamJob):
 
 def publish_daily_documents(archive: DataFrame, collection: Collection) -> DataFrame:
     """Upsert one nested document per asset and day, and return the collection as stored."""
-    documents = materialize(daily_documents(archive), "daily-documents")
+    documents = daily_documents(archive)
     collection.upsert(documents, "doc_id", Partitioning.by_date("day"))
     return collection.read(archive.sparkSession, documents.schema.toDDL())

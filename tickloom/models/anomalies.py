@@ -1,9 +1,9 @@
 """Scores for how unusual a quote's figures are together, given its asset's usual behaviour.
 
-Each asset gets a Gaussian model of its log figures, and a quote's score is its Mahalanobis distance.
-Capitalisation enters relative to price times supply, so a figure that is ordinary by itself but
-does not fit the others stands out. Outliers would widen the very model that is to reveal them, so
-it is fitted on the quotes near the asset's medians only. Every quote is scored.
+Each asset gets a Gaussian model of its log figures, and a quote's score is its Mahalanobis
+distance. Capitalisation enters relative to price times supply, so a figure that is ordinary by
+itself but does not fit the others stands out. Outliers would widen the very model that is to reveal
+them, so it is fitted on the quotes near the asset's medians only. Every quote is scored.
 """
 
 from pyspark.sql import DataFrame
@@ -34,8 +34,8 @@ _CORE_WIDTH = 2
 def score_quotes(quotes: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """One row per distinct version of a quote, with `score`, `main_figure` and `anomalous`.
 
-    `main_figure` is the figure farthest from its usual level. A quote with a figure that is missing,
-    not finite or not positive has no score; it is anomalous and names that figure.
+    `main_figure` is the figure farthest from its usual level. A quote with a figure that is
+    missing, not finite or not positive has no score; it is anomalous and names that figure.
     """
     features = {
         f"x{i}": F.when(is_positive(FIGURES[i]), F.expr(_FEATURES[i])) for i in _AXES

@@ -20,6 +20,8 @@ from tickloom.operators.projection import named
 from tickloom.storage import materialize
 
 BASIS_CELLS = 1_000_000
+
+_SCHEMA = "symbol string, factor_no int, loading double, explained double"
 _MIN_OVERSAMPLING = 16
 _MAX_PASSES = 50
 _CONVERGED = 1e-5
@@ -47,7 +49,7 @@ def market_factors(
     total = sum(row.squares for row in by_hour)
     first = series.orderBy("name").limit(factors).toPandas()
     if len(first) < factors:
-        return series.limit(0).selectExpr("name symbol", "0 factor_no", "0D loading", "0D explained")
+        return series.sparkSession.createDataFrame([], _SCHEMA)
 
     strengths, directions = _leading_directions(series, hours, factors, basis_cells)
     found = int(np.count_nonzero(strengths > _NEGLIGIBLE * total))
@@ -75,9 +77,7 @@ def market_factors(
                 }
             )
 
-    return series.mapInPandas(
-        loadings, "symbol string, factor_no int, loading double, explained double"
-    )
+    return series.mapInPandas(loadings, _SCHEMA)
 
 
 def _leading_directions(

@@ -93,29 +93,42 @@ def _split_features(quotes: DataFrame, cutoff: datetime) -> tuple[DataFrame, Dat
     hour's jump, unless that itself took back the jump before it.
     """
     history = "PARTITION BY symbol ORDER BY period_no"
-    calm_size = f"if(abs(log_return) < {_JUMP}D, abs(log_return), NULL)"
+    earlier = f"OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    is_calm = f"abs(log_return) < {_JUMP}D"
+    totals = named(
+        returns=f"count(*) {earlier}",
+        calm_returns=f"count_if({is_calm}) {earlier}",
+        calm_size=f"coalesce(sum(if({is_calm}, abs(log_return), 0)) {earlier}, 0)",
+    )
+
+    def recent(total: str, hours: int) -> str:
+        """A running total's growth over the last returns, which a sliding frame would sum anew."""
+        return f"({total} - lag({total}, {hours}, 0) OVER ({history}))"
 
-    def recent_mean(value: str, hours: int) -> str:
-        return f"avg({value}) OVER ({history} ROWS BETWEEN {hours} PRECEDING AND 1 PRECEDING)"
+    def calm_mean(hours: int) -> str:
+        return f"try_divide({recent('calm_size', hours)}, {recent('calm_returns', hours)})"
 
     def jump(hours_ago: int) -> str:
-        hour, size = (f"lag({n}, {hours_ago}) OVER ({history})" for n in ("period_no", "log_return"))
+        hour = f"lag(period_no, {hours_ago}) OVER ({history})"
+        size = f"lag(log_return, {hours_ago}) OVER ({history})"
         return f"if({hour} = period_no - {hours_ago} AND abs({size}) >= {_JUMP}D, {size}, 0)"
 
+    calm_share = f"try_divide({recent('calm_returns', 168)}, {recent('returns', 168)})"
     features = named(
-        **{f"calm_{n}": f"coalesce({recent_mean(calm_size, n)}, 0)" for n in (6, 24, 168)},
-        jump_rate=f"coalesce({recent_mean(f'int(abs(log_return) >= {_JUMP}D)', 168)}, 0)",
-        is_new=f"double({recent_mean(calm_size, 168)} IS NULL)",
+        **{f"calm_{hours}": f"coalesce({calm_mean(hours)}, 0)" for hours in (6, 24, 168)},
+        jump_rate=f"coalesce(1 - {calm_share}, 0)",
+        is_new=f"double({calm_mean(168)} IS NULL)",
         open_jump=f"if({jump(1)} * {jump(2)} < 0, 0, {jump(1)})",
     )
-    rows = hourly_returns(quotes).select("symbol", "hour_start", "log_return", *features)
+    rows = hourly_returns(quotes).select("*", *totals)
+    rows = rows.select("symbol", "hour_start", "log_return", *features)
     rows = materialize(rows.withColumn("open_jump_size", F.abs("open_jump")), "return-features")
     is_training = F.col("hour_start") < time_literal(cutoff)
     return rows.where(is_training), rows.where(~is_training)
 
 
 def _fit_line(training: DataFrame, target: str, features: Sequence[str]) -> Column:
-    """The least-squares prediction of `target` as a plain expression; zero without training rows."""
+    """The least-squares prediction of `target` as an expression; zero without training rows."""
     if training.isEmpty():
         return F.lit(0.0)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

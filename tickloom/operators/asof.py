@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE, micros, micros_between, period_no
-from tickloom.operators.ordering import Ordering, slice_width
+from tickloom.functions.times import micros, micros_between
+from tickloom.operators.ordering import SLICE, Ordering
 from tickloom.operators.projection import named
-from tickloom.operators.running import Running, with_running
 
 
 def asof_join(
@@ -18,32 +18,47 @@ def asof_join(
     keys: Sequence[str],
     probe_time: str,
     series_time: str,
-    max_age: timedelta | Column,
+    max_age: timedelta,
+    slice_width: timedelta | None,
 ) -> DataFrame:
     """Give each probe the columns of its key's latest `series` row at or before `probe_time`.
 
-    They are null if there is none, or if it is older than `max_age`, which is fixed or a column of
-    microseconds per probe. Both sides are interleaved in time slices and the latest row is carried
-    forward, so the work is linear however many rows fall within `max_age`. Probes of one key and
-    instant share a task; reduce them to one and join back if they can be very many.
+    They are null if there is none, or if it is older than `max_age`. The series must be unique per
+    key and time. Both sides are interleaved in time order and the latest row is carried forward, so
+    the work is linear however many rows fall within `max_age`.
     """
     looked_up = [name for name in series.columns if name not in keys]
-    events = probes.withColumn("is_probe", F.lit(True)).unionByName(
-        series.select(
-            *keys, *named(**{probe_time: series_time}, is_probe="false", entry=F.struct(*looked_up))
-        ),
-        allowMissingColumns=True,
+    ordering = Ordering.by_time(keys, probe_time, slice_width)
+    entries = ordering.sliced(
+        series.select(*keys, *named(**{probe_time: series_time}, entry=F.struct(*looked_up)))
     )
-    width = slice_width(probes.sparkSession)
-    if not keys:
-        width = min(width, MINUTE)
-    ordering = Ordering(keys, [probe_time, "is_probe"], period_no(probe_time, width))
-    dated_entry = F.expr(f"CASE WHEN NOT is_probe THEN struct({probe_time}, entry) END")
-    limit = micros(max_age) if isinstance(max_age, timedelta) else max_age
-    fresh = micros_between(f"latest.{probe_time}", probe_time) <= limit
+    if slice_width:
+        reach = max(1, ceil(max_age / slice_width))
+        entries = entries.unionByName(_openers(entries, ordering, reach))
+
+    so_far = (
+        Window.partitionBy(*ordering.slice_keys)
+        .orderBy(probe_time, F.isnull("entry"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    is_fresh = micros_between(f"latest.{series_time}", probe_time) <= micros(max_age)
+    return (
+        ordering.sliced(probes)
+        .unionByName(entries, allowMissingColumns=True)
+        .withColumn("latest", F.last("entry", ignorenulls=True).over(so_far))
+        .where("entry IS NULL")
+        .withColumn("latest", F.when(is_fresh, F.col("latest")))
+        .select(*probes.columns, "latest.*")
+    )
+
+
+def _openers(entries: DataFrame, ordering: Ordering, reach: int) -> DataFrame:
+    """Each slice's last entry, copied to the up to `reach` later slices in which it is current."""
+    (time,) = ordering.order
+    later_slices = f"sequence({SLICE} + 1, least(next_filled, {SLICE} + {reach}))"
     return (
-        with_running(events, ordering, latest=Running.max(dated_entry))
-        .where("is_probe")
-        .withColumn("entry", F.when(fresh, F.col("latest.entry")))
-        .select(*probes.columns, "entry.*")
+        entries.groupBy(*ordering.slice_keys)
+        .agg(*named(last=f"max(struct({time}, entry))"))
+        .withColumn("next_filled", F.lead(SLICE).over(ordering.across_slices()))
+        .selectExpr(*ordering.keys, "last.*", f"explode({later_slices}) AS {SLICE}")
     )

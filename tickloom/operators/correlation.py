@@ -31,7 +31,7 @@ def pack_series(rows: DataFrame, name: str, position: str, value: str) -> DataFr
 
 
 def unpack_series(packed: pd.DataFrame, axis: np.ndarray, missing: float = 0.0) -> np.ndarray:
-    """Packed series as the rows of a dense matrix, whose columns are the sorted positions `axis`."""
+    """Packed series as the rows of a dense matrix, with the sorted positions `axis` as columns."""
     matrix = np.full((len(packed), len(axis)), missing)
     row = np.repeat(np.arange(len(packed)), packed["values"].map(len))
     column = np.searchsorted(axis, np.concatenate(packed["positions"].tolist()))

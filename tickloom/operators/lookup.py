@@ -1,4 +1,4 @@
-"""Joining many rows, skewed by key, with a table that has one row per key."""
+"""Joining many rows, skewed by key, with a table that has few rows per key."""
 
 from collections.abc import Sequence
 

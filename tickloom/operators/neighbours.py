@@ -20,6 +20,8 @@ def with_neighbours(
     slice are finished there. The rest are computed per key, on the outermost `2 * reach` rows at
     each end of every slice, which include all of their neighbours.
     """
+    if ordering.is_whole:
+        return rows.withColumns(dict(columns(ordering.in_series())))
     in_slice = ordering.in_slice()
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place = F.row_number().over(in_slice)
@@ -29,7 +31,7 @@ def with_neighbours(
     inner = placed.withColumns(dict(columns(in_slice))).where(f"slice_depth > {reach}")
     edges = (
         placed.where(f"slice_depth <= {2 * reach}")
-        .withColumns(dict(columns(Window.partitionBy(*ordering.keys).orderBy(*ordering.order))))
+        .withColumns(dict(columns(ordering.in_series())))
         .where(f"slice_depth <= {reach}")
     )
     return inner.unionByName(edges).drop(SLICE, "slice_depth")

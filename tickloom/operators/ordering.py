@@ -1,50 +1,42 @@
-"""Ordered series, cut into slices so that no task has to sort a whole series.
+"""Ordered series, cut into slices where a whole series would be too much for one task.
 
 A window partitioned by symbol sends every quote of the busiest asset through one task. The ordered
-operators work on (key, slice) groups instead, and pass only a few rows per slice through a per-key
-step that stitches the slices together. Results never depend on where the slices end.
+operators can work on (key, slice) groups instead, and pass only a few rows per slice through a
+per-key step that stitches the slices together. Results never depend on where the slices end.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, SECOND, parse_duration, period_no
+from tickloom.functions.times import period_no
 
 SLICE = "slice_no"
-SLICE_WIDTH_SETTING = "spark.tickloom.sliceWidth"
-
-
-def slice_width(spark: SparkSession) -> timedelta:
-    """How much time one slice covers.
-
-    Unless `spark.tickloom.sliceWidth` names a duration, a day has as many slices as the session
-    has shuffle partitions, so even a single day of one key spreads over the whole cluster.
-    """
-    if configured := spark.conf.get(SLICE_WIDTH_SETTING, None):
-        return parse_duration(configured)
-    return max(DAY // int(spark.conf.get("spark.sql.shuffle.partitions")), SECOND)
 
 
 @dataclass(frozen=True)
 class Ordering:
     """How rows form series: their non-null `keys`, their `order`, and a slice number.
 
-    The slice number must never fall as the order rises.
+    The slice number must never fall as the order rises. Without one, every series is a single
+    slice and there is nothing to stitch.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_no: Column
+    slice_no: Column | None = None
 
     @classmethod
-    def by_time(
-        cls, spark: SparkSession, keys: Sequence[str], time: str, *tie_breakers: str
-    ) -> "Ordering":
-        return cls(keys, [time, *tie_breakers], period_no(time, slice_width(spark)))
+    def by_time(cls, keys: Sequence[str], time: str, width: timedelta | None) -> "Ordering":
+        """Series in order of `time`, in slices of `width` or, without a width, whole."""
+        return cls(keys, [time], period_no(time, width) if width else None)
+
+    @property
+    def is_whole(self) -> bool:
+        return self.slice_no is None
 
     @property
     def slice_keys(self) -> list[str]:
@@ -52,7 +44,12 @@ class Ordering:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """`rows` with their slice number, typed as never null so that joins add no filter on it."""
-        return rows.withColumn(SLICE, F.coalesce(self.slice_no, F.lit(0)))
+        first = F.expr("0L")
+        return rows.withColumn(SLICE, first if self.is_whole else F.coalesce(self.slice_no, first))
+
+    def in_series(self) -> WindowSpec:
+        """The window over the rows of one key."""
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def in_slice(self, backwards: bool = False) -> WindowSpec:
         """The window over the rows of one slice."""

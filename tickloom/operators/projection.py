@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.json_text import framed_object, parse_framed
+
 
 def named(**columns: Column | str) -> list[Column]:
     """Columns or SQL expressions under the names of their keywords, for `select` and `agg`."""
@@ -26,3 +28,9 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", computed).selectExpr(
         *[f"computed.{name}" if name in columns else name for name in names]
     )
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
+    """Add `json_object(text, object_type)`, parsed once per row and unpacked in generated code."""
+    framed = rows.withColumn(name, parse_framed(text, object_type))
+    return with_columns_once(framed, {name: framed_object(F.col(name))})

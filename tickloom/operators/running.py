@@ -39,32 +39,35 @@ class Running:
     def max(cls, value: Column | str, span: Span = Span.UP_TO) -> "Running":
         return cls(value, span, F.max, F.greatest)
 
+    def within_slice(self, ordering: Ordering) -> Column:
+        """The figure over the part of the span that lies in the row's own slice."""
+        window = ordering.in_slice(backwards=self.span is Span.AFTER)
+        last = Window.currentRow if self.span is Span.UP_TO else -1
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, last))
+
+    def of_other_slices(self, total: str, ordering: Ordering) -> Column:
+        """The figure over the slices that the span covers in full, from each slice's `total`."""
+        window = ordering.across_slices(backwards=self.span is Span.AFTER)
+        return self.aggregate(total).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
 
 def with_running(rows: DataFrame, ordering: Ordering, **figures: Running) -> DataFrame:
-    """Add the slice number and one column per running figure; null where a span has no value.
+    """Add the slice number and one new column per running figure; null where a span has no value.
 
     Every slice is aggregated to one row, these rows are accumulated per key, and each slice then
     continues from the figure that the other slices carry in.
     """
-    across, within = {}, {}
-    for span in {figure.span for figure in figures.values()}:
-        backwards, last = span is Span.AFTER, 0 if span is Span.UP_TO else -1
-        across[span] = ordering.across_slices(backwards).rowsBetween(Window.unboundedPreceding, -1)
-        within[span] = ordering.in_slice(backwards).rowsBetween(Window.unboundedPreceding, last)
+    sliced = ordering.sliced(rows)
+    local = {name: figure.within_slice(ordering) for name, figure in figures.items()}
+    if ordering.is_whole:
+        return sliced.withColumns(local)
 
-    totals, carried, local, combined = [], {}, {}, {}
+    totals, carried, combined = [], {}, {}
     for name, figure in figures.items():
-        outer, inner = f"{name}_carried", f"{name}_local"
-        totals.append(figure.aggregate(figure.value).alias(outer))
-        carried[outer] = figure.aggregate(outer).over(across[figure.span])
-        local[inner] = figure.aggregate(figure.value).over(within[figure.span])
-        combined[name] = figure.combine(F.col(outer), F.col(inner))
-
-    sliced = ordering.sliced(rows)
+        carry = f"{name}_carried"
+        totals.append(figure.aggregate(figure.value).alias(carry))
+        carried[carry] = figure.of_other_slices(carry, ordering)
+        combined[name] = figure.combine(F.col(carry), F.col(name))
     summaries = sliced.groupBy(*ordering.slice_keys).agg(*totals).withColumns(carried)
-    return (
-        sliced.join(summaries, ordering.slice_keys)
-        .withColumns(local)
-        .withColumns(combined)
-        .drop(*carried, *local)
-    )
+    joined = sliced.join(summaries, ordering.slice_keys)
+    return joined.withColumns(local).withColumns(combined).drop(*carried)

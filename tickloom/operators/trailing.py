@@ -8,12 +8,13 @@ subtracted, so an outlier leaves no rounding error behind once it has expired.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import epoch_micros, floor_div, from_epoch_micros, micros
-from tickloom.operators.ordering import Ordering, slice_width
+from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
 from tickloom.operators.running import Running, Span, with_running
 
@@ -27,6 +28,7 @@ def trailing_stats(
     time: str,
     value: str,
     width: int | str,
+    slice_width: timedelta | None,
     probes: DataFrame | None = None,
 ) -> DataFrame:
     """Summarise `value` over the `width` microseconds up to and including each moment.
@@ -54,7 +56,7 @@ def trailing_stats(
         figures[f"{part}_low"] = Running.min(amount, span)
         figures[f"{part}_high"] = Running.max(amount, span)
 
-    slice_no = floor_div("moment", micros(slice_width(series.sparkSession)))
+    slice_no = floor_div("moment", micros(slice_width)) if slice_width else None
     ordering = Ordering([*keys, "block_no"], ["moment", "kind"], slice_no)
     count = "head_count + coalesce(tail_count, 0)"
     return (

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of tables, each a function of `(spark, data_dir)`.
 
-A module wires the library's analyses and jobs to the tables. Jobs that write do so in a fresh folder
-of shared scratch space and return their output as stored. Beside each module, `<module>_sql` states
-the same results in plain DuckDB SQL, as documentation and for the tests.
+A module wires the library's analyses and jobs to the tables. Jobs that write do so in a fresh
+folder of shared scratch space and return their output as stored. Beside each module, `<module>_sql`
+states the same results in plain DuckDB SQL, as documentation and for the tests.
 """

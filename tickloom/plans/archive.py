@@ -14,6 +14,16 @@ def quote_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_quality.rule_violations(read_table(spark, data_dir, "quote_archive"))
 
 
+def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded and re-cased symbols that split an asset's history."""
+    return archive_quality.symbol_variants(read_table(spark, data_dir, "quote_archive"))
+
+
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many of the feed's live minutes each asset was quoted, per day."""
+    return archive_quality.feed_coverage(read_table(spark, data_dir, "quote_archive"))
+
+
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in each asset's history."""
     return archive_quality.feed_gaps(read_table(spark, data_dir, "quote_archive"))

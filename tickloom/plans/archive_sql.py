@@ -112,3 +112,23 @@ WITH {ARCHIVE},
         FROM ranks)
 SELECT symbol, min(quote_time) AS entered_at, left_at, min(rank) AS best_rank, count(*) AS quotes
 FROM exits WHERE rank <= 20 GROUP BY symbol, left_at"""
+
+SYMBOL_VARIANTS = r"""
+WITH spellings AS (
+    SELECT symbol, count(*) AS archived_rows FROM quote_archive WHERE symbol <> '' GROUP BY symbol)
+SELECT symbol, archived_rows, first(symbol) OVER alike AS usual_symbol,
+       first(archived_rows) OVER alike AS usual_rows
+FROM spellings
+WINDOW alike AS (PARTITION BY lower(regexp_replace(symbol, '^[\t-\r ]+|[\t-\r ]+$', '', 'g'))
+                 ORDER BY archived_rows DESC, symbol)
+QUALIFY symbol <> usual_symbol"""
+
+FEED_COVERAGE = f"""
+WITH {ARCHIVE},
+    quoted AS (
+        SELECT symbol, quote_time::DATE AS day, date_trunc('minute', quote_time) AS minute
+        FROM timed),
+    live AS (SELECT day, count(DISTINCT minute) AS live_minutes FROM quoted GROUP BY day)
+SELECT symbol, day, count(DISTINCT minute) AS minutes, live_minutes,
+       minutes / live_minutes AS coverage
+FROM quoted JOIN live USING (day) GROUP BY symbol, day, live_minutes"""

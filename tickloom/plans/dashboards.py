@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import dashboards
+from tickloom.analytics import dashboards, downsampling, panel_views
 from tickloom.functions.times import WEEK
 from tickloom.plans.defaults import LEAD_SYMBOL, SNAPSHOT_TIME
 from tickloom.schemas import MEASUREMENT
@@ -41,13 +41,19 @@ def panel_window_means(
 def panel_view_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value that each dashboard view showed, and how stale it was."""
     views = read_table(spark, data_dir, "panel_views")
-    return dashboards.view_last_values(views, *_panels_and_points(spark, data_dir))
+    return panel_views.view_last_values(views, *_panels_and_points(spark, data_dir))
 
 
 def panel_view_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, low, high and mean over each dashboard view's own range."""
     views = read_table(spark, data_dir, "panel_views")
-    return dashboards.view_range_stats(views, *_panels_and_points(spark, data_dir))
+    return panel_views.view_range_stats(views, *_panels_and_points(spark, data_dir))
+
+
+def panel_audit(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Why panels show an empty chart, and how often each was viewed."""
+    views = read_table(spark, data_dir, "panel_views")
+    return dashboards.audit_panels(*_panels_and_points(spark, data_dir), views, now)
 
 
 def chart_downsample(
@@ -55,7 +61,7 @@ def chart_downsample(
 ) -> DataFrame:
     """Every asset's last week of prices, thinned to the points that a line chart needs."""
     points = read_table(spark, data_dir, "quote_points")
-    return dashboards.downsample_prices(points, now - WEEK, now, slices)
+    return downsampling.downsample_prices(points, now - WEEK, now, slices)
 
 
 def _panels_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

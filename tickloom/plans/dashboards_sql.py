@@ -1,7 +1,7 @@
 """DuckDB statements of the results in `plans.dashboards`."""
 
 from tickloom.plans.shared_sql import LONG_POINTS, NOW, in_last_week
-from tickloom.schemas import MEASUREMENT
+from tickloom.schemas import MEASUREMENT, NUMERIC_FIELDS
 
 
 def _duration_micros(text: str, prefix: str) -> str:
@@ -70,3 +70,20 @@ QUALIFY row_number() OVER (slice ORDER BY point_time) = 1
      OR row_number() OVER (slice ORDER BY point_time DESC) = 1
      OR row_number() OVER (slice ORDER BY priceUsd, point_time) = 1
      OR row_number() OVER (slice ORDER BY priceUsd DESC, point_time) = 1"""
+
+PANEL_PROBLEMS = f"""
+WITH {_PANELS},
+    checked AS (
+        SELECT *, (SELECT max(point_time) FROM quote_points q
+                   WHERE q.measurement = p.measurement AND q.symbol = p.symbol
+                     AND point_time < {NOW}) AS newest_point
+        FROM panels p)
+SELECT panel_id,
+       CASE WHEN lookback IS NULL THEN 'bad_range'
+            WHEN width IS NULL THEN 'bad_window'
+            WHEN coalesce(field_name, '') NOT IN {NUMERIC_FIELDS} THEN 'unknown_field'
+            WHEN newest_point IS NULL THEN 'unknown_series'
+            WHEN panel_id NOT IN (SELECT panel_id FROM shown) THEN 'stale' END AS problem,
+       newest_point,
+       (SELECT count(DISTINCT view_id) FROM panel_views v WHERE v.panel_id = c.panel_id) AS views
+FROM checked c"""

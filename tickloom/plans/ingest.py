@@ -26,6 +26,17 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_health.ingest_lag(read_table(spark, data_dir, "quote_messages"))
 
 
+def message_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many quotes are sent again, with another price and how much later, per hour."""
+    return ingest_health.message_resends(read_table(spark, data_dir, "quote_messages"))
+
+
+def producer_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which producers stamp quotes far from the broker's time, per day."""
+    messages = read_table(spark, data_dir, "quote_messages")
+    return ingest_health.producer_clocks(messages, read_table(spark, data_dir, "delivery_reports"))
+
+
 def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that dominate the topic, with estimated counts."""
     return sketches.heavy_keys(read_table(spark, data_dir, "quote_messages"))

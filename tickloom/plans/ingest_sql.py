@@ -28,7 +28,7 @@ PARTITION_AUDIT = f"""
 WITH {MESSAGES},
     steps AS (
         SELECT *, count(key) OVER (PARTITION BY partition_no, key) AS key_uses,
-               offset_no - lag(offset_no) OVER (PARTITION BY partition_no ORDER BY offset_no) AS step
+               offset_no - lag(offset_no) OVER (PARTITION BY partition_no ORDER BY offset_no) step
         FROM members)
 SELECT partition_no, count(*) AS messages, min(offset_no) AS first_offset,
        max(offset_no) AS last_offset, coalesce(sum(step - 1), 0)::BIGINT AS missing_offsets,
@@ -87,3 +87,27 @@ SELECT member_name, json_type, count(*) AS messages, min(logged_at) AS first_see
        max(logged_at) AS last_seen,
        member_name IN {QUOTE_FIELDS} AND json_type IN ('string', 'null') AS declared
 FROM found GROUP BY member_name, json_type"""
+
+MESSAGE_RESENDS = f"""
+WITH {MESSAGES},
+    quotes AS (
+        SELECT min(logged_at) AS first_at, count(*) AS copies, count(DISTINCT priceUsd) AS prices,
+               epoch_us(max(logged_at)) - epoch_us(min(logged_at)) AS delay
+        FROM timed_messages GROUP BY symbol, quote_time)
+SELECT date_trunc('hour', first_at) AS hour_start, count(*) AS quotes,
+       count(*) FILTER (copies > 1) AS resent, count(*) FILTER (prices > 1) AS repriced,
+       sum(copies - 1)::BIGINT AS extra_messages,
+       max(delay) FILTER (copies > 1) AS longest_delay_micros
+FROM quotes GROUP BY ALL"""
+
+PRODUCER_CLOCKS = f"""
+WITH {MESSAGES},
+    lags AS (
+        SELECT DISTINCT producer_id, logged_at::DATE AS day, partition_no, offset_no,
+               epoch_us(logged_at) - epoch_us(quote_time) AS lag
+        FROM messages JOIN delivery_reports USING (partition_no, offset_no)
+        WHERE error IS NULL AND quote_time IS NOT NULL)
+SELECT producer_id, day, count(*) AS messages, count(*) FILTER (lag < -600000000) AS ahead,
+       count(*) FILTER (lag > 600000000) AS behind,
+       list_sort(list(lag))[(count(*) + 1) // 2] AS median_lag_micros
+FROM lags GROUP BY ALL"""

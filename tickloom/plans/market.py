@@ -22,6 +22,11 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_rollup(read_table(spark, data_dir, "quote_archive"))
 
 
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's capitalisation lies with how few assets."""
+    return market.market_concentration(read_table(spark, data_dir, "quote_archive"))
+
+
 def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly market index weighted by capitalisation."""
     return market.cap_weighted_index(read_table(spark, data_dir, "quote_archive"))

@@ -97,7 +97,8 @@ _PAIRS = f"""{RETURNS},
                corr(a.r, b.r) AS correlation
         FROM returns a JOIN returns b ON a.hour_start = b.hour_start AND a.symbol < b.symbol
         GROUP BY ALL
-        HAVING hours >= 24 AND correlation >= 0.7 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))"""
+        HAVING hours >= 24 AND correlation >= 0.7
+           AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))"""
 
 CORRELATED_PAIRS = f"WITH {_PAIRS} SELECT * FROM pairs"
 
@@ -111,3 +112,15 @@ WITH RECURSIVE {_PAIRS},
         SELECT symbol, target FROM reachable JOIN links ON other = source)
 SELECT symbol, min(other) AS group_symbol, count(*) OVER (PARTITION BY min(other)) AS group_size
 FROM reachable GROUP BY symbol"""
+
+MARKET_CONCENTRATION = f"""
+WITH {ARCHIVE},
+    caps AS (
+        SELECT symbol, quote_time::DATE AS day,
+               first(marketCapUsd ORDER BY quote_time DESC, marketCapUsd DESC) AS cap
+        FROM timed WHERE isfinite(marketCapUsd) AND marketCapUsd > 0 GROUP BY ALL),
+    shares AS (SELECT *, cap / sum(cap) OVER (PARTITION BY day) AS share FROM caps)
+SELECT day, count(*) AS assets, first(symbol ORDER BY cap DESC, symbol) AS largest_symbol,
+       max(share) AS largest_share, sum(share * share) AS herfindahl,
+       1 / sum(share * share) AS effective_assets
+FROM shares GROUP BY day"""

@@ -66,12 +66,13 @@ def line_protocol_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as line protocol, and show the stored lines with their main parts."""
     archive = read_table(spark, data_dir, "quote_archive")
     lines = export_line_protocol(archive, scratch_folder(spark, "line-protocol"))
-    # Only the series can contain spaces, so a line is taken apart from its end.
+    # Only the series can hold spaces or non-ASCII text, so a line is taken apart from its end.
+    series_bytes = "octet_length(line) - octet_length(tail) - 1"
     return lines.selectExpr("line", "substring_index(line, ' ', -2) AS tail").selectExpr(
-        "left(line, length(line) - length(tail) - 1) AS series",
+        f"string(substring(binary(line), 1, {series_bytes})) AS series",
         "bigint(substring_index(tail, ' ', -1)) AS time_ns",
-        "regexp_extract(tail, 'rank=-?[0-9]+i', 0) AS rank_field",
-        "length(tail) - length(replace(tail, '=')) AS field_count",
+        "'rank=' || substring_index(substring_index(tail, 'rank=', -1), 'i', 1) || 'i' rank_field",
+        "octet_length(tail) - octet_length(replace(tail, '=')) AS field_count",
         "line",
     )
 

@@ -38,7 +38,8 @@ FROM (SELECT * FROM timed
       QUALIFY row_number() OVER (PARTITION BY symbol, quote_time ORDER BY {GREATEST_VERSION}) = 1) a
 WHERE {in_last_week("quote_time")} AND NOT EXISTS (
     FROM quote_points p
-    WHERE p.measurement = '{MEASUREMENT}' AND p.symbol = a.symbol AND p.point_time = a.quote_time)"""
+    WHERE p.measurement = '{MEASUREMENT}' AND p.symbol = a.symbol
+      AND p.point_time = a.quote_time)"""
 
 HOURLY_FIELD_SUMMARIES = f"""
 WITH {LONG_POINTS}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import bars, indicators, swings
+from tickloom.analytics import bars, indicators, risk, swings
 from tickloom.analytics.layers import with_outcome
 from tickloom.jobs.daily_bars import DailyBarStore
 from tickloom.sources.tables import read_table
@@ -41,12 +41,22 @@ def trailing_24h_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's daily return and realized volatility."""
-    return indicators.realized_volatility(read_table(spark, data_dir, "quote_archive"))
+    return risk.realized_volatility(read_table(spark, data_dir, "quote_archive"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's deepest fall from a peak, and its recovery."""
-    return indicators.max_drawdown(read_table(spark, data_dir, "quote_archive"))
+    return risk.max_drawdown(read_table(spark, data_dir, "quote_archive"))
+
+
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's hourly loss in the worst 5% of its hours."""
+    return risk.value_at_risk(read_table(spark, data_dir, "quote_archive"))
+
+
+def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A band of two standard deviations around the mean of the last 20 hourly closes."""
+    return indicators.bollinger_bands(read_table(spark, data_dir, "quote_archive"))
 
 
 def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,3 +122,20 @@ WITH RECURSIVE {ARCHIVE},
         QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY quote_time) = 1)
 SELECT symbol, turn_no, kind, turn_time, price AS priceUsd, confirmed_at
 FROM turns WHERE turn_no > 0"""
+
+VALUE_AT_RISK = f"""
+WITH {RETURNS},
+    tails AS (
+        SELECT symbol, count(*) AS hours, list_sort(list(r))[:(count(*) + 19) // 20] AS tail
+        FROM returns GROUP BY symbol HAVING hours >= 100)
+SELECT symbol, hours, -list_max(tail) AS value_at_risk, -list_avg(tail) AS expected_shortfall
+FROM tails"""
+
+BOLLINGER_BANDS = f"""
+WITH {RETURNS},
+    windows AS (
+        SELECT *, list(close) OVER (PARTITION BY symbol ORDER BY hour_start ROWS 19 PRECEDING) AS xs
+        FROM closes)
+SELECT symbol, hour_start, close, list_avg(xs) - 2 * list_stddev_pop(xs) AS lower,
+       list_avg(xs) AS middle, list_avg(xs) + 2 * list_stddev_pop(xs) AS upper
+FROM windows WHERE len(xs) = 20"""

@@ -6,7 +6,6 @@ no logic with the Spark code, so that agreement between the two means something.
 
 from tickloom.schemas import DOUBLE_FIELDS, NUMERIC_FIELDS, QUOTE_FIELDS
 
-DOUBLES = ", ".join(DOUBLE_FIELDS)
 NUMBERS = ", ".join(NUMERIC_FIELDS)
 QUOTE = ", ".join(QUOTE_FIELDS)
 ZEROED_NUMBERS = ", ".join(f"coalesce(nullif({name}, 0), 0) AS {name}" for name in NUMERIC_FIELDS)

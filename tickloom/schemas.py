@@ -27,7 +27,9 @@ POINT_KEY = ("measurement", "symbol", "point_time")
 POINT_COLUMNS = (*POINT_KEY, *NUMERIC_FIELDS)
 
 NUMERIC_SCHEMA = "rank int, " + ", ".join(f"{name} double" for name in DOUBLE_FIELDS)
-ARRIVAL_SCHEMA = "logged_at timestamp_ntz, partition_no bigint, offset_no bigint"
+MESSAGE_ID_SCHEMA = "partition_no bigint, offset_no bigint"
+ARRIVAL_SCHEMA = f"logged_at timestamp_ntz, {MESSAGE_ID_SCHEMA}"
+PRICE_SCHEMA = "symbol string, quote_time timestamp_ntz, priceUsd double"
 QUOTE_SCHEMA = f"symbol string, timestamp string, {NUMERIC_SCHEMA}"
 MESSAGE_SCHEMA = f"key binary, value binary, topic string, {ARRIVAL_SCHEMA}"
 POINT_SCHEMA = f"measurement string, symbol string, point_time timestamp_ntz, {NUMERIC_SCHEMA}"

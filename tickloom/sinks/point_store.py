@@ -1,8 +1,8 @@
-"""The time-series store: one row per measurement, symbol and time, partitioned by date."""
+"""The time-series store: one point per measurement, symbol and time, partitioned by date."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import in_range, time_literal
@@ -25,35 +25,47 @@ def last_writes(points: DataFrame) -> DataFrame:
 
 class PointStore:
     """Points remember the arrival of the message that wrote them, so the last arrival wins in
-    whatever order batches are applied or replayed. Points loaded in bulk have no arrival and yield
-    to any message.
+    whatever order writes are applied or repeated. Points without an arrival yield to any message.
+
+    There are two ways to upsert. `merge` rewrites the dates that it touches. `upsert` costs only as
+    much as its own rows: it adds them as `pending`, and reads settle the dates that have such rows
+    until a `merge` or `compact` does so for good.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{POINT_SCHEMA}, {ARRIVAL_SCHEMA}"
-        self.table = PartitionedTable(spark, path, schema, Partitioning.by_date("point_time"))
+        schema = f"{POINT_SCHEMA}, {ARRIVAL_SCHEMA}, pending boolean"
+        partitioning = Partitioning.by_date("point_time")
+        self.table = PartitionedTable(spark, path, schema, partitioning, sorted_by=POINT_KEY)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*POINT_COLUMNS)
+        return self._read(F.lit(True))
 
     def read_range(self, start: datetime, stop: datetime) -> DataFrame:
         """The points from `start`, inclusive, to `stop`, exclusive, reading only those dates."""
-        rows = self.table.read(self.table.partition.between(start.date(), stop.date()))
-        return rows.where(in_range("point_time", start, stop)).select(*POINT_COLUMNS)
-
-    def read_matching(self, points: DataFrame) -> DataFrame:
-        """The stored points that have the same identity as one of `points`."""
-        rows = self.table.read(self.table.partition.isin(self.table.partitions_of(points)))
-        return rows.join(points.select(*POINT_KEY).distinct(), list(POINT_KEY), "semi")
+        points = self._read(self.table.partition.between(start.date(), stop.date()))
+        return points.where(in_range("point_time", start, stop))
 
     def load(self, points: DataFrame) -> None:
-        """Add points that are known not to be in the store yet."""
-        no_arrival = self.table.read().limit(0)
-        self.table.append(no_arrival.unionByName(points, allowMissingColumns=True))
+        """Fill the dates of `points`, which must be distinct, with them and nothing else."""
+        self.table.replace_partitions(self._stored(points, pending=False))
+
+    def upsert(self, points: DataFrame) -> None:
+        """Add writes without reading the store. The very first ones have nothing to wait for."""
+        if self.table.exists():
+            self.table.append(self._stored(points, pending=True))
+        else:
+            self.merge(points)
 
-    def upsert(self, arriving: DataFrame) -> None:
-        """Write points that carry an arrival. Doing so twice changes nothing."""
-        self.table.merge(arriving, lambda stored, new: last_writes(stored.unionByName(new)))
+    def merge(self, points: DataFrame) -> None:
+        """Work writes into the dates that they touch."""
+        self.table.merge(points, self._settled)
+
+    def compact(self) -> None:
+        """Rewrite the dates that have pending rows, with one row per point and in large files."""
+        table = self.table
+        table.recover()
+        if dates := self._pending_dates(F.lit(True)):
+            table.rewrite(dates, self._settled(table.read(table.partition.isin(dates))))
 
     def expire(self, limit: datetime) -> None:
         """Remove the points before `limit`. Only the date of the limit has rows to rewrite."""
@@ -62,3 +74,24 @@ class PointStore:
         expired = table.read(table.partition <= limit.date()).where(~kept)
         if dates := table.partitions_of(expired):
             table.rewrite(dates, table.read(table.partition.isin(dates)).where(kept))
+
+    def _read(self, wanted: Column) -> DataFrame:
+        table, dates = self.table, self._pending_dates(wanted)
+        is_pending = table.partition.isin(dates)
+        points = table.read(wanted & ~is_pending).select(*POINT_COLUMNS)
+        if not dates:
+            return points
+        return points.union(last_writes(table.read(is_pending)).select(*POINT_COLUMNS))
+
+    def _pending_dates(self, wanted: Column) -> list:
+        """Parquet's statistics answer this without reading the settled files."""
+        return self.table.partitions_of(self.table.read(wanted).where("pending"))
+
+    def _settled(self, stored: DataFrame, new: DataFrame | None = None) -> DataFrame:
+        rows = stored if new is None else stored.unionByName(new, allowMissingColumns=True)
+        return self._stored(last_writes(rows), pending=False)
+
+    def _stored(self, points: DataFrame, pending: bool) -> DataFrame:
+        """`points` with the table's columns, and with a null arrival if they have none."""
+        marked = points.withColumn("pending", F.lit(pending))
+        return self.table.no_rows().unionByName(marked, allowMissingColumns=True)

@@ -5,13 +5,13 @@ Any Parquet reader can read them. Each table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.storage import Location
+from tickloom.storage import Location, cached
 
 
 def overwrite(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
@@ -81,12 +81,15 @@ class PartitionedTable:
     Spark swaps overwritten partitions one by one, so a crash at that moment could lose rows that
     exist nowhere else. A rewrite is therefore staged in full below `_rewrite` first, and the next
     writer publishes it again if it was cut short.
+
+    Rows are `sorted_by` the given columns within each file, so that filters on them skip pages.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partitioning: Partitioning
+    sorted_by: Sequence[str] = ()
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, partitioning: Partitioning) -> "PartitionedTable":
@@ -107,7 +110,15 @@ class PartitionedTable:
         values = rows.selectExpr(self.partitioning.expression).distinct()
         return [value for (value,) in values.collect()]
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame of the table's columns, which the optimiser drops from any plan."""
+        return self.spark.read.schema(self.schema).parquet().limit(0)
+
     def append(self, rows: DataFrame) -> None:
+        """Add `rows`. Repeating this after a failure may add some of them twice."""
         self.recover()
         self._arranged(rows).write.parquet(self.path, "append", self.partitioning.name)
 
@@ -129,13 +140,15 @@ class PartitionedTable:
         """
         if self.has_batch(batch_id):
             return
-        if batch_id is None and not Location(self.spark, self.path).exists():
-            self.replace_partitions(combine(self.read(), changes))
-        elif touched := self.partitions_of(changes):
-            stored = self.read(self.partition.isin(touched))
-            self.rewrite(touched, combine(stored, changes), batch_id)
+        if batch_id is None and not self.exists():
+            self.replace_partitions(combine(self.no_rows(), changes))
+            return
+        with cached(changes):
+            if touched := self.partitions_of(changes):
+                stored = self.read(self.partition.isin(touched))
+                self.rewrite(touched, combine(stored, changes), batch_id)
 
-    def upsert(self, rows: DataFrame, key: Iterable[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, replacing stored rows that have the same key."""
         self.merge(rows, lambda stored, new: stored.join(new, list(key), "anti").unionByName(new))
 
@@ -169,16 +182,13 @@ class PartitionedTable:
         staged = self._rewrite_path("rows")
         self._overwrite_partitions(self.spark.read.schema(self._stored_schema).parquet(staged))
         for folder in intent["emptied"]:
-            overwrite(self._no_rows(), f"{self.path}/{folder}")
+            overwrite(self.no_rows(), f"{self.path}/{folder}")
         self._note("published").write_text(intent["id"])
 
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self.partitioning.name} {self.partitioning.data_type}"
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet()
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """`rows` with their partition, spread so that files are large and tasks even.
 
@@ -186,8 +196,13 @@ class PartitionedTable:
         session, where adaptive execution is available to split a large partition.
         """
         name = self.partitioning.name
-        checked = self._no_rows().unionByName(rows)
-        return checked.withColumn(name, F.expr(self.partitioning.expression)).hint("rebalance", name)
+        return (
+            self.no_rows()
+            .unionByName(rows)
+            .withColumn(name, F.expr(self.partitioning.expression))
+            .hint("rebalance", name)
+            .sortWithinPartitions(name, *self.sorted_by)
+        )
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")

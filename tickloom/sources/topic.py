@@ -4,6 +4,7 @@ Both kinds are read as `key`, `value`, `topic`, `logged_at`, `partition_no` and
 both are written from the output of `transforms.polls.quote_messages`.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,15 @@ from tickloom.schemas import MESSAGE_SCHEMA, TOPIC
 from tickloom.sources.tables import stream_files
 from tickloom.storage import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on Kafka brokers. Needs Spark's Kafka connector on the class path.
 
-    Kafka's sink delivers at least once: a batch that fails halfway is sent again as a whole.
+    Kafka's sink delivers at least once: all messages of a batch that fails halfway are reported as
+    failed, and sent again at restart.
     """
 
     servers: str
@@ -54,8 +58,14 @@ class KafkaTopic:
         return from_kafka_records(spark.read.load(format="kafka", **options))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        records = messages.select("key", "value")
-        return records.writeStream.format("kafka").options(**self.write_options())
+        return messages.select("key", "value").writeStream.foreachBatch(self._send)
+
+    def _send(self, records: DataFrame, batch_id: int) -> None:
+        try:
+            records.write.save(format="kafka", **self.write_options())
+        except Exception:
+            log.error("batch %d: %s", batch_id, {"delivered": 0, "failed": records.count()})
+            raise
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into shared scratch space, where they outlive any executor."""
+    """Compute `rows` once into shared scratch space, where they outlive any executor.
+
+    The folder is new and this call's own, and is removed when the application ends.
+    """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    Location(rows.sparkSession, path)._remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the actions of one block. Their lineage stays, so lost parts are redone."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Location:
     """A file or folder on any file system that Spark can reach."""
 
@@ -39,9 +57,6 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -74,5 +89,8 @@ class Location:
         finally:
             stream.close()
 
+    def _remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
     def _qualified(self) -> str:
         return self._fs.makeQualified(self._path).toString().rstrip("/") + "/"

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.numbers import is_positive
-from tickloom.functions.times import WEEK, epoch_micros, time_literal
+from tickloom.functions.times import WEEK, epoch_micros, period_no, time_literal
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
 from tickloom.operators.running import Running, Span, with_running
-from tickloom.schemas import ARRIVAL, MESSAGE_ID, PRICE_FIELDS
+from tickloom.operators.skew import even_slice_width
+from tickloom.schemas import ARRIVAL, MESSAGE_ID, MESSAGE_ID_SCHEMA, PRICE_SCHEMA
 from tickloom.sinks.tables import BatchTable, PartitionedTable, Partitioning
 from tickloom.storage import materialize
 from tickloom.streaming.job import StreamJob, for_each_batch
-from tickloom.transforms.quotes import QUOTE_KEY, priced_quotes, quotes_between, with_quote
+from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, quotes_between
 
-_PRICE_SCHEMA = "symbol string, quote_time timestamp_ntz, priceUsd double"
 _BEFORE_ALL_SLICES = -(2**62)
 
 
@@ -37,16 +37,15 @@ class PriceJumps(StreamJob):
     @property
     def alerts(self) -> BatchTable:
         change = "previous_time timestamp_ntz, previous_price double, change_percent double"
-        return BatchTable(self.spark, self.folder("price-jumps"), f"{_PRICE_SCHEMA}, {change}")
+        return BatchTable(self.spark, self.folder("price-jumps"), f"{PRICE_SCHEMA}, {change}")
 
     @property
     def last_accepted(self) -> PartitionedTable:
         path = self.folder("price-jumps-state")
-        return PartitionedTable(self.spark, path, _PRICE_SCHEMA, Partitioning.by_hash("symbol"))
+        return PartitionedTable(self.spark, path, PRICE_SCHEMA, Partitioning.by_hash("symbol"))
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        quotes = priced_quotes(with_quote(messages, PRICE_FIELDS))
-        arriving = quotes.select(*QUOTE_KEY, "priceUsd", *ARRIVAL)
+        arriving = priced_messages(messages).select(*QUOTE_KEY, "priceUsd", *ARRIVAL)
         return {"price-jumps": for_each_batch(arriving, self._handle)}
 
     def read(self) -> DataFrame:
@@ -66,9 +65,9 @@ class PriceJumps(StreamJob):
 
     def _jumps(self, quotes: DataFrame) -> DataFrame:
         history = self.last_accepted.read().unionByName(quotes, allowMissingColumns=True)
-        by_arrival = Ordering.by_time(self.spark, ["symbol"], *ARRIVAL)
-        slice_no = F.coalesce(by_arrival.slice_no, F.lit(_BEFORE_ALL_SLICES))
-        ordering = Ordering(by_arrival.keys, by_arrival.order, slice_no)
+        width = even_slice_width(quotes, "logged_at")
+        slice_no = F.coalesce(period_no("logged_at", width), F.lit(_BEFORE_ALL_SLICES))
+        ordering = Ordering(["symbol"], ARRIVAL, slice_no)
         return (
             with_running(history, ordering, previous=Running.min(_newest_first(), Span.BEFORE))
             .where("quote_time > previous.quote_time")
@@ -101,9 +100,7 @@ class RangeBreakouts(StreamJob):
             .groupBy("symbol")
             .agg(*named(low="min(priceUsd)", high="max(priceUsd)"))
         )
-        live = priced_quotes(with_quote(messages, PRICE_FIELDS)).where(
-            F.col("quote_time") >= time_literal(self.since)
-        )
+        live = priced_messages(messages).where(F.col("quote_time") >= time_literal(self.since))
         breakouts = (
             lookup_join(live, materialize(ranges, "price-ranges"), ["symbol"], MESSAGE_ID)
             .where("priceUsd NOT BETWEEN low AND high")
@@ -119,7 +116,7 @@ class RangeBreakouts(StreamJob):
         return {"breakouts": writer}
 
     def read(self) -> DataFrame:
-        schema = f"partition_no bigint, offset_no bigint, {_PRICE_SCHEMA}, side string, bound double"
+        schema = f"{MESSAGE_ID_SCHEMA}, {PRICE_SCHEMA}, side string, bound double"
         return self.spark.read.schema(schema).parquet(self.folder("breakouts"))
 
 

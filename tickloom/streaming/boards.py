@@ -11,20 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import HOUR, MINUTE, SECOND, period_no, period_start
+from tickloom.functions.times import HOUR, MINUTE, interval_text, period_no, period_start
 from tickloom.operators.projection import named
 from tickloom.operators.runs import with_session_no
-from tickloom.schemas import (
-    ARRIVAL,
-    ARRIVAL_SCHEMA,
-    NUMERIC_FIELDS,
-    NUMERIC_SCHEMA,
-    PRICE_FIELDS,
-    TIME_FIELDS,
-)
+from tickloom.schemas import ARRIVAL, ARRIVAL_SCHEMA, NUMERIC_FIELDS, NUMERIC_SCHEMA, TIME_FIELDS
 from tickloom.sinks.tables import PartitionedTable, Partitioning
+from tickloom.storage import cached
 from tickloom.streaming.job import StreamJob, for_each_batch
-from tickloom.transforms.quotes import QUOTE_KEY, priced_quotes, timed_quotes, with_quote
+from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, timed_quotes, with_quote
 
 
 @dataclass(frozen=True)
@@ -73,7 +67,7 @@ class SlidingStats(StreamJob):
         return PartitionedTable(self.spark, self.folder("sliding-stats"), schema, partitioning)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        singles = priced_quotes(with_quote(messages, PRICE_FIELDS)).select(
+        singles = priced_messages(messages).select(
             "symbol",
             period_start("quote_time", self.step).alias("window_start"),
             *named(messages="1L", total="priceUsd", low="priceUsd", high="priceUsd"),
@@ -87,7 +81,7 @@ class SlidingStats(StreamJob):
 
     def _merge(self, singles: DataFrame, batch_id: int) -> None:
         """Sum up each step first, and copy only those sums to the windows that contain it."""
-        window = F.window("window_start", *(f"{s // SECOND} seconds" for s in (self.width, self.step)))
+        window = F.window("window_start", interval_text(self.width), interval_text(self.step))
         windows = (
             _add_up(singles)
             .withColumn("window", window)
@@ -127,15 +121,13 @@ class FeedSessions(StreamJob):
         if table.has_batch(batch_id):
             return
         (first_date,) = quotes.agg(F.to_date(F.min("quote_time") - F.lit(self.gap))).first()
-        sessions = self._joined(table.read(table.partition >= first_date), quotes).persist()
-        try:
+        reachable = table.read(table.partition >= first_date)
+        with cached(self._joined(reachable, quotes)) as sessions:
             dates = table.partitions_of(
                 sessions.where("changed").selectExpr("explode(end_dates) AS session_end")
             )
             rows = sessions.where(F.to_date("session_end").isin(dates)).drop("changed", "end_dates")
             table.rewrite(dates, rows, batch_id)
-        finally:
-            sessions.unpersist()
 
     def _joined(self, stored: DataFrame, quotes: DataFrame) -> DataFrame:
         """All sessions with the quotes worked in, and the end dates of what each was made from.

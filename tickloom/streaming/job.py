@@ -11,13 +11,16 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.functions.times import interval_text
+from tickloom.storage import cached
+
 log = logging.getLogger(__name__)
 
 Trigger = Mapping[str, str | bool]
 
 
 def every(interval: timedelta) -> Trigger:
-    return {"processingTime": f"{int(interval.total_seconds())} seconds"}
+    return {"processingTime": interval_text(interval)}
 
 
 AS_DATA_ARRIVES: Trigger = every(timedelta(0))
@@ -70,14 +73,11 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
     """A writer that computes each batch once, logs its size, and handles it unless it is empty."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             records = batch.count()
             log.info("batch %d has %d records", batch_id, records)
             if records:
                 handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return stream.writeStream.foreachBatch(process)
 
@@ -100,7 +100,7 @@ def supervise(queries: Sequence[StreamingQuery], stop: Event | None = None) -> N
             query.stop()
             _report_progress(query, reported[query])
             if query.exception():
-                log.error("%s: 1 failed batch, to be written again at restart", query.name)
+                log.error("%s: its last batch failed, and is written again at restart", query.name)
 
 
 def _report_progress(query: StreamingQuery, after_batch: int) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import MINUTE
+from tickloom.functions.times import MINUTE, interval_text
 from tickloom.operators.projection import named
 from tickloom.sources.topic import Topic
 from tickloom.streaming.job import StreamJob, every
@@ -18,7 +18,9 @@ from tickloom.transforms.polls import POLL_FAILED, quote_messages
 class Publisher(StreamJob):
     """Publishes each poll once, however often and however late it lands.
 
-    Every committed batch reports its delivered messages, and its failed polls with their statuses.
+    A batch is delivered as a whole or stops the job. Each one reports its delivered and failed
+    messages, and its failed polls with their statuses.
+
     The state is one id per poll. `forget_after` bounds it by the time since a poll landed, not by
     the poll's own time, so a late poll is never lost.
     """
@@ -36,7 +38,7 @@ class Publisher(StreamJob):
             failed_statuses=f"sort_array(collect_set(if({POLL_FAILED}, {status}, NULL)))",
         )
         messages = quote_messages(self._first_landings(polls).observe("polls", *poll_report))
-        counted = messages.observe("messages", *named(delivered="count(*)"))
+        counted = messages.observe("messages", *named(delivered="count(*)", failed="0"))
         return {"publisher": self.topic.writer(counted)}
 
     def read(self) -> DataFrame:
@@ -47,6 +49,6 @@ class Publisher(StreamJob):
             return polls.dropDuplicates(["poll_id"])
         return (
             polls.withColumn("landed_at", F.current_timestamp())
-            .withWatermark("landed_at", f"{int(self.forget_after.total_seconds())} seconds")
+            .withWatermark("landed_at", interval_text(self.forget_after))
             .dropDuplicatesWithinWatermark(["poll_id"])
         )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import ARRIVAL, MEASUREMENT, QUOTE_FIELDS
 from tickloom.sinks.point_sender import PointSender
-from tickloom.sinks.point_store import PointStore
+from tickloom.sinks.point_store import PointStore, last_writes
 from tickloom.streaming.job import StreamJob, for_each_batch
 from tickloom.transforms.points import arriving_points
 from tickloom.transforms.quotes import with_quote
@@ -22,14 +22,18 @@ class SpeedLayer(StreamJob):
     """Upserts each batch into the point store and, given a `sender`, into a database as well.
 
     A failed write stops the job, and the batch is done again at restart. With `skip_failed_writes`
-    it is logged and left out instead, for `backfill_points` to repair. With a `retention`, dates
-    that have wholly expired by the wall clock are removed between batches.
+    it is logged and left out instead, for `backfill_points` to repair.
+
+    A batch costs only as much as its own rows, however large the store and however late the quotes.
+    Once in `upkeep_every` batches, the store is compacted and, given a `retention`, rid of the
+    dates that have wholly expired by the wall clock.
     """
 
     measurement: str = MEASUREMENT
     sender: PointSender | None = None
     skip_failed_writes: bool = False
     retention: timedelta | None = None
+    upkeep_every: int = 500
 
     @property
     def store(self) -> PointStore:
@@ -43,14 +47,21 @@ class SpeedLayer(StreamJob):
         return self.store.read()
 
     def _handle(self, quotes: DataFrame, batch_id: int) -> None:
-        points = arriving_points(quotes, self.measurement)
         try:
-            self.store.upsert(points)
-            if self.sender:
-                self.sender.send(self.store.read_matching(points))
+            self._write(arriving_points(quotes, self.measurement))
         except Exception:
             if not self.skip_failed_writes:
                 raise
             log.exception("batch %d could not be written and is skipped", batch_id)
+        if batch_id % self.upkeep_every == 0:
+            self._tidy_up()
+
+    def _write(self, points: DataFrame) -> None:
+        self.store.upsert(points)
+        if self.sender:
+            self.sender.send(last_writes(points))
+
+    def _tidy_up(self) -> None:
         if self.retention:
             self.store.expire(datetime.combine(datetime.now(UTC) - self.retention, time.min))
+        self.store.compact()

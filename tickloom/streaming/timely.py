@@ -6,6 +6,7 @@ watermark. Untimely messages go to a side output with their original bytes.
 """
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
@@ -19,6 +20,7 @@ from tickloom.functions.times import (
     MINUTE,
     SECOND,
     from_instant,
+    interval_text,
     micros,
     micros_between,
     to_instant,
@@ -31,6 +33,7 @@ from tickloom.schemas import (
     NUMERIC_FIELDS,
     NUMERIC_SCHEMA,
     PRICE_FIELDS,
+    QUOTE_FIELDS,
 )
 from tickloom.sinks.tables import BatchTable, PartitionedTable, Partitioning
 from tickloom.streaming.job import StreamJob, for_each_batch
@@ -48,10 +51,8 @@ class TimelyJob(StreamJob):
     reader_skew: timedelta = HOUR
 
     name: ClassVar[str]
-
-    @abstractmethod
-    def _usable(self, messages: DataFrame) -> DataFrame:
-        """The messages that the job can use, with their quote and `quote_time`."""
+    fields: ClassVar[Sequence[str]]
+    needs_price: ClassVar[bool]
 
     @abstractmethod
     def _updates(self, timely: DataFrame) -> DataFrame:
@@ -62,23 +63,29 @@ class TimelyJob(StreamJob):
         """Write one batch of updates. A replay must leave the same result."""
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        quotes = self._usable(messages)
         is_timely = F.abs(micros_between("quote_time", "logged_at")) <= micros(self.lateness)
         delay = 2 * self.lateness + self.reader_skew + SECOND
         timely = (
-            quotes.where(is_timely)
+            self._usable(messages, self.fields)
+            .where(is_timely)
             .withColumn("event_time", to_instant("quote_time"))
-            .withWatermark("event_time", f"{delay // SECOND} seconds")
+            .withWatermark("event_time", interval_text(delay))
         )
-        untimely = quotes.where(~is_timely).select(*messages.columns).writeStream.format("parquet")
+        untimely = self._usable(messages, PRICE_FIELDS).where(~is_timely).select(*messages.columns)
+        side_output = untimely.writeStream.format("parquet").option("path", self._untimely_path)
         return {
             self.name: for_each_batch(self._updates(timely), self._store).outputMode("update"),
-            f"{self.name}-untimely": untimely.option("path", self._untimely_path),
+            f"{self.name}-untimely": side_output,
         }
 
     def read_untimely(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._untimely_path)
 
+    def _usable(self, messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """The messages that the job can use, with the given fields and their `quote_time`."""
+        quotes = with_quote(messages, fields)
+        return priced_quotes(quotes) if self.needs_price else timed_quotes(quotes)
+
     @property
     def _untimely_path(self) -> str:
         return self.folder(f"{self.name}-untimely")
@@ -93,6 +100,8 @@ class Deduplicator(TimelyJob):
     """
 
     name = "deduplicated"
+    fields = QUOTE_FIELDS
+    needs_price = False
 
     @property
     def table(self) -> BatchTable:
@@ -102,9 +111,6 @@ class Deduplicator(TimelyJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _usable(self, messages: DataFrame) -> DataFrame:
-        return timed_quotes(with_quote(messages))
-
     def _updates(self, timely: DataFrame) -> DataFrame:
         # A batch's timestamp is kept in the checkpoint, so a replay sees the same one.
         batch_time = F.current_timestamp()
@@ -126,6 +132,8 @@ class HourlyBars(TimelyJob):
     """Keeps a bar per asset and clock hour current, the unfinished hours included."""
 
     name = "hourly-bars"
+    fields = PRICE_FIELDS
+    needs_price = True
 
     @property
     def table(self) -> PartitionedTable:
@@ -139,9 +147,6 @@ class HourlyBars(TimelyJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _usable(self, messages: DataFrame) -> DataFrame:
-        return priced_quotes(with_quote(messages, PRICE_FIELDS))
-
     def _updates(self, timely: DataFrame) -> DataFrame:
         figures = {
             "open": "-min(struct(quote_time, -priceUsd AS negated)).negated",

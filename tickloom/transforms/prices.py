@@ -10,10 +10,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, from_epoch_micros, micros, period_no
-from tickloom.operators.ordering import Ordering
+from tickloom.functions.numbers import is_positive
+from tickloom.functions.times import HOUR, period_from_no, period_no
 from tickloom.operators.projection import named
-from tickloom.transforms.quotes import QUOTE_KEY, priced_quotes
+from tickloom.transforms.quotes import QUOTE_KEY, priced_quotes, timed_quotes
 
 # Hourly log returns are clipped to this size, so that single bad prices cannot dominate.
 RETURN_LIMIT = 0.1
@@ -21,12 +21,13 @@ RETURN_LIMIT = 0.1
 
 def price_series(quotes: DataFrame) -> DataFrame:
     """One row per symbol and time with a usable price, the highest if there are several."""
-    return priced_quotes(quotes).groupBy(*QUOTE_KEY).agg(*named(priceUsd="max(priceUsd)"))
+    return highest_prices(timed_quotes(quotes))
 
 
-def by_quote_time(series: DataFrame) -> Ordering:
-    """Each symbol's quotes in time order."""
-    return Ordering.by_time(series.sparkSession, ["symbol"], "quote_time")
+def highest_prices(timed: DataFrame) -> DataFrame:
+    """`price_series` for quotes that already have their `quote_time`."""
+    usable = timed.where(is_positive("priceUsd"))
+    return usable.groupBy(*QUOTE_KEY).agg(*named(priceUsd="max(priceUsd)"))
 
 
 def period_closes(timed: DataFrame, width: timedelta, fields: Sequence[str]) -> DataFrame:
@@ -34,7 +35,7 @@ def period_closes(timed: DataFrame, width: timedelta, fields: Sequence[str]) ->
 
     Returns `symbol`, `period_no`, `period_start`, `quote_time` and the fields.
     """
-    start = from_epoch_micros(f"period_no * {micros(width)}")
+    start = period_from_no("period_no", width)
     return (
         timed.groupBy("symbol", period_no("quote_time", width).alias("period_no"))
         .agg(F.max(F.struct("quote_time", *fields)).alias("latest"))

@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_text import json_object, printable_text, text_members, utf8_text
+from tickloom.functions.json_text import printable_text, text_members, utf8_text
 from tickloom.functions.numbers import is_positive, read_double, read_int
 from tickloom.functions.times import SECOND, in_range, valid_time
-from tickloom.operators.projection import with_columns_once
-from tickloom.schemas import DOUBLE_FIELDS, MESSAGE_ID, NUMERIC_FIELDS, QUOTE_FIELDS
+from tickloom.operators.projection import with_columns_once, with_json_object
+from tickloom.schemas import DOUBLE_FIELDS, MESSAGE_ID, NUMERIC_FIELDS, PRICE_FIELDS, QUOTE_FIELDS
 
 QUOTE_KEY = ("symbol", "quote_time")
 
@@ -20,10 +20,8 @@ def with_members(messages: DataFrame, fields: Sequence[str] = QUOTE_FIELDS) -> D
 
     A value that is not one well-formed UTF-8 JSON object gives nulls and never fails the job.
     """
-    members = json_object(utf8_text("value"), text_members(fields))
-    return with_columns_once(messages, {"members": members}).selectExpr(
-        *messages.columns, "members IS NOT NULL AS well_formed", "members.*"
-    )
+    parsed = with_json_object(messages, "members", utf8_text("value"), text_members(fields))
+    return parsed.selectExpr(*messages.columns, "members IS NOT NULL AS well_formed", "members.*")
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
@@ -68,6 +66,11 @@ def priced_quotes(quotes: DataFrame) -> DataFrame:
     return timed_quotes(quotes.where(is_positive("priceUsd")))
 
 
+def priced_messages(messages: DataFrame) -> DataFrame:
+    """The messages that hold a priced quote. Only its symbol, time and price are read."""
+    return priced_quotes(with_quote(messages, PRICE_FIELDS))
+
+
 def quotes_between(quotes: DataFrame, start: datetime, stop: datetime) -> DataFrame:
     """The timed quotes from `start`, inclusive, to `stop`, exclusive.
 
