@@ -90,9 +90,12 @@ STATEMENTS = {
 }
 
 SLICING_BUSY_ASSETS = [
+    "archive_dedup",
     "change_24h_check",
+    "daily_symbol_documents",
     "frozen_prices",
     "max_drawdown",
+    "ohlc_bars",
     "price_spikes",
     "price_swings",
     "rank_spells",

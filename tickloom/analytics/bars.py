@@ -1,7 +1,7 @@
 """Prices per clock period: bars, a regular grid, time-weighted means and daily documents."""
 
+from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,74 +18,62 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.neighbours import with_neighbours
 from tickloom.operators.projection import named
-from tickloom.transforms.prices import highest_prices, price_series
+from tickloom.transforms.prices import highest_prices
 from tickloom.transforms.quotes import priced_quotes
 from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
 
 BAR_SIZES = {"1m": MINUTE, "1h": HOUR, "1d": DAY}
-BAR_VALUES = ("open", "high", "low", "close", "quotes")
 
 
-def price_bars(prices: DataFrame, width: timedelta) -> DataFrame:
-    """Bars of one width from a price series."""
-    singles = prices.select(
-        "symbol",
-        *named(bar_start="quote_time", quotes="1L"),
-        *named(open="priceUsd", high="priceUsd", low="priceUsd", close="priceUsd"),
-    )
-    return widen_bars(singles, width)
-
-
-def widen_bars(bars: DataFrame, width: timedelta) -> DataFrame:
-    """Combine bars into bars whose `width` is a multiple of theirs."""
-    return (
-        bars.groupBy("symbol", period_start("bar_start", width).alias("wide_start"))
-        .agg(
-            *named(
-                open="min_by(open, bar_start)",
-                high="max(high)",
-                low="min(low)",
-                close="max_by(close, bar_start)",
-                quotes="sum(quotes)",
-            )
+def price_bars(prices: DataFrame, *periods: Column | str) -> DataFrame:
+    """One bar per symbol and value of the `periods` columns, from a price series."""
+    return prices.groupBy("symbol", *periods).agg(
+        *named(
+            open="min_by(priceUsd, quote_time)",
+            high="max(priceUsd)",
+            low="min(priceUsd)",
+            close="max_by(priceUsd, quote_time)",
+            quotes="count(*)",
         )
-        .withColumnRenamed("wide_start", "bar_start")
     )
 
 
-def ohlc_bars(quotes: DataFrame) -> DataFrame:
-    """Minute, hour and day bars, each size built from the one below.
+def ohlc_bars(quotes: DataFrame, sizes: Mapping[str, timedelta] = BAR_SIZES) -> DataFrame:
+    """Bars of all `sizes` in one pass. There is no volume, as the source's is a rolling figure."""
+    periods = [
+        F.struct(*named(bar_size=F.lit(label), bar_start=period_start("quote_time", width)))
+        for label, width in sizes.items()
+    ]
+
+    def bars(timed: DataFrame, _: SliceWidth) -> DataFrame:
+        prices = highest_prices(timed).select("*", F.inline(F.array(*periods)))
+        return price_bars(prices, "bar_size", "bar_start")
 
-    There is no volume, because the source only reports a rolling figure.
-    """
-    sizes, bars = [], None
-    for label, width in BAR_SIZES.items():
-        bars = price_bars(price_series(quotes), width) if bars is None else widen_bars(bars, width)
-        sizes.append(bars.selectExpr("symbol", f"'{label}' AS bar_size", "bar_start", *BAR_VALUES))
-    return reduce(DataFrame.unionByName, sizes)
+    return per_asset(quotes, bars)
 
 
 def daily_bars(prices: DataFrame) -> DataFrame:
     """One bar per asset and `day` from a price series."""
-    return price_bars(prices, DAY).selectExpr("symbol", "cast(bar_start AS date) day", *BAR_VALUES)
+    return price_bars(prices, *named(day="cast(quote_time AS date)"))
 
 
 def daily_documents(quotes: DataFrame) -> DataFrame:
     """One nested document per asset and day, with its at most 24 hourly closes."""
-    return (
-        price_bars(price_series(quotes), HOUR)
-        .groupBy("symbol", *named(day="cast(bar_start AS date)"))
-        .agg(
-            *named(
-                quotes="sum(quotes)",
-                low="min(low)",
-                high="max(high)",
-                hours="sort_array(collect_list(struct(hour(bar_start) AS hour, close, quotes)))",
-            )
-        )
-        .selectExpr("concat(symbol, '|', cast(day AS string)) AS doc_id", "*")
+    clock_hour = named(day="cast(quote_time AS date)", hour="hour(quote_time)")
+    contents = named(
+        quotes="sum(quotes)",
+        low="min(low)",
+        high="max(high)",
+        hours="sort_array(collect_list(struct(hour, close, quotes)))",
     )
 
+    def documents(timed: DataFrame, _: SliceWidth) -> DataFrame:
+        hours = price_bars(highest_prices(timed), *clock_hour)
+        return hours.groupBy("symbol", "day").agg(*contents)
+
+    doc_id = "concat(symbol, '|', cast(day AS string)) AS doc_id"
+    return per_asset(quotes, documents).selectExpr(doc_id, "*")
+
 
 def hourly_grid(quotes: DataFrame, carry_hours: int = 24) -> DataFrame:
     """The latest price at every full hour, carried forward for less than `carry_hours`."""

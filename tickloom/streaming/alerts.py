@@ -64,7 +64,10 @@ class PriceJumps(StreamJob):
         self.last_accepted.merge(quotes, newest)
 
     def _jumps(self, quotes: DataFrame) -> DataFrame:
-        history = self.last_accepted.read().unionByName(quotes, allowMissingColumns=True)
+        """Only a quote's first arrival can be accepted, so its copies are dropped up front."""
+        first = F.min(F.struct(*ARRIVAL, "priceUsd")).alias("first")
+        firsts = quotes.groupBy(*QUOTE_KEY).agg(first).select(*QUOTE_KEY, "first.*")
+        history = self.last_accepted.read().unionByName(firsts, allowMissingColumns=True)
         width = even_slice_width(quotes, "logged_at")
         slice_no = F.coalesce(period_no("logged_at", width), F.lit(_BEFORE_ALL_SLICES))
         ordering = Ordering(["symbol"], ARRIVAL, slice_no)
