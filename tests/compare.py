@@ -2,20 +2,22 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.sources.tables import TABLE_SCHEMAS, table_path
+from tickloom.sources.tables import TABLE_SCHEMAS, TableFolder
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
+            if Path(path := TableFolder(data_dir).path_of(name)).exists():
                 connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
@@ -43,6 +45,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(rows_of(found), rows_of(expected))
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]

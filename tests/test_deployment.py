@@ -63,6 +63,7 @@ def test_services_are_configured_without_showing_secrets():
     assert (options["subscribe"], options["startingOffsets"]) == (TOPIC, "latest")
     assert options["maxOffsetsPerTrigger"] == "1000"
     assert settings.topic.write_options()["topic"] == TOPIC
+    assert settings.sibling_topic("replay").write_options()["topic"] == f"{TOPIC}-replay"
 
     daily = settings.sibling_collection("daily").options()
     assert daily["connection.uri"].startswith("mongodb://writer:made-up-secret%404@documents.")
@@ -134,6 +135,31 @@ def test_all_layers_from_the_command_line(spark, deployed):
     assert {"publisher", "archive", "speed-layer"} <= checkpoints
 
 
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        ("dashboard_last_hour --symbol a --now 2025-02-10T00:02", 1),
+        ("dashboard_last_hour --symbol a", 0),
+        ("dashboard_last_hour --symbol a --range-start=-9999w", 2),
+        ("points_long", 16),
+        ("poll_health", 1),
+        ("merged_serving_view", 2),
+        ("archive_compaction", 2),
+        ("archive_replay_job", 2),
+        ("stream_latest_quotes", 1),
+    ],
+)
+def test_a_query_without_a_folder_reads_the_deployment(spark, deployed, tmp_path, query, rows):
+    command(spark, f"query {query} --output {tmp_path}/out", deployed)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == rows
+
+
+def test_sql_joins_the_tables_of_a_deployment(spark, deployed, capsys):
+    statement = "SELECT sum(p.priceUsd) FROM quote_archive JOIN Quote_Points p USING (symbol)"
+    execute(spark, build_parser().parse_args(["sql", statement]), deployed)
+    assert "|6.0 " in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", commands_of(BatchJobs))
 def test_every_batch_job_runs_and_keeps_the_points(spark, deployed, name):
     command(spark, f"run {name} --now 2025-02-10T00:30", deployed)

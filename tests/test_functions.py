@@ -24,7 +24,8 @@ from tickloom.functions.times import (
 )
 from tickloom.schemas import MESSAGE_SCHEMA, POINT_SCHEMA, POLL_SCHEMA, QUOTE_FIELDS
 from tickloom.transforms.polls import quote_messages
-from tickloom.transforms.quotes import decoded_messages, with_members
+from tickloom.transforms.quotes import decoded_messages, with_members, with_quote
+from tickloom.transforms.rejects import salvage_quotes, with_rejection_reason
 
 NUMBER_TEXTS = [
     ("12", 12, 12.0),
@@ -46,6 +47,10 @@ NUMBER_TEXTS = [
     ("-INF", None, -inf),
     ("+Infinity", None, inf),
     ("0x1p3", None, None),
+    ("-0X1P3", None, None),
+    ("1\x01", None, None),
+    ("1e", None, None),
+    ("1 2", None, None),
     ("1,204.5", None, None),
     ("\x011", None, None),
     ("\xa01", None, None),
@@ -185,6 +190,24 @@ def test_keys_that_are_not_utf8_get_replacement_characters(spark):
     assert_rows(decoded_messages(rows).select("symbol_key"), expected)
 
 
+def test_salvage_takes_only_complete_members_and_guesses_nothing(spark):
+    start = '{"symbol": "a", "timestamp": "2025-02-10T00:01:00", '
+    values = [
+        start + '"priceUsd": "12.5", "supply": "1000',
+        start + '"priceUsd": "12.',
+        start + '"priceUsd": "$12.50"}',
+        '{"symbol": null, "timestamp": "1739145720000", "PRICEUSD": "3", "supply": "7"}',
+        '{"symbol": "a", "priceUsd": "4"}',
+    ]
+    rows = [message(no, value.encode(), key=b"keyed") for no, value in enumerate(values)]
+    messages = frame(spark, [*rows, message(9, None)], MESSAGE_SCHEMA)
+    salvaged = salvage_quotes(with_rejection_reason(with_quote(messages)))
+    assert_rows(
+        salvaged.select("offset_no", "reason", "symbol", "quote_time", "priceUsd", "supply"),
+        [(0, "malformed", "a", at(1), 12.5, None), (3, "no_symbol", "keyed", at(2), 3.0, 7.0)],
+    )
+
+
 def test_a_published_message_has_all_ten_members_in_order(spark):
     asset = {"id": 'q"\\\n\xe9', "symbol": "TICK", "rank": 3, "priceUsd": " n/a", "name": "Q"}
     polls = frame(spark, [poll(1, [asset], at(microseconds=120))], POLL_SCHEMA)

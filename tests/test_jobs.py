@@ -12,6 +12,7 @@ from tests.compare import assert_rows, rows_of, run_sql
 from tests.rows import START, arrow_table, at, frame, land, message, quote
 from tickloom.jobs.archive import compact_archive, write_clean_history
 from tickloom.jobs.daily_bars import DailyBarStore
+from tickloom.jobs.line_protocol import import_points
 from tickloom.jobs.points import backfill_points, enforce_retention, merge_backlog, roll_up_hours
 from tickloom.jobs.serving import IncrementalRefresh, publish_daily_documents, refresh_collection
 from tickloom.plans.points import line_protocol_export
@@ -19,7 +20,8 @@ from tickloom.plans.shared_sql import ARCHIVE
 from tickloom.schemas import MEASUREMENT, MESSAGE_SCHEMA, NUMERIC_FIELDS, POINT_SCHEMA, QUOTE_SCHEMA
 from tickloom.sinks.collection import FolderCollection
 from tickloom.sinks.point_store import PointStore
-from tickloom.sources.tables import read_table, stream_files
+from tickloom.sources.files import stream_files
+from tickloom.sources.tables import read_table
 from tickloom.streaming.archiver import Archiver
 from tickloom.transforms.points import arriving_points
 from tickloom.transforms.quotes import with_quote
@@ -193,3 +195,37 @@ def test_exported_lines_read_back_as_exactly_the_archived_quotes(spark, awkward_
         moment = datetime(1970, 1, 1) + timedelta(microseconds=nanos // 1000)
         found.append((symbol, moment, [(name, float(text.rstrip("i"))) for name, text in fields]))
     assert sorted(found) == sorted(expected)
+
+
+def test_an_import_keeps_live_points_and_sets_other_lines_aside(spark, tmp_path):
+    # Made up for the test, the broken lines included.
+    points = [
+        r"m\ 1,symbol=a\ b\,c\=d\t rank=-7i,priceUsd=1.5,unknown=9 1739145600000000999",
+        f"{MEASUREMENT},symbol=live priceUsd=9 1739145600000000000",
+        "m,symbol=old supply=1,priceUsd=1,priceUsd=2E3 -1",
+    ]
+    others = [
+        "",
+        "#m,symbol=a priceUsd=1 1",
+        "m,symbol=a,host=b priceUsd=1 1",
+        "m priceUsd=1 1",
+        "m,symbol=a priceUsd=1",
+        "m,symbol=a priceUsd=cheap 1",
+        "m,symbol=a unknown=1 1",
+        "m,symbol=a priceUsd=1 99999999999999999999",
+    ]
+    source, aside = tmp_path / "export.txt", str(tmp_path / "aside")
+    source.write_text("\n".join(points + others))
+    store = PointStore(spark, str(tmp_path / "points"))
+    merge_backlog(store, frame(spark, [message(0, quote("live", START, 1.0))], MESSAGE_SCHEMA))
+    for _ in range(2):
+        import_points(spark, store, str(source), aside)
+        assert_rows(spark.read.text(aside), [(line,) for line in others])
+        assert_rows(
+            store.read().select("measurement", "symbol", "point_time", "rank", "priceUsd"),
+            [
+                ("m 1", "a b,c=d\t", START, -7, 1.5),
+                (MEASUREMENT, "live", START, 0, 1.0),
+                ("m", "old", datetime(1969, 12, 31, 23, 59, 59, 999999), 0, 2000.0),
+            ],
+        )

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, frame
-from tickloom.functions.times import MINUTE, WEEK, micros
+from tickloom.functions.times import EPOCH, MINUTE, WEEK, from_epoch_micros, micros
 from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
+from tickloom.operators.copies import drop_nearby_copies
 from tickloom.operators.correlation import correlated_series, correlation_links, pack_series
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.neighbours import with_neighbours
-from tickloom.operators.ordering import Ordering
+from tickloom.operators.ordering import Ordering, TimeSlices
 from tickloom.operators.ranking import VALUES_PER_SLICE, exact_percentiles
 from tickloom.operators.running import Running, Span, with_running
 from tickloom.operators.runs import runs
-from tickloom.operators.skew import busy_keys
+from tickloom.operators.skew import busy_keys, time_slices
 from tickloom.operators.trailing import trailing_stats
 
 SCHEMA = "key string, time timestamp_ntz, x double"
@@ -40,14 +41,26 @@ def as_frame(spark, series):
     return frame(spark, [(key, *row) for key, rows in series.items() for row in rows], SCHEMA)
 
 
-@pytest.fixture(params=[None, MINUTE, 3 * MINUTE, 23 * MINUTE, WEEK], ids="slices of {}".format)
-def width(request):
-    return request.param
+SLICINGS = {
+    "whole": None,
+    "1m": TimeSlices(MINUTE),
+    "3m": TimeSlices(3 * MINUTE),
+    "23m": TimeSlices(23 * MINUTE),
+    "1w": TimeSlices(WEEK),
+    "1h with cuts": TimeSlices(
+        60 * MINUTE, [micros(at(minute) - EPOCH) for minute in (3, 4, 4.5, 5, 21, 60, 61, 200, 299)]
+    ),
+}
+
+
+@pytest.fixture(params=SLICINGS)
+def slices(request):
+    return SLICINGS[request.param]
 
 
 @pytest.fixture
-def ordering(spark, width):
-    return Ordering.by_time(["key"], "time", width)
+def ordering(spark, slices):
+    return Ordering.by_time(["key"], "time", slices)
 
 
 def test_only_keys_with_a_large_share_of_many_rows_are_busy(spark):
@@ -57,6 +70,27 @@ def test_only_keys_with_a_large_share_of_many_rows_are_busy(spark):
     assert busy_keys(rows.where("id < 3000"), "key") == []
 
 
+def test_a_burst_is_cut_into_small_slices_but_copies_and_even_times_are_not(spark):
+    def slices_of(third_of_rows: str):
+        moment = f"if(id % 3 = 0, {third_of_rows}, id * 6000000)"
+        rows = spark.range(300_000).select(from_epoch_micros(moment).alias("time"))
+        return rows, time_slices(rows, F.col("time"), identity=["time"])
+
+    rows, slices = slices_of("id")
+    sliced = Ordering.by_time([], "time", slices).sliced(rows)
+    assert sliced.groupBy("slice_no").count().agg(F.max("count")).first()[0] <= 20_000
+    assert slices_of("0")[1].cuts == slices_of("id * 6000000")[1].cuts == []
+    assert time_slices(rows.limit(1000), F.col("time"), identity=["time"]) is None
+
+
+def test_nearby_copies_are_dropped_and_every_key_is_kept(spark):
+    key = f"CASE WHEN id % 3 = 0 THEN 7 WHEN id > 1 THEN {2**62} + id END AS key"
+    rows = spark.range(0, 60_000, 1, 2).selectExpr(key, "string(key) AS body")
+    thinned = drop_nearby_copies(rows, "key")
+    assert thinned.where("key = 7").count() == 6
+    assert_rows(thinned.distinct(), rows_of(rows.distinct()))
+
+
 def test_running_figures(spark, ordering):
     series = random_series(1, values=[float(n) for n in range(500)])
     result = with_running(
@@ -109,7 +143,7 @@ def test_runs(spark, ordering):
     assert_rows(result.select(*columns), expected)
 
 
-def test_asof_join(spark, width):
+def test_asof_join(spark, slices):
     probes, series, max_age = random_series(4), random_series(5), 7 * MINUTE
     probes["unknown"], probes["sparse"] = probes["sparse"], probes["dense"]
     expected = []
@@ -118,12 +152,12 @@ def test_asof_join(spark, width):
             fresh = [row for row in series.get(key, []) if time - max_age <= row[0] <= time]
             expected.append((key, time, x, *max(fresh, default=(None, None))))
     right = as_frame(spark, series).toDF("key", "then", "y")
-    joined = asof_join(as_frame(spark, probes), right, ["key"], "time", "then", max_age, width)
+    joined = asof_join(as_frame(spark, probes), right, ["key"], "time", "then", max_age, slices)
     assert_rows(joined, expected)
 
 
 @pytest.mark.parametrize("own_rows", [True, False], ids=["at own rows", "at probes"])
-def test_trailing_stats(spark, width, own_rows):
+def test_trailing_stats(spark, slices, own_rows):
     series, window = random_series(6, values=[0.1, 0.2, 0.7] * 20 + [1e30]), timedelta(minutes=17)
     moments = series if own_rows else random_series(7)
     expected = []
@@ -134,7 +168,7 @@ def test_trailing_stats(spark, width, own_rows):
             expected.append((key, time, len(xs), *figures))
     probes = None if own_rows else as_frame(spark, moments)
     rows = as_frame(spark, series)
-    result = trailing_stats(rows, ["key"], "time", "x", micros(window), width, probes)
+    result = trailing_stats(rows, ["key"], "time", "x", micros(window), slices, probes)
     assert_rows(result.drop("x"), expected)
 
 

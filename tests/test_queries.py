@@ -1,8 +1,10 @@
 """Every ready-made query against its SQL statement, on sample, awkward and empty tables."""
 
+import re
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 from tickloom.plans import (
     archive_sql,
     dashboards_sql,
@@ -21,8 +23,10 @@ STATEMENTS = {
     "archive_job": layers_sql.TYPED_QUOTES,
     "collection_refresh_job": layers_sql.ARCHIVE_DOCUMENTS,
     "all_layers_job": layers_sql.LAYER_COUNTS,
+    "archive_replay_job": layers_sql.REPLAYED_QUOTES,
     "parsed_messages": layers_sql.DECODED_MESSAGES,
     "message_quarantine": layers_sql.REJECTED_MESSAGES,
+    "message_salvage": layers_sql.SALVAGED_QUOTES,
     "merged_serving_view": layers_sql.MERGED_PRICES,
     "daily_symbol_documents": layers_sql.DAILY_DOCUMENTS,
     "points_long": points_sql.POINTS_BY_FIELD,
@@ -37,11 +41,13 @@ STATEMENTS = {
     "panel_view_last_value": dashboards_sql.VIEW_LAST_VALUES,
     "panel_view_range_stats": dashboards_sql.VIEW_RANGE_STATS,
     "panel_audit": dashboards_sql.PANEL_PROBLEMS,
+    "zero_fill_bias": dashboards_sql.ZERO_FILL_BIAS,
     "chart_downsample": dashboards_sql.DOWNSAMPLED_PRICES,
     "poll_health": ingest_sql.POLL_HEALTH,
     "delivery_counts": ingest_sql.DELIVERY_COUNTS,
     "topic_partition_audit": ingest_sql.PARTITION_AUDIT,
     "ingest_lag": ingest_sql.INGEST_LAG,
+    "lateness_tradeoff": ingest_sql.LATENESS_COSTS,
     "message_resends": ingest_sql.MESSAGE_RESENDS,
     "producer_clocks": ingest_sql.PRODUCER_CLOCKS,
     "field_quality_profile": ingest_sql.FIELD_QUALITY,
@@ -89,6 +95,16 @@ STATEMENTS = {
     "stream_delivery_match": live_sql.DELIVERY_OUTCOMES,
 }
 
+UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
+SLICING_BUSY_PERIODS = [
+    "cross_rates",
+    "panel_view_last_value",
+    "panel_view_range_stats",
+    "poll_health",
+    "stream_price_jumps",
+]
+
 SLICING_BUSY_ASSETS = [
     "archive_dedup",
     "change_24h_check",
@@ -107,7 +123,9 @@ SLICING_BUSY_ASSETS = [
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+    result = QUERIES[name](spark, sample_dir)
+    assert not re.findall(UNSCALABLE_OPERATORS, physical_plan(result))
+    assert_matches_sql(result, STATEMENTS[name], sample_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -115,7 +133,7 @@ def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
-@pytest.mark.parametrize("name", SLICING_BUSY_ASSETS)
+@pytest.mark.parametrize("name", SLICING_BUSY_ASSETS + SLICING_BUSY_PERIODS)
 def test_query_matches_its_sql_when_some_assets_are_sliced(spark, awkward_dir, slice_assets, name):
     slice_assets("25m", busy_rows=240)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)

@@ -1,6 +1,8 @@
 """Streaming jobs across batches, restarts, replays and failed writes."""
 
+import json
 import logging
+import os
 from datetime import UTC, datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -14,9 +16,19 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.rows import START, at, land, message, poll, quote, table_rows, write_tables
 from tickloom.plans import layers_sql, live_sql
 from tickloom.plans.layers import micro_batch_counts
-from tickloom.schemas import ARRIVAL, MESSAGE_ID, MESSAGE_SCHEMA, POLL_SCHEMA, REPORT_SCHEMA
+from tickloom.schemas import (
+    ARRIVAL,
+    MESSAGE_ID,
+    MESSAGE_SCHEMA,
+    POLL_SCHEMA,
+    QUOTE_SCHEMA,
+    REPORT_SCHEMA,
+)
 from tickloom.sinks.point_sender import PointSender
-from tickloom.sources.tables import read_table, stream_files
+from tickloom.sinks.tables import PartitionedTable
+from tickloom.sources.files import stream_files
+from tickloom.sources.polls import PollSnapshots
+from tickloom.sources.tables import read_table
 from tickloom.sources.topic import FolderTopic, KafkaTopic
 from tickloom.streaming.alerts import PriceJumps, RangeBreakouts
 from tickloom.streaming.archiver import Archiver
@@ -24,8 +36,10 @@ from tickloom.streaming.boards import FeedSessions, LatestQuotes, SlidingStats
 from tickloom.streaming.delivery import DeliveryMatch
 from tickloom.streaming.monitoring import BatchLedger, DebugView, Quarantine
 from tickloom.streaming.publisher import Publisher
+from tickloom.streaming.replay import ArchiveReplay
 from tickloom.streaming.speed_layer import SpeedLayer
 from tickloom.streaming.timely import Deduplicator, HourlyBars
+from tickloom.transforms.quotes import typed_quotes
 
 
 class Feed:
@@ -151,6 +165,29 @@ class TestRestartsAndReplaysChangeNothing:
         assert_rows(published.select("key"), [(b"asset 1",), (b"asset 2",), (b"asset 3",)])
 
 
+def test_saved_answers_are_published_once_with_the_time_of_their_file(spark, home, tmp_path):
+    (folder := tmp_path / "answers").mkdir()
+    job, polls = Publisher(spark, home, FolderTopic(f"{home}/topic")), PollSnapshots(str(folder))
+    listing = json.dumps({"data": [{"id": "a", "priceUsd": "2"}]}, indent=2)
+    for minute, body in enumerate([listing, "<html>", listing]):
+        (file := folder / f"{minute}.json").write_text(body)
+        os.utime(file, (0, at(minute).replace(tzinfo=UTC).timestamp()))
+        published = job.catch_up(polls.stream(spark))
+    assert polls.read(spark).count() == 3
+    assert_rows(
+        typed_quotes(published).select("symbol", "timestamp", "priceUsd"),
+        [("a", at(minute).isoformat(), 2.0) for minute in (0, 2)],
+    )
+
+
+def test_a_replay_publishes_its_period_once(spark, home, tmp_path):
+    rows = [quote("a", at(minute), float(minute)) for minute in (-1, 0, 0, 5, 10)] + [{}]
+    archive = Feed(spark, tmp_path / "archive", QUOTE_SCHEMA).after(rows)
+    job = ArchiveReplay(spark, home, FolderTopic(f"{home}/topic"), (at(0), at(10)))
+    for _ in range(2):
+        assert_rows(typed_quotes(job.catch_up(archive)).select("priceUsd"), [(0,), (0,), (5,)])
+
+
 def test_the_publisher_reports_deliveries_and_failed_polls(spark, home, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tickloom")
     assets = [{"id": "a"}, {}]
@@ -212,6 +249,46 @@ def test_the_deduplicator_sets_untimely_messages_aside_and_forgets_old_quotes(sp
     assert spark.read.format("statestore").load(f"{home}/checkpoints/{job.name}").count() == 1
 
 
+class TestDeliveryMatch:
+    @pytest.fixture
+    def deliver(self, spark, home, feed, tmp_path):
+        """Lands messages as (offset, minute) and reports as (id, offset, minute), and matches."""
+        job, reports = DeliveryMatch(spark, home), Feed(spark, tmp_path / "reports", REPORT_SCHEMA)
+
+        def land_and_match(logged, reported):
+            outcomes = job.catch_up(
+                feed.after([message(offset, None, at(minute)) for offset, minute in logged]),
+                reports.after([(no, 1, at(m), None, 0, offset) for no, offset, m in reported]),
+            )
+            return outcomes.select("offset_no", "report_id", "status")
+
+        return land_and_match
+
+    def test_late_partners_correct_outcomes_across_midnight(self, deliver):
+        assert_rows(
+            deliver([(1, -5)], [(20, 2, 5)]), [(1, None, "unconfirmed"), (2, 20, "not_in_topic")]
+        )
+        assert_rows(deliver([], [(10, 1, 5)]), [(1, 10, "confirmed"), (2, 20, "not_in_topic")])
+        assert_rows(deliver([(2, -5)], []), [(1, 10, "confirmed"), (2, 20, "confirmed")])
+
+    def test_confirmations_are_neither_rewritten_nor_repeated(self, deliver, home):
+        deliver([(1, 30)], [(10, 1, 31)])
+        files = set(Path(home, "deliveries/confirmed").rglob("*.parquet"))
+        outcomes = deliver([], [(10, 1, 31), (11, 1, 40)])
+        assert_rows(outcomes, [(1, 10, "confirmed"), (1, 11, "confirmed")])
+        assert files < set(Path(home, "deliveries/confirmed").rglob("*.parquet"))
+
+    def test_a_crash_between_its_two_writes_is_repaired(self, deliver, monkeypatch):
+        def crash(*_):
+            raise OSError("crash")
+
+        deliver([(1, 30)], [])
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(PartitionedTable, "rewrite", crash)
+            deliver([(2, 31)], [(10, 1, 31)])
+        assert_rows(deliver([], []), [(1, 10, "confirmed"), (2, None, "unconfirmed")])
+
+
 class TestSpeedLayer:
     @staticmethod
     def sender(outbox: Path, **options) -> PointSender:

@@ -12,11 +12,12 @@ from tickloom.functions.numbers import finite_or_null, is_finite, is_positive
 from tickloom.functions.times import DAY, HOUR, MINUTE, micros, micros_between
 from tickloom.operators.asof import asof_join
 from tickloom.operators.neighbours import with_neighbours
+from tickloom.operators.ordering import TimeSlices
 from tickloom.operators.projection import named
 from tickloom.operators.runs import runs
 from tickloom.transforms.prices import highest_prices
 from tickloom.transforms.quotes import QUOTE_KEY, timed_quotes
-from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
+from tickloom.transforms.series import Slices, by_quote_time, per_asset
 
 # Each rule's name, the fields that must be finite to check it, and when it is broken.
 QUOTE_RULES = {
@@ -99,7 +100,7 @@ def feed_gaps(
     Such a pause cannot fit inside a period of that length, so the first and last time of each
     period is all that has to be shuffled.
     """
-    ordering = by_quote_time(longer_than)
+    ordering = by_quote_time(TimeSlices(longer_than))
     periods = (
         ordering.sliced(timed_quotes(quotes))
         .groupBy(*ordering.slice_keys)
@@ -118,8 +119,8 @@ def feed_gaps(
 def frozen_prices(quotes: DataFrame, min_quotes: int = 3, min_span: timedelta = HOUR) -> DataFrame:
     """Runs of exactly equal prices that are at least `min_quotes` and `min_span` long."""
 
-    def price_runs(timed: DataFrame, width: SliceWidth) -> DataFrame:
-        return runs(highest_prices(timed), by_quote_time(width), state=["priceUsd"])
+    def price_runs(timed: DataFrame, slices: Slices) -> DataFrame:
+        return runs(highest_prices(timed), by_quote_time(slices), state=["priceUsd"])
 
     return (
         per_asset(quotes, price_runs)
@@ -137,8 +138,8 @@ def price_spikes(
     def nearby(window: WindowSpec) -> dict[str, Column]:
         return {"nearby": F.collect_list("priceUsd").over(window.rowsBetween(-reach, reach))}
 
-    def neighbourhoods(timed: DataFrame, width: SliceWidth) -> DataFrame:
-        return with_neighbours(highest_prices(timed), by_quote_time(width), nearby, reach)
+    def neighbourhoods(timed: DataFrame, slices: Slices) -> DataFrame:
+        return with_neighbours(highest_prices(timed), by_quote_time(slices), nearby, reach)
 
     lower, upper = "nearby[int((size(nearby) - 1) div 2)]", "nearby[int(size(nearby) div 2)]"
     # Most neighbourhoods are too narrow to hold a spike, and need not be sorted.
@@ -161,12 +162,13 @@ def change_24h_check(
         priceUsd="max(priceUsd)", reported_percent=F.max(finite_or_null("changePercent24Hr"))
     )
 
-    def with_base(timed: DataFrame, width: SliceWidth) -> DataFrame:
+    def with_base(timed: DataFrame, slices: Slices) -> DataFrame:
         prices = timed.where(is_positive("priceUsd")).groupBy(*QUOTE_KEY).agg(*figures)
         probes = prices.withColumn("day_before", F.col("quote_time") - F.lit(DAY))
         # Both sides keep all columns, so that they share one scan and shuffle.
         bases = prices.toDF("symbol", "base_time", "base_price", "base_reported")
-        return asof_join(probes, bases, ["symbol"], "day_before", "base_time", base_leeway, width)
+        slices = slices and slices.echoed(-DAY)
+        return asof_join(probes, bases, ["symbol"], "day_before", "base_time", base_leeway, slices)
 
     return (
         per_asset(quotes, with_base)

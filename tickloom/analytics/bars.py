@@ -20,7 +20,7 @@ from tickloom.operators.neighbours import with_neighbours
 from tickloom.operators.projection import named
 from tickloom.transforms.prices import highest_prices
 from tickloom.transforms.quotes import priced_quotes
-from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
+from tickloom.transforms.series import Slices, by_quote_time, per_asset
 
 BAR_SIZES = {"1m": MINUTE, "1h": HOUR, "1d": DAY}
 
@@ -45,7 +45,7 @@ def ohlc_bars(quotes: DataFrame, sizes: Mapping[str, timedelta] = BAR_SIZES) ->
         for label, width in sizes.items()
     ]
 
-    def bars(timed: DataFrame, _: SliceWidth) -> DataFrame:
+    def bars(timed: DataFrame, _: Slices) -> DataFrame:
         prices = highest_prices(timed).select("*", F.inline(F.array(*periods)))
         return price_bars(prices, "bar_size", "bar_start")
 
@@ -67,7 +67,7 @@ def daily_documents(quotes: DataFrame) -> DataFrame:
         hours="sort_array(collect_list(struct(hour, close, quotes)))",
     )
 
-    def documents(timed: DataFrame, _: SliceWidth) -> DataFrame:
+    def documents(timed: DataFrame, _: Slices) -> DataFrame:
         hours = price_bars(highest_prices(timed), *clock_hour)
         return hours.groupBy("symbol", "day").agg(*contents)
 
@@ -101,8 +101,8 @@ def time_weighted_prices(quotes: DataFrame, max_hold: timedelta = HOUR) -> DataF
     def successor(window: WindowSpec) -> dict[str, Column]:
         return {"next": F.lead("quote_time").over(window)}
 
-    def linked(timed: DataFrame, width: SliceWidth) -> DataFrame:
-        return with_neighbours(highest_prices(timed), by_quote_time(width), successor)
+    def linked(timed: DataFrame, slices: Slices) -> DataFrame:
+        return with_neighbours(highest_prices(timed), by_quote_time(slices), successor)
 
     held_until = F.least("next", F.col("quote_time") + F.lit(max_hold))
     last_day = (F.col("held_until") - F.lit(MICROSECOND)).cast("date")

@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE
+from tickloom.functions.times import DAY, MINUTE, valid_time
 from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlated_series, correlation_links, pack_series
+from tickloom.operators.ordering import TimeSlices
 from tickloom.operators.projection import named
-from tickloom.operators.skew import slice_width
+from tickloom.operators.skew import time_slices
+from tickloom.schemas import TIME_FIELDS
 from tickloom.storage import materialize
 from tickloom.transforms.prices import hourly_returns, price_series
 
@@ -25,9 +27,9 @@ def cross_rates(quotes: DataFrame, base_symbol: str, max_age: timedelta = 5 * MI
     bases = price_series(quotes.where(is_base)).selectExpr(
         "quote_time AS base_time", "priceUsd AS base_price"
     )
-    # All assets share one time line here, so its slices have to be short.
-    width = min(slice_width(quotes.sparkSession), 5 * MINUTE)
-    rated = asof_join(others, bases, [], "quote_time", "base_time", max_age, width)
+    # All assets share one time line here, so its slices are all that spreads the work.
+    slices = time_slices(quotes, valid_time("timestamp"), identity=TIME_FIELDS) or TimeSlices(DAY)
+    rated = asof_join(others, bases, [], "quote_time", "base_time", max_age, slices)
     return rated.selectExpr(*others.columns, "base_time", "priceUsd / base_price AS rate")
 
 

@@ -1,13 +1,14 @@
-"""What dashboards ask of the point store, and which panels can get no answer."""
+"""What dashboards ask of the point store, and where they get no answer or a misleading one."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import is_finite
+from tickloom.functions.numbers import finite_or_null, is_finite
 from tickloom.functions.times import (
     EPOCH,
+    MICROSECOND,
     epoch_micros,
     floor_div,
     from_epoch_micros,
@@ -101,10 +102,39 @@ def audit_panels(
     )
 
 
+def zero_fill_bias(points: DataFrame) -> DataFrame:
+    """The fields of each series that are zero at times, with their mean with and without zeros.
+
+    A point stores zero where its quote had no number, which drags a chart's averages down. Fields
+    that are always zero, such as the limit of an unlimited supply, mislead nobody and are left out.
+    """
+    summaries = []
+    for name in NUMERIC_FIELDS:
+        value = finite_or_null(f"double({name})")
+        figures = named(
+            field_name=F.lit(name),
+            points=F.count(value),
+            zeros=F.count_if(value == 0),
+            mean_value=F.avg(value),
+        )
+        summaries.append(F.struct(*figures))
+    return (
+        points.groupBy(*SERIES_KEY)
+        .agg(F.array(*summaries).alias("fields"))
+        .selectExpr(*SERIES_KEY, "inline(fields)")
+        .where("zeros BETWEEN 1 AND points - 1")
+        .selectExpr("*", "mean_value * points / (points - zeros) AS mean_without_zeros")
+    )
+
+
 def _values_in_range(panels: DataFrame, points: DataFrame, now: datetime) -> DataFrame:
-    past = points.where(F.col("point_time") < time_literal(now))
+    """Each panel with the values in its range. The scan reaches back as far as the longest one."""
+    panels = answerable_panels(panels)
+    (longest,) = panels.selectExpr("coalesce(max(lookback), 0)").first()
+    reach = min(longest * MICROSECOND, now - datetime.min)
+    recent = points.where(in_range("point_time", now - reach, now))
     start = micros(now - EPOCH) - F.col("lookback")
-    return panel_values(answerable_panels(panels), past).where(epoch_micros("_time") >= start)
+    return panel_values(panels, recent).where(epoch_micros("_time") >= start)
 
 
 def _all_windows(panels: DataFrame, now: datetime) -> DataFrame:

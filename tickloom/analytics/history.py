@@ -10,16 +10,16 @@ from tickloom.operators.running import Running, with_running
 from tickloom.operators.runs import runs
 from tickloom.schemas import NUMERIC_FIELDS
 from tickloom.transforms.polls import listings
-from tickloom.transforms.quotes import QUOTE_KEY, preferred_version
-from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
+from tickloom.transforms.quotes import QUOTE_KEY, TIME_FIRST_KEY, preferred_version
+from tickloom.transforms.series import Slices, by_quote_time, per_asset
 
 
 def clean_history(quotes: DataFrame) -> DataFrame:
     """One row per asset and time, with the number of `copies` and distinct `versions` behind it."""
 
-    def one_per_time(timed: DataFrame, _: SliceWidth) -> DataFrame:
+    def one_per_time(timed: DataFrame, _: Slices) -> DataFrame:
         versions = timed.groupBy(*QUOTE_KEY, *NUMERIC_FIELDS).agg(*named(copies="count(*)"))
-        return versions.groupBy(*QUOTE_KEY).agg(
+        return versions.groupBy(*TIME_FIRST_KEY).agg(
             *named(kept=preferred_version(), copies="sum(copies)", versions="count(*)")
         )
 
@@ -61,15 +61,15 @@ def supply_history(quotes: DataFrame) -> DataFrame:
     """Numbered periods during which an asset's supply and supply limit stayed the same."""
     figures = F.struct("supply", finite_or_null("maxSupply").alias("maxSupply"))
 
-    def numbered_runs(timed: DataFrame, width: SliceWidth) -> DataFrame:
+    def numbered_runs(timed: DataFrame, slices: Slices) -> DataFrame:
         supplies = (
             timed.where(is_positive("supply"))
             .groupBy(*QUOTE_KEY)
             .agg(F.max(figures).alias("figures"))
             .select(*QUOTE_KEY, "figures.*")
         )
-        periods = runs(supplies, by_quote_time(width), state=["supply", "maxSupply"])
-        by_start = Ordering.by_time(["symbol"], "run_start", width)
+        periods = runs(supplies, by_quote_time(slices), state=["supply", "maxSupply"])
+        by_start = Ordering.by_time(["symbol"], "run_start", slices)
         return with_running(periods, by_start, version=Running.sum(F.lit(1)))
 
     return per_asset(quotes, numbered_runs).select(
@@ -83,10 +83,10 @@ def supply_history(quotes: DataFrame) -> DataFrame:
 def rank_spells(quotes: DataFrame, top: int = 20) -> DataFrame:
     """Every stay of an asset among the `top` ranks: when it entered, left, and its best rank."""
 
-    def rank_runs(timed: DataFrame, width: SliceWidth) -> DataFrame:
+    def rank_runs(timed: DataFrame, slices: Slices) -> DataFrame:
         ranks = timed.where("rank >= 1").groupBy(*QUOTE_KEY).agg(*named(rank="min(rank)"))
         marked = ranks.withColumn("in_top", F.col("rank") <= top)
-        return runs(marked, by_quote_time(width), state=["in_top"], lowest=["rank"])
+        return runs(marked, by_quote_time(slices), state=["in_top"], lowest=["rank"])
 
     return (
         per_asset(quotes, rank_runs)

@@ -12,15 +12,15 @@ from tickloom.operators.projection import named
 from tickloom.operators.scan import scan_groups
 from tickloom.operators.trailing import trailing_stats
 from tickloom.transforms.prices import highest_prices, hourly_closes
-from tickloom.transforms.series import SliceWidth, per_asset
+from tickloom.transforms.series import Slices, per_asset
 
 
 def trailing_price_stats(quotes: DataFrame, window: timedelta = DAY) -> DataFrame:
     """Every quote with count, mean, low and high of its asset's prices in the trailing window."""
 
-    def stats(timed: DataFrame, width: SliceWidth) -> DataFrame:
+    def stats(timed: DataFrame, slices: Slices) -> DataFrame:
         prices = highest_prices(timed)
-        return trailing_stats(prices, ["symbol"], "quote_time", "priceUsd", micros(window), width)
+        return trailing_stats(prices, ["symbol"], "quote_time", "priceUsd", micros(window), slices)
 
     return per_asset(quotes, stats).withColumnsRenamed({"values": "quotes", "mean": "mean_price"})
 

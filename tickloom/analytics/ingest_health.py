@@ -1,17 +1,25 @@
 """How well polling, publishing and the topic are working."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, MINUTE, micros, micros_between, period_start
+from tickloom.functions.times import (
+    HOUR,
+    MINUTE,
+    micros,
+    micros_between,
+    parse_duration,
+    period_start,
+)
 from tickloom.operators.neighbours import with_neighbours
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
 from tickloom.operators.ranking import exact_percentiles
-from tickloom.operators.skew import slice_width
-from tickloom.schemas import MESSAGE_ID, PRICE_FIELDS
+from tickloom.operators.skew import time_slices
+from tickloom.schemas import MESSAGE_ID, PRICE_FIELDS, TIME_FIELDS
 from tickloom.transforms.polls import POLL_FAILED, listed_assets
 from tickloom.transforms.quotes import (
     QUOTE_KEY,
@@ -21,6 +29,8 @@ from tickloom.transforms.quotes import (
     with_quote_time,
 )
 
+LATENESS_LIMITS = ("10s", "1m", "10m", "1h", "6h", "1d")
+
 
 def delivery_counts(reports: DataFrame) -> DataFrame:
     """Delivered and failed sends per producer and hour, with the commonest error."""
@@ -58,9 +68,10 @@ def poll_health(polls: DataFrame) -> DataFrame:
         "assets": "coalesce(sum(assets), 0)",
     }
     instants = outcomes.groupBy("producer_id", "polled_at").agg(*named(**counts))
+    slices = time_slices(polls, F.col("polled_at"), identity=["polled_at"])
     linked = with_neighbours(
         instants,
-        Ordering.by_time(["producer_id"], "polled_at", slice_width(polls.sparkSession)),
+        Ordering.by_time(["producer_id"], "polled_at", slices),
         lambda window: {"previous_at": F.lag("polled_at").over(window)},
     )
     wait = F.coalesce(micros_between("previous_at", "polled_at"), F.expr("if(polls > 1, 0L, NULL)"))
@@ -99,6 +110,36 @@ def ingest_lag(messages: DataFrame, late_after: timedelta = 10 * MINUTE) -> Data
     return exact_percentiles(lags, ["hour_start"], "lag", percents, *counts)
 
 
+def lateness_tradeoff(messages: DataFrame, limits: Sequence[str] = LATENESS_LIMITS) -> DataFrame:
+    """What each candidate lateness limit would have cost, per day of a quote's first arrival.
+
+    A limit sets aside the messages that were logged further than that from their quote's time. The
+    quote itself is lost only if that happens to all of its copies.
+    """
+    bounds = [micros(parse_duration(limit)) for limit in limits]
+    beyond = {f"beyond_{no}": f"count_if(abs(lag) > {bound})" for no, bound in enumerate(bounds)}
+    per_quote = (
+        timed_quotes(with_members(messages, TIME_FIELDS))
+        .withColumn("lag", micros_between("quote_time", "logged_at"))
+        .groupBy(*QUOTE_KEY)
+        .agg(*named(day="cast(min(logged_at) AS date)", copies="count(*)", **beyond))
+    )
+    costs = [
+        F.struct(
+            *named(
+                lateness=F.lit(limit),
+                messages="sum(copies)",
+                set_aside=f"sum({untimely})",
+                quotes="count(*)",
+                quotes_lost=f"count_if({untimely} = copies)",
+            )
+        )
+        for limit, untimely in zip(limits, beyond)
+    ]
+    by_day = per_quote.groupBy("day").agg(F.array(*costs).alias("costs"))
+    return by_day.selectExpr("day", "inline(costs)")
+
+
 def message_resends(messages: DataFrame) -> DataFrame:
     """Per hour of first arrival, how many quotes came again, how changed and how much later.
 

@@ -10,7 +10,13 @@ from tickloom.functions.numbers import or_zero
 from tickloom.functions.times import in_range
 from tickloom.operators.projection import named
 from tickloom.schemas import ARRIVAL, MEASUREMENT
-from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, priced_quotes, quotes_between
+from tickloom.transforms.quotes import (
+    QUOTE_KEY,
+    TIME_FIRST_KEY,
+    priced_messages,
+    priced_quotes,
+    quotes_between,
+)
 
 
 def merged_prices(archive: DataFrame, messages: DataFrame) -> DataFrame:
@@ -24,8 +30,9 @@ def merged_prices(archive: DataFrame, messages: DataFrame) -> DataFrame:
                        WHEN count(logged_at) = count(*) THEN 'topic' ELSE 'both' END"""
     return (
         live.unionByName(archived, allowMissingColumns=True)
-        .groupBy(*QUOTE_KEY)
-        .agg(*named(priceUsd=F.max(F.struct(*ARRIVAL, "priceUsd"))["priceUsd"], found_in=found_in))
+        .groupBy(*TIME_FIRST_KEY)
+        .agg(*named(last=F.max(F.struct(*ARRIVAL, "priceUsd")), found_in=found_in))
+        .select(*QUOTE_KEY, "last.priceUsd", "found_in")
     )
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import MICROSECOND, micros_between, period_no
+from tickloom.functions.times import MICROSECOND, micros_between
 from tickloom.operators.lookup import lookup_join
-from tickloom.operators.ordering import Ordering
+from tickloom.operators.ordering import Ordering, TimeSlices
 from tickloom.operators.projection import named
 from tickloom.operators.running import Running, with_running
-from tickloom.operators.skew import slice_width
+from tickloom.operators.skew import time_slices
 from tickloom.operators.trailing import trailing_stats
 from tickloom.schemas import NUMERIC_FIELDS
 from tickloom.transforms.panels import SERIES_KEY, answerable_panels, field_value, panel_values
@@ -33,8 +33,7 @@ def view_last_values(views: DataFrame, panels: DataFrame, points: DataFrame) ->
         allowMissingColumns=True,
     )
     # A point has no panel, so it sorts before the views that can just see it.
-    slice_no = period_no("seen_until", slice_width(views.sparkSession))
-    ordering = Ordering(SERIES_KEY, ["seen_until", "panel_id"], slice_no)
+    ordering = Ordering.by_time(SERIES_KEY, "seen_until", _slices(views, points), ties=["panel_id"])
     answers = (
         with_running(events, ordering, newest=Running.max("point"))
         .select("panel_id", "seen_until", "field_name", "lookback", "newest.*")
@@ -56,7 +55,7 @@ def view_range_stats(views: DataFrame, panels: DataFrame, points: DataFrame) ->
         time="seen_until",
         value="_value",
         width="lookback",
-        slice_width=slice_width(views.sparkSession),
+        slices=_slices(views, points),
         probes=_questions(views, panels),
     )
     return _with_answers(views, answers).select(
@@ -65,6 +64,11 @@ def view_range_stats(views: DataFrame, panels: DataFrame, points: DataFrame) ->
     )
 
 
+def _slices(views: DataFrame, points: DataFrame) -> TimeSlices | None:
+    times = views.select(F.col("viewed_at").alias("time")).union(points.select("point_time"))
+    return time_slices(times, F.col("time"), identity=["time"])
+
+
 def _with_seen_until(views: DataFrame) -> DataFrame:
     """A view's range excludes the moment of viewing, so it ends one microsecond before."""
     return views.withColumn("seen_until", F.col("viewed_at") - F.lit(MICROSECOND))

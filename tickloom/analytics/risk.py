@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.projection import named
 from tickloom.operators.running import Running, with_running
 from tickloom.transforms.prices import highest_prices, hourly_returns
-from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
+from tickloom.transforms.series import Slices, by_quote_time, per_asset
 
 
 def realized_volatility(quotes: DataFrame) -> DataFrame:
@@ -53,13 +53,13 @@ def value_at_risk(quotes: DataFrame, tail_percent: int = 5, min_hours: int = 100
     )
 
 
-def _deepest_falls(timed: DataFrame, width: SliceWidth) -> DataFrame:
+def _deepest_falls(timed: DataFrame, slices: Slices) -> DataFrame:
     """Per asset, the earliest quote that lies farthest below the running peak.
 
     A fall has recovered at the next quote that stands at the running peak. That quote is looked for
     in the rest of the trough's slice and then among later slices' summaries, all in one pass.
     """
-    ordering = by_quote_time(width)
+    ordering = by_quote_time(slices)
     earliest_high = F.expr("struct(-priceUsd AS negated_price, quote_time)")
     at_peak = F.expr("CASE WHEN priceUsd = -peak.negated_price THEN quote_time END")
     later_rows, later_slices = (

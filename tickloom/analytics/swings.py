@@ -24,7 +24,7 @@ from tickloom.operators.ordering import SLICE
 from tickloom.operators.projection import named
 from tickloom.operators.scan import scan_groups
 from tickloom.transforms.prices import highest_prices
-from tickloom.transforms.series import SliceWidth, by_quote_time, per_asset
+from tickloom.transforms.series import Slices, by_quote_time, per_asset
 
 _TREND_SCHEMA = "rising boolean, extreme_at bigint, extreme double, turns bigint"
 
@@ -130,8 +130,8 @@ def price_swings(quotes: DataFrame, fall: float = 0.95, rise: float = 1.05) -> D
     """
     zigzag = _Zigzag(fall, rise)
 
-    def turns(timed: DataFrame, width: SliceWidth) -> DataFrame:
-        ordering = by_quote_time(width)
+    def turns(timed: DataFrame, slices: Slices) -> DataFrame:
+        ordering = by_quote_time(slices)
         prices = highest_prices(timed).withColumn("moment", epoch_micros("quote_time"))
         keys, values = ordering.keys, ["priceUsd"]
         if not ordering.is_whole:

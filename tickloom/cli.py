@@ -1,20 +1,23 @@
-"""The command line: `stream` and `run` start configured jobs, `query` answers a named query."""
+"""The command line: `stream` and `run` start jobs, `query` and `sql` answer questions."""
 
 import argparse
 import inspect
 import logging
 import os
+import re
 import signal
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.deployment import BatchJobs, Streams
+from tickloom.deployment import BatchJobs, DeployedTables, Streams
 from tickloom.plans.catalog import QUERIES
+from tickloom.plans.defaults import SNAPSHOT_TIME
 from tickloom.settings import SettingError, Settings
+from tickloom.sources.tables import TABLE_SCHEMAS, Tables, read_table
 from tickloom.streaming.job import UNTIL_CAUGHT_UP, every, supervise
 
 log = logging.getLogger(__name__)
@@ -27,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        settings = None if arguments.command == "query" else Settings.from_env(os.environ)
+        settings = None if arguments.data_dir else Settings.from_env(os.environ)
     except SettingError as error:
         parser.error(str(error))
 
@@ -40,11 +43,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def execute(spark: SparkSession, arguments: argparse.Namespace, settings: Settings | None) -> None:
     """Carry out parsed arguments in an existing session."""
-    if arguments.command == "query":
-        _answer(spark, arguments)
+    if arguments.command in ("query", "sql"):
+        tables = arguments.data_dir or DeployedTables(settings)
+        answer = _named_query if arguments.command == "query" else _sql_statement
+        _deliver(answer(spark, tables, arguments), arguments)
         return
     log.info("starting %s with %s", arguments.name, settings)
-    now = arguments.now or datetime.now(UTC).replace(tzinfo=None)
+    now = arguments.now or _present()
     if arguments.command == "run":
         arguments.function(BatchJobs(spark, settings, now))
         return
@@ -55,7 +60,9 @@ def execute(spark: SparkSession, arguments: argparse.Namespace, settings: Settin
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands, with their help taken from the docstrings of the jobs and queries."""
     parser = argparse.ArgumentParser("tickloom", description="Market-quote processing on Spark.")
+    parser.set_defaults(data_dir=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     stream = commands.add_parser("stream", help="run a streaming job until it is stopped")
@@ -67,24 +74,51 @@ def build_parser() -> argparse.ArgumentParser:
     for job, _ in _choices(run, _public_methods(BatchJobs)):
         job.add_argument("--now", type=_utc_time, help="the current time, for reruns")
 
-    query = commands.add_parser("query", help="answer a named query over a folder of tables")
-    for named, function in _choices(query, QUERIES):
-        named.add_argument("data_dir", help="the folder that holds the tables")
-        named.add_argument("--output", help="write all rows to this new Parquet folder")
+    query = commands.add_parser("query", help="answer a ready-made query")
+    for choice, function in _choices(query, QUERIES):
+        _add_input_and_output(choice)
         for name, default in _options(function).items():
-            kind = _utc_time if isinstance(default, datetime) else type(default)
-            flag = f"--{name.replace('_', '-')}"
-            named.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            flag, kind, hint = f"--{name.replace('_', '-')}", type(default), f"default: {default}"
+            if isinstance(default, datetime):
+                kind, hint = _utc_time, f"{hint} for a folder; follows the clock for a deployment"
+            choice.add_argument(flag, type=kind, help=hint)
+
+    sql = commands.add_parser("sql", help="answer a SQL statement")
+    sql.set_defaults(name="sql")
+    sql.add_argument("statement", help=f"Spark SQL over the tables {', '.join(TABLE_SCHEMAS)}")
+    _add_input_and_output(sql)
     return parser
 
 
-def _answer(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = {name: getattr(arguments, name) for name in _options(arguments.function)}
-    result = arguments.function(spark, arguments.data_dir, **options)
+def _add_input_and_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("data_dir", nargs="?", help="a folder of tables; default: the deployment")
+    parser.add_argument("--output", help="write all rows to this new Parquet folder")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to print instead")
+
+
+def _named_query(spark: SparkSession, tables: Tables, arguments: argparse.Namespace) -> DataFrame:
+    options = {}
+    for name, default in _options(arguments.function).items():
+        if (given := getattr(arguments, name)) is not None:
+            options[name] = given
+        elif isinstance(default, datetime) and not arguments.data_dir:
+            # Default times are set for tables that end at the snapshot. A deployment's end now.
+            options[name] = _present() - (SNAPSHOT_TIME - min(default, SNAPSHOT_TIME))
+    return arguments.function(spark, tables, **options)
+
+
+def _sql_statement(spark: SparkSession, tables: Tables, arguments: argparse.Namespace) -> DataFrame:
+    """Only the tables that the statement names are opened, so the others need not exist."""
+    for name in TABLE_SCHEMAS.keys() & re.findall(r"\w+", arguments.statement.lower()):
+        read_table(spark, tables, name).createOrReplaceTempView(name)
+    return spark.sql(arguments.statement)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(truncate=False)
+        result.show(arguments.rows, truncate=False)
 
 
 def _choices(
@@ -93,8 +127,13 @@ def _choices(
     """A sub-command per function, described by its docstring."""
     choices = parent.add_subparsers(dest="name", metavar="NAME", required=True)
     for name, function in functions.items():
-        summary = function.__doc__
-        choice = choices.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+        description = inspect.getdoc(function)
+        choice = choices.add_parser(
+            name,
+            help=description.splitlines()[0].replace("%", "%%"),
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         choice.set_defaults(function=function)
         yield choice, function
 
@@ -108,9 +147,14 @@ def _public_methods(kind: type) -> dict[str, Callable]:
 
 
 def _options(function: Callable) -> dict:
+    """A query's keyword-only parameters with their defaults."""
     return function.__kwdefaults__ or {}
 
 
+def _present() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

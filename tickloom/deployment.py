@@ -1,4 +1,4 @@
-"""The jobs as wired to one deployment's topic, folders and databases.
+"""The jobs and tables as wired to one deployment's topic, folders and databases.
 
 The public methods of `Streams` and `BatchJobs` are the commands of the command line.
 """
@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.analytics.history import asset_directory, supply_history
 from tickloom.jobs.all_layers import run_all_layers
-from tickloom.jobs.archive import compact_archive, export_line_protocol, write_clean_history
+from tickloom.jobs.archive import compact_archive, write_clean_history
 from tickloom.jobs.daily_bars import DailyBarStore
+from tickloom.jobs.line_protocol import export_archive, import_points
 from tickloom.jobs.points import (
     RETENTION,
     backfill_points,
@@ -21,10 +22,11 @@ from tickloom.jobs.points import (
     roll_up_hours,
 )
 from tickloom.jobs.serving import IncrementalRefresh, publish_daily_documents, refresh_collection
-from tickloom.schemas import POLL_SCHEMA, QUOTE_SCHEMA, REPORT_SCHEMA
+from tickloom.schemas import QUOTE_SCHEMA, REPORT_SCHEMA
 from tickloom.settings import Settings
 from tickloom.sinks.tables import overwrite
-from tickloom.sources.tables import stream_files
+from tickloom.sources.files import stream_files
+from tickloom.sources.tables import TABLE_SCHEMAS
 from tickloom.streaming.alerts import PriceJumps, RangeBreakouts
 from tickloom.streaming.archiver import Archiver
 from tickloom.streaming.boards import FeedSessions, LatestQuotes, SlidingStats
@@ -32,12 +34,52 @@ from tickloom.streaming.delivery import DeliveryMatch
 from tickloom.streaming.job import StreamJob, Trigger
 from tickloom.streaming.monitoring import BatchLedger, DebugView, Quarantine
 from tickloom.streaming.publisher import Publisher
+from tickloom.streaming.replay import ArchiveReplay
 from tickloom.streaming.speed_layer import SpeedLayer
 from tickloom.streaming.timely import Deduplicator, HourlyBars
 
 Queries = list[StreamingQuery]
 
 
+@dataclass(frozen=True)
+class DeployedTables:
+    """A deployment's polls, topic, archive and point store as the tables that queries read."""
+
+    settings: Settings
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        match name:
+            case "asset_polls":
+                return self.settings.polls.read(spark)
+            case "quote_messages":
+                return self.settings.topic.read(spark)
+            case "quote_points":
+                return SpeedLayer(spark, self.settings.home).read()
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path_of(spark, name))
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        match name:
+            case "asset_polls":
+                return self.settings.polls.stream(spark)
+            case "quote_messages":
+                return self.settings.topic.from_beginning().stream(spark)
+        return stream_files(spark, self._path_of(spark, name), TABLE_SCHEMAS[name])
+
+    def read_points(self, spark: SparkSession, start: datetime, stop: datetime) -> DataFrame:
+        return SpeedLayer(spark, self.settings.home).store.read_range(start, stop)
+
+    def archive_path(self, spark: SparkSession) -> str:
+        return Archiver(spark, self.settings.home).path
+
+    def _path_of(self, spark: SparkSession, name: str) -> str:
+        return {
+            "quote_archive": self.archive_path(spark),
+            "delivery_reports": self.settings.reports_path,
+            "dashboard_panels": f"{self.settings.home}/dashboard-panels",
+            "panel_views": f"{self.settings.home}/panel-views",
+        }[name]
+
+
 @dataclass(frozen=True)
 class _Deployment:
     spark: SparkSession
@@ -61,8 +103,7 @@ class _Deployment:
         )
 
     def _polls(self) -> DataFrame:
-        path, file_format = self.settings.polls_path, self.settings.polls_format
-        return stream_files(self.spark, path, POLL_SCHEMA, file_format)
+        return self.settings.polls.stream(self.spark)
 
     def _archive(self) -> DataFrame:
         return self._job(Archiver).read()
@@ -157,7 +198,7 @@ class BatchJobs(_Deployment):
         """Add newly archived rows to a collection, marked with the hour of the run."""
         collection = self.settings.sibling_collection("incremental")
         refresh = self._job(IncrementalRefresh, collection, int(f"{self.now:%Y%m%d%H}"))
-        refresh.catch_up(stream_files(self.spark, self._job(Archiver).path, QUOTE_SCHEMA))
+        refresh.catch_up(self._archive_files())
 
     def daily_documents(self) -> None:
         """Upsert one nested document per asset and day."""
@@ -198,10 +239,20 @@ class BatchJobs(_Deployment):
         path = self._folder("clean-history")
         write_clean_history(self._archive(), path, f"{path}-set-aside")
 
-    def line_protocol(self) -> None:
+    def export_lines(self) -> None:
         """Export the archive as line protocol files."""
-        path = self._folder("line-protocol")
-        export_line_protocol(self._archive(), path, self.settings.measurement)
+        export_archive(self._archive(), self.settings.lines_path, self.settings.measurement)
+
+    def import_lines(self) -> None:
+        """Merge line protocol files into the point store."""
+        store, set_aside = self._speed_layer().store, self._folder("line-protocol-set-aside")
+        import_points(self.spark, store, self.settings.lines_path, set_aside)
+
+    def replay(self) -> None:
+        """Publish the archived quotes of the retention period again, on a topic of their own."""
+        period = self.now - self._retention(), self.now
+        replay = self._job(ArchiveReplay, self.settings.sibling_topic("replay"), period)
+        replay.catch_up(self._archive_files())
 
     def build_daily_bars(self) -> None:
         """Store the daily bars of the whole archive."""
@@ -214,13 +265,15 @@ class BatchJobs(_Deployment):
 
     def asset_directory(self) -> None:
         """Write the directory of polled assets."""
-        path, file_format = self.settings.polls_path, self.settings.polls_format
-        polls = self.spark.read.load(path, file_format, POLL_SCHEMA)
+        polls = self.settings.polls.read(self.spark)
         overwrite(asset_directory(polls), self._folder("asset-directory"))
 
     def supply_history(self) -> None:
         """Write the periods of unchanged supply."""
         overwrite(supply_history(self._archive()), self._folder("supply-history"))
 
+    def _archive_files(self) -> DataFrame:
+        return stream_files(self.spark, self._job(Archiver).path, QUOTE_SCHEMA)
+
     def _retention(self) -> timedelta:
         return self.settings.retention or RETENTION

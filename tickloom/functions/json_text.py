@@ -52,6 +52,14 @@ def framed_object(frame: Column) -> Column:
     return F.when(frame["closed"] & F.isnull(frame["corrupt"]) & (F.size(items) == 1), items[0])
 
 
+def loose_member(text: str, name: str) -> Column:
+    """The first complete string without escapes that follows `"name":` in any case, or else ''.
+
+    The text need not be well-formed JSON.
+    """
+    return F.regexp_extract(text, rf'(?i)"{name}"\s*:\s*"([^"\\]*)"', 1)
+
+
 def mark_strings(text: Column) -> Column:
     """JSON text with `STRING_MARK` put in front of every member name and string value.
 

@@ -11,6 +11,7 @@ from tickloom.schemas import NUMERIC_FIELDS
 _MEASUREMENT_SPECIALS = "[, ]"
 _TAG_SPECIALS = "[,= ]"
 _BREAKS = {"\n": r"\n", "\t": r"\t", "\r": r"\r"}
+_SERIES = r"^(?!#)((?:\\[, ]|[^, ])++),symbol=((?:\\[,= ]|[^,= ])++)\z"
 
 
 def fits_line_protocol(time: str) -> Column:
@@ -34,6 +35,22 @@ def point_line() -> Column:
     )
 
 
+def series_measurement(series: str) -> Column:
+    """The measurement of a series whose only tag is `symbol`; '' for other text."""
+    return _unescaped(F.regexp_extract(series, _SERIES, 1), _MEASUREMENT_SPECIALS)
+
+
+def series_symbol(series: str) -> Column:
+    """The symbol of a series whose only tag is `symbol`; '' for other text."""
+    return _unescaped(F.regexp_extract(series, _SERIES, 2), _TAG_SPECIALS)
+
+
+def field_text(fields: str, name: str) -> Column:
+    """The number text of the last field of that name, without an integer's `i`; '' if absent."""
+    text = f"substring_index(substring_index(',' || {fields}, ',{name}=', -1), ',', 1)"
+    return F.expr(f"trim(TRAILING 'i' FROM {text})")
+
+
 def _field(name: str) -> Column:
     if name == "rank":
         return F.expr("concat('rank=', cast(rank AS string), 'i')")
@@ -45,3 +62,9 @@ def _escaped(name: str, specials: str) -> Column:
     for character, spelling in _BREAKS.items():
         text = F.replace(text, F.lit(character), F.lit(spelling))
     return text
+
+
+def _unescaped(text: Column, specials: str) -> Column:
+    for character, spelling in _BREAKS.items():
+        text = F.replace(text, F.lit(spelling), F.lit(character))
+    return F.regexp_replace(text, rf"\\({specials})", "$1")

@@ -12,9 +12,15 @@ _INFINITY = "double('Infinity')"
 def read_double(text: str) -> Column:
     """Decimal or exponent text, NaN or an infinity as a double; null for any other text.
 
-    The pattern keeps out what a bare cast would let through, such as hexadecimal floats.
+    A bare cast would also accept hexadecimal floats, signed NaN and surrounding control characters.
+    The pattern keeps those out, and is skipped for the usual text, which can be none of them.
     """
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_DOUBLE_TEXT}' THEN try_cast({text} AS double) END")
+    is_usual = (
+        f"{text} > '+' AND substring(binary({text}), -1) BETWEEN binary('0') AND binary('9') "
+        f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    )
+    is_castable = f"({is_usual}) OR {text} RLIKE r'{_DOUBLE_TEXT}'"
+    return F.expr(f"CASE WHEN {is_castable} THEN try_cast({text} AS double) END")
 
 
 def read_int(text: str) -> Column:

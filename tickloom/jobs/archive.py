@@ -1,4 +1,4 @@
-"""Derived copies of the archive: compacted, cleaned, or as line protocol."""
+"""Derived copies of the archive: compacted or cleaned."""
 
 import json
 import math
@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.analytics.history import clean_history
-from tickloom.functions.line_protocol import fits_line_protocol, point_line
 from tickloom.functions.times import valid_time
 from tickloom.operators.projection import named
-from tickloom.schemas import MEASUREMENT, QUOTE_FIELDS, QUOTE_SCHEMA
+from tickloom.schemas import QUOTE_FIELDS, QUOTE_SCHEMA
 from tickloom.sinks.tables import overwrite, save_table
-from tickloom.sources.tables import read_archive
+from tickloom.sources.files import read_archive
 from tickloom.storage import Location
-from tickloom.transforms.points import as_points
-from tickloom.transforms.quotes import timed_quotes, untimed_quotes
+from tickloom.transforms.quotes import untimed_quotes
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -62,12 +60,3 @@ def write_clean_history(archive: DataFrame, path: str, set_aside_path: str) -> D
     """Store one row per asset and time, and separately the rows that have no symbol or time."""
     overwrite(untimed_quotes(archive), set_aside_path)
     return save_table(clean_history(archive), path)
-
-
-def export_line_protocol(
-    archive: DataFrame, path: str, measurement: str = MEASUREMENT
-) -> DataFrame:
-    """Write the archived quotes as line protocol text files, and return each stored `line`."""
-    points = as_points(timed_quotes(archive), measurement).where(fits_line_protocol("point_time"))
-    overwrite(points.select(point_line()), path, "text")
-    return archive.sparkSession.read.text(path).toDF("line")

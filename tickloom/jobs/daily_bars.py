@@ -1,14 +1,13 @@
 """A stored table of daily bars that new and late messages keep current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.analytics.bars import daily_bars
 from tickloom.schemas import PRICE_SCHEMA
 from tickloom.sinks.tables import PartitionedTable, Partitioning
 from tickloom.storage import cached
 from tickloom.transforms.prices import highest_prices
-from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, priced_quotes
+from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, quotes_on, timed_quotes
 
 _BAR_SCHEMA = (
     "symbol string, day date, open double, high double, low double, close double, quotes bigint"
@@ -16,7 +15,9 @@ _BAR_SCHEMA = (
 
 
 class DailyBarStore:
-    """A message may repeat an archived quote or raise its price, which a bar alone cannot tell.
+    """One bar per asset and day, partitioned by day.
+
+    A message may repeat an archived quote or raise its price, which a bar alone cannot tell.
     Touched days are therefore restated from the archive together with the prices of all messages
     merged so far, which are kept beside the bars.
     """
@@ -31,7 +32,7 @@ class DailyBarStore:
 
     def build(self, archive: DataFrame) -> None:
         """Store the bars of every day."""
-        self._restate(archive, self.merged_prices.read())
+        self._restate(timed_quotes(archive), self.merged_prices.read())
 
     def merge(self, messages: DataFrame, archive: DataFrame) -> None:
         """Work messages in, however late, restating only the days that they touch."""
@@ -39,12 +40,11 @@ class DailyBarStore:
         with cached(priced_messages(messages).select(*QUOTE_KEY, "priceUsd")) as prices:
             table.merge(prices, _highest_prices)
             days = table.partitions_of(prices)
-        of_those_days = F.substring("timestamp", 1, 10).isin([day.isoformat() for day in days])
-        self._restate(archive.where(of_those_days), table.read(table.partition.isin(days)))
+        self._restate(quotes_on(archive, days), table.read_partitions(days))
 
-    def _restate(self, archive: DataFrame, merged_prices: DataFrame) -> None:
-        archived = priced_quotes(archive).select(*merged_prices.columns)
-        self.bars.replace_partitions(daily_bars(_highest_prices(merged_prices, archived)))
+    def _restate(self, archived: DataFrame, merged_prices: DataFrame) -> None:
+        prices = _highest_prices(merged_prices, archived.select(*merged_prices.columns))
+        self.bars.replace_partitions(daily_bars(prices))
 
 
 def _highest_prices(some: DataFrame, others: DataFrame) -> DataFrame:

@@ -12,7 +12,13 @@ from tickloom.sinks.point_store import PointStore
 from tickloom.sinks.tables import PartitionedTable, Partitioning
 from tickloom.storage import materialize
 from tickloom.transforms.points import arriving_points, as_points
-from tickloom.transforms.quotes import QUOTE_KEY, preferred_version, quotes_between, with_quote
+from tickloom.transforms.quotes import (
+    QUOTE_KEY,
+    TIME_FIRST_KEY,
+    preferred_version,
+    quotes_between,
+    with_quote,
+)
 
 RETENTION = timedelta(days=7)
 
@@ -57,7 +63,7 @@ def backfill_points(
         allowMissingColumns=True,
     )
     missing = (
-        candidates.groupBy(*QUOTE_KEY)
+        candidates.groupBy(*TIME_FIRST_KEY)
         .agg(*named(quote=preferred_version(), stored="count(is_stored)"))
         .where("stored = 0")
         .select(*QUOTE_KEY, "quote.*")

@@ -10,7 +10,7 @@ from tickloom.analytics.bars import daily_documents
 from tickloom.schemas import QUOTE_SCHEMA
 from tickloom.sinks.collection import Collection
 from tickloom.sinks.tables import Partitioning
-from tickloom.sources.tables import read_archive
+from tickloom.sources.files import read_archive
 from tickloom.streaming.job import UNTIL_CAUGHT_UP, StreamJob
 
 

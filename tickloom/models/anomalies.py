@@ -4,9 +4,12 @@ Each asset gets a Gaussian model of its log figures, and a quote's score is its
 distance. Capitalisation enters relative to price times supply, so a figure that is ordinary by
 itself but does not fit the others stands out. Outliers would widen the very model that is to reveal
 them, so it is fitted on the quotes near the asset's medians only. Every quote is scored.
+
+A model is one row of aggregates, and its 4 x 4 algebra is spelled out as column expressions, so no
+asset's quotes ever have to meet in one task. Column names end in the numbers of their features.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_positive
@@ -15,16 +18,17 @@ from tickloom.operators.projection import named
 from tickloom.storage import materialize
 from tickloom.transforms.quotes import QUOTE_KEY, timed_quotes
 
-FIGURES = ("priceUsd", "volumeUsd24Hr", "supply", "marketCapUsd")
 ANOMALY_SCORE = 6.0
 
-_FEATURES = (
-    "ln(priceUsd)",
-    "ln(volumeUsd24Hr)",
-    "ln(supply)",
-    "ln(marketCapUsd) - ln(priceUsd) - ln(supply)",
-)
-_AXES = range(len(_FEATURES))
+# Each figure, and the feature that stands for it in the model.
+FIGURES = {
+    "priceUsd": "ln(priceUsd)",
+    "volumeUsd24Hr": "ln(volumeUsd24Hr)",
+    "supply": "ln(supply)",
+    "marketCapUsd": "ln(marketCapUsd) - ln(priceUsd) - ln(supply)",
+}
+
+_AXES = range(len(FIGURES))
 # Differences of less than about this share of a figure are never surprising.
 _NOISE_FLOOR = 0.005
 # Quotes within this many 10%-to-90% ranges of the median in every feature are used for fitting.
@@ -37,60 +41,80 @@ def score_quotes(quotes: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFra
     `main_figure` is the figure farthest from its usual level. A quote with a figure that is
     missing, not finite or not positive has no score; it is anomalous and names that figure.
     """
+    distinct = timed_quotes(quotes).select(*QUOTE_KEY, *FIGURES).distinct()
+    versions = _with_features(materialize(distinct, "quote-versions"))
+    models = _fit(_near_medians(versions.where("unusable IS NULL")))
+    scored = _with_score(_with_asset_rows(versions, models, "left"))
+    return scored.select(
+        *QUOTE_KEY,
+        *FIGURES,
+        "score",
+        F.coalesce("unusable", _farthest_figure()).alias("main_figure"),
+        F.coalesce(F.col("score") > threshold, F.lit(True)).alias("anomalous"),
+    )
+
+
+def _with_features(versions: DataFrame) -> DataFrame:
+    """Add each `feature`, and as `unusable` the name of the first figure that gives none."""
     features = {
-        f"x{i}": F.when(is_positive(FIGURES[i]), F.expr(_FEATURES[i])) for i in _AXES
+        f"feature{i}": F.when(is_positive(figure), F.expr(feature))
+        for i, (figure, feature) in enumerate(FIGURES.items())
     }
-    versions = materialize(
-        timed_quotes(quotes).select(*QUOTE_KEY, *FIGURES).distinct(), "quote-versions"
-    ).withColumns(features)
-    unusable = "CASE " + " ".join(f"WHEN x{i} IS NULL THEN '{FIGURES[i]}'" for i in _AXES) + " END"
-    versions = versions.withColumn("unusable", F.expr(unusable))
+    missing = [F.when(F.isnull(feature), figure) for feature, figure in zip(features, FIGURES)]
+    return versions.withColumns(features).withColumn("unusable", F.coalesce(*missing))
+
 
-    scored = _with_model(versions, _fit(versions.where("unusable IS NULL")), "left")
+def _near_medians(rows: DataFrame) -> DataFrame:
+    """The rows that are no gross outliers of their asset in any feature."""
+    limits = {}
     for i in _AXES:
-        explained = "".join(f" - l{i}{k} * z{k}" for k in range(i))
-        scored = scored.withColumn(f"z{i}", F.expr(f"(x{i} - mean{i}{explained}) / l{i}{i}"))
-    distance = "sqrt(" + " + ".join(f"z{i} * z{i}" for i in _AXES) + ")"
-    shifts = ", ".join(
-        f"struct(abs(ln({name}) - level{i}) / spread{i} AS shift, '{name}' AS name)"
-        for i, name in enumerate(FIGURES)
-    )
-    return scored.select(
-        *QUOTE_KEY,
-        *FIGURES,
-        *named(score=distance, main_figure=f"coalesce(unusable, greatest({shifts}).name)"),
-    ).withColumn("anomalous", F.coalesce(F.col("score") > threshold, F.lit(True)))
+        deciles = F.percentile_approx(f"feature{i}", [0.1, 0.5, 0.9], 1000)
+        limits[f"median{i}"] = deciles[1]
+        limits[f"reach{i}"] = _CORE_WIDTH * (deciles[2] - deciles[0]) + _NOISE_FLOOR
+    is_near = " AND ".join(f"abs(feature{i} - median{i}) <= reach{i}" for i in _AXES)
+    return _with_asset_rows(rows, rows.groupBy("symbol").agg(*named(**limits))).where(is_near)
 
 
 def _fit(rows: DataFrame) -> DataFrame:
-    """Per asset the means, the Cholesky factor of the covariances, and each figure's own spread."""
-    deciles = {
-        f"{name}{i}": f"percentile_approx(x{i}, array(0.1, 0.5, 0.9), 1000)[{position}]"
-        for i in _AXES
-        for position, name in enumerate(("low", "median", "high"))
-    }
-    near_median = " AND ".join(
-        f"abs(x{i} - median{i}) <= {_CORE_WIDTH} * (high{i} - low{i}) + {_NOISE_FLOOR}D"
-        for i in _AXES
-    )
-    core = _with_model(rows, rows.groupBy("symbol").agg(*named(**deciles))).where(near_median)
-
-    floor = f"{_NOISE_FLOOR**2}D"
-    moments = {}
-    for i, name in enumerate(FIGURES):
-        moments[f"mean{i}"] = f"avg(x{i})"
-        moments[f"level{i}"] = f"avg(ln({name}))"
-        moments[f"spread{i}"] = f"sqrt(var_pop(ln({name})) + {floor})"
-        moments.update({f"l{i}{j}": f"covar_pop(x{i}, x{j})" for j in range(i + 1)})
-    model = core.groupBy("symbol").agg(*named(**moments))
+    """Per asset, each feature's `mean` and the Cholesky `factor` of their covariances.
+
+    `level` and `spread` describe each log figure by itself.
+    """
+    noise, moments = _NOISE_FLOOR**2, {}
+    for i, figure in enumerate(FIGURES):
+        moments[f"mean{i}"] = F.avg(f"feature{i}")
+        moments[f"level{i}"] = F.avg(F.ln(figure))
+        moments[f"spread{i}"] = F.sqrt(F.var_pop(F.ln(figure)) + noise)
+        for j in range(i + 1):
+            moments[f"covariance{i}{j}"] = F.covar_pop(f"feature{i}", f"feature{j}")
+
+    models = rows.groupBy("symbol").agg(*named(**moments))
     for i in _AXES:
         for j in range(i + 1):
-            rest = f"l{i}{j}" + "".join(f" - l{i}{k} * l{j}{k}" for k in range(j))
-            entry = f"sqrt({rest} + {floor})" if i == j else f"({rest}) / l{j}{j}"
-            model = model.withColumn(f"l{i}{j}", F.expr(entry))
-    return model
+            known = sum(F.col(f"factor{i}{k}") * F.col(f"factor{j}{k}") for k in range(j))
+            rest = F.col(f"covariance{i}{j}") - known
+            entry = F.sqrt(rest + noise) if i == j else rest / F.col(f"factor{j}{j}")
+            models = models.withColumn(f"factor{i}{j}", entry)
+    return models.drop(*[name for name in moments if name.startswith("covariance")])
+
+
+def _with_score(rows: DataFrame) -> DataFrame:
+    """Add the `score`, from each feature's `surprise` given the features before it."""
+    for i in _AXES:
+        explained = sum(F.col(f"factor{i}{k}") * F.col(f"surprise{k}") for k in range(i))
+        rest = F.col(f"feature{i}") - F.col(f"mean{i}") - explained
+        rows = rows.withColumn(f"surprise{i}", rest / F.col(f"factor{i}{i}"))
+    return rows.withColumn("score", F.sqrt(sum(F.col(f"surprise{i}") ** 2 for i in _AXES)))
+
+
+def _farthest_figure() -> Column:
+    shifts = [
+        F.struct(*named(shift=f"abs(ln({figure}) - level{i}) / spread{i}", figure=F.lit(figure)))
+        for i, figure in enumerate(FIGURES)
+    ]
+    return F.greatest(*shifts)["figure"]
 
 
-def _with_model(rows: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
-    stored = materialize(model, "asset-models")
+def _with_asset_rows(rows: DataFrame, per_asset: DataFrame, how: str = "inner") -> DataFrame:
+    stored = materialize(per_asset, "asset-models")
     return lookup_join(rows, stored, ["symbol"], ["quote_time", *FIGURES], how)

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import micros, micros_between
-from tickloom.operators.ordering import SLICE, Ordering
+from tickloom.functions.times import epoch_micros, micros, micros_between
+from tickloom.operators.ordering import SLICE, Ordering, TimeSlices
 from tickloom.operators.projection import named
 
 
@@ -19,7 +18,7 @@ def asof_join(
     probe_time: str,
     series_time: str,
     max_age: timedelta,
-    slice_width: timedelta | None,
+    slices: TimeSlices | None,
 ) -> DataFrame:
     """Give each probe the columns of its key's latest `series` row at or before `probe_time`.
 
@@ -28,13 +27,13 @@ def asof_join(
     the work is linear however many rows fall within `max_age`.
     """
     looked_up = [name for name in series.columns if name not in keys]
-    ordering = Ordering.by_time(keys, probe_time, slice_width)
+    ordering = Ordering.by_time(keys, probe_time, slices)
     entries = ordering.sliced(
         series.select(*keys, *named(**{probe_time: series_time}, entry=F.struct(*looked_up)))
     )
-    if slice_width:
-        reach = max(1, ceil(max_age / slice_width))
-        entries = entries.unionByName(_openers(entries, ordering, reach))
+    if slices:
+        last_fresh_slice = slices.number(epoch_micros(probe_time) + micros(max_age))
+        entries = entries.unionByName(_openers(entries, ordering, last_fresh_slice))
 
     so_far = (
         Window.partitionBy(*ordering.slice_keys)
@@ -52,13 +51,16 @@ def asof_join(
     )
 
 
-def _openers(entries: DataFrame, ordering: Ordering, reach: int) -> DataFrame:
-    """Each slice's last entry, copied to the up to `reach` later slices in which it is current."""
+def _openers(entries: DataFrame, ordering: Ordering, last_fresh_slice: Column) -> DataFrame:
+    """Each slice's last entry, copied to the later slices that begin while it is current."""
     (time,) = ordering.order
-    later_slices = f"sequence({SLICE} + 1, least(next_filled, {SLICE} + {reach}))"
+    next_filled_slice = F.lead(SLICE).over(ordering.across_slices())
     return (
         entries.groupBy(*ordering.slice_keys)
         .agg(*named(last=f"max(struct({time}, entry))"))
-        .withColumn("next_filled", F.lead(SLICE).over(ordering.across_slices()))
-        .selectExpr(*ordering.keys, "last.*", f"explode({later_slices}) AS {SLICE}")
+        .select(*ordering.slice_keys, "last.*")
+        .withColumn("reach", F.least(next_filled_slice, last_fresh_slice))
+        .where(f"reach > {SLICE}")
+        .withColumn(SLICE, F.expr(f"explode(sequence({SLICE} + 1, reach))"))
+        .drop("reach")
     )

@@ -1,0 +1,22 @@
+"""Thinning out repeated rows before they are shuffled."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each `key` within every Arrow batch, without state or shuffle.
+
+    A stream's `dropDuplicates` has no partial step, so all copies of one row meet in a single task.
+    After this, that task gets at most one copy from each batch of 10,000 rows.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pc.index_in(pc.unique(batch[key]), value_set=batch[key])
+            yield batch if len(places) == len(batch) else batch.take(places)
+
+    return rows.mapInArrow(firsts, rows.schema)

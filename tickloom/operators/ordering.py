@@ -5,6 +5,7 @@ operators can work on (key, slice) groups instead, and pass only a few rows per
 per-key step that stitches the slices together. Results never depend on where the slices end.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,10 +13,46 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import period_no
+from tickloom.functions.times import epoch_micros, micros
 
 SLICE = "slice_no"
 
+_FIRST_SLICE = -(2**62)
+
+
+@dataclass(frozen=True)
+class TimeSlices:
+    """A new slice begins at every multiple of `width`, and at each of the ascending `cuts`.
+
+    Cuts and moments are microseconds since 1970.
+    """
+
+    width: timedelta
+    cuts: Sequence[int] = ()
+
+    def number(self, moment: Column) -> Column:
+        """The number of the slice that holds `moment`. Later slices have higher numbers."""
+        width = F.lit(micros(self.width))
+        period = F.call_function("div", moment - F.pmod(moment, width), width)
+        if not self.cuts:
+            return period
+        return period + F.transform(F.array(moment), self._cuts_passed)[0]
+
+    def echoed(self, shift: timedelta) -> "TimeSlices":
+        """These slices with each cut repeated `shift` later, for rows that are moved in time."""
+        echoes = (cut + micros(shift) for cut in self.cuts)
+        return TimeSlices(self.width, sorted({*self.cuts, *echoes}))
+
+    def _cuts_passed(self, moment: Column) -> Column:
+        """How many cuts lie at or before `moment`, by binary search."""
+        cuts = F.from_json(F.lit(json.dumps(list(self.cuts))), "array<bigint>")
+        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= moment, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -30,9 +67,11 @@ class Ordering:
     slice_no: Column | None = None
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, width: timedelta | None) -> "Ordering":
-        """Series in order of `time`, in slices of `width` or, without a width, whole."""
-        return cls(keys, [time], period_no(time, width) if width else None)
+    def by_time(
+        cls, keys: Sequence[str], time: str, slices: TimeSlices | None, ties: Sequence[str] = ()
+    ) -> "Ordering":
+        """Series in order of `time` and then of `ties`, in `slices` or, without any, whole."""
+        return cls(keys, [time, *ties], slices.number(epoch_micros(time)) if slices else None)
 
     @property
     def is_whole(self) -> bool:
@@ -43,8 +82,11 @@ class Ordering:
         return [*self.keys, SLICE]
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """`rows` with their slice number, typed as never null so that joins add no filter on it."""
-        first = F.expr("0L")
+        """`rows` with their slice number, typed as never null so that joins add no filter on it.
+
+        Rows without a number form the first slice, just as nulls sort first.
+        """
+        first = F.lit(_FIRST_SLICE)
         return rows.withColumn(SLICE, first if self.is_whole else F.coalesce(self.slice_no, first))
 
     def in_series(self) -> WindowSpec:

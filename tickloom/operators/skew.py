@@ -1,17 +1,23 @@
-"""Finding the keys that are too busy for one task, and choosing how finely to cut them."""
+"""Finding the keys and the periods that are too busy for one task.
 
-from datetime import timedelta
+What is found here decides only how work is divided among tasks. Every row is processed either way.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from tickloom.functions.times import DAY, MICROSECOND, SECOND, parse_duration
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.times import DAY, SECOND, epoch_micros, parse_duration, period_no
+from tickloom.operators.ordering import TimeSlices
 
 BUSY_ROWS_SETTING = "spark.tickloom.busyRows"
 SLICE_WIDTH_SETTING = "spark.tickloom.sliceWidth"
 
 # A task sorts this many rows in a moment, so cutting up a shorter series never pays.
 _SHORT_SERIES = 20_000
-_SLICES_PER_PARTITION = 4
+# A period that is just busy is cut in this many places, and a busier one in more.
+_CUTS_PER_BUSY_PERIOD = 8
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
@@ -20,35 +26,44 @@ def busy_keys(rows: DataFrame, key: str) -> list:
     Fewer than two keys per shuffle partition can have that many, whatever the size of the data.
     `spark.tickloom.busyRows` sets a fixed number of rows instead. Only the key column is read.
     """
-    spark = rows.sparkSession
-    if configured := spark.conf.get(BUSY_ROWS_SETTING, None):
-        limit = int(configured)
-    else:
-        limit = max(_SHORT_SERIES, rows.count() // (2 * _shuffle_partitions(spark)))
+    if (limit := _busy_limit(rows)) is None:
+        return []
     busy = rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {limit}")
     return [row[key] for row in busy.collect()]
 
 
-def slice_width(spark: SparkSession) -> timedelta:
-    """How much time one slice of a busy series covers.
+def time_slices(rows: DataFrame, time: Column, identity: Sequence[str]) -> TimeSlices | None:
+    """Slices of `time` that spread `rows` over all tasks; None if one task can take them all.
 
-    Unless `spark.tickloom.sliceWidth` names a duration, a day has as many slices as the session
-    has shuffle partitions, so even a single day of one key spreads over the whole cluster.
+    A day has as many periods as the session has shuffle partitions, unless
+    `spark.tickloom.sliceWidth` names their duration. A period with a burst of rows is cut further,
+    at the times of some rows picked by the hash of their `identity` columns. Cuts thus fall where
+    rows are dense, copies of a row count once, and there are about 16 per partition at most.
     """
-    if configured := spark.conf.get(SLICE_WIDTH_SETTING, None):
-        return parse_duration(configured)
-    return max(DAY // _shuffle_partitions(spark), SECOND)
+    if (limit := _busy_limit(rows)) is None:
+        return None
+    spark = rows.sparkSession
+    configured = spark.conf.get(SLICE_WIDTH_SETTING, None)
+    width = parse_duration(configured) if configured else max(DAY // _partitions(spark), SECOND)
 
+    rows_per_cut = max(1, limit // _CUTS_PER_BUSY_PERIOD)
+    bursts = (
+        rows.where(F.xxhash64(*identity) % rows_per_cut == 0)
+        .select(time.alias("time"))
+        .groupBy(period_no("time", width))
+        .agg(F.collect_set(epoch_micros("time")).alias("cuts"))
+        .where(f"size(cuts) >= {_CUTS_PER_BUSY_PERIOD}")
+    )
+    return TimeSlices(width, sorted(cut for burst in bursts.collect() for cut in burst.cuts))
 
-def even_slice_width(rows: DataFrame, time: str) -> timedelta:
-    """A width that gives every shuffle partition a few slices of the time that `rows` span.
 
-    This suits a streaming batch, which may cover a second or a week.
-    """
-    first, last = rows.selectExpr(f"min({time})", f"max({time})").first()
-    slices = _SLICES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
-    return max((last - first) // slices, MICROSECOND)
+def _busy_limit(rows: DataFrame) -> int | None:
+    """The number of rows beyond which a key or period is busy; None if there are not that many."""
+    spark, total = rows.sparkSession, rows.count()
+    configured = spark.conf.get(BUSY_ROWS_SETTING, None)
+    limit = int(configured) if configured else max(_SHORT_SERIES, total // (2 * _partitions(spark)))
+    return limit if total > limit else None
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

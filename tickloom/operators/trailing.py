@@ -8,13 +8,12 @@ subtracted, so an outlier leaves no rounding error behind once it has expired.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import epoch_micros, floor_div, from_epoch_micros, micros
-from tickloom.operators.ordering import Ordering
+from tickloom.functions.times import epoch_micros, floor_div, from_epoch_micros
+from tickloom.operators.ordering import Ordering, TimeSlices
 from tickloom.operators.projection import named
 from tickloom.operators.running import Running, Span, with_running
 
@@ -28,7 +27,7 @@ def trailing_stats(
     time: str,
     value: str,
     width: int | str,
-    slice_width: timedelta | None,
+    slices: TimeSlices | None,
     probes: DataFrame | None = None,
 ) -> DataFrame:
     """Summarise `value` over the `width` microseconds up to and including each moment.
@@ -56,7 +55,10 @@ def trailing_stats(
         figures[f"{part}_low"] = Running.min(amount, span)
         figures[f"{part}_high"] = Running.max(amount, span)
 
-    slice_no = floor_div("moment", micros(slice_width)) if slice_width else None
+    slice_no = slices.number(F.col("moment")) if slices else None
+    if slices and slices.cuts:
+        # A burst of values comes back one window later as a burst of expiries.
+        slice_no += slices.number(F.expr(f"moment - {width}"))
     ordering = Ordering([*keys, "block_no"], ["moment", "kind"], slice_no)
     count = "head_count + coalesce(tail_count, 0)"
     return (

@@ -1,6 +1,19 @@
-"""Ready-made queries over a folder of tables, each a function of `(spark, data_dir)`.
+"""Ready-made queries, each a function of `(spark, tables)` that returns a DataFrame.
 
-A module wires the library's analyses and jobs to the tables. Jobs that write do so in a fresh
-folder of shared scratch space and return their output as stored. Beside each module, `<module>_sql`
-states the same results in plain DuckDB SQL, as documentation and for the tests.
+`tables` is the path of a folder of Parquet tables, or a deployment's `DeployedTables`. Keyword
+parameters become options of the command line, and docstrings its help. A query never changes its
+input: those that run a job do so in a fresh folder of shared scratch space and return the job's
+output as stored there.
+
+The descriptions use these terms:
+
+- A *timed* quote has a non-empty symbol and a valid time. Symbols compare exactly.
+- A *priced* quote is a timed one whose price is finite and above zero. An asset's *prices* count
+  the repeats of one time once, at the highest price.
+- An hour's *close* is its last price. Its *return* is the logarithm of that close over the close of
+  the hour before, clipped to 0.1 either way; an hour after a gap has none.
+- Messages *arrive* in the order of `logged_at`, `partition_no` and `offset_no`.
+
+Beside each module, `<module>_sql` states the same results in plain DuckDB SQL, as documentation and
+for the tests.
 """

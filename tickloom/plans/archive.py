@@ -3,77 +3,133 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import archive_quality, history, sketches
-from tickloom.jobs.archive import compact_archive, write_clean_history
+from tickloom.functions.times import parse_duration
+from tickloom.jobs.archive import TARGET_FILE_BYTES, compact_archive, write_clean_history
 from tickloom.sinks.tables import save_table
-from tickloom.sources.tables import read_table, table_path
+from tickloom.sources.tables import Tables, archive_path, read_table
 from tickloom.storage import scratch_folder
 
 
-def quote_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible or inconsistent figures per asset and rule."""
-    return archive_quality.rule_violations(read_table(spark, data_dir, "quote_archive"))
+def quote_rule_violations(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Impossible or inconsistent figures per asset and rule.
 
+    The archive accepts whatever was sent, such as a supply above its limit or a capitalisation that
+    is not price times supply. A row is `checked` by a rule if the figures involved are finite.
+    """
+    return archive_quality.rule_violations(read_table(spark, tables, "quote_archive"))
 
-def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Padded and re-cased symbols that split an asset's history."""
-    return archive_quality.symbol_variants(read_table(spark, data_dir, "quote_archive"))
 
+def symbol_variants(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Padded and re-cased symbols that split an asset's history.
 
-def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In how many of the feed's live minutes each asset was quoted, per day."""
-    return archive_quality.feed_coverage(read_table(spark, data_dir, "quote_archive"))
+    One row per such spelling, with the `usual_symbol` that it should be mapped to.
+    """
+    return archive_quality.symbol_variants(read_table(spark, tables, "quote_archive"))
 
 
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outages in each asset's history."""
-    return archive_quality.feed_gaps(read_table(spark, data_dir, "quote_archive"))
+def feed_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
+    """In how many of the feed's live minutes each asset was quoted, per day.
 
+    Minutes without any quote count against nobody, so low coverage is the asset's own.
+    """
+    return archive_quality.feed_coverage(read_table(spark, tables, "quote_archive"))
 
-def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which the source kept repeating a price."""
-    return archive_quality.frozen_prices(read_table(spark, data_dir, "quote_archive"))
 
+def feed_gaps(spark: SparkSession, tables: Tables, *, longer_than: str = "2h") -> DataFrame:
+    """The outages in each asset's history, across which its statistics are guesses.
 
-def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single prices that stand far from their neighbours."""
-    return archive_quality.price_spikes(read_table(spark, data_dir, "quote_archive"))
+    One row per long pause between two successive timed quotes, with the one-minute polls missed.
+    """
+    archive = read_table(spark, tables, "quote_archive")
+    return archive_quality.feed_gaps(archive, parse_duration(longer_than))
 
 
-def change_24h_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote's recomputed 24-hour change next to the source's figure."""
-    return archive_quality.change_24h_check(read_table(spark, data_dir, "quote_archive"))
+def frozen_prices(
+    spark: SparkSession, tables: Tables, *, min_quotes: int = 3, min_span: str = "1h"
+) -> DataFrame:
+    """Stretches in which the source kept repeating a price.
 
+    A stale source looks alive to every check that only counts quotes. One row per long run of
+    exactly equal prices; pegged assets appear too.
+    """
+    archive = read_table(spark, tables, "quote_archive")
+    return archive_quality.frozen_prices(archive, min_quotes, parse_duration(min_span))
 
-def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive into few files per date, and show the copy."""
-    source = table_path(data_dir, "quote_archive")
-    return compact_archive(spark, source, scratch_folder(spark, "compacted"))
 
+def price_spikes(spark: SparkSession, tables: Tables, *, factor: float = 1.25) -> DataFrame:
+    """Single prices that stand far from their neighbours.
 
-def archive_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a clean history with one row per asset and time, and show it."""
-    archive = read_table(spark, data_dir, "quote_archive")
+    Each price is held against the median of itself and five prices on either side. A real move
+    takes the median along, so it is not reported.
+    """
+    return archive_quality.price_spikes(read_table(spark, tables, "quote_archive"), factor=factor)
+
+
+def change_24h_check(spark: SparkSession, tables: Tables, *, tolerance: float = 1.0) -> DataFrame:
+    """Every quote's recomputed 24-hour change next to the source's figure.
+
+    The source's figure is otherwise taken on trust. The base is the latest price that is 24 to 25
+    hours older, and a quote `deviates` if the two differ by more than `tolerance` points.
+    """
+    archive = read_table(spark, tables, "quote_archive")
+    return archive_quality.change_24h_check(archive, tolerance=tolerance)
+
+
+def archive_compaction(
+    spark: SparkSession, tables: Tables, *, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Rewrite the archive into few files per date, and show the copy.
+
+    The stream leaves small files behind with every batch, which slows down each scan. The copy has
+    all rows unchanged, plus their `quote_date`, which is null without a valid time.
+    """
+    source, target = archive_path(spark, tables), scratch_folder(spark, "compacted")
+    return compact_archive(spark, source, target, file_bytes)
+
+
+def archive_dedup(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Store a clean history with one row per asset and time, and show it.
+
+    Resent messages would otherwise be counted twice. Of conflicting `versions` the one with the
+    highest price is kept whole, and `copies` says how many archived rows it stands for.
+    """
+    archive = read_table(spark, tables, "quote_archive")
     home = scratch_folder(spark, "clean-history")
     return write_clean_history(archive, f"{home}/history", f"{home}/set-aside")
 
 
-def asset_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the directory of polled assets with their labels, and show it."""
-    directory = history.asset_directory(read_table(spark, data_dir, "asset_polls"))
+def asset_directory(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Store the directory of polled assets with their labels, and show it.
+
+    Messages carry only an asset's id. Its latest ticker, name and link are kept here for display,
+    with when it was first and last listed and how many `names` it has had.
+    """
+    directory = history.asset_directory(read_table(spark, tables, "asset_polls"))
     return save_table(directory, scratch_folder(spark, "asset-directory"))
 
 
-def supply_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the periods of unchanged supply per asset, and show them."""
-    periods = history.supply_history(read_table(spark, data_dir, "quote_archive"))
+def supply_history(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Store the periods of unchanged supply per asset, and show them.
+
+    Every quote repeats figures that rarely change. This keeps one numbered `version` per change,
+    valid until the next one begins; `valid_to` is null for the current one.
+    """
+    periods = history.supply_history(read_table(spark, tables, "quote_archive"))
     return save_table(periods, scratch_folder(spark, "supply-history"))
 
 
-def rank_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each asset entered and left the top 20."""
-    return history.rank_spells(read_table(spark, data_dir, "quote_archive"))
+def rank_spells(spark: SparkSession, tables: Tables, *, top: int = 20) -> DataFrame:
+    """When each asset entered and left the top 20.
+
+    One row per unbroken stay, with its best rank; `left_at` is null while the stay lasts.
+    """
+    return history.rank_spells(read_table(spark, tables, "quote_archive"), top)
+
 
+def approx_daily_distincts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Estimated distinct quotes and assets per day and trailing week.
 
-def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct quotes and assets per day and trailing week."""
-    return sketches.daily_distincts(read_table(spark, data_dir, "quote_archive"))
+    Next to the exact `archived_rows`, this shows growth and the share of repeats without shuffling
+    any quotes. The estimates have a standard error below 1%.
+    """
+    return sketches.daily_distincts(read_table(spark, tables, "quote_archive"))

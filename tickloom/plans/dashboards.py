@@ -1,19 +1,19 @@
-"""Dashboard queries on the point store."""
+"""Dashboard queries on the point store. Ranges include their start and exclude their end."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import dashboards, downsampling, panel_views
-from tickloom.functions.times import WEEK
+from tickloom.functions.times import WEEK, parse_lookback
 from tickloom.plans.defaults import LEAD_SYMBOL, SNAPSHOT_TIME
 from tickloom.schemas import MEASUREMENT
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import Tables, read_points, read_table
 
 
 def dashboard_last_hour(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     *,
     now: datetime = SNAPSHOT_TIME,
     range_start: str = "-1h",
@@ -21,49 +21,83 @@ def dashboard_last_hour(
     field: str = "priceUsd",
     symbol: str = LEAD_SYMBOL,
 ) -> DataFrame:
-    """One asset's price points of the last hour."""
-    points = read_table(spark, data_dir, "quote_points")
+    """One asset's price points of the last hour, or any other field and range.
+
+    This is the question behind every live chart. One row per point, with its value as stored.
+    """
+    points = read_points(spark, tables, now - parse_lookback(range_start), now)
     return dashboards.field_series(points, symbol, now, range_start, field, measurement)
 
 
-def panel_series(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The series of all saved panels at once."""
-    return dashboards.panel_series(*_panels_and_points(spark, data_dir), now)
+def panel_series(
+    spark: SparkSession, tables: Tables, *, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The series of all saved panels at once, from one scan instead of one per panel.
+
+    One row per panel and point in its range. A panel with unreadable settings has none.
+    """
+    return dashboards.panel_series(*_panels_and_points(spark, tables), now)
 
 
 def panel_window_means(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession, tables: Tables, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Each panel's series averaged over its own windows, empty ones included."""
-    return dashboards.panel_window_means(*_panels_and_points(spark, data_dir), now)
+    """Each panel's series averaged over its own windows, empty ones included.
+
+    An empty window has a null mean, so that a chart shows an outage as a break in its line. Windows
+    are aligned to 1970, and only finite values count.
+    """
+    return dashboards.panel_window_means(*_panels_and_points(spark, tables), now)
+
+
+def panel_view_last_value(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The newest value that each dashboard view showed, and how stale it was.
 
+    This measures freshness as viewers met it. One row per view, with nulls if its chart was empty.
+    """
+    views = read_table(spark, tables, "panel_views")
+    return panel_views.view_last_values(views, *_panels_and_points(spark, tables))
 
-def panel_view_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest value that each dashboard view showed, and how stale it was."""
-    views = read_table(spark, data_dir, "panel_views")
-    return panel_views.view_last_values(views, *_panels_and_points(spark, data_dir))
 
+def panel_view_range_stats(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Count, low, high and mean over each dashboard view's own range.
 
-def panel_view_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, low, high and mean over each dashboard view's own range."""
-    views = read_table(spark, data_dir, "panel_views")
-    return panel_views.view_range_stats(views, *_panels_and_points(spark, data_dir))
+    These are the figures of the chart's legend at the moment of viewing. One row per view.
+    """
+    views = read_table(spark, tables, "panel_views")
+    return panel_views.view_range_stats(views, *_panels_and_points(spark, tables))
 
 
-def panel_audit(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Why panels show an empty chart, and how often each was viewed."""
-    views = read_table(spark, data_dir, "panel_views")
-    return dashboards.audit_panels(*_panels_and_points(spark, data_dir), views, now)
+def panel_audit(spark: SparkSession, tables: Tables, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Why panels show an empty chart, and how often each was viewed.
+
+    One row per panel. Its `problem` is null or the first of 'bad_range', 'bad_window',
+    'unknown_field', 'unknown_series' and 'stale'.
+    """
+    views = read_table(spark, tables, "panel_views")
+    return dashboards.audit_panels(*_panels_and_points(spark, tables), views, now)
+
+
+def zero_fill_bias(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How far the zeros that stand for missing numbers drag each series' mean down.
+
+    One row per series and field that is zero at some times but not at all, with its mean as a chart
+    computes it and its `mean_without_zeros`.
+    """
+    return dashboards.zero_fill_bias(read_table(spark, tables, "quote_points"))
 
 
 def chart_downsample(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, slices: int = 100
+    spark: SparkSession, tables: Tables, *, now: datetime = SNAPSHOT_TIME, slices: int = 100
 ) -> DataFrame:
-    """Every asset's last week of prices, thinned to the points that a line chart needs."""
-    points = read_table(spark, data_dir, "quote_points")
+    """Every asset's last week of prices, thinned to the points that a line chart needs.
+
+    Averaging would hide spikes, so each slice of the week keeps real points instead: its first,
+    last, lowest and highest.
+    """
+    points = read_points(spark, tables, now - WEEK, now)
     return downsampling.downsample_prices(points, now - WEEK, now, slices)
 
 
-def _panels_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    panels = read_table(spark, data_dir, "dashboard_panels")
-    return panels, read_table(spark, data_dir, "quote_points")
+def _panels_and_points(spark: SparkSession, tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables, "dashboard_panels"), read_table(spark, tables, "quote_points")

@@ -87,3 +87,10 @@ SELECT panel_id,
        newest_point,
        (SELECT count(DISTINCT view_id) FROM panel_views v WHERE v.panel_id = c.panel_id) AS views
 FROM checked c"""
+
+ZERO_FILL_BIAS = f"""
+WITH {LONG_POINTS}
+SELECT measurement, symbol, field_name, count(*) AS points, count(*) FILTER (value = 0) AS zeros,
+       avg(value) AS mean_value, avg(value) FILTER (value <> 0) AS mean_without_zeros
+FROM long_points WHERE isfinite(value)
+GROUP BY measurement, symbol, field_name HAVING zeros > 0 AND zeros < points"""

@@ -3,50 +3,96 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import ingest_health, message_quality, sketches
-from tickloom.sources.tables import read_table
+from tickloom.functions.times import parse_duration
+from tickloom.sources.tables import Tables, read_table
 
 
-def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed and unusable polls and the longest pause, per producer and hour."""
-    return ingest_health.poll_health(read_table(spark, data_dir, "asset_polls"))
+def poll_health(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Failed and unusable polls and the longest pause, per producer and hour.
 
+    The publisher skips bad polls, so they show up nowhere downstream. A poll has `failed` unless
+    its status is 200, and is `unusable` if it succeeded but its body lists no array of assets.
+    """
+    return ingest_health.poll_health(read_table(spark, tables, "asset_polls"))
 
-def delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered and failed sends per producer and hour, with the commonest error."""
-    return ingest_health.delivery_counts(read_table(spark, data_dir, "delivery_reports"))
 
+def delivery_counts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Delivered and failed sends per producer and hour, with the commonest error.
 
-def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost offsets, key skew and wrong keys per partition."""
-    return ingest_health.partition_audit(read_table(spark, data_dir, "quote_messages"))
+    Failures at one producer point to that producer, and failures at all of them to the brokers.
+    """
+    return ingest_health.delivery_counts(read_table(spark, tables, "delivery_reports"))
 
 
-def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long quotes take to reach the topic, per hour."""
-    return ingest_health.ingest_lag(read_table(spark, data_dir, "quote_messages"))
+def topic_partition_audit(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Lost offsets, key skew and wrong keys per partition.
 
+    `missing_offsets` in `gaps` are messages that the topic has lost. Null and mismatched keys send
+    an asset's quotes to other partitions, where they lose their order.
+    """
+    return ingest_health.partition_audit(read_table(spark, tables, "quote_messages"))
 
-def message_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many quotes are sent again, with another price and how much later, per hour."""
-    return ingest_health.message_resends(read_table(spark, data_dir, "quote_messages"))
 
+def ingest_lag(spark: SparkSession, tables: Tables, *, late_after: str = "10m") -> DataFrame:
+    """How long quotes take to reach the topic, per hour of logging.
 
-def producer_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which producers stamp quotes far from the broker's time, per day."""
-    messages = read_table(spark, data_dir, "quote_messages")
-    return ingest_health.producer_clocks(messages, read_table(spark, data_dir, "delivery_reports"))
+    The percentiles are exact and in microseconds. `early` messages were logged before their own
+    time, which means that a clock is wrong.
+    """
+    messages = read_table(spark, tables, "quote_messages")
+    return ingest_health.ingest_lag(messages, parse_duration(late_after))
 
 
-def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that dominate the topic, with estimated counts."""
-    return sketches.heavy_keys(read_table(spark, data_dir, "quote_messages"))
+def lateness_tradeoff(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What lateness limits from ten seconds to a day would each have cost, per day.
 
+    A short limit keeps the live jobs' state small. Its price is the messages `set_aside` and, where
+    no copy of a quote was in time, the `quotes_lost`.
+    """
+    return ingest_health.lateness_tradeoff(read_table(spark, tables, "quote_messages"))
 
-def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Absent, null, unreadable and non-finite values per day and field."""
-    return message_quality.field_quality(read_table(spark, data_dir, "quote_messages"))
 
+def message_resends(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How many quotes are sent again, with another price and how much later, per hour.
 
-def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members and JSON types that really occur in messages."""
-    return message_quality.schema_drift(read_table(spark, data_dir, "quote_messages"))
+    The longest delay says how long a deduplicator has to remember a quote.
+    """
+    return ingest_health.message_resends(read_table(spark, tables, "quote_messages"))
+
+
+def producer_clocks(spark: SparkSession, tables: Tables, *, leeway: str = "10m") -> DataFrame:
+    """Which producers stamp quotes far from the broker's time, per day.
+
+    A wrong clock files good prices under wrong times. Messages are traced to their producer through
+    its delivery reports.
+    """
+    messages = read_table(spark, tables, "quote_messages")
+    reports = read_table(spark, tables, "delivery_reports")
+    return ingest_health.producer_clocks(messages, reports, parse_duration(leeway))
+
+
+def heavy_keys(spark: SparkSession, tables: Tables, *, min_share: float = 0.015) -> DataFrame:
+    """The keys that dominate the topic, with estimated counts.
+
+    A key's messages share a partition, so these are the keys that overload one. The counts come
+    from a sketch and are off by less than 0.1% of all keyed messages.
+    """
+    return sketches.heavy_keys(read_table(spark, tables, "quote_messages"), min_share)
+
+
+def field_quality_profile(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Absent, null, unreadable and non-finite values per day and field.
+
+    After typing, the first three all look like null. This tells them apart in the well-formed
+    messages, so that a change of number format at the source does not pass as missing data.
+    """
+    return message_quality.field_quality(read_table(spark, tables, "quote_messages"))
+
+
+def message_schema_drift(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The members and JSON types that really occur in messages, and since when.
+
+    Consumers silently ignore what their schema does not name. Rows that are not `declared` show
+    what producers have added, renamed or retyped.
+    """
+    return message_quality.schema_drift(read_table(spark, tables, "quote_messages"))

@@ -88,6 +88,20 @@ SELECT member_name, json_type, count(*) AS messages, min(logged_at) AS first_see
        member_name IN {QUOTE_FIELDS} AND json_type IN ('string', 'null') AS declared
 FROM found GROUP BY member_name, json_type"""
 
+LATENESS_COSTS = f"""
+WITH {MESSAGES},
+    limits(lateness, seconds) AS (
+        VALUES ('10s', 10), ('1m', 60), ('10m', 600), ('1h', 3600), ('6h', 21600), ('1d', 86400)),
+    judged AS (
+        SELECT lateness, (symbol, quote_time) AS quote,
+               min(logged_at::DATE) OVER (PARTITION BY symbol, quote_time) AS day,
+               abs(epoch_us(logged_at) - epoch_us(quote_time)) <= seconds * 1e6 AS timely
+        FROM timed_messages, limits)
+SELECT day, lateness, count(*) AS messages, count(*) FILTER (NOT timely) AS set_aside,
+       count(DISTINCT quote) AS quotes,
+       count(DISTINCT quote) - count(DISTINCT quote) FILTER (timely) AS quotes_lost
+FROM judged GROUP BY day, lateness"""
+
 MESSAGE_RESENDS = f"""
 WITH {MESSAGES},
     quotes AS (

@@ -9,50 +9,75 @@ from tickloom.functions.json_text import printable_text
 from tickloom.jobs.all_layers import run_all_layers
 from tickloom.jobs.serving import publish_daily_documents, refresh_collection
 from tickloom.plans.defaults import POLLS_END
-from tickloom.schemas import MESSAGE_ID, QUOTE_FIELDS
+from tickloom.schemas import MESSAGE_ID, PRICE_FIELDS, QUOTE_FIELDS
 from tickloom.sinks.collection import FolderCollection
-from tickloom.sources.tables import read_table, stream_table, table_path
-from tickloom.sources.topic import FolderTopic, split_backlog
+from tickloom.sources.backlog import release_backlog
+from tickloom.sources.tables import Tables, archive_path, read_table, stream_table
+from tickloom.sources.topic import FolderTopic
 from tickloom.storage import scratch_folder
 from tickloom.streaming.archiver import Archiver
 from tickloom.streaming.monitoring import BatchLedger, DebugView, Quarantine
 from tickloom.streaming.publisher import Publisher
+from tickloom.streaming.replay import ArchiveReplay
 from tickloom.streaming.speed_layer import SpeedLayer
-from tickloom.transforms.quotes import with_members
+from tickloom.transforms.quotes import with_members, with_quote
+from tickloom.transforms.rejects import salvage_quotes, with_rejection_reason
 
 
-def publish_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the landed polls, and show the messages that are then on the topic."""
+def publish_quotes_job(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Publish the landed polls, and show the messages that are then on the topic.
+
+    This is where quotes enter the system. Each asset that a successful poll lists becomes one JSON
+    message, keyed by the asset's id and stamped with the poll's time. Failed polls and second
+    landings of a poll publish nothing. One row per message, with its key and ten members as text.
+    """
     home = scratch_folder(spark, "publisher")
     publisher = Publisher(spark, home, FolderTopic(f"{home}/topic"))
-    published = publisher.catch_up(stream_table(spark, data_dir, "asset_polls"))
+    published = publisher.catch_up(stream_table(spark, tables, "asset_polls"))
     message_key = printable_text("key").alias("message_key")
     return with_members(published).select("topic", message_key, *QUOTE_FIELDS)
 
 
-def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into an empty point store, and show the store."""
+def speed_layer_job(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Stream the messages into an empty point store, and show the store.
+
+    Dashboards read these points seconds after a poll. One row per symbol and time, with all fields
+    from its last arrival and zero in place of missing numbers. A quote without any timestamp takes
+    the time of its logging.
+    """
     job = SpeedLayer(spark, scratch_folder(spark, "speed-layer"))
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
 
 
-def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into an empty archive, and show the archive."""
+def archive_job(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Stream the messages into an empty archive, and show the archive.
+
+    The archive is the complete record from which everything else can be rebuilt, so it filters
+    nothing: exactly one typed row per message, with nulls wherever a value could not be read.
+    """
     job = Archiver(spark, scratch_folder(spark, "archiver"))
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
+
 
+def collection_refresh_job(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Replace a document collection with the whole archive, and show the collection.
 
-def collection_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a document collection with the whole archive, and show the collection."""
+    Reporting tools read the collection rather than Parquet. One document per archived row, with its
+    ten fields unchanged.
+    """
     collection = FolderCollection(scratch_folder(spark, "collection"))
-    return refresh_collection(spark, table_path(data_dir, "quote_archive"), collection)
+    return refresh_collection(spark, archive_path(spark, tables), collection)
 
 
-def all_layers_job(spark: SparkSession, data_dir: str, *, now: datetime = POLLS_END) -> DataFrame:
-    """Run every layer from the polls on, and show per asset what each of them holds."""
+def all_layers_job(spark: SparkSession, tables: Tables, *, now: datetime = POLLS_END) -> DataFrame:
+    """Run every layer from the polls on, and show per asset what each of them holds.
+
+    As an end-to-end check: `messages`, `archived` and `documents` are each counted in their own
+    store and must agree. `last_hour_points` and `last_price` are what a dashboard shows at `now`.
+    """
     home = scratch_folder(spark, "all-layers")
     return run_all_layers(
-        stream_table(spark, data_dir, "asset_polls"),
+        stream_table(spark, tables, "asset_polls"),
         Publisher(spark, home, FolderTopic(f"{home}/topic")),
         Archiver(spark, home),
         SpeedLayer(spark, home),
@@ -61,36 +86,77 @@ def all_layers_job(spark: SparkSession, data_dir: str, *, now: datetime = POLLS_
     )
 
 
-def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed message's key and ten members as text, before typing."""
+def archive_replay_job(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Publish the archive's timed quotes again, and show what a consumer of them reads.
+
+    This gives a new consumer the history that the brokers have forgotten. One row per message, with
+    its key and a typed quote that equals the archived one.
+    """
+    home = scratch_folder(spark, "replay")
+    job = ArchiveReplay(spark, home, FolderTopic(f"{home}/topic"))
+    replayed = job.catch_up(stream_table(spark, tables, "quote_archive"))
+    return with_quote(replayed).select(printable_text("key").alias("message_key"), *QUOTE_FIELDS)
+
+
+def parsed_messages(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each streamed message's key and ten members as text, before typing.
+
+    When a typed field is unexpectedly null, this shows what the producer really sent.
+    """
     job = DebugView(spark, scratch_folder(spark, "debug-view"))
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
+
 
+def micro_batch_counts(spark: SparkSession, tables: Tables, *, batches: int = 3) -> DataFrame:
+    """Consume the backlog in several batches, and show the ledger of what each one took.
 
-def micro_batch_counts(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """Consume the backlog in several batches, and show the ledger of what each one took."""
+    The ledger tells which batch handled a given message. One row per batch and partition, with its
+    offset range, its `records` and how many of those had a symbol. The job is stopped and resumed
+    between batches.
+    """
     job = BatchLedger(spark, scratch_folder(spark, "batch-ledger"))
-    topic = FolderTopic(job.folder("topic"))
-    for part in split_backlog(read_table(spark, data_dir, "quote_messages"), batches):
-        part.write.parquet(topic.path, mode="append")
-        job.catch_up(topic.stream(spark))
+    for released in release_backlog(read_table(spark, tables, "quote_messages"), batches):
+        job.catch_up(released)
     return job.read()
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the streamed messages, and show those that were set aside and why."""
+def message_quarantine(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Validate the streamed messages, and show those that were set aside and why.
+
+    In the archive a bad message is an anonymous row of nulls; the quarantine keeps its bytes. The
+    `reason` is the first of 'empty', 'malformed', 'no_symbol', 'bad_time' and 'bad_price'.
+    """
     job = Quarantine(spark, scratch_folder(spark, "quarantine"))
-    rejected = job.catch_up(stream_table(spark, data_dir, "quote_messages"))
+    rejected = job.catch_up(stream_table(spark, tables, "quote_messages"))
     return rejected.selectExpr(*MESSAGE_ID, "reason", "octet_length(value) AS value_bytes")
 
 
-def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One complete price history from the archive and the messages not yet archived."""
-    archive = read_table(spark, data_dir, "quote_archive")
-    return merged_prices(archive, read_table(spark, data_dir, "quote_messages"))
+def message_salvage(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The priced quotes that can still be read from messages that the quarantine rejects.
+
+    A message that was cut off often holds its symbol, time and price intact, and one without a
+    symbol still has its key. One row per recovered message, with the `reason` of its rejection.
+    """
+    quotes = with_quote(read_table(spark, tables, "quote_messages"), PRICE_FIELDS)
+    rejected = with_rejection_reason(quotes).where("reason IS NOT NULL")
+    return salvage_quotes(rejected.select(*MESSAGE_ID, "key", "value", "reason"))
+
+
+def merged_serving_view(spark: SparkSession, tables: Tables) -> DataFrame:
+    """One complete price history from the archive and the messages not yet archived.
+
+    The archive lags and the topic forgets, so neither is complete alone. One row per symbol and
+    time. The topic's last arrival overrides the archive, and `found_in` says who has the quote.
+    """
+    archive = read_table(spark, tables, "quote_archive")
+    return merged_prices(archive, read_table(spark, tables, "quote_messages"))
+
 
+def daily_symbol_documents(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Write one nested document per asset and day to a collection, and show the collection.
 
-def daily_symbol_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one nested document per asset and day to a collection, and show the collection."""
+    A report then fetches a day with one lookup. Each document has the day's low, high and number of
+    prices, and a list of its hourly closes.
+    """
     collection = FolderCollection(scratch_folder(spark, "daily-documents"))
-    return publish_daily_documents(read_table(spark, data_dir, "quote_archive"), collection)
+    return publish_daily_documents(read_table(spark, tables, "quote_archive"), collection)

@@ -8,9 +8,10 @@ from tickloom.plans.shared_sql import (
     QUOTE,
     ZEROED_NUMBERS,
     as_number,
+    as_time,
     member,
 )
-from tickloom.schemas import MEASUREMENT, NUMERIC_FIELDS, TOPIC
+from tickloom.schemas import MEASUREMENT, NUMERIC_FIELDS, QUOTE_FIELDS, TOPIC
 
 PUBLISHED_MESSAGES = f"""
 WITH {POLLS}
@@ -84,3 +85,26 @@ SELECT symbol || '|' || day AS doc_id, symbol, day, sum(n)::BIGINT AS quotes,
        min(low) AS low, max(high) AS high,
        list({{'hour': hour, 'close': close, 'quotes': n}} ORDER BY hour) AS hours
 FROM hourly GROUP BY symbol, day"""
+
+REPLAYED_QUOTES = f"WITH {ARCHIVE} SELECT symbol AS message_key, {QUOTE} FROM timed"
+
+
+def _loose_member(name: str) -> str:
+    return rf"""regexp_extract(text, '(?i)"{name}"\s*:\s*"([^"\\]*)"', 1)"""
+
+
+SALVAGED_QUOTES = rf"""
+WITH texts AS (
+        SELECT partition_no, offset_no, reason, key, decode(value, 'replace') AS text
+        FROM ({REJECTED_MESSAGES}) JOIN quote_messages USING (partition_no, offset_no)),
+    found AS (
+        SELECT *, {", ".join(f"{_loose_member(name)} AS {name}" for name in QUOTE_FIELDS)}
+        FROM texts),
+    typed AS (
+        SELECT partition_no, offset_no, reason, if(symbol = '', try(decode(key)), symbol) AS symbol,
+               if(regexp_full_match(timestamp, '\d{{13}}'), epoch_ms(try_cast(timestamp AS BIGINT)),
+                  {as_time("timestamp")}) AS quote_time,
+               {", ".join(f"{as_number(name, name)} AS {name}" for name in NUMERIC_FIELDS)}
+        FROM found)
+SELECT * FROM typed
+WHERE symbol <> '' AND quote_time IS NOT NULL AND isfinite(priceUsd) AND priceUsd > 0"""

@@ -1,11 +1,15 @@
-"""The live tables and alerts, each run over the topic's backlog until it has caught up."""
+"""The live tables and alerts, each run over the topic's backlog until it has caught up.
+
+A message is *timely* if it was logged within `lateness` of its quote's time, either way.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.times import parse_duration
 from tickloom.plans.defaults import SNAPSHOT_TIME
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import Tables, read_table, stream_table
 from tickloom.storage import scratch_folder
 from tickloom.streaming.alerts import PriceJumps, RangeBreakouts
 from tickloom.streaming.boards import FeedSessions, LatestQuotes, SlidingStats
@@ -13,53 +17,87 @@ from tickloom.streaming.delivery import DeliveryMatch
 from tickloom.streaming.timely import Deduplicator, HourlyBars
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first timely arrival of every quote."""
-    job = Deduplicator(spark, scratch_folder(spark, "deduplicator"))
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
+def stream_dedup(spark: SparkSession, tables: Tables, *, lateness: str = "10m") -> DataFrame:
+    """The first timely arrival of every quote, for consumers that must not count one twice.
+
+    Later copies are dropped even if their figures differ. Untimely messages go to a side output.
+    """
+    job = Deduplicator(spark, scratch_folder(spark, "deduplicator"), parse_duration(lateness))
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
+
+
+def stream_hourly_bars(spark: SparkSession, tables: Tables, *, lateness: str = "10m") -> DataFrame:
+    """Hourly price bars of the timely messages, the unfinished hours included.
+
+    The lateness limit lets a bar become final. Untimely messages go to a side output.
+    """
+    job = HourlyBars(spark, scratch_folder(spark, "hourly-bars"), parse_duration(lateness))
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
 
 
-def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly price bars of the timely messages."""
-    job = HourlyBars(spark, scratch_folder(spark, "hourly-bars"))
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
+def stream_sliding_stats(
+    spark: SparkSession, tables: Tables, *, width: str = "1h", step: str = "15m"
+) -> DataFrame:
+    """Price statistics in one-hour windows that start every quarter of an hour.
 
+    One row per asset and window, with count, mean, low and high. Every priced message counts,
+    however late, and corrects the windows that hold its time.
+    """
+    home = scratch_folder(spark, "sliding-stats")
+    job = SlidingStats(spark, home, parse_duration(width), parse_duration(step))
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
 
-def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price statistics in one-hour windows that start every quarter of an hour."""
-    job = SlidingStats(spark, scratch_folder(spark, "sliding-stats"))
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
 
+def stream_latest_quotes(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The newest quote of every asset, for a ticker board.
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest quote of every asset."""
+    Newest means by the quote's own time, so a late message never sets the board back.
+    """
     job = LatestQuotes(spark, scratch_folder(spark, "latest-quotes"))
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
+
+
+def stream_price_jumps(spark: SparkSession, tables: Tables, *, percent: float = 3.0) -> DataFrame:
+    """Alerts for moves of 3% or more from one quote to the next.
 
+    Only quotes newer than all that arrived before them count, so that repeats and late messages
+    raise no false alarms.
+    """
+    job = PriceJumps(spark, scratch_folder(spark, "price-jumps"), percent)
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
 
-def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for moves of 3% or more from one quote to the next."""
-    job = PriceJumps(spark, scratch_folder(spark, "price-jumps"))
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
 
+def stream_feed_sessions(spark: SparkSession, tables: Tables, *, gap: str = "5m") -> DataFrame:
+    """The periods during which each asset's feed was continuously alive.
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which each asset's feed was continuously alive."""
-    job = FeedSessions(spark, scratch_folder(spark, "feed-sessions"))
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
+    A pause of more than `gap` ends a session, and a late message may join two again. Sessions that
+    are still open are included.
+    """
+    job = FeedSessions(spark, scratch_folder(spark, "feed-sessions"), parse_duration(gap))
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
 
 
 def stream_range_breakouts(
-    spark: SparkSession, data_dir: str, *, since: datetime = SNAPSHOT_TIME
+    spark: SparkSession, tables: Tables, *, since: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Live prices outside their asset's archived range of the week before `since`."""
-    archive = read_table(spark, data_dir, "quote_archive")
+    """Live prices outside their asset's archived range of the week before `since`.
+
+    One row per such message, with the `bound` that it passed. The range stays as it was.
+    """
+    archive = read_table(spark, tables, "quote_archive")
     job = RangeBreakouts(spark, scratch_folder(spark, "breakouts"), archive, since)
-    return job.catch_up(stream_table(spark, data_dir, "quote_messages"))
+    return job.catch_up(stream_table(spark, tables, "quote_messages"))
 
 
-def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery reports matched with the topic, revealing lost and unconfirmed messages."""
-    messages = stream_table(spark, data_dir, "quote_messages")
-    reports = stream_table(spark, data_dir, "delivery_reports")
-    return DeliveryMatch(spark, scratch_folder(spark, "deliveries")).catch_up(messages, reports)
+def stream_delivery_match(
+    spark: SparkSession, tables: Tables, *, max_delay: str = "10m"
+) -> DataFrame:
+    """Delivery reports matched with the topic, revealing lost and unconfirmed messages.
+
+    A message is 'confirmed' by a report that follows within `max_delay`, and else 'unconfirmed'. A
+    report of a delivery without such a message is 'not_in_topic'.
+    """
+    messages = stream_table(spark, tables, "quote_messages")
+    reports = stream_table(spark, tables, "delivery_reports")
+    job = DeliveryMatch(spark, scratch_folder(spark, "deliveries"), parse_duration(max_delay))
+    return job.catch_up(messages, reports)

@@ -3,55 +3,96 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import comovement, market, sketches
+from tickloom.analytics.comovement import STRONG_CORRELATION
 from tickloom.plans.defaults import LEAD_SYMBOL
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import Tables, read_table
 
 
-def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's five biggest gainers and losers."""
-    return market.daily_top_movers(read_table(spark, data_dir, "quote_archive"))
+def daily_top_movers(spark: SparkSession, tables: Tables, *, count: int = 5) -> DataFrame:
+    """Each day's five biggest gainers and losers.
 
+    A day's last price is compared with that of the day before, so an asset needs both to compete.
+    """
+    return market.daily_top_movers(read_table(spark, tables, "quote_archive"), count)
 
-def market_cap_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 largest assets of each hour, with dominance and previous place."""
-    return market.cap_leaderboard(read_table(spark, data_dir, "quote_archive"))
 
+def market_cap_leaderboard(spark: SparkSession, tables: Tables, *, count: int = 20) -> DataFrame:
+    """The 20 largest assets of each hour, with dominance and previous place.
 
-def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market size, volume and breadth per day and rank tier."""
-    return market.market_rollup(read_table(spark, data_dir, "quote_archive"))
+    `dominance` is the asset's share of all assets quoted in that hour. `previous_place` may lie
+    beyond the board, which shows how far a newcomer has climbed.
+    """
+    return market.cap_leaderboard(read_table(spark, tables, "quote_archive"), count)
 
 
-def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's capitalisation lies with how few assets."""
-    return market.market_concentration(read_table(spark, data_dir, "quote_archive"))
+def market_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Market size, volume and breadth per day and rank tier.
 
+    It shows whether a move is broad or confined to the largest assets. Each asset counts with its
+    last quote of the day, in 'top_10', 'top_20', 'rest' or 'unranked', and again in 'all'.
+    """
+    return market.market_rollup(read_table(spark, tables, "quote_archive"))
 
-def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An hourly market index weighted by capitalisation."""
-    return market.cap_weighted_index(read_table(spark, data_dir, "quote_archive"))
 
+def market_concentration(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How much of each day's capitalisation lies with how few assets.
 
-def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated daily distribution of 24-hour changes."""
-    return sketches.change_quantiles(read_table(spark, data_dir, "quote_archive"))
+    `effective_assets` is the number of equally large assets that would be as concentrated.
+    """
+    return market.market_concentration(read_table(spark, tables, "quote_archive"))
 
 
-def cross_rates(spark: SparkSession, data_dir: str, *, base: str = LEAD_SYMBOL) -> DataFrame:
-    """Every quote in units of the base asset."""
-    return comovement.cross_rates(read_table(spark, data_dir, "quote_archive"), base)
+def cap_weighted_index(spark: SparkSession, tables: Tables) -> DataFrame:
+    """An hourly market index weighted by capitalisation, starting from 100.
 
+    Each hour's `growth` uses only assets that were also quoted the hour before, so new listings do
+    not move it. Hourly ratios outside 0.7 to 1.4 are taken for bad prices.
+    """
+    return market.cap_weighted_index(read_table(spark, tables, "quote_archive"))
 
-def beta_to_lead(spark: SparkSession, data_dir: str, *, lead: str = LEAD_SYMBOL) -> DataFrame:
-    """Every asset's hourly returns regressed on those of the leading asset."""
-    return comovement.beta_to_lead(read_table(spark, data_dir, "quote_archive"), lead)
 
+def approx_change_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The estimated daily distribution of 24-hour changes over all timed quotes.
 
-def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of assets whose prices move closely together."""
-    return comovement.correlated_pairs(read_table(spark, data_dir, "quote_archive"))
+    Five quantiles, from `p01` to `p99`, say what counted as an ordinary move on that day.
+    """
+    return sketches.change_quantiles(read_table(spark, tables, "quote_archive"))
 
 
-def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of assets connected through chains of strong correlation."""
-    return comovement.correlation_groups(read_table(spark, data_dir, "quote_archive"))
+def cross_rates(spark: SparkSession, tables: Tables, *, base: str = LEAD_SYMBOL) -> DataFrame:
+    """Every price in units of the base asset, which takes the common trend out of it.
+
+    The base price is the latest one at that moment. The `rate` is null if that is more than five
+    minutes old.
+    """
+    return comovement.cross_rates(read_table(spark, tables, "quote_archive"), base)
+
+
+def beta_to_lead(spark: SparkSession, tables: Tables, *, lead: str = LEAD_SYMBOL) -> DataFrame:
+    """Every asset's hourly returns regressed on those of the leading asset.
+
+    `beta` says how strongly an asset follows the leader, and `r_squared` how much of its movement
+    that explains. Assets need 24 hours in common with the leader.
+    """
+    return comovement.beta_to_lead(read_table(spark, tables, "quote_archive"), lead)
+
+
+def correlated_pairs(
+    spark: SparkSession, tables: Tables, *, threshold: float = STRONG_CORRELATION
+) -> DataFrame:
+    """All pairs of assets whose prices move closely together, and so do not spread any risk.
+
+    Each pair's hourly returns are correlated over the hours that both have, at least 24.
+    """
+    return comovement.correlated_pairs(read_table(spark, tables, "quote_archive"), threshold)
+
+
+def correlation_groups(
+    spark: SparkSession, tables: Tables, *, threshold: float = STRONG_CORRELATION
+) -> DataFrame:
+    """Groups of assets connected through chains of strong correlation.
+
+    One row per asset, with its group's first symbol and size. An asset without a correlated partner
+    is a group of one.
+    """
+    return comovement.correlation_groups(read_table(spark, tables, "quote_archive"), threshold)

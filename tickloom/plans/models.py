@@ -6,35 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import anomalies, clusters, factors, forecast
 from tickloom.plans.defaults import FORECAST_CUTOFF
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import Tables, read_table
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = FORECAST_CUTOFF
+    spark: SparkSession, tables: Tables, *, cutoff: datetime = FORECAST_CUTOFF
 ) -> DataFrame:
-    """The predicted and the actual size of each hourly return from the cut-off on."""
-    archive = read_table(spark, data_dir, "quote_archive")
-    return forecast.forecast_volatility(archive, cutoff).rows
+    """The predicted and the actual size of each hourly return from the cut-off on.
+
+    Calm and wild hours come in spells, so their size can be foreseen where their direction cannot.
+    The model learns from the hours before the cut-off, and logs its error beside a baseline's.
+    """
+    return forecast.forecast_volatility(read_table(spark, tables, "quote_archive"), cutoff).rows
 
 
 def return_band_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = FORECAST_CUTOFF
+    spark: SparkSession, tables: Tables, *, cutoff: datetime = FORECAST_CUTOFF
 ) -> DataFrame:
-    """The predicted band and the actual value of each hourly return from the cut-off on."""
-    archive = read_table(spark, data_dir, "quote_archive")
-    return forecast.forecast_return_bands(archive, cutoff).rows
+    """The predicted band and the actual value of each hourly return from the cut-off on.
+
+    Four returns in five should fall between `p10` and `p90`. The model learns from the hours before
+    the cut-off, and logs its loss beside a baseline's.
+    """
+    return forecast.forecast_return_bands(read_table(spark, tables, "quote_archive"), cutoff).rows
+
 
+def asset_clusters(spark: SparkSession, tables: Tables, *, count: int = 5) -> DataFrame:
+    """Five peer groups of assets by size, liquidity and price movement.
 
-def asset_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five peer groups of assets by size, liquidity and price movement."""
-    return clusters.cluster_assets(read_table(spark, data_dir, "quote_archive"))
+    An asset is better judged against its like than against the market. One row per asset, with its
+    three features and a `cluster_no` whose order means nothing.
+    """
+    return clusters.cluster_assets(read_table(spark, tables, "quote_archive"), count)
 
 
-def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three strongest common factors of hourly returns, and each asset's exposure."""
-    return factors.market_factors(read_table(spark, data_dir, "quote_archive"))
+def market_factors(spark: SparkSession, tables: Tables, *, count: int = 3) -> DataFrame:
+    """The three strongest common factors of hourly returns, and each asset's exposure.
 
+    One row per asset and factor. `explained` is the factor's share of all movement, and `loading`
+    is how much of it this asset carries.
+    """
+    return factors.market_factors(read_table(spark, tables, "quote_archive"), count)
+
+
+def quote_anomaly_scores(
+    spark: SparkSession, tables: Tables, *, threshold: float = anomalies.ANOMALY_SCORE
+) -> DataFrame:
+    """How unusual each quote's price, volume, capitalisation and supply are together.
 
-def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each quote's price, volume, capitalisation and supply are together."""
-    return anomalies.score_quotes(read_table(spark, data_dir, "quote_archive"))
+    This catches figures that break no fixed rule but do not fit their asset. One row per version of
+    a timed quote, with its `score` in standard deviations and the `main_figure` to look at.
+    """
+    return anomalies.score_quotes(read_table(spark, tables, "quote_archive"), threshold)

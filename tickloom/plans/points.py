@@ -6,75 +6,105 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics.layers import reconcile, with_outcome
 from tickloom.functions.times import parse_duration
-from tickloom.jobs.archive import export_line_protocol
+from tickloom.jobs.line_protocol import export_archive
 from tickloom.jobs.points import backfill_points, enforce_retention, merge_backlog, roll_up_hours
 from tickloom.plans.defaults import RETENTION, SNAPSHOT_TIME
 from tickloom.schemas import POINT_KEY
 from tickloom.sinks.point_store import PointStore
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import Tables, read_points, read_table
 from tickloom.storage import scratch_folder
+from tickloom.transforms.lines import describe_lines
 from tickloom.transforms.points import long_points
 
 
-def points_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points with one record per field."""
-    return long_points(read_table(spark, data_dir, "quote_points"))
+def points_long(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The points with one record per field, which is the shape that charting tools expect.
 
+    Eight rows per point: `_time`, `_measurement`, `symbol`, `_field` and `_value`.
+    """
+    return long_points(read_table(spark, tables, "quote_points"))
 
-def points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the backlog into a copy of the store, and show every point with what became of it."""
-    before = read_table(spark, data_dir, "quote_points")
+
+def points_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Merge the backlog into a copy of the store, and show every point with what became of it.
+
+    This is how the store catches up after the speed layer was down. The last arrival replaces all
+    fields of a point, whose `outcome` is then 'inserted', 'updated' or 'unchanged'.
+    """
+    before = read_table(spark, tables, "quote_points")
     store = _copy_to_store(before)
-    merge_backlog(store, read_table(spark, data_dir, "quote_messages"))
+    merge_backlog(store, read_table(spark, tables, "quote_messages"))
     return with_outcome(store.read(), before, POINT_KEY)
 
 
 def points_retention(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, retention: str = RETENTION
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    now: datetime = SNAPSHOT_TIME,
+    retention: str = RETENTION,
 ) -> DataFrame:
-    """Remove expired points from a copy of the store, and show what remains."""
-    store = _copy_to_store(read_table(spark, data_dir, "quote_points"))
+    """Remove expired points from a copy of the store, and show what remains.
+
+    The store serves recent charts only; history lives in the archive. A point goes, in any
+    measurement, once it is more than `retention` older than `now`.
+    """
+    store = _copy_to_store(read_table(spark, tables, "quote_points"))
     enforce_retention(store, now, parse_duration(retention))
     return store.read()
 
 
 def points_backfill(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, retention: str = RETENTION
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    now: datetime = SNAPSHOT_TIME,
+    retention: str = RETENTION,
 ) -> DataFrame:
-    """Repair a copy of the store from the archive, and show the points that were added."""
-    store = _copy_to_store(read_table(spark, data_dir, "quote_points"))
-    archive = read_table(spark, data_dir, "quote_archive")
+    """Repair a copy of the store from the archive, and show the points that were added.
+
+    Every timed quote of the retention period that has no point gets one, which closes the holes
+    that skipped batches leave in charts. Points that exist are not touched.
+    """
+    store = _copy_to_store(read_table(spark, tables, "quote_points"))
+    archive = read_table(spark, tables, "quote_archive")
     return backfill_points(store, archive, now, parse_duration(retention))
 
 
-def points_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly summaries of every field, and show them."""
-    points = read_table(spark, data_dir, "quote_points")
+def points_hourly_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Store hourly summaries of every field, and show them.
+
+    They keep long-range charts possible once the points have expired. One row per series, field and
+    clock hour, with count, extremes, mean, first and last of its finite values.
+    """
+    points = read_table(spark, tables, "quote_points")
     return roll_up_hours(points, scratch_folder(spark, "hourly-rollup"))
 
 
 def layer_reconciliation(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, retention: str = RETENTION
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    now: datetime = SNAPSHOT_TIME,
+    retention: str = RETENTION,
 ) -> DataFrame:
-    """Per asset and day, how far the archive and the point store agree."""
-    archive = read_table(spark, data_dir, "quote_archive")
-    points = read_table(spark, data_dir, "quote_points")
-    return reconcile(archive, points, now - parse_duration(retention), now)
-
-
-def line_protocol_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archive as line protocol, and show the stored lines with their main parts."""
-    archive = read_table(spark, data_dir, "quote_archive")
-    lines = export_line_protocol(archive, scratch_folder(spark, "line-protocol"))
-    # Only the series can hold spaces or non-ASCII text, so a line is taken apart from its end.
-    series_bytes = "octet_length(line) - octet_length(tail) - 1"
-    return lines.selectExpr("line", "substring_index(line, ' ', -2) AS tail").selectExpr(
-        f"string(substring(binary(line), 1, {series_bytes})) AS series",
-        "bigint(substring_index(tail, ' ', -1)) AS time_ns",
-        "'rank=' || substring_index(substring_index(tail, 'rank=', -1), 'i', 1) || 'i' rank_field",
-        "octet_length(tail) - octet_length(replace(tail, '=')) AS field_count",
-        "line",
-    )
+    """Per asset and day, how far the archive and the point store agree.
+
+    Both consume the same topic, so within the retention period every difference is a loss or a
+    fault. Counts the quotes that match, differ in price, or are on one side only.
+    """
+    start, archive = now - parse_duration(retention), read_table(spark, tables, "quote_archive")
+    return reconcile(archive, read_points(spark, tables, start, now), start, now)
+
+
+def line_protocol_export(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Export the archive as line protocol, and show the stored lines with their main parts.
+
+    A time-series database loads such files far faster than single writes. One row per timed quote
+    from 1970 to 2261. NaN and infinite fields are left out, as the protocol cannot spell them.
+    """
+    archive = read_table(spark, tables, "quote_archive")
+    return describe_lines(export_archive(archive, scratch_folder(spark, "line-protocol")))
 
 
 def _copy_to_store(points: DataFrame) -> PointStore:

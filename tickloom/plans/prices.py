@@ -4,71 +4,122 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import bars, indicators, risk, swings
 from tickloom.analytics.layers import with_outcome
+from tickloom.functions.times import parse_duration
 from tickloom.jobs.daily_bars import DailyBarStore
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import Tables, read_table
 from tickloom.storage import materialize, scratch_folder
 
 
-def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low and close per asset by minute, hour and day."""
-    return bars.ohlc_bars(read_table(spark, data_dir, "quote_archive"))
+def ohlc_bars(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Open, high, low and close per asset by minute, hour and day, for candlestick charts.
 
+    `bar_size` is '1m', '1h' or '1d'. A period without prices has no bar.
+    """
+    return bars.ohlc_bars(read_table(spark, tables, "quote_archive"))
 
-def daily_bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's daily bars, merge the messages in, and show what became of each bar."""
-    archive = read_table(spark, data_dir, "quote_archive")
+
+def daily_bars_merge(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Store the archive's daily bars, merge the messages in, and show what became of each bar.
+
+    Only the days that messages touch are restated, however far back they lie. A bar's `outcome` is
+    'inserted', 'updated' or 'unchanged'.
+    """
+    archive = read_table(spark, tables, "quote_archive")
     store = DailyBarStore(spark, scratch_folder(spark, "daily-bars"))
     store.build(archive)
     before = materialize(store.read(), "bars-before")
-    store.merge(read_table(spark, data_dir, "quote_messages"), archive)
+    store.merge(read_table(spark, tables, "quote_messages"), archive)
     return with_outcome(store.read(), before, ["symbol", "day"])
 
 
-def hourly_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices on a regular hourly grid, carried forward over gaps."""
-    return bars.hourly_grid(read_table(spark, data_dir, "quote_archive"))
+def hourly_price_grid(spark: SparkSession, tables: Tables, *, carry_hours: int = 24) -> DataFrame:
+    """Prices on a regular hourly grid, carried forward over gaps.
+
+    Assets are quoted at different instants, and can only be compared on a common grid. Each full
+    hour gets the latest price known by then, marked as `carried` once that is an hour old.
+    """
+    return bars.hourly_grid(read_table(spark, tables, "quote_archive"), carry_hours)
+
+
+def time_weighted_price(spark: SparkSession, tables: Tables, *, max_hold: str = "1h") -> DataFrame:
+    """Each asset's daily time-weighted average price.
+
+    A plain mean favours the hours with most polls. Here a price counts for as long as it held, and
+    `covered_micros` says for how much of the day any price did.
+    """
+    archive = read_table(spark, tables, "quote_archive")
+    return bars.time_weighted_prices(archive, parse_duration(max_hold))
+
+
+def trailing_24h_stats(spark: SparkSession, tables: Tables, *, window: str = "24h") -> DataFrame:
+    """Every price with its asset's moving 24-hour mean, low and high.
+
+    The window ends with the price itself and excludes what is exactly `window` older.
+    """
+    archive = read_table(spark, tables, "quote_archive")
+    return indicators.trailing_price_stats(archive, parse_duration(window))
+
+
+def realized_volatility(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each asset's daily return and realized volatility.
+
+    `volatility` is the root of the day's summed squared hourly returns, and is not annualised.
+    """
+    return risk.realized_volatility(read_table(spark, tables, "quote_archive"))
 
 
-def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's daily time-weighted average price."""
-    return bars.time_weighted_prices(read_table(spark, data_dir, "quote_archive"))
+def max_drawdown(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each asset's deepest fall from a peak, and its recovery.
 
+    This is the share that the unluckiest buyer could have lost. `recovery_time` is null while the
+    price is still below that peak. Bad prices count like any other; see `price_spikes`.
+    """
+    return risk.max_drawdown(read_table(spark, tables, "quote_archive"))
 
-def trailing_24h_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote with its asset's moving 24-hour mean, low and high."""
-    return indicators.trailing_price_stats(read_table(spark, data_dir, "quote_archive"))
 
+def value_at_risk(spark: SparkSession, tables: Tables, *, tail_percent: int = 5) -> DataFrame:
+    """Each asset's hourly loss in the worst 5% of its hours.
 
-def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's daily return and realized volatility."""
-    return risk.realized_volatility(read_table(spark, data_dir, "quote_archive"))
+    `value_at_risk` is the smallest of those losses and `expected_shortfall` their mean. Assets need
+    a hundred returns to be listed.
+    """
+    return risk.value_at_risk(read_table(spark, tables, "quote_archive"), tail_percent)
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's deepest fall from a peak, and its recovery."""
-    return risk.max_drawdown(read_table(spark, data_dir, "quote_archive"))
+def bollinger_bands(
+    spark: SparkSession, tables: Tables, *, periods: int = 20, deviations: float = 2.0
+) -> DataFrame:
+    """A band of two standard deviations around the mean of the last 20 hourly closes.
 
+    A close outside its band is far from the asset's recent level. One row per asset and hour.
+    """
+    archive = read_table(spark, tables, "quote_archive")
+    return indicators.bollinger_bands(archive, periods, deviations)
 
-def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's hourly loss in the worst 5% of its hours."""
-    return risk.value_at_risk(read_table(spark, data_dir, "quote_archive"))
 
+def macd_signals(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Moving averages, MACD and its signal line over hourly closes.
 
-def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A band of two standard deviations around the mean of the last 20 hourly closes."""
-    return indicators.bollinger_bands(read_table(spark, data_dir, "quote_archive"))
+    `macd` is the 12-hour exponential average minus the 26-hour one, and `signal` its own 9-hour
+    average. Their crossing is read as a change of momentum. Hours without prices are skipped.
+    """
+    return indicators.macd(read_table(spark, tables, "quote_archive"))
 
 
-def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving averages, MACD and its signal line over hourly closes."""
-    return indicators.macd(read_table(spark, data_dir, "quote_archive"))
+def relative_strength(spark: SparkSession, tables: Tables, *, periods: int = 14) -> DataFrame:
+    """The 14-period relative strength index over hourly closes.
 
+    `rsi` is the percentage of recent movement that went upwards, and 50 without any movement.
+    """
+    return indicators.relative_strength(read_table(spark, tables, "quote_archive"), periods)
 
-def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-period relative strength index over hourly closes."""
-    return indicators.relative_strength(read_table(spark, data_dir, "quote_archive"))
 
+def price_swings(
+    spark: SparkSession, tables: Tables, *, fall: float = 0.95, rise: float = 1.05
+) -> DataFrame:
+    """The turning points of each asset's 5% swings, which outline its history without the noise.
 
-def price_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The turning points of each asset's 5% swings."""
-    return swings.price_swings(read_table(spark, data_dir, "quote_archive"))
+    Peaks and troughs alternate. Each is known only once the price has moved far enough away from
+    it, which is at `confirmed_at`.
+    """
+    return swings.price_swings(read_table(spark, tables, "quote_archive"), fall, rise)

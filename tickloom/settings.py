@@ -14,7 +14,9 @@ from tickloom.jobs.archive import TARGET_FILE_BYTES
 from tickloom.schemas import MEASUREMENT, TOPIC
 from tickloom.sinks.collection import Collection, DatabaseCollection, FolderCollection
 from tickloom.sinks.point_sender import DEFAULT_GROUP_SIZE, HttpWriteApi, PointSender
+from tickloom.sources.polls import PollRecords, PollSnapshots, PollSource
 from tickloom.sources.topic import FolderTopic, KafkaTopic, Topic
+from tickloom.streaming.publisher import POLL_MEMORY
 
 PREFIX = "TICKLOOM_"
 
@@ -36,6 +38,7 @@ class ObjectStore:
             "endpoint": self.endpoint,
             "access.key": self.access_key,
             "secret.key": self.secret_key,
+            "aws.credentials.provider": "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider",
             "path.style.access": "true",
             "connection.ssl.enabled": str(not self.endpoint.startswith("http://")).lower(),
         }
@@ -44,15 +47,17 @@ class ObjectStore:
 
 @dataclass(frozen=True)
 class Settings:
+    """Where one deployment keeps its tables, which services it uses, and how its jobs behave."""
+
     home: str
     checkpoints: str | None
     interval: timedelta | None
     object_store: ObjectStore | None
     topic: Topic
-    polls_path: str
-    polls_format: str
-    forget_polls_after: timedelta | None
+    polls: PollSource
+    forget_polls_after: timedelta
     reports_path: str
+    lines_path: str
     measurement: str
     retention: timedelta | None
     sender: PointSender | None
@@ -71,10 +76,10 @@ class Settings:
             interval=env.get("INTERVAL", parse=parse_duration),
             object_store=_object_store(env),
             topic=_topic(env, home),
-            polls_path=env.get("POLLS_PATH", f"{home}/polls"),
-            polls_format=env.choice("POLLS_FORMAT", "parquet", "json"),
-            forget_polls_after=env.get("FORGET_POLLS_AFTER", parse=parse_duration),
+            polls=_polls(env, home),
+            forget_polls_after=env.get("FORGET_POLLS_AFTER", POLL_MEMORY, parse_duration),
             reports_path=env.get("REPORTS_PATH", f"{home}/delivery-reports"),
+            lines_path=env.get("LINES_PATH", f"{home}/line-protocol"),
             measurement=env.get("MEASUREMENT", MEASUREMENT),
             retention=env.get("RETENTION", parse=parse_duration),
             sender=_sender(env),
@@ -83,6 +88,13 @@ class Settings:
             compacted_file_bytes=env.get("COMPACTED_FILE_BYTES", TARGET_FILE_BYTES, _positive_int),
         )
 
+    def sibling_topic(self, suffix: str) -> Topic:
+        """A further topic in the same place as the main one."""
+        topic = replace(self.topic, name=f"{self.topic.name}-{suffix}")
+        if isinstance(topic, FolderTopic):
+            return replace(topic, path=f"{topic.path}-{suffix}")
+        return topic
+
     def sibling_collection(self, suffix: str) -> Collection:
         """A further collection in the same place as the main one."""
         if isinstance(self.collection, FolderCollection):
@@ -133,6 +145,15 @@ def _topic(env: _Environment, home: str) -> Topic:
     return FolderTopic(env.get("TOPIC_PATH", f"{home}/topic"), name, batch_limit)
 
 
+def _polls(env: _Environment, home: str) -> PollSource:
+    path = env.get("POLLS_PATH", f"{home}/polls")
+    file_format = env.choice("POLLS_FORMAT", "parquet", "json", "snapshots")
+    batch_limit = env.get("POLLS_BATCH_LIMIT", parse=_positive_int)
+    if file_format == "snapshots":
+        return PollSnapshots(path, batch_limit)
+    return PollRecords(path, file_format, batch_limit)
+
+
 def _sender(env: _Environment) -> PointSender | None:
     if not (url := env.get("POINTS_URL")):
         return None

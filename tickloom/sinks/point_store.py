@@ -20,12 +20,15 @@ from tickloom.sinks.tables import PartitionedTable, Partitioning
 def last_writes(points: DataFrame) -> DataFrame:
     """One row per point, with all fields from its last arrival."""
     last = F.max(F.struct(*ARRIVAL, *NUMERIC_FIELDS)).alias("last")
-    return points.groupBy(*POINT_KEY).agg(last).select(*POINT_KEY, "last.*")
+    by_point = points.groupBy("point_time", "symbol", "measurement")
+    return by_point.agg(last).select(*POINT_KEY, "last.*")
 
 
 class PointStore:
-    """Points remember the arrival of the message that wrote them, so the last arrival wins in
-    whatever order writes are applied or repeated. Points without an arrival yield to any message.
+    """A Parquet table of points in which later writes replace earlier ones.
+
+    Points remember the arrival of the message that wrote them, so the last arrival wins in whatever
+    order writes are applied or repeated. Points without an arrival yield to any message.
 
     There are two ways to upsert. `merge` rewrites the dates that it touches. `upsert` costs only as
     much as its own rows: it adds them as `pending`, and reads settle the dates that have such rows
@@ -50,7 +53,7 @@ class PointStore:
         self.table.replace_partitions(self._stored(points, pending=False))
 
     def upsert(self, points: DataFrame) -> None:
-        """Add writes without reading the store. The very first ones have nothing to wait for."""
+        """Add writes as pending, without reading the store. A new store settles them at once."""
         if self.table.exists():
             self.table.append(self._stored(points, pending=True))
         else:
@@ -65,7 +68,7 @@ class PointStore:
         table = self.table
         table.recover()
         if dates := self._pending_dates(F.lit(True)):
-            table.rewrite(dates, self._settled(table.read(table.partition.isin(dates))))
+            table.rewrite(dates, self._settled(table.read_partitions(dates)))
 
     def expire(self, limit: datetime) -> None:
         """Remove the points before `limit`. Only the date of the limit has rows to rewrite."""
@@ -73,15 +76,14 @@ class PointStore:
         table.recover()
         expired = table.read(table.partition <= limit.date()).where(~kept)
         if dates := table.partitions_of(expired):
-            table.rewrite(dates, table.read(table.partition.isin(dates)).where(kept))
+            table.rewrite(dates, table.read_partitions(dates).where(kept))
 
     def _read(self, wanted: Column) -> DataFrame:
         table, dates = self.table, self._pending_dates(wanted)
-        is_pending = table.partition.isin(dates)
-        points = table.read(wanted & ~is_pending).select(*POINT_COLUMNS)
+        points = table.read(wanted & ~table.partition.isin(dates)).select(*POINT_COLUMNS)
         if not dates:
             return points
-        return points.union(last_writes(table.read(is_pending)).select(*POINT_COLUMNS))
+        return points.union(last_writes(table.read_partitions(dates)).select(*POINT_COLUMNS))
 
     def _pending_dates(self, wanted: Column) -> list:
         """Parquet's statistics answer this without reading the settled files."""

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.sources.files import read_or_empty
 from tickloom.storage import Location, cached
 
 
@@ -28,11 +29,6 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    paths = [path] if Location(spark, path).exists() else []
-    return spark.read.schema(schema).parquet(*paths)
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """An append-only table with a folder per streaming batch, so that replays add nothing twice."""
@@ -49,7 +45,7 @@ class BatchTable:
         return Location(self.spark, f"{self._folder(batch_id)}/_SUCCESS").exists()
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
-        rows = _read_or_empty(self.spark, self.path, f"{self.schema}, batch_id bigint")
+        rows = read_or_empty(self.spark, self.path, f"{self.schema}, batch_id bigint")
         columns = rows.columns[:-1]
         return rows.select("batch_id", *columns) if with_batch_id else rows.select(*columns)
 
@@ -59,7 +55,7 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column and the SQL that derives it. Its values are few and never null."""
+    """A partition column and the SQL that derives it: a date or small integer, never null."""
 
     name: str
     data_type: str
@@ -98,13 +94,20 @@ class PartitionedTable:
 
     @property
     def partition(self) -> Column:
+        """The partition column, for conditions passed to `read`."""
         return F.col(self.partitioning.name)
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The stored rows, optionally only where a condition on `partition` holds."""
-        rows = _read_or_empty(self.spark, self.path, self._stored_schema)
+        rows = read_or_empty(self.spark, self.path, self._stored_schema)
         return (rows if partitions is None else rows.where(partitions)).drop(self.partitioning.name)
 
+    def read_partitions(self, partitions: list) -> DataFrame:
+        """The stored rows of `partitions`, without even listing the files of the others."""
+        folders = self._folders(partitions) & set(Location(self.spark, self.path).children())
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.no_rows()
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` fall into."""
         values = rows.selectExpr(self.partitioning.expression).distinct()
@@ -145,8 +148,7 @@ class PartitionedTable:
             return
         with cached(changes):
             if touched := self.partitions_of(changes):
-                stored = self.read(self.partition.isin(touched))
-                self.rewrite(touched, combine(stored, changes), batch_id)
+                self.rewrite(touched, combine(self.read_partitions(touched), changes), batch_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, replacing stored rows that have the same key."""
@@ -163,7 +165,7 @@ class PartitionedTable:
         intent = {
             "id": uuid.uuid4().hex,
             "batch_id": self._intent().get("batch_id") if batch_id is None else batch_id,
-            "emptied": sorted({f"{name}={value}" for value in partitions} - set(filled)),
+            "emptied": sorted(self._folders(partitions) - set(filled)),
         }
         self._note("intent").write_text(json.dumps(intent))
         self.recover()
@@ -189,6 +191,9 @@ class PartitionedTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self.partitioning.name} {self.partitioning.data_type}"
 
+    def _folders(self, partitions: list) -> set[str]:
+        return {f"{self.partitioning.name}={value}" for value in partitions}
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """`rows` with their partition, spread so that files are large and tasks even.
 

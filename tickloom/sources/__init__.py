@@ -1 +1 @@
-"""Readers for the tables, the topic and the archive."""
+"""Readers for landed polls, the topic, the archive and the tables that queries take."""

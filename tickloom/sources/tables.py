@@ -1,8 +1,15 @@
-"""Parquet inputs under their declared schemas, as tables or as streams."""
+"""The tables that queries read, by name: from a folder of Parquet tables or from a deployment."""
+
+from dataclasses import dataclass
+from datetime import datetime
+from os import PathLike, fspath
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.functions.times import in_range
+from tickloom.sources.files import stream_files
 from tickloom.storage import Location
 
 TABLE_SCHEMAS = {
@@ -15,38 +22,83 @@ TABLE_SCHEMAS = {
     "quote_points": schemas.POINT_SCHEMA,
 }
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_MESSAGE_BYTES_PER_TASK = 256 * 1024
+
+
+class TableSource(Protocol):
+    """Gives each table of `TABLE_SCHEMAS` under its declared schema."""
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """The table as it stands."""
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        """The rows of a table that only grows, from its beginning and as they arrive."""
+
+    def read_points(self, spark: SparkSession, start: datetime, stop: datetime) -> DataFrame:
+        """The `quote_points` from `start`, inclusive, to `stop`, exclusive."""
+
+    def archive_path(self, spark: SparkSession) -> str:
+        """Where `quote_archive` lies, for the jobs that work on its files."""
+
+
+@dataclass(frozen=True)
+class TableFolder:
+    """A folder that holds each table as `<name>.parquet`, which may be one file or a folder."""
+
+    path: str
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path_of(name))
+        return self._spread(rows, name)
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        return self._spread(stream_files(spark, self.path_of(name), TABLE_SCHEMAS[name]), name)
+
+    def read_points(self, spark: SparkSession, start: datetime, stop: datetime) -> DataFrame:
+        return self.read(spark, "quote_points").where(in_range("point_time", start, stop))
+
+    def archive_path(self, spark: SparkSession) -> str:
+        return self.path_of("quote_archive")
+
+    def path_of(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out the messages of a lone file that is too small to give every core a split.
+
+        JSON compresses so well that such a file is still a lot of parsing. Anything larger is left
+        as the scan divides it, without a shuffle.
+        """
+        if name != "quote_messages":
+            return rows
+        file = Location(rows.sparkSession, self.path_of(name))
+        size = file.size() if file.is_file() else 0
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if not 2 * _MESSAGE_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
+            return rows
+        return rows.repartition(min(cores, size // _MESSAGE_BYTES_PER_TASK), *schemas.MESSAGE_ID)
+
+
+# What every query takes as its input. A plain path stands for a `TableFolder`.
+Tables = str | PathLike | TableSource
+
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a folder of tables. It may be one file or a folder."""
-    return f"{data_dir}/{name}.parquet"
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    return _source(tables).read(spark, name)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+def stream_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    return _source(tables).stream(spark, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+def read_points(spark: SparkSession, tables: Tables, start: datetime, stop: datetime) -> DataFrame:
+    return _source(tables).read_points(spark, start, stop)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived quotes. Files that the archiving stream never committed are ignored."""
-    return spark.read.schema(schemas.QUOTE_SCHEMA).parquet(path)
+def archive_path(spark: SparkSession, tables: Tables) -> str:
+    return _source(tables).archive_path(spark)
 
 
-def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    file_format: str = "parquet",
-    max_files: int | None = None,
-) -> DataFrame:
-    """A stream of the files that land in a folder, or of one file, `max_files` at a time."""
-    if Location(spark, path).is_file():
-        # The file source takes a plain path for a folder, but accepts a pattern for a single file.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.format(file_format).schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(path)
+def _source(tables: Tables) -> TableSource:
+    return TableFolder(fspath(tables)) if isinstance(tables, str | PathLike) else tables

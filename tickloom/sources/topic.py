@@ -1,22 +1,20 @@
 """The quote topic: a Kafka topic, or a folder that stands in for one.
 
 Both kinds are read as `key`, `value`, `topic`, `logged_at`, `partition_no` and `offset_no`, and
-both are written from the output of `transforms.polls.quote_messages`.
+written from the same columns without `topic`. Brokers assign the last three themselves.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.times import from_instant
-from tickloom.operators.lookup import lookup_join
 from tickloom.operators.projection import named
-from tickloom.schemas import MESSAGE_SCHEMA, TOPIC
-from tickloom.sources.tables import stream_files
-from tickloom.storage import materialize
+from tickloom.schemas import ARRIVAL, MESSAGE_SCHEMA, TOPIC
+from tickloom.sources.files import stream_files
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +47,16 @@ class KafkaTopic:
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
+    def from_beginning(self) -> "KafkaTopic":
+        """The same topic, for a consumer that starts at the oldest message."""
+        return replace(self, starting_offsets="earliest")
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.load(format="kafka", **self.read_options()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that the brokers still hold."""
-        options = {**self.read_options(), "startingOffsets": "earliest"}
+        options = self.from_beginning().read_options()
         return from_kafka_records(spark.read.load(format="kafka", **options))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -72,14 +74,18 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files, written exactly once.
 
-    Each poll is a partition of its own, logged at the time of the poll, with list positions as
-    offsets. That orders all messages without a shuffle, and the same way in every replay.
+    Messages keep the time, partition and offset that their writer derives from their origin. That
+    orders all messages without a shuffle, and the same way in every replay.
     """
 
     path: str
     name: str = TOPIC
     max_files_per_batch: int | None = None
 
+    def from_beginning(self) -> "FolderTopic":
+        """A folder's consumers always start at the oldest file."""
+        return self
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.path, MESSAGE_SCHEMA, max_files=self.max_files_per_batch)
 
@@ -87,8 +93,7 @@ class FolderTopic:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        place = named(logged_at="polled_at", partition_no="poll_id", offset_no="bigint(position)")
-        records = messages.select("key", "value", F.lit(self.name).alias("topic"), *place)
+        records = messages.select("key", "value", F.lit(self.name).alias("topic"), *ARRIVAL)
         return records.writeStream.format("parquet").option("path", self.path)
 
 
@@ -103,19 +108,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         offset_no="`offset`",
     )
     return records.select("key", "value", "topic", *place)
-
-
-def split_backlog(messages: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut stored messages into two or more even parts that follow each partition's offsets.
-
-    Consuming the parts in turn is like reading the backlog from a rate-limited broker.
-    """
-    # Cutting slightly early leaves a message for every part when a partition has only a few.
-    cuts = {
-        f"cut_{step}": F.percentile_approx("offset_no", (step - 0.01) / parts)
-        for step in range(1, parts)
-    }
-    limits = materialize(messages.groupBy("partition_no").agg(*named(**cuts)), "backlog-cuts")
-    placed = lookup_join(messages, limits, ["partition_no"], spread_by=["offset_no"])
-    part_no = " + ".join(f"int(offset_no > {cut})" for cut in cuts)
-    return [placed.where(f"{part_no} = {step}").select(*messages.columns) for step in range(parts)]

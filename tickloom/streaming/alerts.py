@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.numbers import is_positive
-from tickloom.functions.times import WEEK, epoch_micros, period_no, time_literal
+from tickloom.functions.times import WEEK, epoch_micros, time_literal
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
 from tickloom.operators.running import Running, Span, with_running
-from tickloom.operators.skew import even_slice_width
+from tickloom.operators.skew import time_slices
 from tickloom.schemas import ARRIVAL, MESSAGE_ID, MESSAGE_ID_SCHEMA, PRICE_SCHEMA
 from tickloom.sinks.tables import BatchTable, PartitionedTable, Partitioning
 from tickloom.storage import materialize
 from tickloom.streaming.job import StreamJob, for_each_batch
-from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, quotes_between
-
-_BEFORE_ALL_SLICES = -(2**62)
+from tickloom.transforms.quotes import QUOTE_KEY, TIME_FIRST_KEY, priced_messages, quotes_between
 
 
 @dataclass(frozen=True)
@@ -66,11 +64,10 @@ class PriceJumps(StreamJob):
     def _jumps(self, quotes: DataFrame) -> DataFrame:
         """Only a quote's first arrival can be accepted, so its copies are dropped up front."""
         first = F.min(F.struct(*ARRIVAL, "priceUsd")).alias("first")
-        firsts = quotes.groupBy(*QUOTE_KEY).agg(first).select(*QUOTE_KEY, "first.*")
+        firsts = quotes.groupBy(*TIME_FIRST_KEY).agg(first).select(*QUOTE_KEY, "first.*")
         history = self.last_accepted.read().unionByName(firsts, allowMissingColumns=True)
-        width = even_slice_width(quotes, "logged_at")
-        slice_no = F.coalesce(period_no("logged_at", width), F.lit(_BEFORE_ALL_SLICES))
-        ordering = Ordering(["symbol"], ARRIVAL, slice_no)
+        slices = time_slices(quotes, F.col("logged_at"), identity=MESSAGE_ID)
+        ordering = Ordering.by_time(["symbol"], "logged_at", slices, ties=MESSAGE_ID)
         return (
             with_running(history, ordering, previous=Running.min(_newest_first(), Span.BEFORE))
             .where("quote_time > previous.quote_time")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import TOPIC
-from tickloom.sources.tables import read_archive
+from tickloom.sources.files import read_archive
 from tickloom.streaming.job import StreamJob
 from tickloom.transforms.quotes import typed_quotes
 

@@ -1,24 +1,25 @@
 """Matching the producers' delivery reports with what is on the topic."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import MINUTE, micros, micros_between
+from tickloom.functions.times import MINUTE, micros, micros_between, time_literal
 from tickloom.operators.projection import named
 from tickloom.schemas import MESSAGE_ID
 from tickloom.sinks.tables import PartitionedTable, Partitioning
+from tickloom.storage import cached
 from tickloom.streaming.job import StreamJob, for_each_batch
 
 _SCHEMA = (
     "partition_no bigint, offset_no bigint, report_id bigint, "
     "logged_at timestamp_ntz, reported_at timestamp_ntz, status string"
 )
-# Blocks of about a million consecutive offsets, so that a batch touches only the newest few.
-_OFFSET_BLOCKS = Partitioning("offset_block", "int", "int(pmod(shiftright(offset_no, 20), 4096))")
+_TIME = "coalesce(logged_at, reported_at)"
+_BY_DATE = Partitioning.by_date(_TIME)
 
 
 @dataclass(frozen=True)
@@ -26,43 +27,70 @@ class DeliveryMatch(StreamJob):
     """Keeps the outcome of every message and delivered report: confirmed, unconfirmed or lost.
 
     A stream-stream outer join reveals unmatched rows only once its watermark has passed them, and
-    drops reports that come later still. Here both streams are merged into the stored outcomes, so
-    the table is complete after every batch and a late partner corrects it.
+    drops reports that come later still. Here the stored outcomes are complete after every batch,
+    and a late partner corrects them.
+
+    A confirmation is final, so it is appended once and never rewritten. Only the few unmatched rows
+    are, and only on the dates that a batch can reach.
     """
 
     max_delay: timedelta = 10 * MINUTE
 
     @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.folder("deliveries"), _SCHEMA, _OFFSET_BLOCKS)
+    def confirmed(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.folder("deliveries/confirmed"), _SCHEMA, _BY_DATE)
+
+    @property
+    def unmatched(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.folder("deliveries/unmatched"), _SCHEMA, _BY_DATE)
 
     def writers(self, messages: DataFrame, reports: DataFrame) -> dict[str, DataStreamWriter]:
         delivered = reports.where("error IS NULL").dropna(subset=list(MESSAGE_ID))
         events = messages.select(*MESSAGE_ID, "logged_at").unionByName(
             delivered.select(*MESSAGE_ID, "report_id", "reported_at"), allowMissingColumns=True
         )
-        return {"deliveries": for_each_batch(events, self._merge)}
+        return {"deliveries": for_each_batch(events, self._match)}
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.confirmed.read().unionByName(self.unmatched.read())
 
-    def _merge(self, events: DataFrame, batch_id: int) -> None:
-        self.table.merge(events, self._outcomes)
+    def _match(self, events: DataFrame, batch_id: int) -> None:
+        """Confirmations are stored first, and a replay finds those that it need not add again."""
+        dates, first, last = self._reach(events)
+        self.unmatched.recover()
+        settled = self.confirmed.read_partitions(dates).where(
+            F.col("logged_at").between(time_literal(first), time_literal(last))
+        )
+        stored = settled.unionByName(self.unmatched.read_partitions(dates))
+        known = stored.unionByName(events, allowMissingColumns=True)
+        with cached(self._unsettled_outcomes(known)) as outcomes:
+            self.confirmed.append(outcomes.where("status = 'confirmed'"))
+            self.unmatched.rewrite(dates, outcomes.where("status <> 'confirmed'"))
 
-    def _outcomes(self, stored: DataFrame, events: DataFrame) -> DataFrame:
-        """Take stored outcomes apart into messages and reports again, and match them all anew."""
-        known = stored.drop("status").unionByName(events)
-        messages = known.where("logged_at IS NOT NULL").select(*MESSAGE_ID, "logged_at").distinct()
-        reports = known.where("report_id IS NOT NULL").drop("logged_at").distinct()
+    def _reach(self, events: DataFrame) -> tuple[list[date], datetime, datetime]:
+        """The dates, and the first and last time, at which partners of the events can lie."""
+        earliest, latest = (F.expr(_TIME) + F.lit(way * self.max_delay) for way in (-1, 1))
+        day = F.explode(F.sequence(F.to_date(earliest), F.to_date(latest)))
+        reach = events.select(*named(day=day, earliest=earliest, latest=latest))
+        return reach.agg(F.collect_set("day"), F.min("earliest"), F.max("latest")).first()
 
+    def _unsettled_outcomes(self, known: DataFrame) -> DataFrame:
+        """Match all known messages and reports anew, leaving out the stored confirmations."""
+        messages = known.where("logged_at IS NOT NULL").select(*MESSAGE_ID, "logged_at").distinct()
+        reports = (
+            known.where("report_id IS NOT NULL")
+            .groupBy(*MESSAGE_ID, "report_id", "reported_at")
+            .agg(*named(settled="bool_or(status <=> 'confirmed')"))
+        )
         in_time = micros_between("logged_at", "reported_at").between(0, micros(self.max_delay))
         answered = (
             reports.join(messages, list(MESSAGE_ID), "left")
             .withColumn("logged_at", F.when(in_time, F.col("logged_at")))
-            .select("*", *named(status="nvl2(logged_at, 'confirmed', 'not_in_topic')"))
+            .withColumn("status", F.expr("nvl2(logged_at, 'confirmed', 'not_in_topic')"))
         )
         confirmed = answered.where("logged_at IS NOT NULL").select(*MESSAGE_ID).distinct()
-        unconfirmed = messages.join(confirmed, list(MESSAGE_ID), "anti")
-        return answered.unionByName(
-            unconfirmed.withColumn("status", F.lit("unconfirmed")), allowMissingColumns=True
+        unconfirmed = messages.join(confirmed, list(MESSAGE_ID), "anti").withColumn(
+            "status", F.lit("unconfirmed")
         )
+        unsettled = answered.where("NOT settled").drop("settled")
+        return unsettled.unionByName(unconfirmed, allowMissingColumns=True)

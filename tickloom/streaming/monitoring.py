@@ -2,17 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.numbers import is_positive
-from tickloom.functions.times import valid_time
 from tickloom.operators.projection import named
 from tickloom.schemas import ARRIVAL, MESSAGE_SCHEMA, QUOTE_FIELDS, QUOTE_SCHEMA
 from tickloom.sinks.tables import BatchTable
 from tickloom.streaming.job import StreamJob, for_each_batch
 from tickloom.transforms.quotes import decoded_messages, with_members, with_quote
+from tickloom.transforms.rejects import with_rejection_reason
 
 
 @dataclass(frozen=True)
@@ -77,12 +76,9 @@ class Quarantine(StreamJob):
         return BatchTable(self.spark, self.folder("quarantine"), f"{MESSAGE_SCHEMA}, reason string")
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        judged = (
-            with_quote(messages)
-            .withColumn("reason", _rejection_reason())
-            .withColumn("value", F.expr("nvl2(reason, value, NULL)"))
-        )
-        return {"quarantine": for_each_batch(judged, self._split)}
+        judged = with_rejection_reason(with_quote(messages))
+        slim = judged.withColumn("value", F.expr("nvl2(reason, value, NULL)"))
+        return {"quarantine": for_each_batch(slim, self._split)}
 
     def read(self) -> DataFrame:
         return self.rejected.read()
@@ -91,14 +87,3 @@ class Quarantine(StreamJob):
         self.accepted.append(judged.where("reason IS NULL").select(*QUOTE_FIELDS), batch_id)
         rejected = judged.where("reason IS NOT NULL")
         self.rejected.append(rejected.select("key", "value", "topic", *ARRIVAL, "reason"), batch_id)
-
-
-def _rejection_reason() -> Column:
-    """The first reason that applies; null for an acceptable message."""
-    return (
-        F.when(F.expr("coalesce(octet_length(value), 0) = 0"), "empty")
-        .when(~F.col("well_formed"), "malformed")
-        .when(F.expr("coalesce(symbol, '') = ''"), "no_symbol")
-        .when(F.isnull(valid_time("timestamp")), "bad_time")
-        .when(~is_positive("priceUsd").eqNullSafe(True), "bad_price")
-    )

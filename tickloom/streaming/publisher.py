@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import MINUTE, interval_text
+from tickloom.functions.times import MINUTE, WEEK, interval_text
+from tickloom.operators.copies import drop_nearby_copies
 from tickloom.operators.projection import named
 from tickloom.sources.topic import Topic
 from tickloom.streaming.job import StreamJob, every
 from tickloom.transforms.polls import POLL_FAILED, quote_messages
 
+POLL_MEMORY = WEEK
+
 
 @dataclass(frozen=True)
 class Publisher(StreamJob):
@@ -22,11 +25,12 @@ class Publisher(StreamJob):
     messages, and its failed polls with their statuses.
 
     The state is one id per poll. `forget_after` bounds it by the time since a poll landed, not by
-    the poll's own time, so a late poll is never lost.
+    the poll's own time, so a late poll is never lost. A copy that lands even later than that is
+    published again, unless `forget_after` is None, which keeps every id.
     """
 
     topic: Topic
-    forget_after: timedelta | None = None
+    forget_after: timedelta | None = POLL_MEMORY
 
     default_trigger = every(MINUTE)
 
@@ -45,6 +49,7 @@ class Publisher(StreamJob):
         return self.topic.read(self.spark)
 
     def _first_landings(self, polls: DataFrame) -> DataFrame:
+        polls = drop_nearby_copies(polls, "poll_id")
         if self.forget_after is None:
             return polls.dropDuplicates(["poll_id"])
         return (

@@ -116,7 +116,7 @@ class Deduplicator(TimelyJob):
         batch_time = F.current_timestamp()
         return (
             timely.withColumn("seen_at", batch_time)
-            .groupBy("symbol", "event_time")
+            .groupBy("event_time", "symbol")
             .agg(F.min(F.struct("seen_at", *ARRIVAL, "quote_time", *NUMERIC_FIELDS)).alias("first"))
             .select("symbol", "first.*")
             .where(F.col("seen_at") == batch_time)

@@ -9,6 +9,7 @@ from tickloom.functions.json_text import STRING_MARK, json_object, mark_strings,
 from tickloom.functions.times import time_text
 from tickloom.operators.projection import named
 from tickloom.schemas import NUMERIC_FIELDS
+from tickloom.transforms.quotes import as_messages
 
 POLL_FAILED = "status IS DISTINCT FROM 200"
 
@@ -40,14 +41,12 @@ def listings(polls: DataFrame, members: Sequence[str]) -> DataFrame:
 def quote_messages(polls: DataFrame) -> DataFrame:
     """One message per listing, keyed by the asset's id and stamped with the time of its poll.
 
-    Numbers pass through as text and nulls are written out. `poll_id`, `polled_at` and `position`
-    say where the message came from.
+    Numbers pass through as text. On a folder topic, each poll is a partition of its own, with list
+    positions as offsets.
     """
-    quote = F.struct(
+    quotes = listings(polls, ["id", *NUMERIC_FIELDS]).select(
         *named(symbol="asset.id", timestamp=time_text("polled_at")),
         *[f"asset.{name}" for name in NUMERIC_FIELDS],
+        *named(logged_at="polled_at", partition_no="poll_id", offset_no="bigint(position)"),
     )
-    value = F.to_json(quote, {"ignoreNullFields": "false"}).cast("binary")
-    return listings(polls, ["id", *NUMERIC_FIELDS]).select(
-        *named(key="cast(asset.id AS binary)", value=value), "poll_id", "polled_at", "position"
-    )
+    return as_messages(quotes)

@@ -1,18 +1,45 @@
-"""Reading messages as quotes, and selecting the quotes that analyses can use."""
+"""Quotes as messages and back, and selecting the quotes that analyses can use."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.json_text import printable_text, text_members, utf8_text
 from tickloom.functions.numbers import is_positive, read_double, read_int
-from tickloom.functions.times import SECOND, in_range, valid_time
-from tickloom.operators.projection import with_columns_once, with_json_object
-from tickloom.schemas import DOUBLE_FIELDS, MESSAGE_ID, NUMERIC_FIELDS, PRICE_FIELDS, QUOTE_FIELDS
+from tickloom.functions.times import DAY, SECOND, in_range, valid_time
+from tickloom.operators.projection import named, with_columns_once, with_json_object
+from tickloom.schemas import (
+    ARRIVAL,
+    DOUBLE_FIELDS,
+    MESSAGE_ID,
+    NUMERIC_FIELDS,
+    PRICE_FIELDS,
+    QUOTE_FIELDS,
+)
 
 QUOTE_KEY = ("symbol", "quote_time")
+# The same key for aggregating structs, which Spark does by sorting. Times settle nearly every
+# comparison at once, whereas a busy symbol ties with a third of all rows.
+TIME_FIRST_KEY = ("quote_time", "symbol")
+
+# Up to this many separate spans of dates are handed to the scan one by one.
+_MAX_DATE_SPANS = 32
+
+
+def as_messages(quotes: DataFrame) -> DataFrame:
+    """Quotes that have an arrival as JSON messages keyed by symbol.
+
+    All ten members are written as text and in field order, nulls included.
+    """
+    members = F.struct(*named(**{name: f"string(`{name}`)" for name in QUOTE_FIELDS}))
+    value = F.to_json(members, {"ignoreNullFields": "false"}).cast("binary")
+    return quotes.select(*named(key="binary(symbol)", value=value), *ARRIVAL)
 
 
 def with_members(messages: DataFrame, fields: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
@@ -32,13 +59,17 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
 
 def with_quote(messages: DataFrame, fields: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
     """Like `with_members`, with the numeric fields typed. Unreadable numbers become null."""
-    members = with_members(messages, fields)
-    numbers = {
+    members, numbers = with_members(messages, fields), typed_numbers(fields)
+    return with_columns_once(members, numbers) if numbers else members
+
+
+def typed_numbers(fields: Sequence[str]) -> dict[str, Column]:
+    """The numeric ones among `fields`, each read from the text column of its name."""
+    return {
         name: read_int(name) if name == "rank" else read_double(name)
         for name in fields
         if name in NUMERIC_FIELDS
     }
-    return with_columns_once(members, numbers) if numbers else members
 
 
 def typed_quotes(messages: DataFrame) -> DataFrame:
@@ -81,6 +112,19 @@ def quotes_between(quotes: DataFrame, start: datetime, stop: datetime) -> DataFr
     return timed_quotes(nearby).where(in_range("quote_time", start, stop))
 
 
+def quotes_on(quotes: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The timed quotes of the given dates, which may lie years apart.
+
+    Like `quotes_between`, this filters the text by ranges first, so that the scan can skip files.
+    """
+    spans = [
+        F.col("timestamp").between(first.isoformat(), f"{last.isoformat()}T24")
+        for first, last in _date_spans(dates)
+    ]
+    nearby = quotes.where(reduce(or_, spans, F.lit(False)))
+    return timed_quotes(nearby).where(F.to_date("quote_time").isin(list(dates)))
+
+
 def preferred_version() -> Column:
     """The aggregate that picks one of several conflicting versions of a quote, as a struct.
 
@@ -88,3 +132,13 @@ def preferred_version() -> Column:
     depend on row order and all fields come from the same row.
     """
     return F.max(F.struct(*DOUBLE_FIELDS, "rank"))
+
+
+def _date_spans(dates: Collection[date]) -> list[tuple[date, date]]:
+    """The first and last date of a few spans that cover `dates`, split at their widest gaps."""
+    ordered = sorted(dates)
+    gaps = [(before, after) for before, after in pairwise(ordered) if after - before > DAY]
+    widest = sorted(nlargest(_MAX_DATE_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts = ordered[:1] + [after for _, after in widest]
+    lasts = [before for before, _ in widest] + ordered[-1:]
+    return list(zip(firsts, lasts))

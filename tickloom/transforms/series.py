@@ -1,34 +1,35 @@
 """Running an analysis along every asset's quotes, however unevenly they are spread over assets."""
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.ordering import Ordering
-from tickloom.operators.skew import busy_keys, slice_width
+from tickloom.functions.times import valid_time
+from tickloom.operators.ordering import Ordering, TimeSlices
+from tickloom.operators.skew import busy_keys, time_slices
 from tickloom.transforms.quotes import timed_quotes
 
-SliceWidth = timedelta | None
-Analysis = Callable[[DataFrame, SliceWidth], DataFrame]
+Slices = TimeSlices | None
+Analysis = Callable[[DataFrame, Slices], DataFrame]
 
 
 def per_asset(quotes: DataFrame, analyse: Analysis) -> DataFrame:
-    """The rows of `analyse(timed, width)`, which must treat every asset on its own.
+    """The rows of `analyse(timed, slices)`, which must treat every asset on its own.
 
     The assets are counted first. Ordinary ones are known to fit a task, so they are shuffled once,
-    by symbol, and analysed without a width. The few busy ones are passed on unshuffled and with a
-    slice width, to be pre-aggregated and then spread over all tasks.
+    by symbol, and analysed without slices. The few busy ones are passed on unshuffled and with time
+    slices, to be pre-aggregated and then spread over all tasks.
     """
     timed, busy = timed_quotes(quotes), busy_keys(quotes, "symbol")
     is_busy = F.col("symbol").isin(busy)
     ordinary = analyse(timed.where(~is_busy).repartition("symbol"), None)
     if not busy:
         return ordinary
-    return ordinary.unionByName(analyse(timed.where(is_busy), slice_width(quotes.sparkSession)))
+    slices = time_slices(quotes, valid_time("timestamp"), identity=["timestamp"])
+    return ordinary.unionByName(analyse(timed.where(is_busy), slices))
 
 
-def by_quote_time(width: SliceWidth) -> Ordering:
+def by_quote_time(slices: Slices) -> Ordering:
     """Each symbol's quotes in time order."""
-    return Ordering.by_time(["symbol"], "quote_time", width)
+    return Ordering.by_time(["symbol"], "quote_time", slices)
