@@ -139,6 +139,12 @@ def test_query_matches_its_sql_when_some_assets_are_sliced(spark, awkward_dir, s
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["change_24h_check", "price_swings", *SLICING_BUSY_PERIODS])
+def test_query_matches_its_sql_when_bursts_are_cut(spark, awkward_dir, slice_assets, name):
+    slice_assets("1w", busy_rows=16)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -240,6 +240,19 @@ def test_a_late_message_joins_two_sessions_across_midnight(spark, home, feed):
     assert_rows(joined, [("a", at(-5), at(5), 3)])
 
 
+def test_late_quotes_reach_a_session_that_ends_days_later_and_spare_the_rest(spark, home, feed):
+    job, other_date = FeedSessions(spark, home), Path(home, "feed-sessions/on_date=2025-01-11")
+    times = [at(days=-30), *(at(minute) for minute in range(0, 4000, 5))]
+    job.catch_up(feed.after([message(no, quote("a", time)) for no, time in enumerate(times)]))
+    files, stuck = sorted(other_date.iterdir()), datetime(1970, 1, 1)
+    late = [message(900, quote("a", at(1))), message(901, quote("a", stuck))]
+    assert_rows(
+        job.catch_up(feed.after(late)),
+        [("a", stuck, stuck, 1), ("a", times[0], times[0], 1), ("a", at(0), at(3995), 801)],
+    )
+    assert sorted(other_date.iterdir()) == files
+
+
 def test_the_deduplicator_sets_untimely_messages_aside_and_forgets_old_quotes(spark, home, feed):
     job = Deduplicator(spark, home)
     rows = [message(no, quote("a", at(days=no)), at(days=no)) for no in range(3)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.rows import at, frame
 from tickloom.sinks.tables import BatchTable, PartitionedTable, Partitioning, overwrite
-from tickloom.storage import scratch_folder
+from tickloom.storage import scratch_folder, shared_folder
 
 SCHEMA = "time timestamp_ntz, n bigint"
 MONDAY, TUESDAY = at(), at(days=1)
@@ -87,6 +87,12 @@ def test_a_folder_with_foreign_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_the_output_of_a_stream_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="a stream appends"):
+        overwrite(frame(spark, [], SCHEMA), str(tmp_path))
+
+
 def cluster_session(settings: dict):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
@@ -94,7 +100,11 @@ def cluster_session(settings: dict):
 
 def test_scratch_space_on_a_cluster_must_be_the_shared_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_folder(session, "job").startswith("hdfs:///shared/job-")
-    assert scratch_folder(session, "job") != scratch_folder(session, "job")
+    assert shared_folder(session) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "job")
+
+
+def test_every_scratch_folder_is_a_new_one_in_the_shared_folder(spark):
+    assert scratch_folder(spark, "job").startswith(f"{shared_folder(spark)}/")
+    assert scratch_folder(spark, "job") != scratch_folder(spark, "job")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite_or_null, is_finite
+from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import (
     EPOCH,
     MICROSECOND,
@@ -108,20 +108,11 @@ def zero_fill_bias(points: DataFrame) -> DataFrame:
     A point stores zero where its quote had no number, which drags a chart's averages down. Fields
     that are always zero, such as the limit of an unlimited supply, mislead nobody and are left out.
     """
-    summaries = []
-    for name in NUMERIC_FIELDS:
-        value = finite_or_null(f"double({name})")
-        figures = named(
-            field_name=F.lit(name),
-            points=F.count(value),
-            zeros=F.count_if(value == 0),
-            mean_value=F.avg(value),
-        )
-        summaries.append(F.struct(*figures))
     return (
-        points.groupBy(*SERIES_KEY)
-        .agg(F.array(*summaries).alias("fields"))
-        .selectExpr(*SERIES_KEY, "inline(fields)")
+        points.unpivot(list(SERIES_KEY), list(NUMERIC_FIELDS), "field_name", "value")
+        .where(is_finite("value"))
+        .groupBy(*SERIES_KEY, "field_name")
+        .agg(*named(points="count(*)", zeros="count_if(value = 0)", mean_value="avg(value)"))
         .where("zeros BETWEEN 1 AND points - 1")
         .selectExpr("*", "mean_value * points / (points - zeros) AS mean_without_zeros")
     )

@@ -10,26 +10,19 @@ from tickloom.operators.projection import named, with_json_object
 from tickloom.schemas import QUOTE_FIELDS
 
 _VERDICTS = ("absent", "nulls", "unreadable", "non_finite", "good")
-_ABSENT, _NULL, _UNREADABLE, _NON_FINITE, _GOOD = range(len(_VERDICTS))
 
 
 def field_quality(messages: DataFrame) -> DataFrame:
-    """Per day and field, how many values are absent, null, unreadable, not finite or good.
-
-    Messages are counted by their combination of verdicts, and only those few combinations are
-    turned into one row per field.
-    """
-    members = _with_member_lists(messages, utf8_text("value"))
-    places = {f"{name}_at": F.array_position("names", name).cast("int") for name in QUOTE_FIELDS}
-    texts = {name: F.expr(f"get(texts, {name}_at - 1)") for name in QUOTE_FIELDS}
-    verdicts = {name: _verdict(name) for name in QUOTE_FIELDS}
-    totals = {name: f"sum(if(verdict = {no}, messages, 0))" for no, name in enumerate(_VERDICTS)}
+    """Per day and field, how many values are absent, null, unreadable, not finite or good."""
+    totals = {name: f"sum(if(verdict = '{name}', messages, 0))" for name in _VERDICTS}
     return (
-        members.withColumns(places)
-        .withColumns(texts)
-        .groupBy(*named(day="cast(logged_at AS date)", **verdicts))
+        _with_member_lists(messages, utf8_text("value"))
+        .withColumn("day", F.to_date("logged_at"))
+        .withColumn("field_name", F.explode(F.lit(list(QUOTE_FIELDS))))
+        .withColumn("place", F.expr("int(array_position(names, field_name))"))
+        .withColumn("text", F.expr("get(texts, place - 1)"))
+        .groupBy("day", "field_name", _verdict().alias("verdict"))
         .agg(*named(messages="count(*)"))
-        .unpivot(["day", "messages"], list(QUOTE_FIELDS), "field_name", "verdict")
         .groupBy("day", "field_name")
         .agg(*named(**totals))
     )
@@ -67,15 +60,15 @@ def _with_member_lists(messages: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _verdict(name: str) -> Column:
-    if name == "symbol":
-        readable = F.expr(f"if(symbol = '', NULL, {_GOOD})")
-    elif name == "timestamp":
-        readable = F.when(F.isnotnull(valid_time(name)), _GOOD)
-    elif name == "rank":
-        readable = F.when(F.isnotnull(read_int(name)), _GOOD)
-    else:
-        finite = F.abs(read_double(name)) < float("inf")
-        readable = finite.cast("int") + _NON_FINITE
-    missing = F.expr(f"CASE WHEN {name}_at = 0 THEN {_ABSENT} WHEN {name} IS NULL THEN {_NULL} END")
-    return F.coalesce(missing, readable, F.lit(_UNREADABLE))
+def _verdict() -> Column:
+    """The verdict on the `text` of the field `field_name`, which is absent if its `place` is 0."""
+    field = F.col("field_name")
+    is_finite = F.abs(read_double("text")) < float("inf")
+    readable = (
+        F.when(field == "symbol", F.when(F.col("text") != "", "good"))
+        .when(field == "timestamp", F.when(F.isnotnull(valid_time("text")), "good"))
+        .when(field == "rank", F.when(F.isnotnull(read_int("text")), "good"))
+        .otherwise(F.get(F.lit(["non_finite", "good"]), is_finite.cast("int")))
+    )
+    missing = F.when(F.col("place") == 0, "absent").when(F.isnull("text"), "nulls")
+    return F.coalesce(missing, readable, F.lit("unreadable"))

@@ -35,7 +35,7 @@ def view_last_values(views: DataFrame, panels: DataFrame, points: DataFrame) ->
     # A point has no panel, so it sorts before the views that can just see it.
     ordering = Ordering.by_time(SERIES_KEY, "seen_until", _slices(views, points), ties=["panel_id"])
     answers = (
-        with_running(events, ordering, newest=Running.max("point"))
+        with_running(events, ordering, "panel_id IS NOT NULL", newest=Running.max("point"))
         .select("panel_id", "seen_until", "field_name", "lookback", "newest.*")
         .withColumn("age_micros", micros_between("point_time", "seen_until") + 1)
         .where("age_micros <= lookback")

@@ -14,8 +14,8 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.deployment import BatchJobs, DeployedTables, Streams
+from tickloom.functions.times import DAY
 from tickloom.plans.catalog import QUERIES
-from tickloom.plans.defaults import SNAPSHOT_TIME
 from tickloom.settings import SettingError, Settings
 from tickloom.sources.tables import TABLE_SCHEMAS, Tables, read_table
 from tickloom.streaming.job import UNTIL_CAUGHT_UP, every, supervise
@@ -80,7 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
         for name, default in _options(function).items():
             flag, kind, hint = f"--{name.replace('_', '-')}", type(default), f"default: {default}"
             if isinstance(default, datetime):
-                kind, hint = _utc_time, f"{hint} for a folder; follows the clock for a deployment"
+                live_default = "the present" if name == "now" else "a day ago"
+                kind, hint = _utc_time, f"{hint} for a folder, {live_default} for the deployment"
             choice.add_argument(flag, type=kind, help=hint)
 
     sql = commands.add_parser("sql", help="answer a SQL statement")
@@ -102,8 +103,7 @@ def _named_query(spark: SparkSession, tables: Tables, arguments: argparse.Namesp
         if (given := getattr(arguments, name)) is not None:
             options[name] = given
         elif isinstance(default, datetime) and not arguments.data_dir:
-            # Default times are set for tables that end at the snapshot. A deployment's end now.
-            options[name] = _present() - (SNAPSHOT_TIME - min(default, SNAPSHOT_TIME))
+            options[name] = _present() if name == "now" else _present() - DAY
     return arguments.function(spark, tables, **options)
 
 

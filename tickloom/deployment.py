@@ -36,7 +36,7 @@ from tickloom.streaming.monitoring import BatchLedger, DebugView, Quarantine
 from tickloom.streaming.publisher import Publisher
 from tickloom.streaming.replay import ArchiveReplay
 from tickloom.streaming.speed_layer import SpeedLayer
-from tickloom.streaming.timely import Deduplicator, HourlyBars
+from tickloom.streaming.timely import Deduplicator, HourlyBars, TimelyJob
 
 Queries = list[StreamingQuery]
 
@@ -134,6 +134,10 @@ class Streams(_Deployment):
         """Print the schema and the members of every message."""
         return self._consume(self._job(DebugView, console=True))
 
+    def console_typed(self) -> Queries:
+        """Print the schema and the typed quote of every message."""
+        return self._consume(self._job(DebugView, console=True, typed=True))
+
     def batch_ledger(self) -> Queries:
         """Record what each batch consumed."""
         return self._consume(self._job(BatchLedger))
@@ -144,11 +148,11 @@ class Streams(_Deployment):
 
     def deduplicator(self) -> Queries:
         """Keep the first timely arrival of every quote."""
-        return self._consume(self._job(Deduplicator))
+        return self._consume_timely(Deduplicator)
 
     def hourly_bars(self) -> Queries:
         """Maintain hourly price bars."""
-        return self._consume(self._job(HourlyBars))
+        return self._consume_timely(HourlyBars)
 
     def sliding_stats(self) -> Queries:
         """Maintain last-hour price statistics."""
@@ -176,6 +180,9 @@ class Streams(_Deployment):
         reports = stream_files(self.spark, self.settings.reports_path, REPORT_SCHEMA)
         return self._consume(self._job(DeliveryMatch), reports)
 
+    def _consume_timely(self, kind: type[TimelyJob]) -> Queries:
+        return self._consume(self._job(kind, self.settings.lateness, self.settings.reader_skew))
+
     def _consume(self, job: StreamJob, *others: DataFrame) -> Queries:
         return job.start(self.settings.topic.stream(self.spark), *others, trigger=self.trigger)
 

@@ -43,6 +43,7 @@ def is_positive(number: str) -> Column:
 
 
 def finite_or_null(number: str) -> Column:
+    """The number with NaN and infinities as null, so that aggregates skip them."""
     return F.when(is_finite(number), F.expr(number))
 
 

@@ -6,7 +6,10 @@ into a daylight-saving gap.
 """
 
 import re
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +54,19 @@ def parse_lookback(text: str) -> timedelta:
     return parse_duration(text[1:])
 
 
+def date_spans(dates: Collection[date], most: int = 32) -> list[tuple[date, date]]:
+    """The first and last date of a few spans that cover all `dates`, split at their widest gaps.
+
+    One stray date would stretch a single range over years, and a scan could then skip nothing.
+    """
+    ordered = sorted(dates)
+    gaps = [(before, after) for before, after in pairwise(ordered) if after - before > DAY]
+    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts = ordered[:1] + [after for _, after in widest]
+    lasts = [before for before, _ in widest] + ordered[-1:]
+    return list(zip(firsts, lasts))
+
+
 def duration_micros(text: str, prefix: str = "") -> Column:
     """The length of `prefix` followed by a duration, in microseconds; null for other text."""
     amount = f"try_cast(regexp_extract({text}, r'^{prefix}{_DURATION}\\z', 1) AS bigint)"
@@ -82,14 +98,17 @@ def in_range(time: str, start: datetime, stop: datetime) -> Column:
 
 
 def micros_between(earlier: str, later: str) -> Column:
+    """The microseconds from `earlier` to `later`; negative if they are the other way."""
     return F.expr(_elapsed(earlier, later))
 
 
 def epoch_micros(time: str) -> Column:
+    """A time as microseconds since 1970."""
     return F.expr(_elapsed(_EPOCH_SQL, time))
 
 
 def from_epoch_micros(count: str) -> Column:
+    """The time that lies `count` microseconds after 1970."""
     return F.expr(f"{_EPOCH_SQL} + ({count}) * {_ONE_MICRO}")
 
 
@@ -99,6 +118,7 @@ def to_instant(time: str) -> Column:
 
 
 def from_instant(instant: str) -> Column:
+    """A zoned `timestamp` as the time that a UTC clock shows then."""
     return from_epoch_micros(f"unix_micros({instant})")
 
 

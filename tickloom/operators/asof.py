@@ -52,9 +52,13 @@ def asof_join(
 
 
 def _openers(entries: DataFrame, ordering: Ordering, last_fresh_slice: Column) -> DataFrame:
-    """Each slice's last entry, copied to the later slices that begin while it is current."""
+    """Each slice's last entry, copied to the later slices that begin while it is current.
+
+    A surplus copy is hidden by the entries after it, so successors are only sought within a day.
+    """
     (time,) = ordering.order
-    next_filled_slice = F.lead(SLICE).over(ordering.across_slices())
+    same_day = Window.partitionBy(*ordering.keys, F.to_date(time)).orderBy(SLICE)
+    next_filled_slice = F.lead(SLICE).over(same_day)
     return (
         entries.groupBy(*ordering.slice_keys)
         .agg(*named(last=f"max(struct({time}, entry))"))

@@ -51,16 +51,21 @@ class Running:
         return self.aggregate(total).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def with_running(rows: DataFrame, ordering: Ordering, **figures: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, ordering: Ordering, wanted: str = "true", /, **figures: Running
+) -> DataFrame:
     """Add the slice number and one new column per running figure; null where a span has no value.
 
     Every slice is aggregated to one row, these rows are accumulated per key, and each slice then
     continues from the figure that the other slices carry in.
+
+    All rows count, but only those that meet the condition `wanted` are returned. Slices without
+    such a row need not be sorted.
     """
     sliced = ordering.sliced(rows)
     local = {name: figure.within_slice(ordering) for name, figure in figures.items()}
     if ordering.is_whole:
-        return sliced.withColumns(local)
+        return sliced.withColumns(local).where(wanted)
 
     totals, carried, combined = [], {}, {}
     for name, figure in figures.items():
@@ -68,6 +73,11 @@ def with_running(rows: DataFrame, ordering: Ordering, **figures: Running) -> Dat
         totals.append(figure.aggregate(figure.value).alias(carry))
         carried[carry] = figure.of_other_slices(carry, ordering)
         combined[name] = figure.combine(F.col(carry), F.col(name))
-    summaries = sliced.groupBy(*ordering.slice_keys).agg(*totals).withColumns(carried)
+    summaries = (
+        sliced.groupBy(*ordering.slice_keys)
+        .agg(*totals, F.bool_or(F.expr(wanted)).alias("is_wanted"))
+        .withColumns(carried)
+        .where("is_wanted")
+    )
     joined = sliced.join(summaries, ordering.slice_keys)
-    return joined.withColumns(local).withColumns(combined).drop(*carried)
+    return joined.withColumns(local).where(wanted).withColumns(combined).drop("is_wanted", *carried)

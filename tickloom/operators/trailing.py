@@ -61,17 +61,14 @@ def trailing_stats(
         slice_no += slices.number(F.expr(f"moment - {width}"))
     ordering = Ordering([*keys, "block_no"], ["moment", "kind"], slice_no)
     count = "head_count + coalesce(tail_count, 0)"
-    return (
-        with_running(events, ordering, **figures)
-        .where(f"kind = {_VALUE if probes is None else _PROBE}")
-        .select(
-            *keys,
-            *named(
-                **{time: from_epoch_micros("moment"), value: "amount"},
-                values=count,
-                mean=f"try_divide(coalesce(head_sum, 0) + coalesce(tail_sum, 0), {count})",
-                low="least(head_low, tail_low)",
-                high="greatest(head_high, tail_high)",
-            ),
-        )
+    is_asked = f"kind = {_VALUE if probes is None else _PROBE}"
+    return with_running(events, ordering, is_asked, **figures).select(
+        *keys,
+        *named(
+            **{time: from_epoch_micros("moment"), value: "amount"},
+            values=count,
+            mean=f"try_divide(coalesce(head_sum, 0) + coalesce(tail_sum, 0), {count})",
+            low="least(head_low, tail_low)",
+            high="greatest(head_high, tail_high)",
+        ),
     )

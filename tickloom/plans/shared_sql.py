@@ -20,12 +20,14 @@ def in_last_week(time: str) -> str:
 
 
 def as_time(text: str) -> str:
+    """The time that valid text names, or null."""
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
     valid = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
     return f"CASE WHEN {valid} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def as_number(name: str, text: str) -> str:
+    """Number text read by the rules of the field `name`, or null."""
     trimmed = rf"lower(regexp_replace({text}, '^[\t-\r ]+|[\t-\r ]+$', '', 'g'))"
     if name == "rank":
         return rf"""CASE WHEN regexp_full_match({trimmed}, '[+-]?\.\d*') THEN 0
@@ -38,6 +40,7 @@ def as_number(name: str, text: str) -> str:
 
 
 def as_object(text: str) -> str:
+    """The text if it is one well-formed JSON object, or null."""
     return f"CASE WHEN json_valid({text}) THEN if(json_type({text}) = 'OBJECT', {text}, NULL) END"
 
 

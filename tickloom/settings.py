@@ -17,6 +17,7 @@ from tickloom.sinks.point_sender import DEFAULT_GROUP_SIZE, HttpWriteApi, PointS
 from tickloom.sources.polls import PollRecords, PollSnapshots, PollSource
 from tickloom.sources.topic import FolderTopic, KafkaTopic, Topic
 from tickloom.streaming.publisher import POLL_MEMORY
+from tickloom.streaming.timely import LATENESS, READER_SKEW
 
 PREFIX = "TICKLOOM_"
 
@@ -34,6 +35,7 @@ class ObjectStore:
     secret_key: str = field(repr=False)
 
     def spark_settings(self) -> dict[str, str]:
+        """What a new session needs in order to open `s3a://` paths in this store."""
         options = {
             "endpoint": self.endpoint,
             "access.key": self.access_key,
@@ -56,6 +58,8 @@ class Settings:
     topic: Topic
     polls: PollSource
     forget_polls_after: timedelta
+    lateness: timedelta
+    reader_skew: timedelta
     reports_path: str
     lines_path: str
     measurement: str
@@ -67,6 +71,7 @@ class Settings:
 
     @classmethod
     def from_env(cls, environment: Mapping[str, str]) -> "Settings":
+        """Read all settings, raising a `SettingError` that names the first bad variable."""
         env = _Environment(environment)
         bucket = env.get("S3_BUCKET")
         home = env.get("HOME", f"s3a://{bucket}") if bucket else env.require("HOME")
@@ -78,6 +83,8 @@ class Settings:
             topic=_topic(env, home),
             polls=_polls(env, home),
             forget_polls_after=env.get("FORGET_POLLS_AFTER", POLL_MEMORY, parse_duration),
+            lateness=env.get("LATENESS", LATENESS, parse_duration),
+            reader_skew=env.get("READER_SKEW", READER_SKEW, parse_duration),
             reports_path=env.get("REPORTS_PATH", f"{home}/delivery-reports"),
             lines_path=env.get("LINES_PATH", f"{home}/line-protocol"),
             measurement=env.get("MEASUREMENT", MEASUREMENT),

@@ -47,6 +47,7 @@ class PointSender:
     group_size: int = DEFAULT_GROUP_SIZE
 
     def send(self, points: DataFrame) -> None:
+        """Send every point whose time the protocol can express, from the task that holds it."""
         transport, group_size = self.transport, self.group_size
 
         def send_partition(rows: Iterator[Row]) -> None:

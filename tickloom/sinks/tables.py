@@ -16,8 +16,13 @@ from tickloom.storage import Location, cached
 
 
 def overwrite(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
-    """Replace a table's content, refusing a folder that holds anything but Spark's output."""
+    """Replace a derived table's content.
+
+    A folder with foreign files, or one that a stream appends to such as the archive, is refused.
+    """
     for name in Location(rows.sparkSession, path).children():
+        if name == "_spark_metadata":
+            raise ValueError(f"will not overwrite {path}: a stream appends to it")
         if not (name.startswith(("part-", "_", ".")) or "=" in name):
             raise ValueError(f"will not overwrite {path}: it holds {name!r} and is not a table")
     rows.write.save(path, format=file_format, mode="overwrite", **options)
@@ -38,10 +43,12 @@ class BatchTable:
     schema: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows in place of whatever an earlier attempt at it left."""
         mark_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         overwrite(rows, self._folder(batch_id), **mark_success)
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch has been stored in full."""
         return Location(self.spark, f"{self._folder(batch_id)}/_SUCCESS").exists()
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
@@ -104,8 +111,7 @@ class PartitionedTable:
 
     def read_partitions(self, partitions: list) -> DataFrame:
         """The stored rows of `partitions`, without even listing the files of the others."""
-        folders = self._folders(partitions) & set(Location(self.spark, self.path).children())
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        paths = [f"{self.path}/{folder}" for folder in sorted(self._stored_folders(partitions))]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.no_rows()
 
     def partitions_of(self, rows: DataFrame) -> list:
@@ -159,13 +165,17 @@ class PartitionedTable:
 
         `rows` may be derived from this table, as read after `recover` or `has_batch`.
         """
-        name, staged = self.partitioning.name, self._rewrite_path("rows")
-        overwrite(self._arranged(rows), staged, partitionBy=name)
+        at_risk = self._stored_folders(partitions)
+        if not at_risk and batch_id is None:
+            self.replace_partitions(rows)
+            return
+        staged = self._rewrite_path("rows")
+        overwrite(self._arranged(rows), staged, partitionBy=self.partitioning.name)
         filled = Location(self.spark, staged).children()
         intent = {
             "id": uuid.uuid4().hex,
             "batch_id": self._intent().get("batch_id") if batch_id is None else batch_id,
-            "emptied": sorted(self._folders(partitions) - set(filled)),
+            "emptied": sorted(at_risk - set(filled)),
         }
         self._note("intent").write_text(json.dumps(intent))
         self.recover()
@@ -191,8 +201,9 @@ class PartitionedTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self.partitioning.name} {self.partitioning.data_type}"
 
-    def _folders(self, partitions: list) -> set[str]:
-        return {f"{self.partitioning.name}={value}" for value in partitions}
+    def _stored_folders(self, partitions: list) -> set[str]:
+        folders = {f"{self.partitioning.name}={value}" for value in partitions}
+        return folders.intersection(Location(self.spark, self.path).children())
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """`rows` with their partition, spread so that files are large and tasks even.

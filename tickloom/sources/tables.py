@@ -85,18 +85,22 @@ Tables = str | PathLike | TableSource
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """One of the tables as it stands."""
     return _source(tables).read(spark, name)
 
 
 def stream_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """One of the tables as a stream, from its beginning."""
     return _source(tables).stream(spark, name)
 
 
 def read_points(spark: SparkSession, tables: Tables, start: datetime, stop: datetime) -> DataFrame:
+    """The points of a time range, for which a point store opens only those dates."""
     return _source(tables).read_points(spark, start, stop)
 
 
 def archive_path(spark: SparkSession, tables: Tables) -> str:
+    """The file or folder that holds the archive."""
     return _source(tables).archive_path(spark)
 
 

@@ -10,25 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path below the shared folder that the cluster names in `spark.checkpoint.dir`."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in `spark.checkpoint.dir`.
+
+    Only a local session that names none gets a temporary folder instead.
+    """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into shared scratch space, where they outlive any executor.
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path below the shared folder, for data that lasts as long as the application."""
+    root = shared_folder(spark)
+    return f"{root}/{Location(spark, root).make_temporary_child()}/{label}"
 
-    The folder is new and this call's own, and is removed when the application ends.
-    """
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into shared scratch space, where they outlive any executor."""
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    Location(rows.sparkSession, path)._remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,7 +53,8 @@ class Location:
     """A file or folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -89,8 +95,16 @@ class Location:
         finally:
             stream.close()
 
-    def _remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
+    def make_temporary_child(self) -> str:
+        """Make a folder with a random name in this one, and return that name.
+
+        That new folder, and nothing else, is removed when the application ends.
+        """
+        name = f"tickloom-{uuid.uuid4().hex}"
+        child = self._hadoop_path(self._path, name)
+        self._fs.mkdirs(child)
+        self._fs.deleteOnExit(child)
+        return name
 
     def _qualified(self) -> str:
         return self._fs.makeQualified(self._path).toString().rstrip("/") + "/"

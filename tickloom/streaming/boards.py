@@ -5,18 +5,27 @@ each batch and merge it into the stored table, which is all the state there is.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import HOUR, MINUTE, interval_text, period_no, period_start
+from tickloom.functions.times import (
+    HOUR,
+    MINUTE,
+    date_spans,
+    interval_text,
+    period_no,
+    period_start,
+    time_literal,
+)
 from tickloom.operators.projection import named
 from tickloom.operators.runs import with_session_no
 from tickloom.schemas import ARRIVAL, ARRIVAL_SCHEMA, NUMERIC_FIELDS, NUMERIC_SCHEMA, TIME_FIELDS
 from tickloom.sinks.tables import PartitionedTable, Partitioning
-from tickloom.storage import cached
 from tickloom.streaming.job import StreamJob, for_each_batch
 from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, timed_quotes, with_quote
 
@@ -95,8 +104,8 @@ class SlidingStats(StreamJob):
 class FeedSessions(StreamJob):
     """The periods in which an asset's quotes were never more than `gap` apart.
 
-    Sessions are stored by the date of their end, so a batch reads only those that end late enough
-    to be reached by its earliest quote, and rewrites only the dates on which something changes.
+    Sessions are stored by the date of their end. A batch rewrites only the dates of its quotes and
+    those on which the sessions around them end, even if one quote lies years back.
     """
 
     gap: timedelta = 5 * MINUTE
@@ -120,40 +129,38 @@ class FeedSessions(StreamJob):
         table = self.table
         if table.has_batch(batch_id):
             return
-        (first_date,) = quotes.agg(F.to_date(F.min("quote_time") - F.lit(self.gap))).first()
-        reachable = table.read(table.partition >= first_date)
-        with cached(self._joined(reachable, quotes)) as sessions:
-            dates = table.partitions_of(
-                sessions.where("changed").selectExpr("explode(end_dates) AS session_end")
-            )
-            rows = sessions.where(F.to_date("session_end").isin(dates)).drop("changed", "end_dates")
-            table.rewrite(dates, rows, batch_id)
-
-    def _joined(self, stored: DataFrame, quotes: DataFrame) -> DataFrame:
-        """All sessions with the quotes worked in, and the end dates of what each was made from.
-
-        Quotes within one period of `gap` always share a session, so they enter as one piece.
-        """
-        pieces = quotes.groupBy("symbol", period_no("quote_time", self.gap).alias("period_no")).agg(
-            *named(
-                session_start="min(quote_time)", session_end="max(quote_time)", messages="count(*)"
-            )
+        pieces = self._pieces(quotes)
+        quote_dates = table.partitions_of(quotes.selectExpr("quote_time AS session_end"))
+        dates = list({*quote_dates, *table.partitions_of(self._sessions_near(quote_dates))})
+        table.rewrite(dates, self._joined(table.read_partitions(dates), pieces), batch_id)
+
+    def _pieces(self, quotes: DataFrame) -> DataFrame:
+        """Quotes within one period of `gap` always share a session, so they enter as one piece."""
+        extent = named(
+            session_start="min(quote_time)", session_end="max(quote_time)", messages="count(*)"
         )
-        together = stored.unionByName(pieces, allowMissingColumns=True)
-        return (
-            with_session_no(together, ["symbol"], "session_start", "session_end", self.gap)
-            .groupBy("symbol", "session_no")
-            .agg(
-                *named(
-                    session_start="min(session_start)",
-                    session_end="max(session_end)",
-                    messages="sum(messages)",
-                    changed="count(period_no) > 0",
-                    end_dates="collect_set(cast(session_end AS date))",
-                )
-            )
-            .drop("session_no")
+        period = period_no("quote_time", self.gap).alias("period_no")
+        return quotes.groupBy("symbol", period).agg(*extent).drop("period_no")
+
+    def _sessions_near(self, dates: list[date]) -> DataFrame:
+        """The stored sessions that a quote on one of `dates` might extend."""
+        gap, overlaps = F.lit(self.gap), []
+        for first, last in date_spans(dates):
+            earliest = time_literal(datetime.combine(first, time.min)) - gap
+            latest = time_literal(datetime.combine(last, time.max)) + gap
+            overlaps.append((F.col("session_end") >= earliest) & (F.col("session_start") <= latest))
+        return self.table.read().where(reduce(or_, overlaps))
+
+    def _joined(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The sessions that stored ones and new pieces form together."""
+        extent = named(
+            session_start="min(session_start)",
+            session_end="max(session_end)",
+            messages="sum(messages)",
         )
+        together = stored.unionByName(pieces)
+        numbered = with_session_no(together, ["symbol"], "session_start", "session_end", self.gap)
+        return numbered.groupBy("symbol", "session_no").agg(*extent).drop("session_no")
 
 
 def _add_up(stats: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ Trigger = Mapping[str, str | bool]
 
 
 def every(interval: timedelta) -> Trigger:
+    """The trigger that starts a batch once per `interval`."""
     return {"processingTime": interval_text(interval)}
 
 
@@ -51,6 +52,7 @@ class StreamJob(ABC):
         """The job's main output as stored so far."""
 
     def start(self, *streams: DataFrame, trigger: Trigger | None = None) -> list[StreamingQuery]:
+        """Start all outputs, each resuming from its checkpoint. Pass the result to `supervise`."""
         root = self.checkpoints or self.folder("checkpoints")
         return [
             writer.queryName(f"{name} at {self.home}")

@@ -10,21 +10,27 @@ from tickloom.operators.projection import named
 from tickloom.schemas import ARRIVAL, MESSAGE_SCHEMA, QUOTE_FIELDS, QUOTE_SCHEMA
 from tickloom.sinks.tables import BatchTable
 from tickloom.streaming.job import StreamJob, for_each_batch
-from tickloom.transforms.quotes import decoded_messages, with_members, with_quote
+from tickloom.transforms.quotes import decoded_messages, typed_quotes, with_members, with_quote
 from tickloom.transforms.rejects import with_rejection_reason
 
 
 @dataclass(frozen=True)
 class DebugView(StreamJob):
-    """Stores each message's key and members as text or, with `console`, prints them instead."""
+    """Stores each message's key and members as text.
+
+    With `console` it prints their schema and rows instead or, if `typed`, those of the quotes.
+    """
 
     console: bool = False
+    typed: bool = False
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         decoded = decoded_messages(messages)
         if self.console:
-            decoded.printSchema()
-            return {"console": decoded.writeStream.format("console").option("truncate", False)}
+            name = "console-typed" if self.typed else "console"
+            shown = typed_quotes(messages) if self.typed else decoded
+            shown.printSchema()
+            return {name: shown.writeStream.format("console").option("truncate", False)}
         writer = decoded.writeStream.format("parquet").option("path", self.folder("decoded"))
         return {"decoded": writer}
 

@@ -39,16 +39,21 @@ from tickloom.sinks.tables import BatchTable, PartitionedTable, Partitioning
 from tickloom.streaming.job import StreamJob, for_each_batch
 from tickloom.transforms.quotes import QUOTE_KEY, priced_quotes, timed_quotes, with_quote
 
+LATENESS = 10 * MINUTE
+READER_SKEW = HOUR
+
 
 @dataclass(frozen=True)
 class TimelyJob(StreamJob):
-    """In arrival order, timely quotes are at most twice the lateness out of order. The watermark
+    """A stateful aggregation of the timely quotes, beside a stream that stores the untimely ones.
+
+    In arrival order, timely quotes are at most twice the lateness out of order. The watermark
     trails by that plus `reader_skew`, which is how far the reading of one partition may lag behind
     that of another.
     """
 
-    lateness: timedelta = 10 * MINUTE
-    reader_skew: timedelta = HOUR
+    lateness: timedelta = LATENESS
+    reader_skew: timedelta = READER_SKEW
 
     name: ClassVar[str]
     fields: ClassVar[Sequence[str]]
@@ -79,6 +84,7 @@ class TimelyJob(StreamJob):
         }
 
     def read_untimely(self) -> DataFrame:
+        """The messages that were set aside, as they came."""
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._untimely_path)
 
     def _usable(self, messages: DataFrame, fields: Sequence[str]) -> DataFrame:

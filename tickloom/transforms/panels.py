@@ -22,6 +22,7 @@ def with_durations(panels: DataFrame) -> DataFrame:
 
 
 def has_known_field() -> Column:
+    """Whether a panel names one of the numeric fields, in its exact spelling."""
     return F.col("field_name").isin(*NUMERIC_FIELDS)
 
 

@@ -3,8 +3,6 @@
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from functools import reduce
-from heapq import nlargest
-from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.json_text import printable_text, text_members, utf8_text
 from tickloom.functions.numbers import is_positive, read_double, read_int
-from tickloom.functions.times import DAY, SECOND, in_range, valid_time
+from tickloom.functions.times import SECOND, date_spans, in_range, valid_time
 from tickloom.operators.projection import named, with_columns_once, with_json_object
 from tickloom.schemas import (
     ARRIVAL,
@@ -28,9 +26,6 @@ QUOTE_KEY = ("symbol", "quote_time")
 # comparison at once, whereas a busy symbol ties with a third of all rows.
 TIME_FIRST_KEY = ("quote_time", "symbol")
 
-# Up to this many separate spans of dates are handed to the scan one by one.
-_MAX_DATE_SPANS = 32
-
 
 def as_messages(quotes: DataFrame) -> DataFrame:
     """Quotes that have an arrival as JSON messages keyed by symbol.
@@ -119,7 +114,7 @@ def quotes_on(quotes: DataFrame, dates: Collection[date]) -> DataFrame:
     """
     spans = [
         F.col("timestamp").between(first.isoformat(), f"{last.isoformat()}T24")
-        for first, last in _date_spans(dates)
+        for first, last in date_spans(dates)
     ]
     nearby = quotes.where(reduce(or_, spans, F.lit(False)))
     return timed_quotes(nearby).where(F.to_date("quote_time").isin(list(dates)))
@@ -132,13 +127,3 @@ def preferred_version() -> Column:
     depend on row order and all fields come from the same row.
     """
     return F.max(F.struct(*DOUBLE_FIELDS, "rank"))
-
-
-def _date_spans(dates: Collection[date]) -> list[tuple[date, date]]:
-    """The first and last date of a few spans that cover `dates`, split at their widest gaps."""
-    ordered = sorted(dates)
-    gaps = [(before, after) for before, after in pairwise(ordered) if after - before > DAY]
-    widest = sorted(nlargest(_MAX_DATE_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    firsts = ordered[:1] + [after for _, after in widest]
-    lasts = [before for before, _ in widest] + ordered[-1:]
-    return list(zip(firsts, lasts))
