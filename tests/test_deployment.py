@@ -166,6 +166,12 @@ def test_every_batch_job_runs_and_keeps_the_points(spark, deployed, name):
     assert spark.read.parquet(f"{deployed.home}/points").count() == 2
 
 
+def test_each_days_replay_is_complete_and_a_rerun_adds_nothing(spark, deployed):
+    for day, hour in ((11, 8), (11, 9), (12, 8)):
+        command(spark, f"run replay --now 2025-02-{day}T{hour:02}:00", deployed)
+        assert deployed.sibling_topic(f"replay-202502{day}").read(spark).count() == 2
+
+
 @pytest.mark.parametrize("name", commands_of(Streams))
 def test_every_stream_catches_up_and_stops(spark, deployed, name):
     command(spark, f"stream {name} --once", deployed)

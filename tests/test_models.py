@@ -79,6 +79,22 @@ def test_a_forecast_ignores_its_own_hour_and_later_ones(archive, forecaster):
     assert_rows(altered.drop("actual"), rows_of(original.drop("actual")))
 
 
+def test_return_bands_do_not_depend_on_how_rows_fall_into_tasks(spark):
+    rng = np.random.default_rng(5)
+    rows = [
+        quote(f"s{no}", at(hours=hour), float(rng.lognormal(0, 0.01)))
+        for no in range(300)
+        for hour in range(-200, 1)
+    ]
+
+    def bands(suffix: str):
+        quotes = frame(spark, rows, QUOTE_SCHEMA)
+        renamed = quotes.withColumn("symbol", F.concat("symbol", F.lit(suffix)))
+        return forecast_return_bands(renamed, START).rows.drop("symbol")
+
+    assert_rows(bands(" elsewhere"), rows_of(bands("")))
+
+
 @pytest.mark.parametrize("forecaster", [forecast_volatility, forecast_return_bands])
 @pytest.mark.parametrize("first_hour", [-1, -30], ids=["no training", "constant training"])
 def test_forecasts_stay_finite_with_nothing_to_learn(spark, forecaster, first_hour):

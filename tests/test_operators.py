@@ -22,7 +22,7 @@ from tickloom.operators.ordering import Ordering, TimeSlices
 from tickloom.operators.ranking import VALUES_PER_SLICE, exact_percentiles
 from tickloom.operators.running import Running, Span, with_running
 from tickloom.operators.runs import runs
-from tickloom.operators.skew import busy_keys, time_slices
+from tickloom.operators.skew import Skew
 from tickloom.operators.trailing import trailing_stats
 
 SCHEMA = "key string, time timestamp_ntz, x double"
@@ -66,21 +66,21 @@ def ordering(spark, slices):
 def test_only_keys_with_a_large_share_of_many_rows_are_busy(spark):
     key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 10 > 7 THEN NULL ELSE string(id % 1000) END"
     rows = spark.range(300_000).selectExpr("id", f"{key} AS key")
-    assert busy_keys(rows, "key") == ["hot"]
-    assert busy_keys(rows.where("id < 3000"), "key") == []
+    assert Skew(rows).busy_keys("key") == ["hot"]
+    assert Skew(rows.where("id < 3000")).busy_keys("key") == []
 
 
 def test_a_burst_is_cut_into_small_slices_but_copies_and_even_times_are_not(spark):
     def slices_of(third_of_rows: str):
         moment = f"if(id % 3 = 0, {third_of_rows}, id * 6000000)"
         rows = spark.range(300_000).select(from_epoch_micros(moment).alias("time"))
-        return rows, time_slices(rows, F.col("time"), identity=["time"])
+        return rows, Skew(rows).time_slices(F.col("time"), identity=["time"])
 
     rows, slices = slices_of("id")
     sliced = Ordering.by_time([], "time", slices).sliced(rows)
     assert sliced.groupBy("slice_no").count().agg(F.max("count")).first()[0] <= 20_000
     assert slices_of("0")[1].cuts == slices_of("id * 6000000")[1].cuts == []
-    assert time_slices(rows.limit(1000), F.col("time"), identity=["time"]) is None
+    assert Skew(rows.limit(1000)).time_slices(F.col("time"), identity=["time"]) is None
 
 
 def test_nearby_copies_are_dropped_and_every_key_is_kept(spark):

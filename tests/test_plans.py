@@ -2,13 +2,14 @@
 
 import re
 from datetime import date, timedelta
+from random import Random
 
 import pytest
 
-from tests.compare import assert_rows, physical_plan
-from tests.rows import START, at, frame, quote
+from tests.compare import assert_rows, physical_plan, rows_of
+from tests.rows import START, at, frame, land, message, quote, write_tables
 from tickloom.plans.catalog import QUERIES
-from tickloom.schemas import QUOTE_SCHEMA
+from tickloom.schemas import MESSAGE_SCHEMA, QUOTE_SCHEMA
 from tickloom.sinks.point_store import PointStore
 from tickloom.sources.tables import read_table
 from tickloom.transforms.quotes import priced_messages, quotes_on, typed_quotes
@@ -53,6 +54,16 @@ def test_a_message_is_parsed_once_and_not_shuffled(spark, awkward_dir, reader):
     assert (plan.count("from_json("), shuffles(plan)) == (1, 0)
 
 
+def test_only_a_lone_small_file_of_messages_is_dealt_out_to_the_cores(spark, tmp_path):
+    rng = Random(1)
+    rows = [message(no, rng.randbytes(1000)) for no in range(1000)]
+    land(tmp_path / "folders/quote_messages.parquet", rows, MESSAGE_SCHEMA)
+    from_folder = read_table(spark, tmp_path / "folders", "quote_messages")
+    from_file = read_table(spark, write_tables(tmp_path, quote_messages=rows), "quote_messages")
+    assert (shuffles(physical_plan(from_folder)), shuffles(physical_plan(from_file))) == (0, 1)
+    assert_rows(from_file, rows_of(from_folder))
+
+
 @pytest.mark.parametrize(
     ("name", "columns", "most_shuffles"),
     [

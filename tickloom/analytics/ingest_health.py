@@ -18,7 +18,7 @@ from tickloom.operators.neighbours import with_neighbours
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
 from tickloom.operators.ranking import exact_percentiles
-from tickloom.operators.skew import time_slices
+from tickloom.operators.skew import Skew
 from tickloom.schemas import MESSAGE_ID, PRICE_FIELDS, TIME_FIELDS
 from tickloom.transforms.polls import POLL_FAILED, listed_assets
 from tickloom.transforms.quotes import (
@@ -68,7 +68,7 @@ def poll_health(polls: DataFrame) -> DataFrame:
         "assets": "coalesce(sum(assets), 0)",
     }
     instants = outcomes.groupBy("producer_id", "polled_at").agg(*named(**counts))
-    slices = time_slices(polls, F.col("polled_at"), identity=["polled_at"])
+    slices = Skew(polls).time_slices(F.col("polled_at"), identity=["polled_at"])
     linked = with_neighbours(
         instants,
         Ordering.by_time(["producer_id"], "polled_at", slices),

@@ -13,7 +13,7 @@ from tickloom.operators.lookup import lookup_join
 from tickloom.operators.ordering import Ordering, TimeSlices
 from tickloom.operators.projection import named
 from tickloom.operators.running import Running, with_running
-from tickloom.operators.skew import time_slices
+from tickloom.operators.skew import Skew
 from tickloom.operators.trailing import trailing_stats
 from tickloom.schemas import NUMERIC_FIELDS
 from tickloom.transforms.panels import SERIES_KEY, answerable_panels, field_value, panel_values
@@ -66,7 +66,7 @@ def view_range_stats(views: DataFrame, panels: DataFrame, points: DataFrame) ->
 
 def _slices(views: DataFrame, points: DataFrame) -> TimeSlices | None:
     times = views.select(F.col("viewed_at").alias("time")).union(points.select("point_time"))
-    return time_slices(times, F.col("time"), identity=["time"])
+    return Skew(times).time_slices(F.col("time"), identity=["time"])
 
 
 def _with_seen_until(views: DataFrame) -> DataFrame:

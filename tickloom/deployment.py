@@ -256,10 +256,11 @@ class BatchJobs(_Deployment):
         import_points(self.spark, store, self.settings.lines_path, set_aside)
 
     def replay(self) -> None:
-        """Publish the archived quotes of the retention period again, on a topic of their own."""
-        period = self.now - self._retention(), self.now
-        replay = self._job(ArchiveReplay, self.settings.sibling_topic("replay"), period)
-        replay.catch_up(self._archive_files())
+        """Publish the archived quotes of the retention period again, on `<topic>-replay-<date>`."""
+        midnight = datetime.combine(self.now, time.min)
+        period = midnight - self._retention(), midnight + timedelta(days=1)
+        topic = self.settings.sibling_topic(f"replay-{midnight:%Y%m%d}")
+        self._job(ArchiveReplay, topic, period).catch_up(self._archive_files())
 
     def build_daily_bars(self) -> None:
         """Store the daily bars of the whole archive."""

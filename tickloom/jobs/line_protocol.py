@@ -1,6 +1,7 @@
 """Moving history to and from a time-series database in bulk, as line protocol files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.line_protocol import fits_line_protocol, point_line
 from tickloom.schemas import MEASUREMENT, POINT_COLUMNS
@@ -29,7 +30,8 @@ def import_points(spark: SparkSession, store: PointStore, path: str, set_aside_p
     Points that messages have written are kept. Files have no order, so of several lines for one
     point the greatest counts, and importing again changes nothing.
     """
-    with cached(read_lines(_stored_lines(spark, path))) as lines:
+    judged = read_lines(_stored_lines(spark, path))
+    with cached(judged.withColumn("line", F.expr("if(is_point, NULL, line)"))) as lines:
         overwrite(lines.where("NOT is_point").select("line"), set_aside_path, "text")
         store.merge(lines.where("is_point").select(*POINT_COLUMNS))
 

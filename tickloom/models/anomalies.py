@@ -27,6 +27,13 @@ FIGURES = {
     "supply": "ln(supply)",
     "marketCapUsd": "ln(marketCapUsd) - ln(priceUsd) - ln(supply)",
 }
+# How the four features move when the logarithm of one figure alone grows by one.
+_EFFECTS = {
+    "priceUsd": (1, 0, 0, -1),
+    "volumeUsd24Hr": (0, 1, 0, 0),
+    "supply": (0, 0, 1, -1),
+    "marketCapUsd": (0, 0, 0, 1),
+}
 
 _AXES = range(len(FIGURES))
 # Differences of less than about this share of a figure are never surprising.
@@ -38,18 +45,18 @@ _CORE_WIDTH = 2
 def score_quotes(quotes: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """One row per distinct version of a quote, with `score`, `main_figure` and `anomalous`.
 
-    `main_figure` is the figure farthest from its usual level. A quote with a figure that is
+    `main_figure` is the one figure whose being wrong explains most. A quote with a figure that is
     missing, not finite or not positive has no score; it is anomalous and names that figure.
     """
     distinct = timed_quotes(quotes).select(*QUOTE_KEY, *FIGURES).distinct()
     versions = _with_features(materialize(distinct, "quote-versions"))
-    models = _fit(_near_medians(versions.where("unusable IS NULL")))
+    models = _with_signatures(_fit(_near_medians(versions.where("unusable IS NULL"))))
     scored = _with_score(_with_asset_rows(versions, models, "left"))
     return scored.select(
         *QUOTE_KEY,
         *FIGURES,
         "score",
-        F.coalesce("unusable", _farthest_figure()).alias("main_figure"),
+        F.coalesce("unusable", "suspect").alias("main_figure"),
         F.coalesce(F.col("score") > threshold, F.lit(True)).alias("anomalous"),
     )
 
@@ -76,43 +83,54 @@ def _near_medians(rows: DataFrame) -> DataFrame:
 
 
 def _fit(rows: DataFrame) -> DataFrame:
-    """Per asset, each feature's `mean` and the Cholesky `factor` of their covariances.
-
-    `level` and `spread` describe each log figure by itself.
-    """
-    noise, moments = _NOISE_FLOOR**2, {}
-    for i, figure in enumerate(FIGURES):
-        moments[f"mean{i}"] = F.avg(f"feature{i}")
-        moments[f"level{i}"] = F.avg(F.ln(figure))
-        moments[f"spread{i}"] = F.sqrt(F.var_pop(F.ln(figure)) + noise)
-        for j in range(i + 1):
-            moments[f"covariance{i}{j}"] = F.covar_pop(f"feature{i}", f"feature{j}")
-
-    models = rows.groupBy("symbol").agg(*named(**moments))
-    for i in _AXES:
-        for j in range(i + 1):
-            known = sum(F.col(f"factor{i}{k}") * F.col(f"factor{j}{k}") for k in range(j))
-            rest = F.col(f"covariance{i}{j}") - known
-            entry = F.sqrt(rest + noise) if i == j else rest / F.col(f"factor{j}{j}")
-            models = models.withColumn(f"factor{i}{j}", entry)
-    return models.drop(*[name for name in moments if name.startswith("covariance")])
+    """Per asset, each feature's `mean` and the Cholesky `factor` of their covariances."""
+    pairs = [(i, j) for i in _AXES for j in range(i + 1)]
+    means = {f"mean{i}": F.avg(f"feature{i}") for i in _AXES}
+    covariances = {f"covariance{i}{j}": F.covar_pop(f"feature{i}", f"feature{j}") for i, j in pairs}
+    models = rows.groupBy("symbol").agg(*named(**means, **covariances))
+    for i, j in pairs:
+        known = sum(F.col(f"factor{i}{k}") * F.col(f"factor{j}{k}") for k in range(j))
+        rest = F.col(f"covariance{i}{j}") - known
+        entry = F.sqrt(rest + _NOISE_FLOOR**2) if i == j else rest / F.col(f"factor{j}{j}")
+        models = models.withColumn(f"factor{i}{j}", entry)
+    return models.drop(*covariances)
+
+
+def _with_signatures(models: DataFrame) -> DataFrame:
+    """Add per figure the unit vector along which an error in that figure alone would surprise."""
+    signatures = {}
+    for figure, effect in _EFFECTS.items():
+        direction = _whitened([f"{change}D" for change in effect])
+        for i in _AXES:
+            signatures[f"{figure}_signature{i}"] = f"{direction[i]} / {_length(direction)}"
+    return models.select("*", *named(**signatures))
 
 
 def _with_score(rows: DataFrame) -> DataFrame:
-    """Add the `score`, from each feature's `surprise` given the features before it."""
-    for i in _AXES:
-        explained = sum(F.col(f"factor{i}{k}") * F.col(f"surprise{k}") for k in range(i))
-        rest = F.col(f"feature{i}") - F.col(f"mean{i}") - explained
-        rows = rows.withColumn(f"surprise{i}", rest / F.col(f"factor{i}{i}"))
-    return rows.withColumn("score", F.sqrt(sum(F.col(f"surprise{i}") ** 2 for i in _AXES)))
-
-
-def _farthest_figure() -> Column:
-    shifts = [
-        F.struct(*named(shift=f"abs(ln({figure}) - level{i}) / spread{i}", figure=F.lit(figure)))
-        for i, figure in enumerate(FIGURES)
-    ]
-    return F.greatest(*shifts)["figure"]
+    """Add the `score`, and as `suspect` the figure whose correction would lower it most."""
+    surprises = _whitened([f"feature{i} - mean{i}" for i in _AXES])
+    names = [f"surprise{i}" for i in _AXES]
+
+    def blame(figure: str) -> Column:
+        along = " + ".join(f"surprise{i} * {figure}_signature{i}" for i in _AXES)
+        return F.struct(*named(share=f"abs({along})", figure=F.lit(figure)))
+
+    return rows.select("*", *named(**dict(zip(names, surprises)))).select(
+        "*", *named(score=_length(names), suspect=F.greatest(*map(blame, FIGURES))["figure"])
+    )
+
+
+def _whitened(vector: list[str]) -> list[str]:
+    """SQL for each entry's part that those before it do not explain, in standard deviations."""
+    parts = []
+    for i, entry in enumerate(vector):
+        explained = "".join(f" - factor{i}{k} * {part}" for k, part in enumerate(parts))
+        parts.append(f"(({entry}{explained}) / factor{i}{i})")
+    return parts
+
+
+def _length(vector: list[str]) -> str:
+    return f"sqrt({' + '.join(f'pow({entry}, 2)' for entry in vector)})"
 
 
 def _with_asset_rows(rows: DataFrame, per_asset: DataFrame, how: str = "inner") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import time_literal
 from tickloom.operators.projection import named
+from tickloom.operators.ranking import exact_percentiles
 from tickloom.storage import materialize
 from tickloom.transforms.prices import RETURN_LIMIT, hourly_returns
 
@@ -28,6 +29,7 @@ _JUMP = 0.8 * RETURN_LIMIT
 _SIZE_FEATURES = ("calm_6", "calm_24", "calm_168", "jump_rate", "open_jump_size", "is_new")
 _RIDGE = 1e-6
 _SMALLEST_SCALE = 1e-6
+_STEPS_PER_UNIT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,8 @@ def forecast_return_bands(
     scale = F.greatest(_fit_line(training, "abs(surprise)", _SIZE_FEATURES), F.lit(_SMALLEST_SCALE))
 
     levels = list(quantiles.values())
-    shape, pooled = (
-        found or [0.0] * len(levels)
-        for found in training.agg(
-            F.percentile_approx(F.col("surprise") / scale, levels),
-            F.percentile_approx("log_return", levels),
-        ).first()
-    )
+    measures = named(shape=F.col("surprise") / scale, pooled="log_return")
+    shape, pooled = _quantiles(training.select(*measures), levels)
     bands = {name: centre + scale * offset for name, offset in zip(quantiles, shape)}
     rows = later.select("symbol", "hour_start", *named(actual="log_return", **bands))
     return _evaluate(
@@ -139,6 +136,23 @@ def _fit_line(training: DataFrame, target: str, features: Sequence[str]) -> Colu
     return F.expr(" + ".join([f"({model.intercept!r}D)", *terms]))
 
 
+def _quantiles(measures: DataFrame, levels: Sequence[float]) -> list[list[float]]:
+    """The quantiles of each column, to six decimals; zero without rows.
+
+    They are counted rather than sketched. A sketch depends on how rows fall into tasks, and so
+    would let later quotes move a forecast.
+    """
+    steps = measures.unpivot([], measures.columns, "measure", "value").selectExpr(
+        "measure", f"bigint(rint(value * {_STEPS_PER_UNIT})) AS step"
+    )
+    percents = {f"level_{no}": 100 * level for no, level in enumerate(levels)}
+    found = {
+        measure: [step / _STEPS_PER_UNIT for step in picked]
+        for measure, *picked in exact_percentiles(steps, ["measure"], "step", percents).collect()
+    }
+    return [found.get(measure, [0.0] * len(levels)) for measure in measures.columns]
+
+
 def _pinball_loss(levels: Sequence[float], predictions: Sequence[Column | float]) -> Column:
     errors = [F.col("actual") - prediction for prediction in predictions]
     return sum(F.greatest(q * e, (q - 1) * e) for q, e in zip(levels, errors)) / len(levels)

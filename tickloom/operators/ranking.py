@@ -29,7 +29,7 @@ def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    percents: Mapping[str, int],
+    percents: Mapping[str, float],
     *aggregates: Column,
 ) -> DataFrame:
     """Per group, the smallest integer `value` that each given percentage of rows does not exceed.

@@ -5,7 +5,7 @@ What is found here decides only how work is divided among tasks. Every row is pr
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, SECOND, epoch_micros, parse_duration, period_no
@@ -20,50 +20,46 @@ _SHORT_SERIES = 20_000
 _CUTS_PER_BUSY_PERIOD = 8
 
 
-def busy_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` with more than half of one shuffle partition's fair share of `rows`.
+class Skew:
+    """Probes of how the `rows` of a table are spread. Each scans only the columns that it names.
 
-    Fewer than two keys per shuffle partition can have that many, whatever the size of the data.
-    `spark.tickloom.busyRows` sets a fixed number of rows instead. Only the key column is read.
+    A key or period is busy if it has more than half of one shuffle partition's fair share of the
+    rows, or more than `spark.tickloom.busyRows` if that is set. The answers therefore grow with the
+    number of partitions, and not with the data.
     """
-    if (limit := _busy_limit(rows)) is None:
-        return []
-    busy = rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {limit}")
-    return [row[key] for row in busy.collect()]
 
-
-def time_slices(rows: DataFrame, time: Column, identity: Sequence[str]) -> TimeSlices | None:
-    """Slices of `time` that spread `rows` over all tasks; None if one task can take them all.
-
-    A day has as many periods as the session has shuffle partitions, unless
-    `spark.tickloom.sliceWidth` names their duration. A period with a burst of rows is cut further,
-    at the times of some rows picked by the hash of their `identity` columns. Cuts thus fall where
-    rows are dense, copies of a row count once, and there are about 16 per partition at most.
-    """
-    if (limit := _busy_limit(rows)) is None:
-        return None
-    spark = rows.sparkSession
-    configured = spark.conf.get(SLICE_WIDTH_SETTING, None)
-    width = parse_duration(configured) if configured else max(DAY // _partitions(spark), SECOND)
-
-    rows_per_cut = max(1, limit // _CUTS_PER_BUSY_PERIOD)
-    bursts = (
-        rows.where(F.xxhash64(*identity) % rows_per_cut == 0)
-        .select(time.alias("time"))
-        .groupBy(period_no("time", width))
-        .agg(F.collect_set(epoch_micros("time")).alias("cuts"))
-        .where(f"size(cuts) >= {_CUTS_PER_BUSY_PERIOD}")
-    )
-    return TimeSlices(width, sorted(cut for burst in bursts.collect() for cut in burst.cuts))
-
-
-def _busy_limit(rows: DataFrame) -> int | None:
-    """The number of rows beyond which a key or period is busy; None if there are not that many."""
-    spark, total = rows.sparkSession, rows.count()
-    configured = spark.conf.get(BUSY_ROWS_SETTING, None)
-    limit = int(configured) if configured else max(_SHORT_SERIES, total // (2 * _partitions(spark)))
-    return limit if total > limit else None
-
-
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def __init__(self, rows: DataFrame):
+        conf = rows.sparkSession.conf
+        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        limit, width = conf.get(BUSY_ROWS_SETTING, None), conf.get(SLICE_WIDTH_SETTING, None)
+        self._rows, self._total = rows, rows.count()
+        self._limit = int(limit) if limit else max(_SHORT_SERIES, self._total // (2 * partitions))
+        self._width = parse_duration(width) if width else max(DAY // partitions, SECOND)
+
+    def busy_keys(self, key: str) -> list:
+        """The busy values of `key`, of which there are fewer than two per partition."""
+        if self._total <= self._limit:
+            return []
+        busy = self._rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {self._limit}")
+        return [row[key] for row in busy.collect()]
+
+    def time_slices(self, time: Column, identity: Sequence[str]) -> TimeSlices | None:
+        """Slices of `time` that spread the rows over all tasks; None if one task can take them all.
+
+        A day has as many periods as there are partitions, unless `spark.tickloom.sliceWidth` names
+        their duration. A busy period is cut further, at the times of some rows picked by the hash
+        of their `identity` columns. Cuts thus fall where rows are dense, copies of a row count
+        once, and there are about 16 per partition at most.
+        """
+        if self._total <= self._limit:
+            return None
+        rows_per_cut = max(1, self._limit // _CUTS_PER_BUSY_PERIOD)
+        bursts = (
+            self._rows.where(F.xxhash64(*identity) % rows_per_cut == 0)
+            .select(time.alias("time"))
+            .groupBy(period_no("time", self._width))
+            .agg(F.collect_set(epoch_micros("time")).alias("cuts"))
+            .where(f"size(cuts) >= {_CUTS_PER_BUSY_PERIOD}")
+            .collect()
+        )
+        return TimeSlices(self._width, sorted(cut for burst in bursts for cut in burst.cuts))

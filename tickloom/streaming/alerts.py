@@ -13,7 +13,7 @@ from tickloom.operators.lookup import lookup_join
 from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
 from tickloom.operators.running import Running, Span, with_running
-from tickloom.operators.skew import time_slices
+from tickloom.operators.skew import Skew
 from tickloom.schemas import ARRIVAL, MESSAGE_ID, MESSAGE_ID_SCHEMA, PRICE_SCHEMA
 from tickloom.sinks.tables import BatchTable, PartitionedTable, Partitioning
 from tickloom.storage import materialize
@@ -66,7 +66,7 @@ class PriceJumps(StreamJob):
         first = F.min(F.struct(*ARRIVAL, "priceUsd")).alias("first")
         firsts = quotes.groupBy(*TIME_FIRST_KEY).agg(first).select(*QUOTE_KEY, "first.*")
         history = self.last_accepted.read().unionByName(firsts, allowMissingColumns=True)
-        slices = time_slices(quotes, F.col("logged_at"), identity=MESSAGE_ID)
+        slices = Skew(quotes).time_slices(F.col("logged_at"), identity=MESSAGE_ID)
         ordering = Ordering.by_time(["symbol"], "logged_at", slices, ties=MESSAGE_ID)
         return (
             with_running(history, ordering, previous=Running.min(_newest_first(), Span.BEFORE))

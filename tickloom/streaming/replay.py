@@ -17,8 +17,8 @@ class ArchiveReplay(StreamJob):
     """Turns every archived quote with a symbol and a time back into a message, without a shuffle.
 
     Brokers forget messages after days, so this is how a new or repaired consumer gets the history.
-    Use a `topic` that the archiver does not read. A `period` limits the replay to its start,
-    inclusive, and its end, exclusive; each period has its own checkpoint.
+    Each replay needs a `topic` of its own, which the archiver does not read; running it again adds
+    only what was archived since. A `period` limits it to a start, inclusive, and an end, exclusive.
     """
 
     topic: Topic
@@ -31,8 +31,8 @@ class ArchiveReplay(StreamJob):
         placed = archive_files.select("*", *place)
         quotes = quotes_between(placed, *self.period) if self.period else timed_quotes(placed)
         messages = as_messages(quotes.withColumnRenamed("quote_time", "logged_at"))
-        name = "-".join(["replay", *(f"{limit:%Y%m%dT%H%M%S}" for limit in self.period or ())])
-        return {name: self.topic.writer(messages.observe("replay", *named(delivered="count(*)")))}
+        counted = messages.observe("replay", *named(delivered="count(*)"))
+        return {f"replay-to-{self.topic.name}": self.topic.writer(counted)}
 
     def read(self) -> DataFrame:
         return self.topic.read(self.spark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import valid_time
 from tickloom.operators.ordering import Ordering, TimeSlices
-from tickloom.operators.skew import busy_keys, time_slices
+from tickloom.operators.skew import Skew
 from tickloom.transforms.quotes import timed_quotes
 
 Slices = TimeSlices | None
@@ -21,12 +21,13 @@ def per_asset(quotes: DataFrame, analyse: Analysis) -> DataFrame:
     by symbol, and analysed without slices. The few busy ones are passed on unshuffled and with time
     slices, to be pre-aggregated and then spread over all tasks.
     """
-    timed, busy = timed_quotes(quotes), busy_keys(quotes, "symbol")
+    timed, skew = timed_quotes(quotes), Skew(quotes)
+    busy = skew.busy_keys("symbol")
     is_busy = F.col("symbol").isin(busy)
     ordinary = analyse(timed.where(~is_busy).repartition("symbol"), None)
     if not busy:
         return ordinary
-    slices = time_slices(quotes, valid_time("timestamp"), identity=["timestamp"])
+    slices = skew.time_slices(valid_time("timestamp"), identity=["timestamp"])
     return ordinary.unionByName(analyse(timed.where(is_busy), slices))
 
 
