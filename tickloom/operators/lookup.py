@@ -31,6 +31,11 @@ def lookup_join(
     return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """A stored `table` of plain columns, marked for broadcast only if it is measured to fit."""
+    return F.broadcast(table) if _size_in_bytes(table) <= limit else table
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     terms = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
     for field in table.schema:
