@@ -10,15 +10,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.sources.tables import TABLE_SCHEMAS, TableFolder
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            if Path(path := TableFolder(data_dir).path_of(name)).exists():
-                connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 
