@@ -17,17 +17,20 @@ CHUNK_BYTES = 1 << 20
 _BYTES_PER_ROW = 32
 
 
-def text_function(
-    compute: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
-) -> Callable[..., Column]:
-    """`compute(texts, *others)` as a column function. It sees valid UTF-8, and null as empty."""
+def map_texts(
+    text: Column | str,
+    compute: Callable[[pa.Array], pa.Array],
+    returns: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
+    """The column that `compute` makes of `text`. It sees valid UTF-8, and null as empty."""
 
-    def evaluate(*columns: pa.Array) -> pa.Array:
-        chunks = slabs(_weights(columns[0]), chunk_bytes)
-        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in chunks])
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in slabs(_weights(texts), chunk_bytes):
+                yield compute(texts[chunk])
 
-    function = F.arrow_udf(evaluate, returns)
-    return lambda text, *others: function(valid_text(text), *others)
+    return F.arrow_udf(evaluate, returns)(valid_text(text))
 
 
 def valid_text(text: Column | str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, ranges, slabs
-from tickloom.llm.batches import text_function
+from tickloom.llm.batches import map_texts
 from tickloom.llm.pretokens import piece_offsets
 from tickloom.llm.words import cut_up, laid_out
 from tickloom.storage import Location
@@ -34,6 +34,12 @@ _ALIGNMENT = 64
 _NO_TOKEN = -1
 
 
+def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
+    """Read a rank file, with a token in base 64 and its rank per line, from any file system."""
+    lines = map(str.split, Location(spark, path).read_text().splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+
+
 class BytePairEncoding:
     """Column functions for a vocabulary whose `ranks` are both token ids and merge priorities."""
 
@@ -46,15 +52,9 @@ class BytePairEncoding:
         self._widths = pc.binary_length(self._tokens).fill_null(0).to_numpy()
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BytePairEncoding":
-        """Read a rank file, with a token in base 64 and its rank per line, from any file system."""
-        lines = map(str.split, Location(spark, path).read_text().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)})
-
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text. Null is empty, and special tokens are ordinary text."""
-        return text_function(self.encode_texts, "array<int>", _CHUNK_BYTES)(text)
+        return map_texts(text, self.encode_texts, "array<int>", _CHUNK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of a list of ids. Null is empty, and a null or unknown id makes them null."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import HashIndex, gram_hashes, offsets_of, run_offsets
-from tickloom.llm.batches import lists_of, text_function
+from tickloom.llm.batches import lists_of, map_texts
 from tickloom.llm.cgk import EditIndex, symbols_of
 from tickloom.llm.frames import id_and_text
 from tickloom.llm.words import Words
@@ -84,7 +84,7 @@ class Decontaminator:
             own = items.where(F.pmod(F.xxhash64("id", "text"), blocks) == block).toArrow()
             own = own.sort_by([("id", "ascending"), ("text", "ascending")])
             index = ItemIndex(own, self.edit_percent, self.target_recall)
-            yield text_function(index.leaks, _LEAKS)(self.text_col)
+            yield map_texts(self.text_col, index.leaks, _LEAKS)
 
 
 @dataclass(frozen=True)

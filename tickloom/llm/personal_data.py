@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tickloom.llm.arrays import run_offsets
-from tickloom.llm.batches import lists_of, text_function
+from tickloom.llm.batches import lists_of, map_texts
 from tickloom.llm.shape_tagger import ShapeTagger
 from tickloom.llm.words import Words
 
@@ -47,11 +47,11 @@ class PersonalData:
         start. The tagger's follow by kind and start, except those that lie within a base span.
         """
         returns = "array<struct<kind: string, start: long, end: long, base: boolean>>"
-        return text_function(self._span_lists, returns)(text)
+        return map_texts(text, self._span_lists, returns)
 
     def redacted(self, text: Column | str) -> Column:
         """The text with a mark such as `[EMAIL]` in place of each span or overlapping spans."""
-        return text_function(self._redacted_texts, "string")(text)
+        return map_texts(text, self._redacted_texts, "string")
 
     def _span_lists(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)

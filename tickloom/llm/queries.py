@@ -17,7 +17,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.bpe import BytePairEncoding
+from tickloom.llm.bpe import BytePairEncoding, read_ranks
 from tickloom.llm.chats import format_chats
 from tickloom.llm.decontamination import Decontaminator
 from tickloom.llm.near_duplicates import NearDuplicates
@@ -53,7 +53,7 @@ def default_personal_data(spark: SparkSession) -> PersonalData:
 def default_encoding(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairEncoding:
     """The multilingual vocabulary in `tokenizer_dir`, by default the folder in `TOKENIZER_DIR`."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return BytePairEncoding.load(spark, f"{folder}/{RANK_FILE}")
+    return BytePairEncoding(read_ranks(spark, f"{folder}/{RANK_FILE}"))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

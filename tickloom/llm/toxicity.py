@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, HashIndex, offsets_of, owners, ranges
-from tickloom.llm.batches import lists_of, map_chunks, text_function
+from tickloom.llm.batches import lists_of, map_chunks, map_texts
 from tickloom.llm.fitting import logistic_loss, minimise, sigmoid
 from tickloom.llm.frames import id_and_text
 from tickloom.llm.words import Words, laid_out
@@ -28,6 +28,8 @@ _CHUNK_BYTES = 4 << 20
 _SMOOTHING = 2
 # A smaller ratio scales a feature down to nothing, however sure it is.
 _WEAKEST_RATIO = 1.0
+# By chance, about one n-gram in 100,000 gains this much log-likelihood from knowing the class.
+_LEAST_SURPRISE = 10.0
 # From about this many words on, a text's counts are discounted by the root of its length.
 _SHORT_TEXT = 200
 _VECTOR = "id long, toxic boolean, n_words long, cells array<struct<feature: int, value: float>>"
@@ -66,7 +68,8 @@ class ToxicityModel:
         with one class only, every text gets that class.
         """
         marked = labels.select(labels[id_col].cast("long"), labels[label_col].cast("int") > 0)
-        chosen = marked.toDF("id", "toxic").dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
+        marked = marked.toDF("id", "toxic").dropna()
+        chosen = marked.groupBy("id").agg(F.max("toxic").alias("toxic"))
         chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(max_examples)
         examples = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "id")
         examples = examples.groupBy("id", "toxic").agg(F.max("text").alias("text"))
@@ -87,7 +90,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null text is scored as the empty one."""
-        return text_function(self._probabilities, "double", _CHUNK_BYTES)(text)
+        return map_texts(text, self._probabilities, "double", _CHUNK_BYTES)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         words = Words.folded(texts)
@@ -113,8 +116,8 @@ def _telling_grams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
     surprise = sum(F.zeroifnull(count * F.log(count / (seen * prior))) for count, prior in classes)
     in_toxic, in_clean = (F.log(count / prior + _SMOOTHING) for count, prior in classes)
     rated = counts.select("gram", (in_toxic - in_clean).alias("ratio"), surprise.alias("surprise"))
-    telling = rated.where(F.abs("ratio") >= _WEAKEST_RATIO).orderBy(F.desc("surprise"), "gram")
-    best = telling.limit(limit).toArrow()
+    telling = rated.where(f"abs(ratio) >= {_WEAKEST_RATIO} AND surprise >= {_LEAST_SURPRISE}")
+    best = telling.orderBy(F.desc("surprise"), "gram").limit(limit).toArrow()
     return best["gram"].to_numpy().view(np.uint64), best["ratio"].to_numpy()
 
 
@@ -195,7 +198,8 @@ def _regression(matrix: pa.Table, ratios: np.ndarray, penalty: float) -> list[np
         margins = np.bincount(rows, values * weights[features], len(targets))
         losses, slopes = logistic_loss(margins + weights[len(ratios) :] @ lengths, targets)
         slopes *= importance
-        gradient = np.append(np.bincount(features, values * slopes[rows], len(ratios)), lengths @ slopes)
+        by_gram = np.bincount(features, values * slopes[rows], len(ratios))
+        gradient = np.append(by_gram, lengths @ slopes)
         return importance @ losses + penalty * weights @ weights, gradient + 2 * penalty * weights
 
     return np.split(minimise(objective, len(ratios) + len(lengths), 1e-5), [len(ratios)])

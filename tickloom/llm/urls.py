@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import HashIndex, mix, part_sums, ranges
-from tickloom.llm.batches import map_chunks, text_function, valid_text
+from tickloom.llm.batches import map_chunks, map_texts, valid_text
 from tickloom.llm.fitting import logistic_loss, minimise
 from tickloom.llm.words import laid_out
 
@@ -146,7 +146,7 @@ class UrlModel:
             ratios = np.log(self.accepted.probabilities(grams) / self.rejected.probabilities(grams))
             return pa.array(part_sums(ratios, offsets) / np.diff(offsets))
 
-        return text_function(score, "double")(url)
+        return map_texts(url, score, "double")
 
     def probability(self, log_ratio: Column) -> Column:
         """The calibrated probability that a URL with this ratio is accepted."""
