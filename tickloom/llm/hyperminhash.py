@@ -41,8 +41,8 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 class HyperMinHash:
     """Sketches of `2 ** bucket_bits` registers, compared in bands of `band_rows` of them."""
 
-    bucket_bits: int = 7
-    band_rows: int = 4
+    bucket_bits: int = 8
+    band_rows: int = 5
 
     @property
     def buckets(self) -> int:

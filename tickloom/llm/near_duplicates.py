@@ -49,8 +49,8 @@ class NearDuplicates:
     """Links documents whose sets of `shingle` words have a Jaccard similarity of `percent` or more.
 
     Every link is confirmed on full sets of 64-bit shingle hashes. With the default `sketch`, a pair
-    exactly at 75% is missed five times in a million. Blocks have about `block_rows` documents,
-    which has no effect on the result.
+    exactly at 75% is missed once in a million times, or about ten times if it has only a handful
+    of shingles. Blocks have about `block_rows` documents, which has no effect on the result.
     """
 
     shingle: int = 5
