@@ -58,14 +58,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty.
     """
-    encoding = default_encoding(spark)
-    encoded = docs.select("doc_id", "text", encoding.encode("text").alias("token_ids"))
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
+    trip = default_encoding(spark).round_trip("text").alias("trip")
+    return docs.select("doc_id", "text", trip).selectExpr(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (encoding.decode("token_ids") == original).alias("round_trips"),
+        "trip.ids AS token_ids",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "trip.decoded = binary(coalesce(text, '')) AS round_trips",
     )
 
 

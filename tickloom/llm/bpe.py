@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, ranges, slabs
-from tickloom.llm.batches import map_texts
+from tickloom.llm.batches import map_texts, structs_of
 from tickloom.llm.pretokens import piece_offsets
 from tickloom.llm.words import cut_up, laid_out
 from tickloom.storage import Location
@@ -56,6 +56,18 @@ class BytePairEncoding:
         """The token ids of a whole text. Null is empty, and special tokens are ordinary text."""
         return map_texts(text, self.encode_texts, "array<int>", _CHUNK_BYTES)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's `ids` and their `decoded` bytes.
+
+        Selecting both `encode` and its `decode` would give the same, but Spark would encode twice.
+        """
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = self.encode_texts(texts)
+            return structs_of(ids=ids, decoded=self.decode_lists(ids))
+
+        return map_texts(text, both_ways, "struct<ids: array<int>, decoded: binary>", _CHUNK_BYTES)
+
     def decode(self, ids: Column | str) -> Column:
         """The bytes of a list of ids. Null is empty, and a null or unknown id makes them null."""
 

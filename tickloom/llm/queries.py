@@ -139,11 +139,10 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document into byte-level BPE tokens, and decode them again."""
-    encoding = default_encoding(spark)
     docs = read_corpus_table(spark, tables, "documents")
-    return docs.select("doc_id", encoding.encode("text").alias("ids")).select(
+    return docs.select("doc_id", default_encoding(spark).round_trip("text").alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(encoding.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("trip.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
