@@ -10,7 +10,7 @@ from tests.compare import assert_rows, rows_of, run_sql
 from tests.rows import START, at, frame, quote, write_tables
 from tickloom.models.anomalies import score_quotes
 from tickloom.models.clusters import PROFILE, cluster_assets
-from tickloom.models.factors import BASIS_CELLS, market_factors
+from tickloom.models.factors import market_factors
 from tickloom.models.forecast import BAND_QUANTILES, forecast_return_bands, forecast_volatility
 from tickloom.plans.defaults import FORECAST_CUTOFF
 from tickloom.plans.shared_sql import RETURNS
@@ -163,12 +163,21 @@ def assert_best_factors(factors, returns):
     assert explained.sum() >= 0.999 * best
 
 
-@pytest.mark.parametrize("basis_cells", [BASIS_CELLS, 1], ids=["one pass", "iterated"])
-def test_factors_match_a_dense_svd(spark, data_dir, basis_cells):
-    factors = market_factors(read_table(spark, data_dir, "quote_archive"), basis_cells=basis_cells)
+def test_factors_match_a_dense_svd(spark, data_dir):
+    factors = market_factors(read_table(spark, data_dir, "quote_archive"))
     assert_best_factors(factors.toPandas(), true_returns(data_dir))
 
 
+def test_factors_of_a_long_noisy_history_converge_or_raise(spark, tmp_path):
+    walks = np.exp(np.random.default_rng(1).normal(0, 0.01, (90, 1100)).cumsum(axis=1))
+    rows = [quote(f"s{no}", at(hours=hour), price) for (no, hour), price in np.ndenumerate(walks)]
+    tables = write_tables(tmp_path, quote_archive=rows)
+    archive = read_table(spark, tables, "quote_archive")
+    assert_best_factors(market_factors(archive).toPandas(), true_returns(tables))
+    with pytest.raises(RuntimeError, match="after 2 passes"):
+        market_factors(archive, max_passes=2)
+
+
 @pytest.mark.parametrize(
     "moves",
     [[0, 0, 0], [0.01, 0.02, 0.03, 0.04], [0, 0, 0, 0.05]],

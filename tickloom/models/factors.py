@@ -2,7 +2,7 @@
 
 Assets are many and hours are few, so the matrix stays distributed by asset and the iteration runs
 on the hour side (subspace iteration, Halko, Martinsson and Tropp 2011). The only thing held locally
-is a basis of bounded size. For a few weeks of hours that basis is complete and one pass is exact.
+is a basis of a few dozen vectors over the hours.
 """
 
 from collections.abc import Iterator
@@ -19,24 +19,21 @@ from tickloom.operators.correlation import unpack_series
 from tickloom.operators.projection import named
 from tickloom.storage import materialize
 
-BASIS_CELLS = 1_000_000
-
 _SCHEMA = "symbol string, factor_no int, loading double, explained double"
-_MIN_OVERSAMPLING = 16
-_MAX_PASSES = 50
-_CONVERGED = 1e-5
+_OVERSAMPLING = 61
 _CELLS_PER_CHUNK = 4_000_000
 # A direction with less than this share of the sum of squares is rounding noise.
 _NEGLIGIBLE = 1e-9
 
 
 def market_factors(
-    quotes: DataFrame, factors: int = 3, basis_cells: int = BASIS_CELLS
+    quotes: DataFrame, factors: int = 3, tolerance: float = 1e-3, max_passes: int = 300
 ) -> DataFrame:
     """Each asset's `loading` on the strongest factors, and the share each factor has `explained`.
 
     Missing returns count as zero and nothing is centred. With fewer assets than factors there are
-    no rows.
+    no rows. The iteration stops once every factor's residual, which bounds the error of its
+    strength, is within `tolerance` of that strength, and raises if `max_passes` do not get there.
     """
     series = materialize(return_series(quotes), "return-series")
     by_hour = (
@@ -51,12 +48,13 @@ def market_factors(
     if len(first) < factors:
         return series.sparkSession.createDataFrame([], _SCHEMA)
 
-    strengths, directions = _leading_directions(series, hours, factors, basis_cells)
+    leading = _leading_directions(series, hours, factors, tolerance, max_passes)
+    strengths, powers, directions = leading
     found = int(np.count_nonzero(strengths > _NEGLIGIBLE * total))
     weights = np.zeros((len(hours), factors))
     weights[:, :found] = directions[:, :found] / np.sqrt(strengths[:found])
     explained = np.zeros(factors)
-    explained[:found] = strengths[:found] / total
+    explained[:found] = powers[:found] / total
 
     # If the returns span fewer dimensions than there are factors, the others explain nothing. Any
     # unit vectors orthogonal to the real factors will do, and the first few assets suffice for it.
@@ -81,21 +79,25 @@ def market_factors(
 
 
 def _leading_directions(
-    series: DataFrame, hours: np.ndarray, count: int, basis_cells: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues of the hours' Gram matrix, falling, and their eigenvectors."""
-    width = min(len(hours), max(count + _MIN_OVERSAMPLING, basis_cells // len(hours)))
-    image = np.random.default_rng(0).standard_normal((len(hours), width))
-    captured = 0.0
-    for _ in range(_MAX_PASSES):
+    series: DataFrame, hours: np.ndarray, count: int, tolerance: float, max_passes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The largest eigenvalues of the hours' Gram matrix, their powers, and their eigenvectors.
+
+    A direction's power is the sum of squares that its loadings explain. Powers never rise.
+    """
+    image = np.random.default_rng(0).standard_normal((len(hours), count + _OVERSAMPLING))
+    for _ in range(max_passes):
         basis = np.linalg.qr(image)[0]
         image = _gram_times(series, hours, basis)
         values, vectors = np.linalg.eigh(basis.T @ image)
         values, vectors = values[::-1][:count], vectors[:, ::-1][:, :count]
-        gain, captured = values.sum() - captured, values.sum()
-        if width == len(hours) or gain <= _CONVERGED * captured:
-            break
-    return values, basis @ vectors
+        residuals = np.linalg.norm(image @ vectors - basis @ vectors * values, axis=0)
+        scales = np.maximum(values, _NEGLIGIBLE * values[0] + np.finfo(float).tiny)
+        if (residuals <= tolerance * scales).all():
+            powers = values + residuals**2 / scales
+            order = np.argsort(-powers, kind="stable")
+            return values[order], powers[order], basis @ vectors[:, order]
+    raise RuntimeError(f"the factors are not within {tolerance} after {max_passes} passes")
 
 
 def _gram_times(series: DataFrame, hours: np.ndarray, basis: np.ndarray) -> np.ndarray:
