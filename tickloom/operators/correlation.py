@@ -1,8 +1,9 @@
 """Exact search for strongly correlated series, by tiled matrix products.
 
 Two series are compared over just the positions they share, so every pair has its own means and no
-index can rule a pair out. Instead of joining rows pair by pair, series are hashed into blocks and
-each pair of blocks is one small dense matrix product. Only pairs that pass ever leave a task.
+index on values can rule a pair out. Series that are active at like times form blocks instead, and
+each pair of blocks that has enough positions in common is one small dense matrix product. Only
+pairs that pass ever leave a task.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.projection import named
 from tickloom.storage import materialize
 
@@ -20,6 +22,7 @@ SERIES_PER_BLOCK = 1024
 # Below this share of the sum of squares, a variance from the one-pass formula has lost too many
 # digits and the pair is computed again on its own.
 _CANCELLATION_LIMIT = 1e-4
+_CELLS_AT_ONCE = 1_000_000
 
 
 def pack_series(rows: DataFrame, name: str, position: str, value: str) -> DataFrame:
@@ -71,6 +74,32 @@ def correlation_links(
     )
 
 
+def tiled_series(series: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    """Each series that can correlate, once for each `other` block that its `block` has to meet."""
+    eligible = f"size(values) >= {min_shared} AND array_min(values) < array_max(values)"
+    series = materialize(series.where(eligible), "packed-series")
+    blocks = series.count() // block_size + 1
+    span = F.array_min("positions"), F.array_max("positions"), "name"
+    blocked = series.repartitionByRange(blocks, *span).withColumn("block", F.spark_partition_id())
+    blocked = materialize(blocked, "series-blocks")
+    return blocked.join(broadcast_if_small(_overlapping_blocks(blocked, min_shared)), "block")
+
+
+def _overlapping_blocks(blocked: DataFrame, min_shared: int) -> DataFrame:
+    """Each `block` with every `other` one, itself included, that has enough of its positions."""
+    active = (
+        blocked.select("block", F.explode("positions").alias("position"))
+        .groupBy("block", *named(word_no="shiftright(position, 6)"))
+        .agg(*named(bits="bit_or(shiftleft(1L, int(position & 63)))"))
+    )
+    overlaps = (
+        active.join(active.toDF("other", "word_no", "other_bits"), "word_no")
+        .groupBy("block", "other")
+        .agg(*named(common="sum(bit_count(bits & other_bits))"))
+    )
+    return materialize(overlaps.where(f"common >= {min_shared}").drop("common"), "series-tiles")
+
+
 def _map_tiles(
     series: DataFrame,
     work: Callable[[pd.DataFrame], pd.DataFrame],
@@ -78,19 +107,11 @@ def _map_tiles(
     min_shared: int,
     block_size: int,
 ) -> DataFrame:
-    eligible = f"size(values) >= {min_shared} AND array_min(values) < array_max(values)"
-    series = materialize(series.where(eligible), "packed-series")
-    blocks = series.count() // block_size + 1
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    tasks = min(blocks * (blocks + 1) // 2, 4 * cores)
-    return (
-        series.withColumn("block", F.expr(f"pmod(hash(name), {blocks})"))
-        .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-        .withColumn("tile", F.expr(f"least(block, other) * {blocks}L + greatest(block, other)"))
-        .repartition(tasks, "tile")
-        .groupBy("tile")
-        .applyInPandas(work, schema)
-    )
+    """Tiles are much work in few bytes, so their tasks must not be merged by size."""
+    tile = F.expr("shiftleft(bigint(least(block, other)), 32) + greatest(block, other)")
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = tiled_series(series, min_shared, block_size).withColumn("tile", tile)
+    return tiled.repartition(tasks, "tile").groupBy("tile").applyInPandas(work, schema)
 
 
 def _tile_pairs(tile: pd.DataFrame, threshold: float, min_shared: int) -> pd.DataFrame:
@@ -130,13 +151,21 @@ def _pairwise_correlation(
     imprecise = (spread_x < _CANCELLATION_LIMIT * squares_x) | (
         spread_y < _CANCELLATION_LIMIT * squares_y
     )
-    for i, j in zip(*np.nonzero(comparable & imprecise)):
-        both = has_x[i] * has_y[j] > 0
-        a, b = x[i, both], y[j, both]
-        correlation[i, j] = np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else np.nan
+    doubtful = np.argwhere(comparable & imprecise)
+    for pairs in np.array_split(doubtful, len(doubtful) * left.shape[1] // _CELLS_AT_ONCE + 1):
+        correlation[*pairs.T] = _centred_correlation(left[pairs[:, 0]], right[pairs[:, 1]])
     return shared, np.where(comparable, correlation, np.nan)
 
 
+def _centred_correlation(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The correlation of each row with its partner, in two passes; NaN if either is constant."""
+    both = np.where(np.isnan(left + right), np.nan, [left, right])
+    both -= np.nanmin(both, axis=2, keepdims=True)
+    x, y = np.nan_to_num(both - np.nanmean(both, axis=2, keepdims=True))
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+
+
 def _spanning_links(pairs: pd.DataFrame) -> pd.DataFrame:
     """Replace pairs by one link from each name to the smallest name it is connected with."""
     ends, names = pd.factorize(pd.concat([pairs["name_a"], pairs["name_b"]]), sort=True)
