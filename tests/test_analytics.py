@@ -3,16 +3,18 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
-from math import exp, nan
+from math import exp, log, nan
 from random import Random
 
 import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import START, at, frame, message, quote
+from tickloom.analytics.archive_quality import feed_coverage
+from tickloom.analytics.backtest import breakout_backtest
 from tickloom.analytics.dashboards import field_series, panel_window_means
 from tickloom.analytics.market import cap_leaderboard
-from tickloom.analytics.risk import max_drawdown
+from tickloom.analytics.risk import max_drawdown, value_at_risk
 from tickloom.analytics.sketches import (
     CHANGE_QUANTILES,
     change_quantiles,
@@ -71,6 +73,36 @@ def test_drawdown_takes_the_earliest_peak_and_trough(spark, slice_assets, width)
     )
 
 
+def test_a_single_return_is_enough_for_a_value_at_risk(spark):
+    rows = [quote("a", at(0), 100.0), quote("a", at(60), 98.0), quote("no return", at(0))]
+    loss = log(100 / 98)
+    assert_rows(value_at_risk(frame(spark, rows, QUOTE_SCHEMA)), [("a", 1, loss, loss)])
+
+
+def test_a_day_without_an_asset_has_no_coverage_unless_the_whole_feed_was_out(spark):
+    days = {"steady": [0, 1, 2, 4, 5], "patchy": [1, 4]}
+    rows = [quote(symbol, at(days=day)) for symbol in days for day in days[symbol]]
+    coverage = feed_coverage(frame(spark, [*rows, quote("steady", at(1, days=4))], QUOTE_SCHEMA))
+    assert_rows(
+        coverage.where("symbol = 'patchy'").selectExpr("day(day)", "minutes", "coverage"),
+        [(11, 1, 1.0), (12, 0, 0.0), (14, 1, 0.5)],
+    )
+
+
+def test_a_backtest_trades_at_the_close_after_each_signal(spark):
+    closes = [10, 10, 11, 20, 40, 19, 30, 50, 25, 100]
+    rows = [quote("a", at(hours=3 * no), float(close)) for no, close in enumerate(closes)]
+    result = breakout_backtest(frame(spark, rows + UNUSABLE, QUOTE_SCHEMA), [2, 7, 9], fee=0.1)
+    assert_rows(
+        result,
+        [
+            ("a", 2, 2, 2, 30 / 20 * 100 / 25 * 0.9**4, 10.0),
+            ("a", 7, 0, 0, 100 / 25 * 0.9, 10.0),
+            ("a", 9, 0, 0, 1.0, 10.0),
+        ],
+    )
+
+
 def test_previous_place_reaches_beyond_the_leaders(spark):
     caps = [("a", 0, 5), ("b", 0, 3), ("c", 0, 1), ("d", 0, 1), ("d", 60, 6), ("new", 60, 2)]
     rows = [quote(symbol, at(minute), marketCapUsd=float(cap)) for symbol, minute, cap in caps]

@@ -5,7 +5,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or_null, is_finite, is_positive
@@ -73,7 +73,9 @@ def feed_coverage(quotes: DataFrame) -> DataFrame:
     """Per asset and day, the share of the feed's live minutes in which the asset was quoted.
 
     A minute is live if any asset has a quote in it, so outages of the whole feed count against no
-    asset. The minutes of an hour are the bits of one number, which keeps the shuffle small.
+    asset. An asset has a row for every live day from its first quote to its last, even where it is
+    missing altogether. The minutes of an hour are the bits of one number, which keeps the shuffle
+    small, and the windows run over one row per day.
     """
     hours = (
         timed_quotes(quotes)
@@ -85,10 +87,19 @@ def feed_coverage(quotes: DataFrame) -> DataFrame:
         .agg(*named(minute_bits="bit_or(minute_bits)"))
         .groupBy("day")
         .agg(*named(live_minutes="sum(bit_count(minute_bits))"))
+        .withColumn("day_no", F.row_number().over(Window.orderBy("day")))
     )
-    quoted = hours.groupBy("symbol", "day").agg(*named(minutes="sum(bit_count(minute_bits))"))
-    return quoted.join(live, "day").selectExpr(
-        "symbol", "day", "minutes", "live_minutes", "minutes / live_minutes AS coverage"
+    next_quoted = F.lead("day_no").over(Window.partitionBy("symbol").orderBy("day_no"))
+    until_next = F.sequence("day_no", F.coalesce(F.col("next_quoted") - 1, "day_no"))
+    return (
+        hours.groupBy("symbol", "day")
+        .agg(*named(quoted="sum(bit_count(minute_bits))"))
+        .join(live, "day")
+        .withColumn("next_quoted", next_quoted)
+        .select("symbol", "quoted", F.posexplode(until_next).alias("days_later", "day_no"))
+        .withColumn("minutes", F.expr("if(days_later = 0, quoted, 0)"))
+        .join(live, "day_no")
+        .selectExpr("symbol", "day", "minutes", "live_minutes", "minutes / live_minutes coverage")
     )
 
 

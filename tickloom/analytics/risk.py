@@ -35,19 +35,19 @@ def max_drawdown(quotes: DataFrame) -> DataFrame:
     )
 
 
-def value_at_risk(quotes: DataFrame, tail_percent: int = 5, min_hours: int = 100) -> DataFrame:
+def value_at_risk(quotes: DataFrame, tail_percent: int = 5) -> DataFrame:
     """Each asset's historical hourly losses, as log returns with the sign turned.
 
     The tail is the worst `tail_percent` of its hours, rounded up. `value_at_risk` is the smallest
-    loss in the tail and `expected_shortfall` the mean one. Assets with a short history are left
-    out, as their tail would be a handful of hours.
+    loss in the tail and `expected_shortfall` the mean one. Every asset with a return is listed,
+    and `hours` says how much history its figures rest on.
     """
     of_asset = Window.partitionBy("symbol")
     place = F.row_number().over(of_asset.orderBy("log_return"))
     return (
         hourly_returns(quotes)
         .select("*", *named(hours=F.count("*").over(of_asset), place=place))
-        .where(f"hours >= {min_hours} AND 100 * (place - 1) < {tail_percent} * hours")
+        .where(f"100 * (place - 1) < {tail_percent} * hours")
         .groupBy("symbol", "hours")
         .agg(*named(value_at_risk="-max(log_return)", expected_shortfall="-avg(log_return)"))
     )

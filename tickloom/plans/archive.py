@@ -30,7 +30,8 @@ def symbol_variants(spark: SparkSession, tables: Tables) -> DataFrame:
 def feed_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """In how many of the feed's live minutes each asset was quoted, per day.
 
-    Minutes without any quote count against nobody, so low coverage is the asset's own.
+    Minutes without any quote count against nobody, so low coverage is the asset's own. A day on
+    which it was missing altogether, between its first and its last quote, has coverage 0.
     """
     return archive_quality.feed_coverage(read_table(spark, tables, "quote_archive"))
 

@@ -128,7 +128,9 @@ WITH {ARCHIVE},
     quoted AS (
         SELECT symbol, quote_time::DATE AS day, date_trunc('minute', quote_time) AS minute
         FROM timed),
-    live AS (SELECT day, count(DISTINCT minute) AS live_minutes FROM quoted GROUP BY day)
+    live AS (SELECT day, count(DISTINCT minute) AS live_minutes FROM quoted GROUP BY day),
+    spans AS (SELECT symbol, min(day) AS first_day, max(day) AS last_day FROM quoted GROUP BY ALL),
+    due AS (FROM spans JOIN live ON day BETWEEN first_day AND last_day)
 SELECT symbol, day, count(DISTINCT minute) AS minutes, live_minutes,
        minutes / live_minutes AS coverage
-FROM quoted JOIN live USING (day) GROUP BY symbol, day, live_minutes"""
+FROM due LEFT JOIN quoted USING (symbol, day) GROUP BY symbol, day, live_minutes"""

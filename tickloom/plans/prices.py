@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import bars, indicators, risk, swings
+from tickloom.analytics import backtest, bars, indicators, risk, swings
 from tickloom.analytics.layers import with_outcome
 from tickloom.functions.times import parse_duration
 from tickloom.jobs.daily_bars import DailyBarStore
@@ -80,8 +80,8 @@ def max_drawdown(spark: SparkSession, tables: Tables) -> DataFrame:
 def value_at_risk(spark: SparkSession, tables: Tables, *, tail_percent: int = 5) -> DataFrame:
     """Each asset's hourly loss in the worst 5% of its hours.
 
-    `value_at_risk` is the smallest of those losses and `expected_shortfall` their mean. Assets need
-    a hundred returns to be listed.
+    `value_at_risk` is the smallest of those losses and `expected_shortfall` their mean. With few
+    `hours`, they rest on only one or two returns.
     """
     return risk.value_at_risk(read_table(spark, tables, "quote_archive"), tail_percent)
 
@@ -123,3 +123,16 @@ def price_swings(
     it, which is at `confirmed_at`.
     """
     return swings.price_swings(read_table(spark, tables, "quote_archive"), fall, rise)
+
+
+def breakout_backtest_job(
+    spark: SparkSession, tables: Tables, *, lookbacks: str = "6,24,72", fee: float = 0.001
+) -> DataFrame:
+    """What trading on breakouts of hourly closes would have made of 1, beside simply holding.
+
+    A close above all of the previous `lookback` closes is a signal to buy, and one below them all a
+    signal to sell, at the next close and for the share `fee`. One row per asset and each of the
+    comma-separated `lookbacks`, with the completed `trades` and the `wins` among them.
+    """
+    archive = read_table(spark, tables, "quote_archive")
+    return backtest.breakout_backtest(archive, list(map(int, lookbacks.split(","))), fee)

@@ -127,7 +127,7 @@ VALUE_AT_RISK = f"""
 WITH {RETURNS},
     tails AS (
         SELECT symbol, count(*) AS hours, list_sort(list(r))[:(count(*) + 19) // 20] AS tail
-        FROM returns GROUP BY symbol HAVING hours >= 100)
+        FROM returns GROUP BY symbol)
 SELECT symbol, hours, -list_max(tail) AS value_at_risk, -list_avg(tail) AS expected_shortfall
 FROM tails"""
 
@@ -139,3 +139,26 @@ WITH {RETURNS},
 SELECT symbol, hour_start, close, list_avg(xs) - 2 * list_stddev_pop(xs) AS lower,
        list_avg(xs) AS middle, list_avg(xs) + 2 * list_stddev_pop(xs) AS upper
 FROM windows WHERE len(xs) = 20"""
+
+BREAKOUT_BACKTEST = f"""
+WITH RECURSIVE {_NUMBERED_CLOSES},
+    signals AS MATERIALIZED (
+        SELECT c.symbol, lookback, c.n, c.close,
+               count(p.n) = lookback AND c.close > max(p.close) AS buy,
+               count(p.n) = lookback AND c.close < min(p.close) AS sell
+        FROM numbered c CROSS JOIN (VALUES (6), (24), (72)) settings(lookback)
+        LEFT JOIN numbered p ON p.symbol = c.symbol AND p.n BETWEEN c.n - lookback AND c.n - 1
+        GROUP BY c.symbol, lookback, c.n, c.close),
+    accounts(symbol, lookback, n, close, buy, sell, cash, units, trades, wins) AS (
+        SELECT *, 1::DOUBLE, NULL::DOUBLE, 0::BIGINT, 0::BIGINT FROM signals WHERE n = 1
+        UNION ALL
+        SELECT s.*, if(a.sell AND units IS NOT NULL, units * s.close * 0.999, cash) AS new_cash,
+               CASE WHEN a.buy THEN coalesce(units, cash * 0.999 / s.close)
+                    WHEN NOT a.sell THEN units END,
+               trades + (a.sell AND units IS NOT NULL)::INTEGER, wins + (new_cash > cash)::INTEGER
+        FROM accounts a JOIN signals s
+          ON s.symbol = a.symbol AND s.lookback = a.lookback AND s.n = a.n + 1)
+SELECT symbol, lookback, max(trades) AS trades, max(wins) AS wins,
+       arg_max(coalesce(units * close, cash), n) AS equity,
+       arg_max(close, n) / arg_min(close, n) AS buy_and_hold
+FROM accounts GROUP BY ALL"""
