@@ -1,9 +1,10 @@
 """Moving figures along each asset's prices: trailing statistics, bands, MACD and RSI."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,14 +50,10 @@ def bollinger_bands(quotes: DataFrame, periods: int = 20, deviations: float = 2.
 def macd(quotes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Exponential moving averages of hourly closes, their difference and its signal line."""
 
-    def lines(closes: Iterator[tuple]) -> Iterator[tuple]:
-        fast_line = slow_line = signal_line = None
-        for hour_no, close in closes:
-            fast_line = _moved_towards(fast_line, close, 2 / (fast + 1))
-            slow_line = _moved_towards(slow_line, close, 2 / (slow + 1))
-            spread = fast_line - slow_line
-            signal_line = _moved_towards(signal_line, spread, 2 / (signal + 1))
-            yield hour_no, close, fast_line, slow_line, spread, signal_line
+    def lines(closes: pd.Series, assets: np.ndarray) -> list[pd.Series]:
+        fast_line, slow_line = (_smoothed(closes, assets, 2 / (span + 1)) for span in (fast, slow))
+        spread = fast_line - slow_line
+        return [fast_line, slow_line, spread, _smoothed(spread, assets, 2 / (signal + 1))]
 
     return _along_closes(quotes, lines, [f"ema_{fast}", f"ema_{slow}", "macd", "signal"])
 
@@ -64,29 +61,41 @@ def macd(quotes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
 def relative_strength(quotes: DataFrame, periods: int = 14) -> DataFrame:
     """Wilder's relative strength index over hourly closes, once there are `periods` changes."""
 
-    def indices(closes: Iterator[tuple]) -> Iterator[tuple]:
-        gain = loss = 0.0
-        for changes, ((_, before), (hour_no, close)) in enumerate(pairwise(closes), 1):
-            # The first changes get equal weights, which makes the averages plain means.
-            weight = 1 / min(changes, periods)
-            gain = _moved_towards(gain, max(close - before, 0.0), weight)
-            loss = _moved_towards(loss, max(before - close, 0.0), weight)
-            if changes >= periods:
-                yield hour_no, close, 100 * (gain / (gain + loss)) if gain or loss else 50.0
+    def index(closes: pd.Series, assets: np.ndarray) -> list[pd.Series]:
+        changes, counts = closes.groupby(assets).diff(), closes.groupby(assets).cumcount()
 
-    return _along_closes(quotes, indices, ["rsi"])
+        def average(moves: pd.Series) -> pd.Series:
+            plain_mean = (moves / periods).groupby(assets).cumsum().where(counts == periods)
+            return _smoothed(moves.where(counts > periods, plain_mean), assets, 1 / periods)
 
+        gain, loss = average(changes.clip(lower=0)), average((-changes).clip(lower=0))
+        return [(100 * (gain / (gain + loss))).mask(gain + loss == 0, 50.0)]
 
-def _moved_towards(average: float | None, value: float, weight: float) -> float:
-    """One step of an exponential average, which starts at its first value."""
-    return value if average is None else average + weight * (value - average)
+    return _along_closes(quotes, index, ["rsi"])
+
+
+def _smoothed(values: pd.Series, assets: np.ndarray, weight: float) -> pd.Series:
+    """Each asset's exponential average, which starts at its first value that is not missing."""
+    return values.groupby(assets).ewm(alpha=weight, adjust=False).mean().droplevel(0)
 
 
 def _along_closes(
-    quotes: DataFrame, scan: Callable[[Iterator[tuple]], Iterable[tuple]], names: Sequence[str]
+    quotes: DataFrame,
+    figures: Callable[[pd.Series, np.ndarray], list[pd.Series]],
+    names: Sequence[str],
 ) -> DataFrame:
-    """Run a recursion over each asset's hourly closes, which number at most 8,784 a year."""
-    yields = ", ".join(["period_no bigint", *(f"{name} double" for name in ("close", *names))])
-    scanned = scan_groups(hourly_closes(quotes), ["symbol"], ["period_no"], ["close"], scan, yields)
+    """The hourly closes that have all `figures(closes, asset numbers)`, with those as `names`.
+
+    An asset has at most 8,784 closes a year, and many assets share one call.
+    """
+
+    def scan(closes: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        assets = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        return closes.assign(**dict(zip(names, figures(closes["close"], assets)))).dropna()
+
+    doubles = ", ".join(f"{name} double" for name in ("close", *names))
+    schema = f"symbol string, period_no bigint, {doubles}"
+    closes = hourly_closes(quotes).drop("hour_start")
+    scanned = scan_groups(closes, ["symbol"], ["period_no"], scan, schema)
     hour_start = period_from_no("period_no", HOUR).alias("hour_start")
     return scanned.select("symbol", hour_start, "close", *names)

@@ -9,15 +9,19 @@ and from that quote on its past no longer matters:
    first to disturb the incoming trend.
 2. Each asset walks over these short lists to learn the trend at the start of every slice.
 3. The slices that contain turns are replayed from their known start.
+
+Every walk steps from turn to turn, and numpy searches the quotes in between.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.times import epoch_micros, from_epoch_micros
 from tickloom.operators.ordering import SLICE
@@ -27,6 +31,8 @@ from tickloom.transforms.prices import highest_prices
 from tickloom.transforms.series import Slices, by_quote_time, per_asset
 
 _TREND_SCHEMA = "rising boolean, extreme_at bigint, extreme double, turns bigint"
+_SLICE_SCHEMA = f"symbol string, {SLICE} bigint"
+_FIRST_SEARCH = 64
 
 
 class _Trend(NamedTuple):
@@ -38,6 +44,14 @@ class _Trend(NamedTuple):
     turns: int
 
 
+class _Quotes(NamedTuple):
+    moments: np.ndarray
+    prices: np.ndarray
+
+    def trend(self, index: int, rising: bool, turns: int) -> _Trend:
+        return _Trend(rising, self.moments[index], self.prices[index], turns)
+
+
 # An asset starts in a rise from zero, which its first quote takes over.
 _OPENING = _Trend(True, 0, 0.0, 0)
 
@@ -47,79 +61,99 @@ class _Zigzag:
     fall: float
     rise: float
 
-    def advance(self, trend: _Trend, moment: int, price: float) -> _Trend:
-        """The trend after one more quote; the very same object if the quote does not disturb it."""
-        rising, _, extreme, turns = trend
-        if price > extreme if rising else price < extreme:
-            return _Trend(rising, moment, price, turns)
-        if price <= self.fall * extreme if rising else price >= self.rise * extreme:
-            return _Trend(not rising, moment, price, turns + 1)
-        return trend
-
-    def slice_endings(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+    def slice_endings(self, rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
         """Step 1. Of successive records that lead to the same ending, the last stands for all."""
-        quotes, endings = list(rows), {}
-        records = (
-            (is_high, self._ending(quotes, index, is_high, endings), quotes[index][1])
-            for index, is_high in _records(quotes)
-        )
-        for step, ((is_high, ending), alike) in enumerate(groupby(records, itemgetter(0, 1))):
-            prices = [price for _, _, price in alike]
-            yield step, is_high, prices[-1], *ending
-
-    def slice_starts(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        """Step 2. Yields the slices that contain turns, each with the trend that enters it."""
-        trend = _OPENING
-        for slice_no, records in groupby(rows, itemgetter(0)):
-            for _, _, is_high, price, *ending, later_turns in records:
-                disturbed = self.advance(trend, 0, price)
-                if disturbed is not trend and disturbed.rising == is_high:
-                    start, trend = trend, _Trend(*ending, disturbed.turns + later_turns)
-                    if trend.turns > start.turns:
-                        yield slice_no, *start
-                    break
-
-    def turns(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        """Step 3, or a whole series. Yields each trend that a quote ends, and that quote's time.
-
-        The rows of a slice carry its starting trend after their price.
+        endings, records = [], []
+        for start, quotes in _groups(rows, bounds):
+            known = {}
+            kinds = [self._records(quotes, is_high, known, endings) for is_high in (True, False)]
+            merged = np.concatenate(kinds)
+            merged = merged[np.argsort(merged[:, 0], kind="stable")]
+            records.append(merged[np.diff(merged[:, 2], append=-1) != 0] + [start, 0, 0])
+        places, is_high, ending_no = np.concatenate(records).T
+        listed = rows.loc[places, ["symbol", SLICE, "priceUsd"]].reset_index(drop=True)
+        listed = listed.assign(step=np.arange(len(places)), is_high=is_high.astype(bool))
+        return listed.join(pd.DataFrame(endings).take(ending_no).reset_index(drop=True))
+
+    def slice_starts(self, rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        """Step 2. The slices that contain turns, each with the trend that enters it."""
+        names = "symbol", SLICE, "priceUsd", "is_high", *_Trend._fields
+        symbols, slices, prices, is_high, *endings = (rows[name].to_numpy() for name in names)
+        found, trend = [], _OPENING
+        for start, end in pairwise(np.union1d(bounds, np.flatnonzero(np.diff(slices)) + 1)):
+            if start and symbols[start] != symbols[start - 1]:
+                trend = _OPENING
+            own, goes_on = prices[start:end], is_high[start:end] == trend.rising
+            outdoes = own > trend.extreme if trend.rising else own < trend.extreme
+            disturbs = np.where(goes_on, outdoes, self._confirms(own, trend.extreme, trend.rising))
+            if disturbs[first := disturbs.argmax()]:
+                *ending, later_turns = (field[start + first] for field in endings)
+                if turns := later_turns + (not goes_on[first]):
+                    found.append((symbols[start], slices[start], *trend))
+                trend = _Trend(*ending, trend.turns + turns)
+        return pd.DataFrame(found, columns=["symbol", SLICE, *_Trend._fields])
+
+    def turns(self, rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        """Step 3, or whole series. Each trend that a quote ends, and that quote's time.
+
+        The rows of a slice carry its starting trend.
         """
-        first = next(rows)
-        trend = _Trend(*first[2:]) if first[2:] else _OPENING
-        for row in chain([first], rows):
-            before, trend = trend, self.advance(trend, row[0], row[1])
-            if trend.turns > before.turns:
-                yield *before, row[0]
-
-    def _ending(self, quotes: list[tuple], index: int, rising: bool, known: dict) -> _Trend:
-        """The trend at the slice's end if `quotes[index]` becomes the candidate.
-
-        Walks from different quotes soon coincide, so `known` keeps every walk's endings.
+        heads, found = rows.take(bounds[:-1]).itertuples(), []
+        for (_, quotes), head in zip(_groups(rows, bounds), heads):
+            start = _Trend(*(getattr(head, name) for name in _Trend._fields))
+            trend, index = self._leg(quotes, start, 0)
+            while index is not None:
+                found.append((head.symbol, *trend, quotes.moments[index]))
+                turned = quotes.trend(index, not trend.rising, trend.turns + 1)
+                trend, index = self._leg(quotes, turned, index + 1)
+        return pd.DataFrame(found, columns=["symbol", *_Trend._fields, "confirmed"])
+
+    def _confirms(self, prices: np.ndarray, extremes, rising: bool) -> np.ndarray:
+        return prices <= self.fall * extremes if rising else prices >= self.rise * extremes
+
+    def _leg(self, quotes: _Quotes, trend: _Trend, start: int) -> tuple[_Trend, int | None]:
+        """Follow `trend` from `start` to the quote that ends it, if any, in doubling stretches."""
+        further, reach = np.maximum if trend.rising else np.minimum, _FIRST_SEARCH
+        while len(prices := quotes.prices[start : start + reach]):
+            extremes = further(further.accumulate(prices), trend.extreme)
+            confirming = np.flatnonzero(self._confirms(prices, extremes, trend.rising))
+            extreme = extremes[confirming[0] if len(confirming) else -1]
+            if extreme != trend.extreme:
+                index = start + np.argmax(prices == extreme)
+                trend = quotes.trend(index, trend.rising, trend.turns)
+            if len(confirming):
+                return trend, start + confirming[0]
+            start, reach = start + reach, 2 * reach
+        return trend, None
+
+    def _records(self, quotes: _Quotes, is_high: bool, known: dict, endings: list) -> np.ndarray:
+        """Index, kind and number in `endings` of every new high or low. The first quote is both.
+
+        All records of one leg lead to the same ending, so only one walk starts per leg.
+        """
+        extremes = (np.maximum if is_high else np.minimum).accumulate(quotes.prices)
+        places = np.flatnonzero(np.diff(extremes, prepend=np.nan))
+        moments, ending_no, done = quotes.moments[places], np.empty_like(places), 0
+        while done < len(places):
+            leg = self._leg(quotes, quotes.trend(places[done], is_high, 0), places[done] + 1)
+            reached = np.searchsorted(moments, leg[0].extreme_at, "right")
+            ending_no[done:reached], done = len(endings), reached
+            endings.append(self._ending(quotes, *leg, known))
+        return np.stack([places, np.full_like(places, is_high), ending_no], axis=1)
+
+    def _ending(self, quotes: _Quotes, trend: _Trend, index: int | None, known: dict) -> _Trend:
+        """The trend at the slice's end after a leg, with the turns counted from that leg on.
+
+        Walks from different quotes soon coincide, so `known` keeps the ending after every turn.
         """
-        path = [_Trend(rising, *quotes[index], 0)]
-        for later in range(index + 1, len(quotes)):
-            if path[-1][:2] in known:
-                break
-            trend = self.advance(path[-1], *quotes[later])
-            if trend is not path[-1]:
-                path.append(trend)
-        last = path[-1]
-        ending = known.get(last[:2]) or last._replace(turns=0)
-        for passed in path:
-            known[passed[:2]] = _Trend(*ending[:3], ending.turns + last.turns - passed.turns)
-        return known[path[0][:2]]
-
-
-def _records(quotes: list[tuple]) -> Iterator[tuple[int, bool]]:
-    """Index and kind of every new high (true) and new low (false). The first quote is both."""
-    high, low = float("-inf"), float("inf")
-    for index, (_, price) in enumerate(quotes):
-        if price > high:
-            high = price
-            yield index, True
-        if price < low:
-            low = price
-            yield index, False
+        path = []
+        while index is not None and (index, trend.rising) not in known:
+            path.append((index, trend.rising))
+            trend, index = self._leg(quotes, quotes.trend(index, not trend.rising, 0), index + 1)
+        ending = known.get((index, trend.rising), trend)
+        for turn in reversed(path):
+            known[turn] = ending = ending._replace(turns=ending.turns + 1)
+        return ending
 
 
 def price_swings(quotes: DataFrame, fall: float = 0.95, rise: float = 1.05) -> DataFrame:
@@ -128,18 +162,22 @@ def price_swings(quotes: DataFrame, fall: float = 0.95, rise: float = 1.05) -> D
     A peak is confirmed by a price of at most `fall` times it, a trough by one of at least `rise`
     times it.
     """
+    if not 0 < fall < 1 < rise:
+        raise ValueError("a fall must be a factor below 1, and a rise one above 1")
     zigzag = _Zigzag(fall, rise)
 
     def turns(timed: DataFrame, slices: Slices) -> DataFrame:
         ordering = by_quote_time(slices)
-        prices = highest_prices(timed).withColumn("moment", epoch_micros("quote_time"))
-        keys, values = ordering.keys, ["priceUsd"]
-        if not ordering.is_whole:
-            keys, values = ordering.slice_keys, ["priceUsd", *_Trend._fields]
-            sliced = ordering.sliced(prices)
-            prices = sliced.join(_slice_starts(sliced, zigzag), keys)
-        yields = f"{_TREND_SCHEMA}, confirmed bigint"
-        return scan_groups(prices, keys, ["moment"], values, zigzag.turns, yields).drop(SLICE)
+        prices = ordering.sliced(highest_prices(timed))
+        prices = prices.withColumn("moment", epoch_micros("quote_time")).drop("quote_time")
+        if ordering.is_whole:
+            opening = dict(zip(_Trend._fields, map(F.lit, _OPENING)))
+            keys, started = ordering.keys, prices.withColumns(opening)
+        else:
+            keys = ordering.slice_keys
+            started = prices.join(_slice_starts(prices, zigzag), keys)
+        schema = f"symbol string, {_TREND_SCHEMA}, confirmed bigint"
+        return scan_groups(started, keys, ["moment"], zigzag.turns, schema)
 
     return per_asset(quotes, turns).select(
         "symbol",
@@ -153,21 +191,15 @@ def price_swings(quotes: DataFrame, fall: float = 0.95, rise: float = 1.05) -> D
     )
 
 
+def _groups(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[int, _Quotes]]:
+    moments, prices = rows["moment"].to_numpy(), rows["priceUsd"].to_numpy()
+    for start, end in pairwise(bounds):
+        yield start, _Quotes(moments[start:end], prices[start:end])
+
+
 def _slice_starts(sliced: DataFrame, zigzag: _Zigzag) -> DataFrame:
     """The trend at the start of every slice in which a turn is confirmed."""
-    endings = scan_groups(
-        sliced,
-        keys=["symbol", SLICE],
-        order=["moment"],
-        values=["priceUsd"],
-        scan=zigzag.slice_endings,
-        yields=f"step int, is_high boolean, price double, {_TREND_SCHEMA}",
-    )
-    return scan_groups(
-        endings,
-        keys=["symbol"],
-        order=[SLICE, "step"],
-        values=["is_high", "price", *_Trend._fields],
-        scan=zigzag.slice_starts,
-        yields=f"{SLICE} bigint, {_TREND_SCHEMA}",
-    )
+    record = f"{_SLICE_SCHEMA}, priceUsd double, step bigint, is_high boolean, {_TREND_SCHEMA}"
+    endings = scan_groups(sliced, ["symbol", SLICE], ["moment"], zigzag.slice_endings, record)
+    start = f"{_SLICE_SCHEMA}, {_TREND_SCHEMA}"
+    return scan_groups(endings, ["symbol"], [SLICE, "step"], zigzag.slice_starts, start)

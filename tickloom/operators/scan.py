@@ -1,47 +1,44 @@
-"""Running a small Python state machine over many ordered groups."""
+"""Running array code over many ordered groups."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterator, Sequence
 
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-_ROWS_PER_BATCH = 10_000
 
 
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    values: Sequence[str],
-    scan: Callable[[Iterator[tuple]], Iterable[tuple]],
-    yields: str,
+    scan: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame],
+    schema: str,
 ) -> DataFrame:
-    """Feed each group's `(*order, *values)` tuples to `scan` in order.
+    """The rows that `scan(frame, bounds)` makes of whole groups, each sorted by `order`.
 
-    Returns the keys followed by the yielded fields, whose schema is `yields`. Unlike
-    `applyInPandas`, this has no set-up cost per group and does not gather groups in memory,
-    because a sorted partition streams through in Arrow batches.
+    A frame holds many groups, and group `i` is its rows from `bounds[i]` up to `bounds[i + 1]`.
+    Unlike `applyInPandas`, this has no set-up cost per group. The `keys` are never null.
     """
-    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(yields)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def keyed_rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
-        columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-        return zip(zip(*columns[: len(keys)]), zip(*columns[len(keys) :]))
-
-    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(chain.from_iterable(map(keyed_rows, batches)), key=itemgetter(0))
-        found = ((*key, *row) for key, group in groups for row in scan(map(itemgetter(1), group)))
-        for chunk in batched(found, _ROWS_PER_BATCH):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
-
-    return (
-        rows.select(*keys, *order, *values)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, *order)
-        .mapInArrow(scan_partition, schema)
-    )
+
+    def scanned(pieces: list[pd.DataFrame]) -> pd.DataFrame:
+        frame = pd.concat(pieces, ignore_index=True)
+        return scan(frame, np.array([0, *_later_groups(frame, keys), len(frame)]))
+
+    def scan_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = []
+        for frame in frames:
+            if len(starts := _later_groups(frame, keys)):
+                yield scanned([*waiting, frame.iloc[: starts[-1]]])
+                waiting, frame = [], frame.iloc[starts[-1] :]
+            waiting.append(frame)
+        if waiting:
+            yield scanned(waiting)
+
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInPandas(scan_partition, schema)
+
+
+def _later_groups(frame: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+    """The rows whose keys differ from those of the row before."""
+    columns = [frame[key].to_numpy() for key in keys]
+    return np.flatnonzero(np.logical_or.reduce([own[1:] != own[:-1] for own in columns])) + 1
