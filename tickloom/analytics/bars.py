@@ -18,7 +18,7 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.neighbours import with_neighbours
 from tickloom.operators.projection import named
-from tickloom.transforms.prices import highest_prices
+from tickloom.transforms.prices import highest_prices, price_series
 from tickloom.transforms.quotes import priced_quotes
 from tickloom.transforms.series import Slices, by_quote_time, per_asset
 
@@ -44,12 +44,8 @@ def ohlc_bars(quotes: DataFrame, sizes: Mapping[str, timedelta] = BAR_SIZES) ->
         F.struct(*named(bar_size=F.lit(label), bar_start=period_start("quote_time", width)))
         for label, width in sizes.items()
     ]
-
-    def bars(timed: DataFrame, _: Slices) -> DataFrame:
-        prices = highest_prices(timed).select("*", F.inline(F.array(*periods)))
-        return price_bars(prices, "bar_size", "bar_start")
-
-    return per_asset(quotes, bars)
+    prices = price_series(quotes).select("*", F.inline(F.array(*periods)))
+    return price_bars(prices, "bar_size", "bar_start")
 
 
 def daily_bars(prices: DataFrame) -> DataFrame:
@@ -66,13 +62,9 @@ def daily_documents(quotes: DataFrame) -> DataFrame:
         high="max(high)",
         hours="sort_array(collect_list(struct(hour, close, quotes)))",
     )
-
-    def documents(timed: DataFrame, _: Slices) -> DataFrame:
-        hours = price_bars(highest_prices(timed), *clock_hour)
-        return hours.groupBy("symbol", "day").agg(*contents)
-
     doc_id = "concat(symbol, '|', cast(day AS string)) AS doc_id"
-    return per_asset(quotes, documents).selectExpr(doc_id, "*")
+    hours = price_bars(price_series(quotes), *clock_hour)
+    return hours.groupBy("symbol", "day").agg(*contents).selectExpr(doc_id, "*")
 
 
 def hourly_grid(quotes: DataFrame, carry_hours: int = 24) -> DataFrame:

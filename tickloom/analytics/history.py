@@ -10,21 +10,20 @@ from tickloom.operators.running import Running, with_running
 from tickloom.operators.runs import runs
 from tickloom.schemas import NUMERIC_FIELDS
 from tickloom.transforms.polls import listings
-from tickloom.transforms.quotes import QUOTE_KEY, TIME_FIRST_KEY, preferred_version
+from tickloom.transforms.quotes import QUOTE_KEY, TIME_FIRST_KEY, preferred_version, timed_quotes
 from tickloom.transforms.series import Slices, by_quote_time, per_asset
 
 
 def clean_history(quotes: DataFrame) -> DataFrame:
     """One row per asset and time, with the number of `copies` and distinct `versions` behind it."""
-
-    def one_per_time(timed: DataFrame, _: Slices) -> DataFrame:
-        versions = timed.groupBy(*QUOTE_KEY, *NUMERIC_FIELDS).agg(*named(copies="count(*)"))
-        return versions.groupBy(*TIME_FIRST_KEY).agg(
-            *named(kept=preferred_version(), copies="sum(copies)", versions="count(*)")
-        )
-
-    kept = [f"kept.{name}" for name in NUMERIC_FIELDS]
-    return per_asset(quotes, one_per_time).select(*QUOTE_KEY, *kept, "copies", "versions")
+    return (
+        timed_quotes(quotes)
+        .groupBy(*QUOTE_KEY, *NUMERIC_FIELDS)
+        .agg(*named(copies="count(*)"))
+        .groupBy(*TIME_FIRST_KEY)
+        .agg(*named(kept=preferred_version(), copies="sum(copies)", versions="count(*)"))
+        .select(*QUOTE_KEY, *[f"kept.{name}" for name in NUMERIC_FIELDS], "copies", "versions")
+    )
 
 
 def asset_directory(polls: DataFrame) -> DataFrame:
