@@ -96,6 +96,10 @@ JSON_VALUES = [
     (b'{"symbol": "a"}{"symbol": "b"}', False, None),
     (b'{"symbol": "a"}, {"symbol": "b"}', False, None),
     (b'{"symbol": "a"}]}', False, None),
+    (b'{"symbol": "a"}],"x":[1', False, None),
+    (b'{"symbol": "a"}],"closed":true}', False, None),
+    (b'{"symbol": "a"},{}]}', False, None),
+    (b'],"items":[{"symbol": "a"}', False, None),
     (b'{"symbol": "a",}', False, None),
     (b'{"symbol": "a", "rank": NaN}', False, None),
     (b'{"symbol": "a", "rank": "\n}', False, None),
@@ -208,6 +212,28 @@ def test_salvage_takes_only_complete_members_and_guesses_nothing(spark):
     )
 
 
+def test_salvage_reads_only_the_messages_own_members(spark):
+    time = '"timestamp": "2025-02-10T00:00:00"'
+    nested = '"meta": {"symbol": "other", "priceUsd": "999"'
+    cases = {
+        f'{{{nested}}}, "symbol": "own", {time}, "priceUsd": "1", "supply": "5': ("own", 1.0),
+        f'{{"symbol": "own", {time}, "priceUsd": 2, {nested}': ("own", 2.0),
+        f'{{"symbol": "caf\\u00e9 \\"}}", {time}, "priceUsd": "3"': ('caf\xe9 "}', 3.0),
+        f'{{"symbol": "own", {time}, "priceUsd": "1", "priceUsd": "4", "rank"': ("own", 4.0),
+        f'[{{"symbol": "own", {time}, "priceUsd": 5}}, {{"symbol": "other"}}]': ("own", 5.0),
+        f'{{"symbol": "own", {time}, {nested}}}, "priceUsd": 67': None,
+    }
+    rows = [message(0, value.encode(), key=b"wrong") for value in cases]
+    salvaged = salvage_quotes(with_rejection_reason(with_quote(frame(spark, rows, MESSAGE_SCHEMA))))
+    assert_rows(salvaged.select("symbol", "priceUsd"), filter(None, cases.values()))
+
+
+@pytest.mark.parametrize("junk", ['],"x":[1', '],"closed":true}'])
+def test_a_body_with_junk_after_its_object_publishes_nothing(spark, junk):
+    polls = frame(spark, [poll(1, '{"data": [{"id": "a"}]}' + junk)], POLL_SCHEMA)
+    assert quote_messages(polls).isEmpty()
+
+
 def test_a_published_message_has_all_ten_members_in_order(spark):
     asset = {"id": 'q"\\\n\xe9', "symbol": "TICK", "rank": 3, "priceUsd": " n/a", "name": "Q"}
     polls = frame(spark, [poll(1, [asset], at(microseconds=120))], POLL_SCHEMA)

@@ -1,5 +1,6 @@
 """Strict reading of JSON objects, on top of Spark's forgiving `from_json`."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+# The tokens of JSON text up to the first string that is not closed.
+_NEXT_TOKEN = rf'\G(?:{_STRING_TOKEN}|[^"{{}}\[\],:]++|[^"])'
+# Text cannot forge a frame that holds this word, because its writer cannot know it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def text_members(names: Sequence[str]) -> str:
@@ -31,33 +36,63 @@ def printable_text(data: str) -> Column:
 
 
 def json_object(text: Column, object_type: str) -> Column:
-    """`text` read as a struct or map type; null unless it is exactly one well-formed object."""
+    """`text` read as a struct or map type; null unless it is exactly one well-formed object.
+
+    A struct gains one field beyond those asked for, which is always null.
+    """
     return F.transform(F.array(parse_framed(text, object_type)), framed_object)[0]
 
 
 def parse_framed(text: Column, object_type: str) -> Column:
     """The first half of `json_object`, for callers that keep its result in a column.
 
-    `from_json` stops at the first closing brace and ignores what follows. Reading the text inside
-    a frame makes the same single pass notice trailing junk and glued-on second objects.
+    `from_json` stops at the first closing brace and ignores what follows. So the text is read as
+    the first item of an array whose second is a seal. Whatever junk follows the object, or closes
+    the array early, then keeps the seal from that place.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items array<{object_type}>, closed boolean, corrupt string"
-    return F.from_json(framed, schema, _STRICT)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    if object_type.startswith("struct<"):
+        object_type = f"{object_type[:-1]}, {_SEAL}: string>"
+    return F.from_json(framed, f"{_SEAL} array<{object_type}>, corrupt string", _STRICT)
 
 
 def framed_object(frame: Column) -> Column:
-    """The second half of `json_object`: the only item of an intact frame."""
-    items = frame["items"]
-    return F.when(frame["closed"] & F.isnull(frame["corrupt"]) & (F.size(items) == 1), items[0])
+    """The second half of `json_object`: the first item of an intact frame."""
+    items = frame[_SEAL]
+    is_sealed = (F.size(items) == 2) & F.isnotnull(F.get(items, 1)[_SEAL])
+    return F.when(F.isnull(frame["corrupt"]) & is_sealed, items[0])
 
 
-def loose_member(text: str, name: str) -> Column:
-    """The first complete string without escapes that follows `"name":` in any case, or else ''.
+def closed_early(text: Column) -> Column:
+    """The text of an object up to its last complete top-level member, and closed there.
 
-    The text need not be well-formed JSON.
+    A string or nested value is complete at its own end, and a bare one at the mark that follows it.
     """
-    return F.regexp_extract(text, rf'(?i)"{name}"\s*:\s*"([^"\\]*)"', 1)
+
+    def state(depth: Column, in_value: Column, read: Column, kept: Column) -> Column:
+        fields = {"depth": depth, "in_value": in_value, "read": read, "kept": kept}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    def step(before: Column, token: Column) -> Column:
+        closes, read = token.isin("}", "]"), before["read"] + F.length(token)
+        depth = before["depth"] + token.isin("{", "[").cast("int") - closes.cast("int")
+        ends_member = (before["depth"] == 1) & token.isin(",", "}")
+        ends_value = (depth == 1) & before["in_value"] & (closes | token.startswith('"'))
+        kept = F.when(ends_value, read).when(ends_member & before["in_value"], before["read"])
+        in_value = (before["in_value"] | (token == ":")) & ~ends_member
+        after = state(depth, in_value, read, kept.otherwise(before["kept"]))
+        return F.when((before["depth"] < 1) & (before["read"] > 0), before).otherwise(after)
+
+    start = state(F.lit(0), F.lit(False), F.lit(0), F.lit(0))
+    scanned = F.aggregate(F.regexp_extract_all(text, F.lit(_NEXT_TOKEN), 0), start, step)
+    return F.concat(F.left(text, scanned["kept"]), F.lit("}"))
+
+
+def member_in_any_case(members: str, name: str) -> Column:
+    """The last member of that name in a map, or else the last that differs from it only in case."""
+    alike = F.filter(F.map_entries(members), lambda entry: F.lower(entry["key"]) == name.lower())
+    exact = F.filter(alike, lambda entry: entry["key"] == name)
+    return F.try_element_at(F.concat(alike, exact), F.lit(-1))["value"]
 
 
 def mark_strings(text: Column) -> Column:

@@ -27,14 +27,14 @@ QUOTE_KEY = ("symbol", "quote_time")
 TIME_FIRST_KEY = ("quote_time", "symbol")
 
 
-def as_messages(quotes: DataFrame) -> DataFrame:
-    """Quotes that have an arrival as JSON messages keyed by symbol.
+def as_messages(quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Quotes that have an arrival as JSON messages keyed by symbol, with the columns to `keep`.
 
     All ten members are written as text and in field order, nulls included.
     """
     members = F.struct(*named(**{name: f"string(`{name}`)" for name in QUOTE_FIELDS}))
     value = F.to_json(members, {"ignoreNullFields": "false"}).cast("binary")
-    return quotes.select(*named(key="binary(symbol)", value=value), *ARRIVAL)
+    return quotes.select(*named(key="binary(symbol)", value=value), *ARRIVAL, *keep)
 
 
 def with_members(messages: DataFrame, fields: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
@@ -43,7 +43,8 @@ def with_members(messages: DataFrame, fields: Sequence[str] = QUOTE_FIELDS) -> D
     A value that is not one well-formed UTF-8 JSON object gives nulls and never fails the job.
     """
     parsed = with_json_object(messages, "members", utf8_text("value"), text_members(fields))
-    return parsed.selectExpr(*messages.columns, "members IS NOT NULL AS well_formed", "members.*")
+    members = [f"members.{name}" for name in fields]
+    return parsed.selectExpr(*messages.columns, "members IS NOT NULL AS well_formed", *members)
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:

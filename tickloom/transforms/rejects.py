@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_text import loose_member, printable_text, utf8_text
+from tickloom.functions.json_text import (
+    closed_early,
+    member_in_any_case,
+    printable_text,
+    utf8_text,
+)
 from tickloom.functions.numbers import is_positive
 from tickloom.functions.times import from_epoch_micros, valid_time
-from tickloom.operators.projection import with_columns_once
+from tickloom.operators.projection import with_columns_once, with_json_object
 from tickloom.schemas import MESSAGE_ID, NUMERIC_FIELDS, QUOTE_FIELDS
 from tickloom.transforms.quotes import QUOTE_KEY, typed_numbers
 
 _EPOCH_MILLIS = r"^\d{13}\z"
+# White space, a byte order mark or an array's bracket before the object.
+_PREAMBLE = r"^[\s\uFEFF\[]+"
 
 
 def with_rejection_reason(quotes: DataFrame) -> DataFrame:
@@ -28,12 +35,14 @@ def with_rejection_reason(quotes: DataFrame) -> DataFrame:
 def salvage_quotes(rejected: DataFrame) -> DataFrame:
     """The priced quotes that a lenient second reading finds in rejected messages.
 
-    Members count in any letter case and in text that is cut off later, but only if their own
-    closing quotation mark is there, so no shortened number gets in. The key stands in for a missing
-    symbol, and a time may be given in milliseconds since 1970. No price or time is ever guessed.
+    Text that is cut off is read up to its last complete member, so no shortened number gets in.
+    Members count in any letter case, but never from a nested object. The key stands in for a
+    missing symbol, and a time may be given in milliseconds since 1970. Nothing is ever guessed.
     """
-    members = {name: loose_member("text", name) for name in QUOTE_FIELDS}
-    found = with_columns_once(rejected.withColumn("text", printable_text("value")), members)
+    text = F.regexp_replace(printable_text("value"), _PREAMBLE, "")
+    parsed = with_json_object(rejected, "members", closed_early(text), "map<string, string>")
+    members = {name: member_in_any_case("members", name) for name in QUOTE_FIELDS}
+    found = with_columns_once(parsed, members)
     from_millis = F.when(
         F.col("timestamp").rlike(_EPOCH_MILLIS), from_epoch_micros("1000 * bigint(timestamp)")
     )
