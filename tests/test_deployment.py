@@ -9,13 +9,14 @@ import signal
 from datetime import UTC
 from pathlib import Path
 from threading import Timer
+from unittest.mock import Mock
 
 import pytest
 
 from tests.compare import assert_rows
 from tests.rows import START, at, poll
-from tickloom.cli import build_parser, execute
-from tickloom.deployment import BatchJobs, Streams
+from tickloom.cli import build_parser, execute, session_options
+from tickloom.deployment import BatchJobs, DeployedTables, Streams
 from tickloom.schemas import TOPIC
 from tickloom.settings import SettingError, Settings
 from tickloom.sources.topic import from_kafka_records
@@ -70,13 +71,26 @@ def test_services_are_configured_without_showing_secrets():
     assert (daily["database"], daily["collection"]) == ("market", "quotes_daily")
 
 
-def test_the_request_that_sends_points():
-    sender = settings_from(**SERVICES).sender
-    request = sender.transport.request("line one\nline two")
-    assert sender.group_size == 20
-    assert (request.get_method(), request.data) == ("POST", b"line one\nline two")
-    assert request.full_url.endswith(".example/api/v2/write?org=the+org&bucket=live&precision=ns")
-    assert request.get_header("Authorization") == "Token made-up-secret-3"
+def test_groups_of_points_share_one_connection(monkeypatch):
+    monkeypatch.setattr("http.client.HTTPSConnection", connect := Mock())
+    connection, sender = connect.return_value, settings_from(**SERVICES).sender
+    connection.getresponse.side_effect = [Mock(status=code, read=bytes) for code in (204, 204, 429)]
+    with pytest.raises(OSError, match="429"), sender.transport() as send:
+        for _ in range(3):
+            send("line one\nline two")
+    assert (sender.group_size, connect.call_count, connection.close.call_count) == (20, 1, 1)
+    assert connect.call_args.args == ("points.example",)
+    *request, headers = connection.request.call_args.args
+    target = "/api/v2/write?org=the+org&bucket=live&precision=ns"
+    assert request == ["POST", target, b"line one\nline two"]
+    assert headers["Authorization"] == "Token made-up-secret-3"
+
+
+def test_a_folder_of_tables_gets_the_object_store_without_a_home():
+    access = ("S3_ENDPOINT", "S3_ACCESS_KEY", "S3_SECRET_KEY")
+    options = session_options({f"TICKLOOM_{name}": SERVICES[name] for name in access})
+    assert options["spark.hadoop.fs.s3a.endpoint"] == SERVICES["S3_ENDPOINT"]
+    assert session_options({}) == {}
 
 
 @pytest.mark.parametrize(
@@ -120,8 +134,7 @@ def test_a_query_takes_its_parameters_from_the_command_line(spark, awkward_dir,
 def deployed(spark, tmp_path_factory):
     """A deployment on folders, in which all layers have run over two polls landed as JSON."""
     home = tmp_path_factory.mktemp("deployment")
-    for folder in ("polls", "delivery-reports"):
-        (home / folder).mkdir()
+    (home / "polls").mkdir()
     polls = [poll(no, [{"id": "a", "priceUsd": no, "supply": 1}], at(no)) for no in (1, 2)]
     (home / "polls/landed.json").write_text("\n".join(json.dumps(p, default=str) for p in polls))
     settings = settings_from(HOME=str(home), POLLS_FORMAT="json")
@@ -143,6 +156,9 @@ def test_all_layers_from_the_command_line(spark, deployed):
         ("dashboard_last_hour --symbol a --range-start=-9999w", 2),
         ("points_long", 16),
         ("poll_health", 1),
+        ("delivery_counts", 1),
+        ("producer_clocks", 1),
+        ("stream_delivery_match", 2),
         ("merged_serving_view", 2),
         ("archive_compaction", 2),
         ("archive_replay_job", 2),
@@ -166,6 +182,12 @@ def test_every_batch_job_runs_and_keeps_the_points(spark, deployed, name):
     assert spark.read.parquet(f"{deployed.home}/points").count() == 2
 
 
+def test_queries_read_the_compacted_archive(spark, deployed):
+    command(spark, "run compaction", deployed)
+    archive = DeployedTables(deployed).read(spark, "quote_archive")
+    assert archive.count() == 2 and all("/compacted/" in file for file in archive.inputFiles())
+
+
 def test_each_days_replay_is_complete_and_a_rerun_adds_nothing(spark, deployed):
     for day, hour in ((11, 8), (11, 9), (12, 8)):
         command(spark, f"run replay --now 2025-02-{day}T{hour:02}:00", deployed)

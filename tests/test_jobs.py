@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.rows import START, arrow_table, at, frame, land, message, quote
-from tickloom.jobs.archive import compact_archive, write_clean_history
+from tickloom.jobs.archive import compact_archive, read_with_compacted, write_clean_history
 from tickloom.jobs.daily_bars import DailyBarStore
 from tickloom.jobs.line_protocol import import_points
 from tickloom.jobs.points import backfill_points, enforce_retention, merge_backlog, roll_up_hours
@@ -163,6 +163,22 @@ def test_compaction_splits_only_dates_that_outgrow_the_target(spark, tmp_path):
     assert {file: file.read_bytes() for file in source.iterdir()} == before
 
 
+def test_readers_take_the_compacted_copy_and_only_the_files_committed_since(spark, tmp_path):
+    archiver, target = Archiver(spark, str(tmp_path)), str(tmp_path / "compacted")
+
+    def archive(symbol):
+        land(tmp_path / "topic", [message(0, quote(symbol, START))], MESSAGE_SCHEMA)
+        archiver.catch_up(stream_files(spark, str(tmp_path / "topic"), MESSAGE_SCHEMA))
+        return read_with_compacted(spark, archiver.path, target)
+
+    small_files = archive("old").inputFiles()
+    compact_archive(spark, archiver.path, target)
+    land(Path(archiver.path), [quote("uncommitted", START)], QUOTE_SCHEMA)
+    quotes = archive("new")
+    assert_rows(quotes.select("symbol"), [("old",), ("new",)])
+    assert small_files and not set(small_files) & set(quotes.inputFiles())
+
+
 @pytest.mark.parametrize("target", ["archive", "archive/inside", "."])
 def test_compaction_refuses_to_touch_its_source(spark, tmp_path, target):
     with pytest.raises(ValueError, match="apart"):

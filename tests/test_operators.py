@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, frame
-from tickloom.functions.times import EPOCH, MINUTE, WEEK, from_epoch_micros, micros
+from tickloom.functions.times import EPOCH, MINUTE, from_epoch_micros, micros, parse_duration
 from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
-from tickloom.operators.copies import drop_nearby_copies
-from tickloom.operators.correlation import correlated_series, correlation_links, pack_series
+from tickloom.operators.correlation import (
+    correlated_series,
+    correlation_links,
+    pack_series,
+    tiled_series,
+)
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.neighbours import with_neighbours
 from tickloom.operators.ordering import Ordering, TimeSlices
@@ -41,21 +45,12 @@ def as_frame(spark, series):
     return frame(spark, [(key, *row) for key, rows in series.items() for row in rows], SCHEMA)
 
 
-SLICINGS = {
-    "whole": None,
-    "1m": TimeSlices(MINUTE),
-    "3m": TimeSlices(3 * MINUTE),
-    "23m": TimeSlices(23 * MINUTE),
-    "1w": TimeSlices(WEEK),
-    "1h with cuts": TimeSlices(
-        60 * MINUTE, [micros(at(minute) - EPOCH) for minute in (3, 4, 4.5, 5, 21, 60, 61, 200, 299)]
-    ),
-}
-
-
-@pytest.fixture(params=SLICINGS)
-def slices(request):
-    return SLICINGS[request.param]
+@pytest.fixture(params=["whole", "1m", "3m", "23m", "1w", "1h with cuts"])
+def slices(spark, request):
+    width, _, with_cuts = request.param.partition(" ")
+    cuts = [(micros(at(minute) - EPOCH),) for minute in (3, 4, 4.5, 5, 21, 60, 61, 200, 299)]
+    table = frame(spark, cuts, "cut bigint") if with_cuts else None
+    return None if width == "whole" else TimeSlices(parse_duration(width), table)
 
 
 @pytest.fixture
@@ -66,29 +61,21 @@ def ordering(spark, slices):
 def test_only_keys_with_a_large_share_of_many_rows_are_busy(spark):
     key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 10 > 7 THEN NULL ELSE string(id % 1000) END"
     rows = spark.range(300_000).selectExpr("id", f"{key} AS key")
-    assert Skew(rows).busy_keys("key") == ["hot"]
-    assert Skew(rows.where("id < 3000")).busy_keys("key") == []
+    assert Skew.of(rows, from_epoch_micros("id"), "key").busy_keys == ["hot"]
+    assert Skew.of(rows.where("id < 3000"), from_epoch_micros("id"), "key").busy_keys == []
 
 
 def test_a_burst_is_cut_into_small_slices_but_copies_and_even_times_are_not(spark):
     def slices_of(third_of_rows: str):
         moment = f"if(id % 3 = 0, {third_of_rows}, id * 6000000)"
         rows = spark.range(300_000).select(from_epoch_micros(moment).alias("time"))
-        return rows, Skew(rows).time_slices(F.col("time"), identity=["time"])
+        return rows, Skew.of(rows, F.col("time")).slices
 
     rows, slices = slices_of("id")
     sliced = Ordering.by_time([], "time", slices).sliced(rows)
     assert sliced.groupBy("slice_no").count().agg(F.max("count")).first()[0] <= 20_000
-    assert slices_of("0")[1].cuts == slices_of("id * 6000000")[1].cuts == []
-    assert Skew(rows.limit(1000)).time_slices(F.col("time"), identity=["time"]) is None
-
-
-def test_nearby_copies_are_dropped_and_every_key_is_kept(spark):
-    key = f"CASE WHEN id % 3 = 0 THEN 7 WHEN id > 1 THEN {2**62} + id END AS key"
-    rows = spark.range(0, 60_000, 1, 2).selectExpr(key, "string(key) AS body")
-    thinned = drop_nearby_copies(rows, "key")
-    assert thinned.where("key = 7").count() == 6
-    assert_rows(thinned.distinct(), rows_of(rows.distinct()))
+    assert slices_of("0")[1].cuts is slices_of("id * 6000000")[1].cuts is None
+    assert Skew.of(rows.limit(1000), F.col("time")).slices is None
 
 
 def test_running_figures(spark, ordering):
@@ -199,6 +186,14 @@ def test_lookup_join_broadcasts_only_within_its_limit(spark, limit, join):
     assert_rows(joined, [(k, *row, labels.get(k)) for k, rows in series.items() for row in rows])
 
 
+def test_lookup_join_repeats_only_the_rows_of_hot_keys(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id % 1000) AS key", "id")
+    table, merged = spark.range(1000).toDF("key"), []
+    monkeypatch.setattr(type(table), "hint", lambda side, _: merged.append(side) or side)
+    assert lookup_join(rows, table, ["key"], ["id"], broadcast_limit=0).count() == 30_000
+    assert_rows(merged[0].groupBy("key").count().where("count > 1"), [(7, 6)])
+
+
 def test_connected_components_of_a_long_chain_a_clique_and_a_loop(spark):
     chain = Random(10).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *combinations(range(200, 206), 2), (201, 200), (300, 300)]
@@ -243,6 +238,11 @@ def test_correlated_series(spark, gappy_series, block_size):
     assert_rows(pairs, brute_force_pairs(gappy_series))
 
 
+def test_series_of_different_times_share_no_tile(spark):
+    eras = {f"s{no}": {no % 8 * 30 + step: step % 3 for step in range(40)} for no in range(63)}
+    assert tiled_series(packed(spark, eras), 12, block_size=8).count() <= 2 * len(eras)
+
+
 def test_links_connect_what_the_pairs_connect(spark, gappy_series):
     names = [pair[:2] for pair in brute_force_pairs(gappy_series)]
     pairs = frame(spark, names, "a string, b string")

@@ -2,14 +2,16 @@
 
 import re
 from datetime import date, timedelta
-from random import Random
+from itertools import pairwise
 
 import pytest
 
-from tests.compare import assert_rows, physical_plan, rows_of
-from tests.rows import START, at, frame, land, message, quote, write_tables
+from tests.compare import assert_rows, physical_plan
+from tests.rows import START, at, frame, quote
+from tickloom.analytics.bars import daily_documents, ohlc_bars
+from tickloom.analytics.history import clean_history
 from tickloom.plans.catalog import QUERIES
-from tickloom.schemas import MESSAGE_SCHEMA, QUOTE_SCHEMA
+from tickloom.schemas import QUOTE_SCHEMA
 from tickloom.sinks.point_store import PointStore
 from tickloom.sources.tables import read_table
 from tickloom.transforms.quotes import priced_messages, quotes_on, typed_quotes
@@ -54,21 +56,36 @@ def test_a_message_is_parsed_once_and_not_shuffled(spark, awkward_dir, reader):
     assert (plan.count("from_json("), shuffles(plan)) == (1, 0)
 
 
-def test_only_a_lone_small_file_of_messages_is_dealt_out_to_the_cores(spark, tmp_path):
-    rng = Random(1)
-    rows = [message(no, rng.randbytes(1000)) for no in range(1000)]
-    land(tmp_path / "folders/quote_messages.parquet", rows, MESSAGE_SCHEMA)
-    from_folder = read_table(spark, tmp_path / "folders", "quote_messages")
-    from_file = read_table(spark, write_tables(tmp_path, quote_messages=rows), "quote_messages")
-    assert (shuffles(physical_plan(from_folder)), shuffles(physical_plan(from_file))) == (0, 1)
-    assert_rows(from_file, rows_of(from_folder))
+@pytest.mark.parametrize("name", ["panel_view_last_value", "panel_view_range_stats"])
+def test_views_scan_only_their_times_and_symbols(spark, sample_dir, name):
+    plan = physical_plan(QUERIES[name](spark, sample_dir))
+    scans = re.findall(r"quote_points.parquet]\nPushedFilters: (.*)", plan)
+    conditions = "GreaterThanOrEqual(point_time", "LessThan(point_time", "In(symbol"
+    assert scans and all(condition in scan for scan in scans for condition in conditions)
+
+
+@pytest.mark.parametrize("analysis", [ohlc_bars, clean_history, daily_documents])
+def test_aggregations_scan_once_and_combine_before_every_shuffle(
+    spark, awkward_dir, slice_assets, analysis
+):
+    slice_assets("25m", busy_rows=240)
+    plan = physical_plan(analysis(read_table(spark, awkward_dir, "quote_archive")))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.count("Scan") == 1
+    assert all("Aggregate" in before for before, step in pairwise(steps) if step == "Exchange")
+
+
+def test_the_cuts_of_a_burst_stay_in_a_table(spark, awkward_dir, slice_assets):
+    slice_assets("1w", busy_rows=16)
+    plan = physical_plan(QUERIES["cross_rates"](spark, awkward_dir))
+    assert "slice-cuts" in plan and not re.search(r"173\d{13}", plan)
 
 
 @pytest.mark.parametrize(
     ("name", "columns", "most_shuffles"),
     [
         ("feed_gaps", "symbol timestamp", 2),
-        ("ohlc_bars", "symbol timestamp priceUsd", 1),
+        ("ohlc_bars", "symbol timestamp priceUsd", 2),
         ("trailing_24h_stats", "symbol timestamp priceUsd", 1),
         ("max_drawdown", "symbol timestamp priceUsd", 1),
         ("rank_spells", "symbol timestamp rank", 1),

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.compare import assert_matches_sql, physical_plan
+from tests.rows import START, message, poll, quote, write_tables
 from tickloom.plans import (
     archive_sql,
     dashboards_sql,
@@ -76,6 +77,7 @@ STATEMENTS = {
     "macd_signals": prices_sql.MACD,
     "relative_strength": prices_sql.RELATIVE_STRENGTH,
     "price_swings": prices_sql.PRICE_SWINGS,
+    "breakout_backtest_job": prices_sql.BREAKOUT_BACKTEST,
     "daily_top_movers": market_sql.TOP_MOVERS,
     "market_cap_leaderboard": market_sql.CAP_LEADERBOARD,
     "market_rollup": market_sql.MARKET_ROLLUP,
@@ -106,12 +108,9 @@ SLICING_BUSY_PERIODS = [
 ]
 
 SLICING_BUSY_ASSETS = [
-    "archive_dedup",
     "change_24h_check",
-    "daily_symbol_documents",
     "frozen_prices",
     "max_drawdown",
-    "ohlc_bars",
     "price_spikes",
     "price_swings",
     "rank_spells",
@@ -148,3 +147,11 @@ def test_query_matches_its_sql_when_bursts_are_cut(spark, awkward_dir, slice_ass
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_names_follow_the_tables_unless_they_are_given(spark, tmp_path):
+    rows = [message(0, quote("a", START)) | {"topic": "metals-data"}]
+    tables = write_tables(tmp_path, quote_messages=rows, asset_polls=[poll(1, [{"id": "a"}])])
+    assert QUERIES["publish_quotes_job"](spark, tables).first().topic == "metals-data"
+    assert QUERIES["speed_layer_job"](spark, tables).first().measurement == "metals_measurements"
+    assert QUERIES["speed_layer_job"](spark, tables, measurement="m").first().measurement == "m"

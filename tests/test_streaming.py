@@ -3,19 +3,23 @@
 import json
 import logging
 import os
+import re
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
 from random import Random
+from time import time_ns
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.rows import START, at, land, message, poll, quote, table_rows, write_tables
+from tests.rows import START, at, frame, land, message, poll, quote, table_rows
+from tickloom.jobs.points import backfill_points
 from tickloom.plans import layers_sql, live_sql
-from tickloom.plans.layers import micro_batch_counts
 from tickloom.schemas import (
     ARRIVAL,
     MESSAGE_ID,
@@ -69,14 +73,6 @@ def messages(awkward_dir):
     return sorted(table_rows(awkward_dir, "quote_messages"), key=itemgetter(*ARRIVAL))
 
 
-@pytest.fixture
-def only_data_batches(spark):
-    """Makes sure that the last batch of a run, which the tests replay, is one with data."""
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
-
-
 def thirds(rows):
     return [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for part in range(3)]
 
@@ -98,7 +94,6 @@ def run_in_thirds(job, *inputs):
     return result
 
 
-@pytest.mark.usefixtures("only_data_batches")
 class TestRestartsAndReplaysChangeNothing:
     @pytest.mark.parametrize(
         ("kind", "sql"),
@@ -108,24 +103,23 @@ class TestRestartsAndReplaysChangeNothing:
             pytest.param(LatestQuotes, live_sql.LATEST_QUOTES, id="latest quotes"),
             pytest.param(SlidingStats, live_sql.SLIDING_STATS, id="sliding stats"),
             pytest.param(FeedSessions, live_sql.FEED_SESSIONS, id="feed sessions"),
+            pytest.param(HourlyBars, live_sql.HOURLY_BARS, id="bars"),
         ],
     )
     def test_in_any_order(self, spark, home, feed, messages, awkward_dir, kind, sql):
         shuffled = Random(1).sample(messages, len(messages))
-        assert_matches_sql(run_in_thirds(kind(spark, home), (feed, shuffled)), sql, awkward_dir)
+        result = run_in_thirds(kind(spark, home, compact_every=2), (feed, shuffled))
+        assert_matches_sql(result, sql, awkward_dir)
 
     @pytest.mark.parametrize(
-        ("kind", "options", "sql"),
+        ("kind", "sql"),
         [
-            pytest.param(PriceJumps, {}, live_sql.PRICE_JUMPS, id="price jumps"),
-            pytest.param(HourlyBars, {"reader_skew": timedelta()}, live_sql.HOURLY_BARS, id="bars"),
-            pytest.param(
-                Deduplicator, {"reader_skew": timedelta()}, live_sql.FIRST_ARRIVALS, id="dedup"
-            ),
+            pytest.param(PriceJumps, live_sql.PRICE_JUMPS, id="price jumps"),
+            pytest.param(Deduplicator, live_sql.FIRST_ARRIVALS, id="dedup"),
         ],
     )
-    def test_in_arrival_order(self, spark, home, feed, messages, awkward_dir, kind, options, sql):
-        result = run_in_thirds(kind(spark, home, **options), (feed, messages))
+    def test_in_arrival_order(self, spark, home, feed, messages, awkward_dir, kind, sql):
+        result = run_in_thirds(kind(spark, home, compact_every=1), (feed, messages))
         assert_matches_sql(result, sql, awkward_dir)
 
     def test_breakouts(self, spark, home, feed, sample_dir):
@@ -157,10 +151,10 @@ class TestRestartsAndReplaysChangeNothing:
             [(0, 0, 0, 1, 2, 1), (1, 0, 2, 3, 2, 1), (2, 0, 4, 5, 2, 0)],
         )
 
-    @pytest.mark.parametrize("forget_after", [None, timedelta(days=1)])
-    def test_publisher(self, spark, home, tmp_path, forget_after):
+    @pytest.mark.parametrize("compact_every", [1, 60])
+    def test_publisher(self, spark, home, tmp_path, compact_every):
         polls = [poll(no, [{"id": f"asset {no}"}], at(days=-9 * no)) for no in (1, 1, 2, 1, 2, 3)]
-        job = Publisher(spark, home, FolderTopic(f"{home}/topic"), forget_after)
+        job = Publisher(spark, home, FolderTopic(f"{home}/topic"), compact_every=compact_every)
         published = run_in_thirds(job, (Feed(spark, tmp_path / "polls", POLL_SCHEMA), polls))
         assert_rows(published.select("key"), [(b"asset 1",), (b"asset 2",), (b"asset 3",)])
 
@@ -215,42 +209,69 @@ def test_the_console_view_prints_its_schema_and_stores_nothing(spark, home, feed
     assert [folder.name for folder in Path(home).iterdir()] == ["checkpoints"]
 
 
-def test_a_backlog_is_consumed_in_offset_order_and_in_three_batches(spark, tmp_path):
-    offsets = {0: [0, 1, 1000], 1: [5], 2: list(range(0, 300, 2))}
-    rows = [
-        message(offset, quote("a" if offset % 4 else "", START) if offset else None, START, part)
-        for part, found in offsets.items()
-        for offset in found
-    ]
-    ledger = sorted(rows_of(micro_batch_counts(spark, write_tables(tmp_path, quote_messages=rows))))
-    consumed = {part: [] for part in offsets}
-    for _, part, first, last, records, with_symbol in ledger:
-        batch = [offset for offset in offsets[part] if first <= offset <= last]
-        assert (records, with_symbol) == (len(batch), sum(offset % 4 > 0 for offset in batch))
-        consumed[part] += batch
-    assert consumed == offsets
-    assert len({batch_id for batch_id, part, *_ in ledger if part == 0}) == 3
-
-
 def test_a_late_message_joins_two_sessions_across_midnight(spark, home, feed):
-    job = FeedSessions(spark, home)
+    job = FeedSessions(spark, home, compact_every=1)
     apart = job.catch_up(feed.after([message(no, quote("a", at(no))) for no in (-5, 5)]))
     assert_rows(apart, [("a", at(-5), at(-5), 1), ("a", at(5), at(5), 1)])
     joined = job.catch_up(feed.after([message(9, quote("a", at(0)), at(days=3))]))
     assert_rows(joined, [("a", at(-5), at(5), 3)])
 
 
-def test_late_quotes_reach_a_session_that_ends_days_later_and_spare_the_rest(spark, home, feed):
-    job, other_date = FeedSessions(spark, home), Path(home, "feed-sessions/on_date=2025-01-11")
-    times = [at(days=-30), *(at(minute) for minute in range(0, 4000, 5))]
-    job.catch_up(feed.after([message(no, quote("a", time)) for no, time in enumerate(times)]))
-    files, stuck = sorted(other_date.iterdir()), datetime(1970, 1, 1)
-    late = [message(900, quote("a", at(1))), message(901, quote("a", stuck))]
+def test_late_quotes_reach_sessions_that_end_on_other_days_and_spare_the_rest(spark, home, feed):
+    job, stuck = FeedSessions(spark, home, compact_every=1), datetime(1970, 1, 1)
+    long = [at(minute) for minute in range(0, 4000, 5)]
+    early = [quote("a", time) for time in [at(days=-30), *long]] + [quote("b", at(1))]
+    late = [quote("b", time) for time in long] + [quote("a", at(1)), quote("a", stuck)]
+    files = []
+    for quotes in (early, late, [quote("c", stuck)]):
+        sessions = job.catch_up(feed.after([message(0, one) for one in quotes]))
+        files.append(sorted(Path(home).glob("feed-sessions/compacted/on_date=2025-01-11/*")))
     assert_rows(
-        job.catch_up(feed.after(late)),
-        [("a", stuck, stuck, 1), ("a", times[0], times[0], 1), ("a", at(0), at(3995), 801)],
+        sessions,
+        [(symbol, stuck, stuck, 1) for symbol in "ac"]
+        + [(symbol, at(0), at(3995), 801) for symbol in "ab"]
+        + [("a", at(days=-30), at(days=-30), 1)],
     )
-    assert sorted(other_date.iterdir()) == files
+    assert files[1] and files[1] == files[2]
+
+
+@pytest.mark.parametrize("kind", [LatestQuotes, SlidingStats, FeedSessions, HourlyBars, PriceJumps])
+def test_a_batch_of_one_message_rewrites_no_file(spark, home, feed, kind):
+    job, files = kind(spark, home), []
+    for no in range(2):
+        job.catch_up(feed.after([message(no, quote("a", at(no), 1.0 + no))]))
+        files.append({(f, f.stat().st_mtime_ns) for f in Path(home).rglob("*.parquet")})
+    assert files[0] and files[0] < files[1]
+
+
+@pytest.mark.parametrize("kind", [Archiver, BatchLedger, SlidingStats])
+def test_a_new_checkpoint_on_an_old_table_is_refused(spark, home, feed, kind):
+    job = kind(spark, home)
+    stored = rows_of(job.catch_up(feed.after([message(0, quote("a", START))])))
+    stream = feed.after([message(1, quote("b", START))])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        replace(job, checkpoints=f"{home}/new").catch_up(stream)
+    assert_rows(job.read(), stored)
+
+
+class TestOnePartitionPerBatch:
+    """The sample's partitions span days, so each batch lies far behind the one before it."""
+
+    @pytest.fixture
+    def stream(self, spark, sample_dir, tmp_path):
+        rows = table_rows(sample_dir, "quote_messages")
+        for part in {row["partition_no"] for row in rows}:
+            own = [row for row in rows if row["partition_no"] == part]
+            land(tmp_path / "topic", own, MESSAGE_SCHEMA)
+        return FolderTopic(str(tmp_path / "topic"), max_files_per_batch=1).stream(spark)
+
+    def test_the_bars_count_every_timely_message(self, spark, home, stream, sample_dir):
+        bars = HourlyBars(spark, home).catch_up(stream)
+        assert_matches_sql(bars, live_sql.HOURLY_BARS, sample_dir)
+
+    def test_the_deduplicator_keeps_every_quote_once(self, spark, home, stream, sample_dir):
+        kept = Deduplicator(spark, home).catch_up(stream).select("symbol", "quote_time")
+        assert_rows(kept, rows_of(run_sql(live_sql.FIRST_ARRIVALS, sample_dir).select([0, 1])))
 
 
 def test_the_deduplicator_sets_untimely_messages_aside_and_forgets_old_quotes(spark, home, feed):
@@ -258,8 +279,16 @@ def test_the_deduplicator_sets_untimely_messages_aside_and_forgets_old_quotes(sp
     rows = [message(no, quote("a", at(days=no)), at(days=no)) for no in range(3)]
     untimely = message(3, quote("a", at(days=400)), at(days=2))
     assert job.catch_up(feed.after([*rows, untimely])).count() == 3
-    assert_rows(job.read_untimely().select("value"), [(untimely["value"],)])
-    assert spark.read.format("statestore").load(f"{home}/checkpoints/{job.name}").count() == 1
+    assert_rows(job.untimely.read().select("value"), [(untimely["value"],)])
+
+    # Corrupted on purpose, so that the next batch fails if it opens the oldest quote's file.
+    oldest = min(Path(job.table.path).rglob("*.parquet"))
+    content = oldest.read_bytes()
+    oldest.write_bytes(b"unreadable")
+    job.catch_up(feed.after([rows[2], message(4, quote("b", at(days=2)), at(days=2))]))
+    oldest.write_bytes(content)
+    assert job.read().count() == 4
+    assert not Path(home, "checkpoints", job.name, "state").exists()
 
 
 class TestDeliveryMatch:
@@ -306,7 +335,18 @@ class TestSpeedLayer:
     @staticmethod
     def sender(outbox: Path, **options) -> PointSender:
         """Sends each group into a file of its own, and fails while the folder is missing."""
-        return PointSender(lambda lines: (outbox / uuid4().hex).write_text(lines), **options)
+
+        def send(lines: str) -> None:
+            (outbox / f"{time_ns()}-{uuid4().hex}").write_text(lines)
+
+        return PointSender(lambda: nullcontext(send), **options)
+
+    @staticmethod
+    def database(outbox: Path) -> list[tuple[str, float]]:
+        """The symbol and price of each point, as the last line sent for it has them."""
+        lines = [line for file in sorted(outbox.iterdir()) for line in file.read_text().split("\n")]
+        sent = [re.fullmatch(r".*symbol=(\w+) .*priceUsd=([^,]+).* (\d+)", line) for line in lines]
+        return list({(line[1], line[3]): (line[1], float(line[2])) for line in sent}.values())
 
     @staticmethod
     def quotes(count: int):
@@ -335,6 +375,25 @@ class TestSpeedLayer:
         job.catch_up(feed.after(self.quotes(1)))
         assert "batch 0 could not be written" in caplog.text
 
+    def test_the_database_gets_the_last_arrival_in_any_order(self, spark, home, feed, tmp_path):
+        (outbox := tmp_path / "outbox").mkdir()
+        job = SpeedLayer(spark, home, sender=self.sender(outbox))
+        for offset in (2, 1):
+            job.catch_up(feed.after([message(offset, quote("a", START, float(offset)))]))
+        assert self.database(outbox) == [("a", 2.0)]
+
+    def test_skipped_sends_are_made_up_for(self, spark, home, feed, tmp_path):
+        outbox = tmp_path / "outbox"
+        job = SpeedLayer(spark, home, sender=self.sender(outbox), skip_failed_writes=True)
+        job.catch_up(feed.after([message(0, quote("skipped", START))]))
+        outbox.mkdir()
+        archive = frame(spark, [quote("skipped", START), quote("lost", START, 2.0)], QUOTE_SCHEMA)
+        backfill_points(job.store, archive, at(1))
+        assert_rows(self.database(outbox), [("skipped", 1.0), ("lost", 2.0)])
+        sent = set(outbox.iterdir())
+        backfill_points(job.store, archive, at(1))
+        assert set(outbox.iterdir()) == sent
+
     def test_an_empty_batch_is_logged_and_writes_nothing(self, spark, home, feed, caplog):
         caplog.set_level(logging.INFO, "tickloom")
         SpeedLayer(spark, home).catch_up(feed.after([]))
@@ -342,7 +401,7 @@ class TestSpeedLayer:
         assert not Path(home, "points").exists()
 
     def test_rewritten_points_are_compacted_between_batches(self, spark, home, feed):
-        job, stored = SpeedLayer(spark, home, upkeep_every=2), []
+        job, stored = SpeedLayer(spark, home, compact_every=2), []
         for no in range(3):
             points = job.catch_up(feed.after([message(no, quote("a", START, float(no)))]))
             assert_rows(points.select("priceUsd"), [(float(no),)])

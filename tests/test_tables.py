@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import at, frame
+from tickloom.schemas import POINT_SCHEMA
+from tickloom.sinks.point_store import PointStore
+from tickloom.sinks.summaries import SummaryTable
 from tickloom.sinks.tables import BatchTable, PartitionedTable, Partitioning, overwrite
 from tickloom.storage import scratch_folder, shared_folder
 
@@ -66,6 +69,33 @@ def test_a_merge_that_fails_while_computing_changes_nothing(spark, table):
     assert_rows(table.read(), [(MONDAY, 11), (TUESDAY, 1)])
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_the_sessions_overwrite_mode_changes_no_point(spark, tmp_path, mode):
+    (session := spark.newSession()).conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    store = PointStore(session, str(tmp_path / "points"))
+
+    def points(symbol, time):
+        return frame(session, [("m", symbol, time)], POINT_SCHEMA)
+
+    for symbol, time in [("a", MONDAY), ("b", MONDAY), ("a", TUESDAY), ("b", TUESDAY)]:
+        store.merge(points(symbol, time))
+    store.upsert(points("c", TUESDAY))
+    store.expire(TUESDAY)
+    assert_rows(store.read().select("symbol", "point_time"), [(s, TUESDAY) for s in "abc"])
+
+
+def test_a_summary_counts_each_batch_once_while_its_folders_take_turns(spark, tmp_path):
+    def settle(rows):
+        return rows.groupBy("time").agg(F.sum("n").alias("n"))
+
+    summary = SummaryTable(spark, str(tmp_path / "t"), SCHEMA, Partitioning.by_date("time"), settle)
+    summary.append(frame(spark, [(TUESDAY, 1)], SCHEMA), 0)
+    for batch_id in (1, 1, 64, 65, 65, 129):
+        summary.append(frame(spark, [(MONDAY, batch_id)], SCHEMA), batch_id)
+    assert_rows(summary.read(), [(MONDAY, 1 + 64 + 65 + 129), (TUESDAY, 1)])
+    assert len(list((tmp_path / "t/recent").iterdir())) == 2
+
+
 def test_a_rewrite_can_empty_a_partition(table):
     table.rewrite([date(2025, 2, 10)], table.read().limit(0))
     assert_rows(table.read(), [(TUESDAY, 1)])

@@ -12,7 +12,6 @@ from tickloom.operators.correlation import correlated_series, correlation_links,
 from tickloom.operators.ordering import TimeSlices
 from tickloom.operators.projection import named
 from tickloom.operators.skew import Skew
-from tickloom.schemas import TIME_FIELDS
 from tickloom.storage import materialize
 from tickloom.transforms.prices import hourly_returns, price_series
 
@@ -28,7 +27,7 @@ def cross_rates(quotes: DataFrame, base_symbol: str, max_age: timedelta = 5 * MI
         "quote_time AS base_time", "priceUsd AS base_price"
     )
     # All assets share one time line here, so its slices are all that spreads the work.
-    slices = Skew(quotes).time_slices(valid_time("timestamp"), TIME_FIELDS) or TimeSlices(DAY)
+    slices = Skew.of(quotes, valid_time("timestamp")).slices or TimeSlices(DAY)
     rated = asof_join(others, bases, [], "quote_time", "base_time", max_age, slices)
     return rated.selectExpr(*others.columns, "base_time", "priceUsd / base_price AS rate")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import (
     EPOCH,
-    MICROSECOND,
     epoch_micros,
     floor_div,
     from_epoch_micros,
@@ -21,6 +20,7 @@ from tickloom.operators.projection import named
 from tickloom.schemas import MEASUREMENT, NUMERIC_FIELDS
 from tickloom.transforms.panels import (
     SERIES_KEY,
+    PanelReach,
     answerable_panels,
     has_known_field,
     panel_values,
@@ -119,13 +119,11 @@ def zero_fill_bias(points: DataFrame) -> DataFrame:
 
 
 def _values_in_range(panels: DataFrame, points: DataFrame, now: datetime) -> DataFrame:
-    """Each panel with the values in its range. The scan reaches back as far as the longest one."""
-    panels = answerable_panels(panels)
-    (longest,) = panels.selectExpr("coalesce(max(lookback), 0)").first()
-    reach = min(longest * MICROSECOND, now - datetime.min)
-    recent = points.where(in_range("point_time", now - reach, now))
+    """Each panel with the values in its range, scanning only what some panel can show."""
+    reach = PanelReach.of(panels)
+    recent = points.where(in_range("point_time", reach.start(now), now) & reach.symbols)
     start = micros(now - EPOCH) - F.col("lookback")
-    return panel_values(panels, recent).where(epoch_micros("_time") >= start)
+    return panel_values(answerable_panels(panels), recent).where(epoch_micros("_time") >= start)
 
 
 def _all_windows(panels: DataFrame, now: datetime) -> DataFrame:

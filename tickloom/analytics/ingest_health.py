@@ -68,7 +68,7 @@ def poll_health(polls: DataFrame) -> DataFrame:
         "assets": "coalesce(sum(assets), 0)",
     }
     instants = outcomes.groupBy("producer_id", "polled_at").agg(*named(**counts))
-    slices = Skew(polls).time_slices(F.col("polled_at"), identity=["polled_at"])
+    slices = Skew.of(polls, F.col("polled_at")).slices
     linked = with_neighbours(
         instants,
         Ordering.by_time(["producer_id"], "polled_at", slices),

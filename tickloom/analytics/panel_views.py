@@ -4,11 +4,13 @@ Joining every view with the points in its range would be quadratic for a popular
 interleaved with the points in time order instead, so the work is linear in both.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import MICROSECOND, micros_between
+from tickloom.functions.times import EPOCH, MICROSECOND, micros_between
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.ordering import Ordering, TimeSlices
 from tickloom.operators.projection import named
@@ -19,6 +21,12 @@ from tickloom.schemas import NUMERIC_FIELDS
 from tickloom.transforms.panels import SERIES_KEY, answerable_panels, field_value, panel_values
 
 
+def viewing_period(views: DataFrame) -> tuple[datetime, datetime]:
+    """The moments of the first and the last view; an empty period if there is none."""
+    first, last = views.selectExpr("min(viewed_at)", "max(viewed_at)").first()
+    return first or EPOCH, last or EPOCH
+
+
 def view_last_values(views: DataFrame, panels: DataFrame, points: DataFrame) -> DataFrame:
     """For every view, the newest point in its panel's range at that moment, and its age.
 
@@ -66,7 +74,7 @@ def view_range_stats(views: DataFrame, panels: DataFrame, points: DataFrame) ->
 
 def _slices(views: DataFrame, points: DataFrame) -> TimeSlices | None:
     times = views.select(F.col("viewed_at").alias("time")).union(points.select("point_time"))
-    return Skew(times).time_slices(F.col("time"), identity=["time"])
+    return Skew.of(times, F.col("time")).slices
 
 
 def _with_seen_until(views: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.deployment import BatchJobs, DeployedTables, Streams
 from tickloom.functions.times import DAY
 from tickloom.plans.catalog import QUERIES
-from tickloom.settings import SettingError, Settings
+from tickloom.settings import ObjectStore, SettingError, Settings
 from tickloom.sources.tables import TABLE_SCHEMAS, Tables, read_table
 from tickloom.streaming.job import UNTIL_CAUGHT_UP, every, supervise
 
@@ -31,16 +31,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         settings = None if arguments.data_dir else Settings.from_env(os.environ)
+        options = session_options(os.environ)
     except SettingError as error:
         parser.error(str(error))
 
-    builder = SparkSession.builder.appName(f"tickloom-{arguments.name}")
-    if settings and settings.object_store:
-        builder = builder.config(map=settings.object_store.spark_settings())
+    builder = SparkSession.builder.appName(f"tickloom-{arguments.name}").config(map=options)
     with builder.getOrCreate() as spark:
         execute(spark, arguments, settings)
 
 
+def session_options(environment: Mapping[str, str]) -> dict[str, str]:
+    """Access to the object store, which a folder of tables needs as much as a deployment does."""
+    store = ObjectStore.from_env(environment)
+    return store.spark_settings() if store else {}
+
+
 def execute(spark: SparkSession, arguments: argparse.Namespace, settings: Settings | None) -> None:
     """Carry out parsed arguments in an existing session."""
     if arguments.command in ("query", "sql"):
@@ -79,7 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
         _add_input_and_output(choice)
         for name, default in _options(function).items():
             flag, kind, hint = f"--{name.replace('_', '-')}", type(default), f"default: {default}"
-            if isinstance(default, datetime):
+            if default == "":
+                hint = "default: that of the tables"
+            elif isinstance(default, datetime):
                 live_default = "the present" if name == "now" else "a day ago"
                 kind, hint = _utc_time, f"{hint} for a folder, {live_default} for the deployment"
             choice.add_argument(flag, type=kind, help=hint)

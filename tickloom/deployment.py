@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.analytics.history import asset_directory, supply_history
 from tickloom.jobs.all_layers import run_all_layers
-from tickloom.jobs.archive import compact_archive, write_clean_history
+from tickloom.jobs.archive import compact_archive, read_with_compacted, write_clean_history
 from tickloom.jobs.daily_bars import DailyBarStore
 from tickloom.jobs.line_protocol import export_archive, import_points
 from tickloom.jobs.points import (
@@ -36,7 +36,7 @@ from tickloom.streaming.monitoring import BatchLedger, DebugView, Quarantine
 from tickloom.streaming.publisher import Publisher
 from tickloom.streaming.replay import ArchiveReplay
 from tickloom.streaming.speed_layer import SpeedLayer
-from tickloom.streaming.timely import Deduplicator, HourlyBars, TimelyJob
+from tickloom.streaming.timely import Deduplicator, HourlyBars
 
 Queries = list[StreamingQuery]
 
@@ -55,6 +55,9 @@ class DeployedTables:
                 return self.settings.topic.read(spark)
             case "quote_points":
                 return SpeedLayer(spark, self.settings.home).read()
+            case "quote_archive":
+                copy = self.settings.compacted_path
+                return read_with_compacted(spark, self.archive_path(spark), copy)
         return spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path_of(spark, name))
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
@@ -69,7 +72,13 @@ class DeployedTables:
         return SpeedLayer(spark, self.settings.home).store.read_range(start, stop)
 
     def archive_path(self, spark: SparkSession) -> str:
-        return Archiver(spark, self.settings.home).path
+        return Archiver(spark, self.settings.home, self.settings.topic.name).path
+
+    def topic_name(self, spark: SparkSession) -> str:
+        return self.settings.topic.name
+
+    def measurement(self, spark: SparkSession) -> str:
+        return self.settings.measurement
 
     def _path_of(self, spark: SparkSession, name: str) -> str:
         return {
@@ -91,7 +100,10 @@ class _Deployment:
         return kind(self.spark, home, *arguments, checkpoints=checkpoints, **options)
 
     def _publisher(self) -> Publisher:
-        return self._job(Publisher, self.settings.topic, self.settings.forget_polls_after)
+        return self._job(Publisher, self.settings.topic, self.settings.reports_path)
+
+    def _archiver(self) -> Archiver:
+        return self._job(Archiver, self.settings.topic.name)
 
     def _speed_layer(self) -> SpeedLayer:
         return self._job(
@@ -106,7 +118,7 @@ class _Deployment:
         return self.settings.polls.stream(self.spark)
 
     def _archive(self) -> DataFrame:
-        return self._job(Archiver).read()
+        return DeployedTables(self.settings).read(self.spark, "quote_archive")
 
     def _folder(self, name: str) -> str:
         return f"{self.settings.home}/{name}"
@@ -119,7 +131,7 @@ class Streams(_Deployment):
     trigger: Trigger | None = None
 
     def publisher(self) -> Queries:
-        """Publish landed polls as messages, every minute by default."""
+        """Publish landed polls as messages and report each send, every minute by default."""
         return self._publisher().start(self._polls(), trigger=self.trigger)
 
     def speed_layer(self) -> Queries:
@@ -128,7 +140,7 @@ class Streams(_Deployment):
 
     def archiver(self) -> Queries:
         """Append messages to the archive."""
-        return self._consume(self._job(Archiver))
+        return self._consume(self._archiver())
 
     def console(self) -> Queries:
         """Print the schema and the members of every message."""
@@ -148,11 +160,11 @@ class Streams(_Deployment):
 
     def deduplicator(self) -> Queries:
         """Keep the first timely arrival of every quote."""
-        return self._consume_timely(Deduplicator)
+        return self._consume(self._job(Deduplicator, self.settings.lateness))
 
     def hourly_bars(self) -> Queries:
         """Maintain hourly price bars."""
-        return self._consume_timely(HourlyBars)
+        return self._consume(self._job(HourlyBars, self.settings.lateness))
 
     def sliding_stats(self) -> Queries:
         """Maintain last-hour price statistics."""
@@ -180,9 +192,6 @@ class Streams(_Deployment):
         reports = stream_files(self.spark, self.settings.reports_path, REPORT_SCHEMA)
         return self._consume(self._job(DeliveryMatch), reports)
 
-    def _consume_timely(self, kind: type[TimelyJob]) -> Queries:
-        return self._consume(self._job(kind, self.settings.lateness, self.settings.reader_skew))
-
     def _consume(self, job: StreamJob, *others: DataFrame) -> Queries:
         return job.start(self.settings.topic.stream(self.spark), *others, trigger=self.trigger)
 
@@ -193,13 +202,13 @@ class BatchJobs(_Deployment):
 
     def all_layers(self) -> None:
         """Bring every layer up to date, and store the counts per asset."""
-        layers = self._publisher(), self._job(Archiver), self._speed_layer()
+        layers = self._publisher(), self._archiver(), self._speed_layer()
         counts = run_all_layers(self._polls(), *layers, self.settings.collection, self.now)
         overwrite(counts, self._folder("layer-counts"))
 
     def refresh(self) -> None:
         """Replace the collection with the whole archive. Meant to run hourly."""
-        refresh_collection(self.spark, self._job(Archiver).path, self.settings.collection)
+        refresh_collection(self.spark, self._archiver().path, self.settings.collection)
 
     def incremental_refresh(self) -> None:
         """Add newly archived rows to a collection, marked with the hour of the run."""
@@ -225,7 +234,7 @@ class BatchJobs(_Deployment):
         self._speed_layer().store.compact()
 
     def backfill(self) -> None:
-        """Add archived quotes that are missing from the point store."""
+        """Add archived quotes that are missing from the point store, and send unsent points."""
         store, measurement = self._speed_layer().store, self.settings.measurement
         backfill_points(store, self._archive(), self.now, self._retention(), measurement)
 
@@ -237,8 +246,8 @@ class BatchJobs(_Deployment):
         roll_up_hours(points, self._folder("hourly-rollup"))
 
     def compaction(self) -> None:
-        """Write a date-partitioned copy of the archive in large files."""
-        source, target = self._job(Archiver).path, self._folder("compacted")
+        """Write a date-partitioned copy of the archive in large files, for queries to read."""
+        source, target = self._archiver().path, self.settings.compacted_path
         compact_archive(self.spark, source, target, self.settings.compacted_file_bytes)
 
     def clean_history(self) -> None:
@@ -281,7 +290,7 @@ class BatchJobs(_Deployment):
         overwrite(supply_history(self._archive()), self._folder("supply-history"))
 
     def _archive_files(self) -> DataFrame:
-        return stream_files(self.spark, self._job(Archiver).path, QUOTE_SCHEMA)
+        return stream_files(self.spark, self._archiver().path, QUOTE_SCHEMA)
 
     def _retention(self) -> timedelta:
         return self.settings.retention or RETENTION

@@ -10,7 +10,7 @@ from tickloom.analytics.history import clean_history
 from tickloom.functions.times import valid_time
 from tickloom.operators.projection import named
 from tickloom.schemas import QUOTE_FIELDS, QUOTE_SCHEMA
-from tickloom.sinks.tables import overwrite, save_table
+from tickloom.sinks.tables import BatchTable, overwrite, save_table
 from tickloom.sources.files import read_archive
 from tickloom.storage import Location
 from tickloom.transforms.quotes import untimed_quotes
@@ -24,11 +24,13 @@ def compact_archive(
     """Rewrite the archive at `source` into `target`, partitioned by `quote_date`, in large files.
 
     Rows without a valid time get the null partition. A date is dealt out to as many files as its
-    rows need, at the source's bytes per row. Returns the copy after checking its row count.
+    rows need, at the source's bytes per row. Returns the copy after checking its row count. Only
+    then is it marked as complete, by a list of the files that it covers.
     """
     if Location(spark, source).overlaps(Location(spark, target)):
         raise ValueError("the compacted copy must lie apart from the archive")
-    dated = read_archive(spark, source).select(
+    archive = read_archive(spark, source)
+    dated = archive.select(
         *QUOTE_FIELDS,
         *named(
             quote_date=valid_time("timestamp").cast("date"),
@@ -53,10 +55,29 @@ def compact_archive(
     compacted = spark.read.schema(f"{QUOTE_SCHEMA}, quote_date date").parquet(target)
     if (written := compacted.count()) != rows:
         raise RuntimeError(f"compaction wrote {written} rows, but the archive has {rows}")
+    _covered_files(spark, target).append(archive.select("_metadata.file_name").distinct(), 0)
     return compacted
 
 
+def read_with_compacted(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """The whole archive at `source`, from its copy at `target` and the files committed since.
+
+    Without a complete copy, this is the archive itself. Files that the copy covers are not opened.
+    """
+    covered = _covered_files(spark, target)
+    if not covered.has_batch(0):
+        return read_archive(spark, source)
+    committed = spark.read.load(source, "binaryFile").select("path", "_metadata.file_name")
+    newer = [row.path for row in committed.join(covered.read(), "file_name", "anti").collect()]
+    reader = spark.read.schema(QUOTE_SCHEMA)
+    return reader.parquet(target).select(*QUOTE_FIELDS).union(reader.parquet(*newer))
+
+
 def write_clean_history(archive: DataFrame, path: str, set_aside_path: str) -> DataFrame:
     """Store one row per asset and time, and separately the rows that have no symbol or time."""
     overwrite(untimed_quotes(archive), set_aside_path)
     return save_table(clean_history(archive), path)
+
+
+def _covered_files(spark: SparkSession, target: str) -> BatchTable:
+    return BatchTable(spark, f"{target}/_covers/files", "file_name string")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.analytics.bars import daily_documents
 from tickloom.schemas import QUOTE_SCHEMA
-from tickloom.sinks.collection import Collection
+from tickloom.sinks.collection import Collection, FolderCollection
 from tickloom.sinks.tables import Partitioning
 from tickloom.sources.files import read_archive
 from tickloom.streaming.job import UNTIL_CAUGHT_UP, StreamJob
@@ -27,12 +27,16 @@ class IncrementalRefresh(StreamJob):
     collection: Collection
     run_no: int
 
+    name = "incremental-refresh"
     default_trigger = UNTIL_CAUGHT_UP
 
-    def writers(self, archive_files: DataFrame) -> dict[str, DataStreamWriter]:
+    def numbered_outputs(self) -> list[str]:
+        return [self.collection.path] if isinstance(self.collection, FolderCollection) else []
+
+    def writer(self, archive_files: DataFrame) -> DataStreamWriter:
         identity = F.expr("concat(_metadata.file_name, ':', _metadata.row_index)")
         documents = archive_files.withColumn("run_no", F.lit(self.run_no))
-        return {"incremental-refresh": self.collection.appender(documents, identity)}
+        return self.collection.appender(documents, identity)
 
     def read(self) -> DataFrame:
         return self.collection.read(self.spark, f"{QUOTE_SCHEMA}, run_no int")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import epoch_micros, micros, micros_between
@@ -32,8 +32,7 @@ def asof_join(
         series.select(*keys, *named(**{probe_time: series_time}, entry=F.struct(*looked_up)))
     )
     if slices:
-        last_fresh_slice = slices.number(epoch_micros(probe_time) + micros(max_age))
-        entries = entries.unionByName(_openers(entries, ordering, last_fresh_slice))
+        entries = entries.unionByName(_openers(entries, ordering, slices, max_age))
 
     so_far = (
         Window.partitionBy(*ordering.slice_keys)
@@ -51,7 +50,9 @@ def asof_join(
     )
 
 
-def _openers(entries: DataFrame, ordering: Ordering, last_fresh_slice: Column) -> DataFrame:
+def _openers(
+    entries: DataFrame, ordering: Ordering, slices: TimeSlices, max_age: timedelta
+) -> DataFrame:
     """Each slice's last entry, copied to the later slices that begin while it is current.
 
     A surplus copy is hidden by the entries after it, so successors are only sought within a day.
@@ -63,7 +64,8 @@ def _openers(entries: DataFrame, ordering: Ordering, last_fresh_slice: Column) -
         entries.groupBy(*ordering.slice_keys)
         .agg(*named(last=f"max(struct({time}, entry))"))
         .select(*ordering.slice_keys, "last.*")
-        .withColumn("reach", F.least(next_filled_slice, last_fresh_slice))
+        .transform(slices.numbered, "reach", epoch_micros(time) + micros(max_age))
+        .withColumn("reach", F.least(next_filled_slice, "reach"))
         .where(f"reach > {SLICE}")
         .withColumn(SLICE, F.expr(f"explode(sequence({SLICE} + 1, reach))"))
         .drop("reach")

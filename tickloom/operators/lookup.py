@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tickloom.operators.skew import fair_shares
+from tickloom.storage import materialize
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-SALTS = 256
 _BYTES_PER_FIELD = 16
 
 
@@ -18,16 +20,25 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join of `rows`, which may be a stream, with a stored `table` of plain columns.
+    """Inner or left join of `rows` with a stored `table` of plain columns.
 
-    The table is measured first and broadcast only if it fits the limit. Beyond it, each key's rows
-    are salted by the `spread_by` columns and the table is repeated per salt.
+    The table is measured first and broadcast only if it fits the limit. Beyond it, the join is a
+    plain shuffle except for the hot keys: their rows are salted by the `spread_by` columns, and
+    their part of the table is repeated per salt. A stream cannot be counted, so for one, name
+    stored rows that are `keyed_like` it.
     """
     if _size_in_bytes(table) <= broadcast_limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = table.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    hot = F.broadcast(_hot_keys(rows if keyed_like is None else keyed_like, keys))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("salt", salt).drop("salts")
+
+    salted = with_salt(rows, F.pmod(F.hash(*spread_by), salts))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
@@ -36,6 +47,16 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(table) if _size_in_bytes(table) <= limit else table
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than a fair share of the rows, and as `salts` how many shares they have.
+
+    There cannot be more of them than there are shares.
+    """
+    share = rows.count() // fair_shares(rows) + 1
+    hot = rows.groupBy(*keys).count().where(f"count > {share}")
+    return materialize(hot.selectExpr(*keys, f"int(ceil(count / {share})) AS salts"), "hot-keys")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     terms = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
     for field in table.schema:

@@ -5,8 +5,7 @@ operators can work on (key, slice) groups instead, and pass only a few rows per
 per-key step that stitches the slices together. Results never depend on where the slices end.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -22,36 +21,48 @@ _FIRST_SLICE = -(2**62)
 
 @dataclass(frozen=True)
 class TimeSlices:
-    """A new slice begins at every multiple of `width`, and at each of the ascending `cuts`.
+    """A new slice begins at every multiple of `width`, and at each `cut` in the table `cuts`.
 
     Cuts and moments are microseconds since 1970.
     """
 
     width: timedelta
-    cuts: Sequence[int] = ()
+    cuts: DataFrame | None = None
 
-    def number(self, moment: Column) -> Column:
-        """The number of the slice that holds `moment`. Later slices have higher numbers."""
+    def numbered(self, rows: DataFrame, name: str, *moments: Column) -> DataFrame:
+        """Add the number of the slice that holds a moment, or the sum of those for several.
+
+        Later slices have higher numbers. The cuts enter as a subquery that is used just once, so
+        the optimiser moves it into the search and no row carries them.
+        """
         width = F.lit(micros(self.width))
-        period = F.call_function("div", moment - F.pmod(moment, width), width)
-        if not self.cuts:
-            return period
-        return period + F.transform(F.array(moment), self._cuts_passed)[0]
+        number = sum(F.call_function("div", at - F.pmod(at, width), width) for at in moments)
+        if self.cuts is None:
+            return rows.withColumn(name, number)
+        passed = F.transform(F.array(name), lambda cuts: sum(_passed(cuts, at) for at in moments))
+        all_cuts = self.cuts.select(F.sort_array(F.collect_set("cut"))).scalar()
+        return rows.withColumn(name, all_cuts).withColumn(name, number + passed[0])
+
+    def slicer(self, *moments: Column) -> Callable[[DataFrame], DataFrame]:
+        """`numbered`, in the form that an `Ordering` takes."""
+        return lambda rows: self.numbered(rows, SLICE, *moments)
 
     def echoed(self, shift: timedelta) -> "TimeSlices":
         """These slices with each cut repeated `shift` later, for rows that are moved in time."""
-        echoes = (cut + micros(shift) for cut in self.cuts)
-        return TimeSlices(self.width, sorted({*self.cuts, *echoes}))
+        if self.cuts is None:
+            return self
+        both = f"explode(array(cut, cut + {micros(shift)})) AS cut"
+        return TimeSlices(self.width, self.cuts.selectExpr(both))
+
 
-    def _cuts_passed(self, moment: Column) -> Column:
-        """How many cuts lie at or before `moment`, by binary search."""
-        cuts = F.from_json(F.lit(json.dumps(list(self.cuts))), "array<bigint>")
-        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
+def _passed(cuts: Column, moment: Column) -> Column:
+    """How many of the ascending `cuts` lie at or before `moment`, by binary search."""
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= moment, passed + step).otherwise(passed)
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(cuts, further - 1) <= moment, further).otherwise(passed)
 
-        return F.aggregate(steps, F.lit(0), advance)
+    return F.aggregate(F.sequence(F.length(F.bin(F.size(cuts))) - 1, F.lit(0)), F.lit(0), advance)
 
 
 @dataclass(frozen=True)
@@ -59,19 +70,19 @@ class Ordering:
     """How rows form series: their non-null `keys`, their `order`, and a slice number.
 
     The slice number must never fall as the order rises. Without one, every series is a single
-    slice and there is nothing to stitch.
+    slice and there is nothing to stitch. It is a column, or a function that adds it to rows.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_no: Column | None = None
+    slice_no: Column | Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def by_time(
         cls, keys: Sequence[str], time: str, slices: TimeSlices | None, ties: Sequence[str] = ()
     ) -> "Ordering":
         """Series in order of `time` and then of `ties`, in `slices` or, without any, whole."""
-        return cls(keys, [time, *ties], slices.number(epoch_micros(time)) if slices else None)
+        return cls(keys, [time, *ties], slices and slices.slicer(epoch_micros(time)))
 
     @property
     def is_whole(self) -> bool:
@@ -87,6 +98,8 @@ class Ordering:
         Rows without a number form the first slice, just as nulls sort first.
         """
         first = F.lit(_FIRST_SLICE)
+        if callable(self.slice_no):
+            return self.slice_no(rows).withColumn(SLICE, F.coalesce(SLICE, first))
         return rows.withColumn(SLICE, first if self.is_whole else F.coalesce(self.slice_no, first))
 
     def in_series(self) -> WindowSpec:

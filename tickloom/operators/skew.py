@@ -3,63 +3,75 @@
 What is found here decides only how work is divided among tasks. Every row is processed either way.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, SECOND, epoch_micros, parse_duration, period_no
+from tickloom.functions.times import DAY, epoch_micros, parse_duration, period_no
 from tickloom.operators.ordering import TimeSlices
+from tickloom.operators.projection import named
+from tickloom.storage import materialize
 
 BUSY_ROWS_SETTING = "spark.tickloom.busyRows"
 SLICE_WIDTH_SETTING = "spark.tickloom.sliceWidth"
 
+# Rows are never divided into more fair shares than this, which bounds all that a probe returns.
+MOST_SHARES = 16_384
+
 # A task sorts this many rows in a moment, so cutting up a shorter series never pays.
 _SHORT_SERIES = 20_000
-# A period that is just busy is cut in this many places, and a busier one in more.
-_CUTS_PER_BUSY_PERIOD = 8
+# The probe draws this many rows from a key or period that is just busy.
+_DRAWS_WHEN_BUSY = 16
 
 
+@dataclass(frozen=True)
 class Skew:
-    """Probes of how the `rows` of a table are spread. Each scans only the columns that it names.
+    """The `busy_keys` of a table, and `slices` of its time; None if one task can take all rows."""
 
-    A key or period is busy if it has more than half of one shuffle partition's fair share of the
-    rows, or more than `spark.tickloom.busyRows` if that is set. The answers therefore grow with the
-    number of partitions, and not with the data.
-    """
+    busy_keys: list
+    slices: TimeSlices | None
 
-    def __init__(self, rows: DataFrame):
-        conf = rows.sparkSession.conf
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        limit, width = conf.get(BUSY_ROWS_SETTING, None), conf.get(SLICE_WIDTH_SETTING, None)
-        self._rows, self._total = rows, rows.count()
-        self._limit = int(limit) if limit else max(_SHORT_SERIES, self._total // (2 * partitions))
-        self._width = parse_duration(width) if width else max(DAY // partitions, SECOND)
-
-    def busy_keys(self, key: str) -> list:
-        """The busy values of `key`, of which there are fewer than two per partition."""
-        if self._total <= self._limit:
-            return []
-        busy = self._rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {self._limit}")
-        return [row[key] for row in busy.collect()]
-
-    def time_slices(self, time: Column, identity: Sequence[str]) -> TimeSlices | None:
-        """Slices of `time` that spread the rows over all tasks; None if one task can take them all.
-
-        A day has as many periods as there are partitions, unless `spark.tickloom.sliceWidth` names
-        their duration. A busy period is cut further, at the times of some rows picked by the hash
-        of their `identity` columns. Cuts thus fall where rows are dense, copies of a row count
-        once, and there are about 16 per partition at most.
+    @classmethod
+    def of(cls, rows: DataFrame, time: Column, key: str | None = None) -> "Skew":
+        """Probe `rows` with one scan of `time` and `key`, which draws some rows at random.
+
+        A key or period is busy if it has more than a fair share of the rows, of which there are two
+        per shuffle partition, or more than `spark.tickloom.busyRows` if that is set. A day has a
+        period per partition, unless `spark.tickloom.sliceWidth` names their duration. A busy period
+        is cut further at the distinct times drawn from it, so cuts fall where rows are dense.
         """
-        if self._total <= self._limit:
-            return None
-        rows_per_cut = max(1, self._limit // _CUTS_PER_BUSY_PERIOD)
-        bursts = (
-            self._rows.where(F.xxhash64(*identity) % rows_per_cut == 0)
-            .select(time.alias("time"))
-            .groupBy(period_no("time", self._width))
-            .agg(F.collect_set(epoch_micros("time")).alias("cuts"))
-            .where(f"size(cuts) >= {_CUTS_PER_BUSY_PERIOD}")
-            .collect()
+        conf, shares = rows.sparkSession.conf, fair_shares(rows)
+        limit, width = conf.get(BUSY_ROWS_SETTING, None), conf.get(SLICE_WIDTH_SETTING, None)
+        total = rows.count()
+        limit = int(limit) if limit else max(_SHORT_SERIES, total // shares)
+        width = parse_duration(width) if width else 2 * DAY // shares
+        if total <= limit:
+            return cls([], None)
+
+        enough = min(_DRAWS_WHEN_BUSY, limit + 1)
+        drawn = (
+            rows.sample(enough / (limit + 1), seed=0)
+            .select(*named(key=key or "string(NULL)", time=time))
+            .select("key", *named(period_no=period_no("time", width), cut=epoch_micros("time")))
         )
-        return TimeSlices(self._width, sorted(cut for burst in bursts for cut in burst.cuts))
+        is_busy = f"count(key) >= {enough} AND grouping(key) = 0"
+        is_burst = f"count(DISTINCT cut) >= {_DRAWS_WHEN_BUSY} AND grouping(period_no) = 0"
+        busy_keys, bursts = (
+            drawn.groupingSets([["key"], ["period_no"]], "key", "period_no")
+            .agg(*named(is_busy=is_busy, is_burst=is_burst))
+            .selectExpr("collect_list(if(is_busy, key, NULL))", "count_if(is_burst)")
+            .first()
+        )
+        return cls(sorted(busy_keys), TimeSlices(width, _stored_cuts(drawn) if bursts else None))
+
+
+def fair_shares(rows: DataFrame) -> int:
+    """Into how many equal parts work should fall, so that no shuffle partition stands out."""
+    return min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_SHARES)
+
+
+def _stored_cuts(drawn: DataFrame) -> DataFrame:
+    periods = drawn.groupBy("period_no").agg(*named(cuts="collect_set(cut)"))
+    bursts = periods.where(f"size(cuts) >= {_DRAWS_WHEN_BUSY}")
+    return materialize(bursts.selectExpr("explode(cuts) AS cut"), "slice-cuts")

@@ -55,11 +55,11 @@ def trailing_stats(
         figures[f"{part}_low"] = Running.min(amount, span)
         figures[f"{part}_high"] = Running.max(amount, span)
 
-    slice_no = slices.number(F.col("moment")) if slices else None
-    if slices and slices.cuts:
+    moments = [F.col("moment")]
+    if slices and slices.cuts is not None:
         # A burst of values comes back one window later as a burst of expiries.
-        slice_no += slices.number(F.expr(f"moment - {width}"))
-    ordering = Ordering([*keys, "block_no"], ["moment", "kind"], slice_no)
+        moments.append(F.expr(f"moment - {width}"))
+    ordering = Ordering([*keys, "block_no"], ["moment", "kind"], slices and slices.slicer(*moments))
     count = "head_count + coalesce(tail_count, 0)"
     is_asked = f"kind = {_VALUE if probes is None else _PROBE}"
     return with_running(events, ordering, is_asked, **figures).select(

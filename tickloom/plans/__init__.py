@@ -5,6 +5,8 @@ parameters become options of the command line, and docstrings its help. A query
 input: those that run a job do so in a fresh folder of shared scratch space and return the job's
 output as stored there.
 
+Where a query takes a `topic` or a `measurement` and none is given, it uses that of its tables.
+
 The descriptions use these terms:
 
 - A *timed* quote has a non-empty symbol and a valid time. Symbols compare exactly.

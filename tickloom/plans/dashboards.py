@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.analytics import dashboards, downsampling, panel_views
 from tickloom.functions.times import WEEK, parse_lookback
 from tickloom.plans.defaults import LEAD_SYMBOL, SNAPSHOT_TIME
-from tickloom.schemas import MEASUREMENT
-from tickloom.sources.tables import Tables, read_points, read_table
+from tickloom.sources.tables import Tables, measurement_name, read_points, read_table
+from tickloom.transforms.panels import PanelReach
 
 
 def dashboard_last_hour(
@@ -17,7 +17,7 @@ def dashboard_last_hour(
     *,
     now: datetime = SNAPSHOT_TIME,
     range_start: str = "-1h",
-    measurement: str = MEASUREMENT,
+    measurement: str = "",
     field: str = "priceUsd",
     symbol: str = LEAD_SYMBOL,
 ) -> DataFrame:
@@ -26,6 +26,7 @@ def dashboard_last_hour(
     This is the question behind every live chart. One row per point, with its value as stored.
     """
     points = read_points(spark, tables, now - parse_lookback(range_start), now)
+    measurement = measurement_name(spark, tables, measurement)
     return dashboards.field_series(points, symbol, now, range_start, field, measurement)
 
 
@@ -55,8 +56,7 @@ def panel_view_last_value(spark: SparkSession, tables: Tables) -> DataFrame:
 
     This measures freshness as viewers met it. One row per view, with nulls if its chart was empty.
     """
-    views = read_table(spark, tables, "panel_views")
-    return panel_views.view_last_values(views, *_panels_and_points(spark, tables))
+    return panel_views.view_last_values(*_views_and_their_points(spark, tables))
 
 
 def panel_view_range_stats(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -64,8 +64,7 @@ def panel_view_range_stats(spark: SparkSession, tables: Tables) -> DataFrame:
 
     These are the figures of the chart's legend at the moment of viewing. One row per view.
     """
-    views = read_table(spark, tables, "panel_views")
-    return panel_views.view_range_stats(views, *_panels_and_points(spark, tables))
+    return panel_views.view_range_stats(*_views_and_their_points(spark, tables))
 
 
 def panel_audit(spark: SparkSession, tables: Tables, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -88,7 +87,12 @@ def zero_fill_bias(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def chart_downsample(
-    spark: SparkSession, tables: Tables, *, now: datetime = SNAPSHOT_TIME, slices: int = 100
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    now: datetime = SNAPSHOT_TIME,
+    slices: int = 100,
+    measurement: str = "",
 ) -> DataFrame:
     """Every asset's last week of prices, thinned to the points that a line chart needs.
 
@@ -96,8 +100,17 @@ def chart_downsample(
     last, lowest and highest.
     """
     points = read_points(spark, tables, now - WEEK, now)
-    return downsampling.downsample_prices(points, now - WEEK, now, slices)
+    measurement = measurement_name(spark, tables, measurement)
+    return downsampling.downsample_prices(points, now - WEEK, now, slices, measurement)
 
 
 def _panels_and_points(spark: SparkSession, tables: Tables) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables, "dashboard_panels"), read_table(spark, tables, "quote_points")
+
+
+def _views_and_their_points(spark: SparkSession, tables: Tables) -> tuple[DataFrame, ...]:
+    """The views, the panels, and only those points that some view can have shown."""
+    views = read_table(spark, tables, "panel_views")
+    panels = read_table(spark, tables, "dashboard_panels")
+    reach, (first, last) = PanelReach.of(panels), panel_views.viewing_period(views)
+    return views, panels, read_points(spark, tables, reach.start(first), last).where(reach.symbols)

@@ -1,7 +1,7 @@
 """DuckDB statements of the results in `plans.dashboards`."""
 
-from tickloom.plans.shared_sql import LONG_POINTS, NOW, in_last_week
-from tickloom.schemas import MEASUREMENT, NUMERIC_FIELDS
+from tickloom.plans.shared_sql import LONG_POINTS, MEASUREMENT, NOW, in_last_week
+from tickloom.schemas import NUMERIC_FIELDS
 
 
 def _duration_micros(text: str, prefix: str) -> str:
@@ -28,7 +28,7 @@ LAST_HOUR_PRICES = f"""
 SELECT point_time AS _time, measurement AS _measurement, symbol, 'priceUsd' AS _field,
        priceUsd AS _value
 FROM quote_points
-WHERE measurement = '{MEASUREMENT}' AND symbol = 'zorvanium'
+WHERE measurement = {MEASUREMENT} AND symbol = 'zorvanium'
   AND point_time >= {NOW} - INTERVAL 1 HOUR AND point_time < {NOW}"""
 
 PANEL_SERIES = f"WITH {_PANELS} SELECT panel_id, point_time AS _time, value AS _value FROM shown"
@@ -63,7 +63,7 @@ SELECT symbol, point_time,
            AS slice_no,
        priceUsd
 FROM quote_points
-WHERE measurement = '{MEASUREMENT}' AND isfinite(priceUsd) AND priceUsd > 0
+WHERE measurement = {MEASUREMENT} AND isfinite(priceUsd) AND priceUsd > 0
   AND {in_last_week("point_time")}
 WINDOW slice AS (PARTITION BY symbol, slice_no)
 QUALIFY row_number() OVER (slice ORDER BY point_time) = 1

@@ -8,23 +8,31 @@ from tickloom.analytics.layers import merged_prices
 from tickloom.functions.json_text import printable_text
 from tickloom.jobs.all_layers import run_all_layers
 from tickloom.jobs.serving import publish_daily_documents, refresh_collection
+from tickloom.operators.projection import named
 from tickloom.plans.defaults import POLLS_END
 from tickloom.schemas import MESSAGE_ID, PRICE_FIELDS, QUOTE_FIELDS
 from tickloom.sinks.collection import FolderCollection
-from tickloom.sources.backlog import release_backlog
-from tickloom.sources.tables import Tables, archive_path, read_table, stream_table
-from tickloom.sources.topic import FolderTopic
+from tickloom.sources.tables import (
+    Tables,
+    archive_path,
+    measurement_name,
+    read_table,
+    stream_table,
+    topic_name,
+)
+from tickloom.sources.topic import FolderTopic, KeyedPartitions
 from tickloom.storage import scratch_folder
 from tickloom.streaming.archiver import Archiver
-from tickloom.streaming.monitoring import BatchLedger, DebugView, Quarantine
+from tickloom.streaming.monitoring import DebugView, Quarantine
 from tickloom.streaming.publisher import Publisher
 from tickloom.streaming.replay import ArchiveReplay
 from tickloom.streaming.speed_layer import SpeedLayer
+from tickloom.transforms.polls import SENDER
 from tickloom.transforms.quotes import with_members, with_quote
 from tickloom.transforms.rejects import salvage_quotes, with_rejection_reason
 
 
-def publish_quotes_job(spark: SparkSession, tables: Tables) -> DataFrame:
+def publish_quotes_job(spark: SparkSession, tables: Tables, *, topic: str = "") -> DataFrame:
     """Publish the landed polls, and show the messages that are then on the topic.
 
     This is where quotes enter the system. Each asset that a successful poll lists becomes one JSON
@@ -32,30 +40,55 @@ def publish_quotes_job(spark: SparkSession, tables: Tables) -> DataFrame:
     landings of a poll publish nothing. One row per message, with its key and ten members as text.
     """
     home = scratch_folder(spark, "publisher")
-    publisher = Publisher(spark, home, FolderTopic(f"{home}/topic"))
-    published = publisher.catch_up(stream_table(spark, tables, "asset_polls"))
+    target = FolderTopic(f"{home}/topic", topic_name(spark, tables, topic))
+    published = Publisher(spark, home, target).catch_up(stream_table(spark, tables, "asset_polls"))
     message_key = printable_text("key").alias("message_key")
     return with_members(published).select("topic", message_key, *QUOTE_FIELDS)
 
 
-def speed_layer_job(spark: SparkSession, tables: Tables) -> DataFrame:
+def delivery_report_job(
+    spark: SparkSession, tables: Tables, *, partitions: int = 8, max_key_bytes: int = 200
+) -> DataFrame:
+    """Publish the landed polls to a keyed topic, and show the report of every single send.
+
+    The topic refuses a message whose key is null or longer than `max_key_bytes`, and its report
+    then has an `error`. Otherwise the report says at which partition and offset the message lies.
+    The job fails unless the topic holds exactly the messages that were reported as delivered.
+    """
+    home = scratch_folder(spark, "reporting-publisher")
+    rules = KeyedPartitions(partitions, max_key_bytes, keys_required=True)
+    topic = FolderTopic(f"{home}/topic", keyed=rules)
+    publisher = Publisher(spark, home, topic, reports_path=f"{home}/delivery-reports")
+    publisher.catch_up(stream_table(spark, tables, "asset_polls"))
+    publisher.verify_reports()
+    return publisher.read_reports().select(
+        *SENDER,
+        *named(message_key=printable_text("key"), delivered="error IS NULL"),
+        *MESSAGE_ID,
+        "error",
+    )
+
+
+def speed_layer_job(spark: SparkSession, tables: Tables, *, measurement: str = "") -> DataFrame:
     """Stream the messages into an empty point store, and show the store.
 
     Dashboards read these points seconds after a poll. One row per symbol and time, with all fields
     from its last arrival and zero in place of missing numbers. A quote without any timestamp takes
     the time of its logging.
     """
-    job = SpeedLayer(spark, scratch_folder(spark, "speed-layer"))
+    home = scratch_folder(spark, "speed-layer")
+    job = SpeedLayer(spark, home, measurement_name(spark, tables, measurement))
     return job.catch_up(stream_table(spark, tables, "quote_messages"))
 
 
-def archive_job(spark: SparkSession, tables: Tables) -> DataFrame:
+def archive_job(spark: SparkSession, tables: Tables, *, topic: str = "") -> DataFrame:
     """Stream the messages into an empty archive, and show the archive.
 
     The archive is the complete record from which everything else can be rebuilt, so it filters
-    nothing: exactly one typed row per message, with nulls wherever a value could not be read.
+    nothing: exactly one typed row per message, with nulls wherever a value could not be read. Its
+    folder is named after the topic.
     """
-    job = Archiver(spark, scratch_folder(spark, "archiver"))
+    job = Archiver(spark, scratch_folder(spark, "archiver"), topic_name(spark, tables, topic))
     return job.catch_up(stream_table(spark, tables, "quote_messages"))
 
 
@@ -107,19 +140,6 @@ def parsed_messages(spark: SparkSession, tables: Tables) -> DataFrame:
     return job.catch_up(stream_table(spark, tables, "quote_messages"))
 
 
-def micro_batch_counts(spark: SparkSession, tables: Tables, *, batches: int = 3) -> DataFrame:
-    """Consume the backlog in several batches, and show the ledger of what each one took.
-
-    The ledger tells which batch handled a given message. One row per batch and partition, with its
-    offset range, its `records` and how many of those had a symbol. The job is stopped and resumed
-    between batches.
-    """
-    job = BatchLedger(spark, scratch_folder(spark, "batch-ledger"))
-    for released in release_backlog(read_table(spark, tables, "quote_messages"), batches):
-        job.catch_up(released)
-    return job.read()
-
-
 def message_quarantine(spark: SparkSession, tables: Tables) -> DataFrame:
     """Validate the streamed messages, and show those that were set aside and why.
 

@@ -3,26 +3,29 @@
 from tickloom.plans.shared_sql import (
     ARCHIVE,
     LAST_ARRIVAL,
+    MEASUREMENT,
     MESSAGES,
     POLLS,
     QUOTE,
+    TOPIC,
     ZEROED_NUMBERS,
     as_number,
+    as_object,
     as_time,
     member,
 )
-from tickloom.schemas import MEASUREMENT, NUMERIC_FIELDS, QUOTE_FIELDS, TOPIC
+from tickloom.schemas import NUMERIC_FIELDS, QUOTE_FIELDS
 
 PUBLISHED_MESSAGES = f"""
 WITH {POLLS}
-SELECT '{TOPIC}' AS topic, id AS message_key, id AS symbol,
+SELECT {TOPIC} AS topic, id AS message_key, id AS symbol,
        replace(strftime(polled_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS timestamp,
        {", ".join(f"{member('asset', name)} AS {name}" for name in NUMERIC_FIELDS)}
 FROM listings"""
 
 STREAMED_POINTS = f"""
 WITH {MESSAGES}
-SELECT '{MEASUREMENT}' AS measurement, symbol,
+SELECT {MEASUREMENT} AS measurement, symbol,
        if(timestamp IS NULL, logged_at, quote_time) AS point_time, {ZEROED_NUMBERS}
 FROM messages WHERE symbol <> '' AND point_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, point_time ORDER BY {LAST_ARRIVAL}) = 1"""
@@ -89,19 +92,31 @@ FROM hourly GROUP BY symbol, day"""
 REPLAYED_QUOTES = f"WITH {ARCHIVE} SELECT symbol AS message_key, {QUOTE} FROM timed"
 
 
-def _loose_member(name: str) -> str:
-    return rf"""regexp_extract(text, '(?i)"{name}"\s*:\s*"([^"\\]*)"', 1)"""
+def _member_in_any_case(name: str) -> str:
+    names = "list_reverse(json_keys(document))"
+    position = f"""coalesce(list_position({names}, '{name}'),
+        list_position([lower(name) FOR name IN {names}], '{name.lower()}'))"""
+    return f"list_reverse(json_extract_string(document, '$.*'))[{position}]"
 
 
 SALVAGED_QUOTES = rf"""
 WITH texts AS (
-        SELECT partition_no, offset_no, reason, key, decode(value, 'replace') AS text
+        SELECT partition_no, offset_no, reason, key,
+               regexp_replace(decode(value, 'replace'), '^[\s\x{{FEFF}}\[]+', '') AS text
         FROM ({REJECTED_MESSAGES}) JOIN quote_messages USING (partition_no, offset_no)),
+    cuts AS (
+        SELECT *, text[:cut] || '}}' AS closed
+        FROM (SELECT *, unnest(range(1, length(text) + 1)) AS cut FROM texts)
+        WHERE text[cut] IN ('"', ']', '}}') OR text[cut + 1] IN (',', '}}')),
+    documents AS (
+        SELECT partition_no, offset_no, reason, key, arg_max({as_object("closed")}, cut) AS document
+        FROM cuts GROUP BY ALL),
     found AS (
-        SELECT *, {", ".join(f"{_loose_member(name)} AS {name}" for name in QUOTE_FIELDS)}
-        FROM texts),
+        SELECT *, {", ".join(f"{_member_in_any_case(name)} AS {name}" for name in QUOTE_FIELDS)}
+        FROM documents),
     typed AS (
-        SELECT partition_no, offset_no, reason, if(symbol = '', try(decode(key)), symbol) AS symbol,
+        SELECT partition_no, offset_no, reason,
+               coalesce(nullif(symbol, ''), try(decode(key))) AS symbol,
                if(regexp_full_match(timestamp, '\d{{13}}'), epoch_ms(try_cast(timestamp AS BIGINT)),
                   {as_time("timestamp")}) AS quote_time,
                {", ".join(f"{as_number(name, name)} AS {name}" for name in NUMERIC_FIELDS)}

@@ -29,7 +29,7 @@ def stream_dedup(spark: SparkSession, tables: Tables, *, lateness: str = "10m")
 def stream_hourly_bars(spark: SparkSession, tables: Tables, *, lateness: str = "10m") -> DataFrame:
     """Hourly price bars of the timely messages, the unfinished hours included.
 
-    The lateness limit lets a bar become final. Untimely messages go to a side output.
+    The lateness limit keeps wrong clocks and stale quotes out. Those go to a side output.
     """
     job = HourlyBars(spark, scratch_folder(spark, "hourly-bars"), parse_duration(lateness))
     return job.catch_up(stream_table(spark, tables, "quote_messages"))

@@ -11,7 +11,7 @@ from tickloom.jobs.points import backfill_points, enforce_retention, merge_backl
 from tickloom.plans.defaults import RETENTION, SNAPSHOT_TIME
 from tickloom.schemas import POINT_KEY
 from tickloom.sinks.point_store import PointStore
-from tickloom.sources.tables import Tables, read_points, read_table
+from tickloom.sources.tables import Tables, measurement_name, read_points, read_table
 from tickloom.storage import scratch_folder
 from tickloom.transforms.lines import describe_lines
 from tickloom.transforms.points import long_points
@@ -25,15 +25,15 @@ def points_long(spark: SparkSession, tables: Tables) -> DataFrame:
     return long_points(read_table(spark, tables, "quote_points"))
 
 
-def points_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
+def points_upsert(spark: SparkSession, tables: Tables, *, measurement: str = "") -> DataFrame:
     """Merge the backlog into a copy of the store, and show every point with what became of it.
 
     This is how the store catches up after the speed layer was down. The last arrival replaces all
     fields of a point, whose `outcome` is then 'inserted', 'updated' or 'unchanged'.
     """
     before = read_table(spark, tables, "quote_points")
-    store = _copy_to_store(before)
-    merge_backlog(store, read_table(spark, tables, "quote_messages"))
+    store, backlog = _copy_to_store(before), read_table(spark, tables, "quote_messages")
+    merge_backlog(store, backlog, measurement_name(spark, tables, measurement))
     return with_outcome(store.read(), before, POINT_KEY)
 
 
@@ -60,6 +60,7 @@ def points_backfill(
     *,
     now: datetime = SNAPSHOT_TIME,
     retention: str = RETENTION,
+    measurement: str = "",
 ) -> DataFrame:
     """Repair a copy of the store from the archive, and show the points that were added.
 
@@ -68,7 +69,8 @@ def points_backfill(
     """
     store = _copy_to_store(read_table(spark, tables, "quote_points"))
     archive = read_table(spark, tables, "quote_archive")
-    return backfill_points(store, archive, now, parse_duration(retention))
+    measurement = measurement_name(spark, tables, measurement)
+    return backfill_points(store, archive, now, parse_duration(retention), measurement)
 
 
 def points_hourly_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -87,6 +89,7 @@ def layer_reconciliation(
     *,
     now: datetime = SNAPSHOT_TIME,
     retention: str = RETENTION,
+    measurement: str = "",
 ) -> DataFrame:
     """Per asset and day, how far the archive and the point store agree.
 
@@ -94,17 +97,21 @@ def layer_reconciliation(
     fault. Counts the quotes that match, differ in price, or are on one side only.
     """
     start, archive = now - parse_duration(retention), read_table(spark, tables, "quote_archive")
-    return reconcile(archive, read_points(spark, tables, start, now), start, now)
+    points = read_points(spark, tables, start, now)
+    return reconcile(archive, points, start, now, measurement_name(spark, tables, measurement))
 
 
-def line_protocol_export(spark: SparkSession, tables: Tables) -> DataFrame:
+def line_protocol_export(
+    spark: SparkSession, tables: Tables, *, measurement: str = ""
+) -> DataFrame:
     """Export the archive as line protocol, and show the stored lines with their main parts.
 
     A time-series database loads such files far faster than single writes. One row per timed quote
     from 1970 to 2261. NaN and infinite fields are left out, as the protocol cannot spell them.
     """
-    archive = read_table(spark, tables, "quote_archive")
-    return describe_lines(export_archive(archive, scratch_folder(spark, "line-protocol")))
+    archive, path = read_table(spark, tables, "quote_archive"), scratch_folder(spark, "lines")
+    measurement = measurement_name(spark, tables, measurement)
+    return describe_lines(export_archive(archive, path, measurement))
 
 
 def _copy_to_store(points: DataFrame) -> PointStore:

@@ -5,12 +5,13 @@ from tickloom.plans.shared_sql import (
     ARCHIVE,
     GREATEST_VERSION,
     LONG_POINTS,
+    MEASUREMENT,
     NOW,
     NUMBERS,
     ZEROED_NUMBERS,
     in_last_week,
 )
-from tickloom.schemas import MEASUREMENT, NUMERIC_FIELDS
+from tickloom.schemas import NUMERIC_FIELDS
 
 POINTS_BY_FIELD = f"""
 WITH {LONG_POINTS}
@@ -33,12 +34,12 @@ FROM quote_points WHERE point_time >= {NOW} - INTERVAL 7 DAY"""
 
 MISSING_POINTS = f"""
 WITH {ARCHIVE}
-SELECT '{MEASUREMENT}' AS measurement, symbol, quote_time AS point_time, {ZEROED_NUMBERS}
+SELECT {MEASUREMENT} AS measurement, symbol, quote_time AS point_time, {ZEROED_NUMBERS}
 FROM (SELECT * FROM timed
       QUALIFY row_number() OVER (PARTITION BY symbol, quote_time ORDER BY {GREATEST_VERSION}) = 1) a
 WHERE {in_last_week("quote_time")} AND NOT EXISTS (
     FROM quote_points p
-    WHERE p.measurement = '{MEASUREMENT}' AND p.symbol = a.symbol
+    WHERE p.measurement = {MEASUREMENT} AND p.symbol = a.symbol
       AND p.point_time = a.quote_time)"""
 
 HOURLY_FIELD_SUMMARIES = f"""
@@ -53,7 +54,7 @@ RECONCILIATION = f"""
 WITH {ARCHIVE},
     stored AS (
         SELECT symbol, point_time AS quote_time, priceUsd AS stored_price
-        FROM quote_points WHERE measurement = '{MEASUREMENT}' AND symbol <> ''),
+        FROM quote_points WHERE measurement = {MEASUREMENT} AND symbol <> ''),
     classes AS (
         SELECT symbol, quote_time,
                CASE WHEN count(stored_price) = 0 THEN 'only_archive'

@@ -13,6 +13,8 @@ FIRST_ARRIVAL = "logged_at, partition_no, offset_no"
 LAST_ARRIVAL = "logged_at DESC, partition_no DESC, offset_no DESC"
 GREATEST_VERSION = ", ".join(f"{name} DESC NULLS LAST" for name in (*DOUBLE_FIELDS, "rank"))
 NOW = "TIMESTAMP '2025-02-10'"
+TOPIC = "(SELECT any_value(topic) FROM quote_messages)"
+MEASUREMENT = "(SELECT mode(measurement) FROM quote_points)"
 
 
 def in_last_week(time: str) -> str:

@@ -1,9 +1,8 @@
 """Field names and declared schemas of everything that the jobs read and write."""
 
-# Names that consumers and dashboards rely on: the topic, which also names the archive's folder,
-# and the measurement of the time-series points.
-TOPIC = "stock-data"
-MEASUREMENT = "stock_measurements"
+# The default topic, which also names the archive's folder, and the measurement of its points.
+TOPIC = "quote-data"
+MEASUREMENT = "quote_measurements"
 
 # The members of a quote message, in the order in which they are written.
 DOUBLE_FIELDS = (
@@ -43,3 +42,8 @@ PANEL_SCHEMA = (
     "range_start string, window_every string"
 )
 VIEW_SCHEMA = "view_id bigint, panel_id bigint, viewed_at timestamp_ntz"
+
+
+def measurement_of(topic: str) -> str:
+    """The measurement that the points of a topic get, unless another one is named."""
+    return f"{topic.removesuffix('-data')}_measurements"

@@ -11,13 +11,12 @@ from urllib.parse import quote
 
 from tickloom.functions.times import parse_duration
 from tickloom.jobs.archive import TARGET_FILE_BYTES
-from tickloom.schemas import MEASUREMENT, TOPIC
+from tickloom.schemas import TOPIC, measurement_of
 from tickloom.sinks.collection import Collection, DatabaseCollection, FolderCollection
 from tickloom.sinks.point_sender import DEFAULT_GROUP_SIZE, HttpWriteApi, PointSender
 from tickloom.sources.polls import PollRecords, PollSnapshots, PollSource
-from tickloom.sources.topic import FolderTopic, KafkaTopic, Topic
-from tickloom.streaming.publisher import POLL_MEMORY
-from tickloom.streaming.timely import LATENESS, READER_SKEW
+from tickloom.sources.topic import FolderTopic, KafkaTopic, KeyedPartitions, Topic
+from tickloom.streaming.timely import LATENESS
 
 PREFIX = "TICKLOOM_"
 
@@ -34,6 +33,14 @@ class ObjectStore:
     access_key: str = field(repr=False)
     secret_key: str = field(repr=False)
 
+    @classmethod
+    def from_env(cls, environment: Mapping[str, str]) -> "ObjectStore | None":
+        """The store that the environment names, if it names one."""
+        env = _Environment(environment)
+        if not (endpoint := env.get("S3_ENDPOINT")):
+            return None
+        return cls(endpoint, env.require("S3_ACCESS_KEY"), env.require("S3_SECRET_KEY"))
+
     def spark_settings(self) -> dict[str, str]:
         """What a new session needs in order to open `s3a://` paths in this store."""
         options = {
@@ -57,9 +64,7 @@ class Settings:
     object_store: ObjectStore | None
     topic: Topic
     polls: PollSource
-    forget_polls_after: timedelta
     lateness: timedelta
-    reader_skew: timedelta
     reports_path: str
     lines_path: str
     measurement: str
@@ -75,19 +80,18 @@ class Settings:
         env = _Environment(environment)
         bucket = env.get("S3_BUCKET")
         home = env.get("HOME", f"s3a://{bucket}") if bucket else env.require("HOME")
+        topic = _topic(env, home)
         return cls(
             home=home,
             checkpoints=env.get("CHECKPOINTS"),
             interval=env.get("INTERVAL", parse=parse_duration),
-            object_store=_object_store(env),
-            topic=_topic(env, home),
+            object_store=ObjectStore.from_env(environment),
+            topic=topic,
             polls=_polls(env, home),
-            forget_polls_after=env.get("FORGET_POLLS_AFTER", POLL_MEMORY, parse_duration),
             lateness=env.get("LATENESS", LATENESS, parse_duration),
-            reader_skew=env.get("READER_SKEW", READER_SKEW, parse_duration),
             reports_path=env.get("REPORTS_PATH", f"{home}/delivery-reports"),
             lines_path=env.get("LINES_PATH", f"{home}/line-protocol"),
-            measurement=env.get("MEASUREMENT", MEASUREMENT),
+            measurement=env.get("MEASUREMENT", measurement_of(topic.name)),
             retention=env.get("RETENTION", parse=parse_duration),
             sender=_sender(env),
             skip_failed_writes=env.choice("ON_WRITE_ERROR", "stop", "log") == "log",
@@ -95,11 +99,15 @@ class Settings:
             compacted_file_bytes=env.get("COMPACTED_FILE_BYTES", TARGET_FILE_BYTES, _positive_int),
         )
 
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.home}/compacted"
+
     def sibling_topic(self, suffix: str) -> Topic:
-        """A further topic in the same place as the main one."""
+        """A further topic in the same place as the main one, for bulk loads."""
         topic = replace(self.topic, name=f"{self.topic.name}-{suffix}")
         if isinstance(topic, FolderTopic):
-            return replace(topic, path=f"{topic.path}-{suffix}")
+            return replace(topic, path=f"{topic.path}-{suffix}", keyed=None)
         return topic
 
     def sibling_collection(self, suffix: str) -> Collection:
@@ -139,17 +147,16 @@ def _positive_int(text: str) -> int:
     return number
 
 
-def _object_store(env: _Environment) -> ObjectStore | None:
-    if not (endpoint := env.get("S3_ENDPOINT")):
-        return None
-    return ObjectStore(endpoint, env.require("S3_ACCESS_KEY"), env.require("S3_SECRET_KEY"))
-
-
 def _topic(env: _Environment, home: str) -> Topic:
     name, batch_limit = env.get("TOPIC", TOPIC), env.get("BATCH_LIMIT", parse=_positive_int)
     if servers := env.get("KAFKA_SERVERS"):
         return KafkaTopic(servers, name, env.get("STARTING_OFFSETS", "latest"), batch_limit)
-    return FolderTopic(env.get("TOPIC_PATH", f"{home}/topic"), name, batch_limit)
+    keyed = KeyedPartitions(
+        env.get("TOPIC_PARTITIONS", KeyedPartitions.count, _positive_int),
+        env.get("MAX_KEY_BYTES", parse=_positive_int),
+        env.choice("NULL_KEYS", "accept", "refuse") == "refuse",
+    )
+    return FolderTopic(env.get("TOPIC_PATH", f"{home}/topic"), name, batch_limit, keyed)
 
 
 def _polls(env: _Environment, home: str) -> PollSource:
@@ -164,6 +171,8 @@ def _polls(env: _Environment, home: str) -> PollSource:
 def _sender(env: _Environment) -> PointSender | None:
     if not (url := env.get("POINTS_URL")):
         return None
+    if not url.startswith(("http://", "https://")):
+        raise SettingError(f"{PREFIX}POINTS_URL must start with http:// or https://")
     api = HttpWriteApi(url, *map(env.require, ("POINTS_ORG", "POINTS_BUCKET", "POINTS_TOKEN")))
     return PointSender(api, env.get("POINTS_GROUP_SIZE", DEFAULT_GROUP_SIZE, _positive_int))
 

@@ -1,10 +1,11 @@
 """Sending points to a time-series database as line protocol, straight from the executors."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
+from http import client
 from itertools import batched
-from urllib.parse import urlencode
-from urllib.request import Request, urlopen
+from urllib.parse import urlencode, urlsplit
 
 from pyspark.sql import DataFrame, Row
 
@@ -12,10 +13,13 @@ from tickloom.functions.line_protocol import fits_line_protocol, point_line
 
 DEFAULT_GROUP_SIZE = 20
 
+# Opens a connection, as a function that sends some lines and raises unless they are accepted.
+Transport = Callable[[], AbstractContextManager[Callable[[str], None]]]
+
 
 @dataclass(frozen=True)
 class HttpWriteApi:
-    """Posts line protocol to a database's `/api/v2/write`. Raises unless it is accepted."""
+    """The transport to a database's `/api/v2/write`. It connects when the first lines are sent."""
 
     url: str
     organization: str
@@ -23,27 +27,37 @@ class HttpWriteApi:
     token: str = field(repr=False)
     timeout_seconds: float = 30.0
 
-    def request(self, lines: str) -> Request:
+    @contextmanager
+    def __call__(self) -> Iterator[Callable[[str], None]]:
+        address = urlsplit(self.url)
         query = urlencode({"org": self.organization, "bucket": self.bucket, "precision": "ns"})
+        target = f"{address.path.rstrip('/')}/api/v2/write?{query}"
         headers = {
             "Authorization": f"Token {self.token}",
             "Content-Type": "text/plain; charset=utf-8",
         }
-        return Request(f"{self.url.rstrip('/')}/api/v2/write?{query}", lines.encode(), headers)
+        kind = {"http": client.HTTPConnection, "https": client.HTTPSConnection}[address.scheme]
+
+        def post(lines: str) -> None:
+            connection.request("POST", target, lines.encode(), headers)
+            response = connection.getresponse()
+            answer = response.read()
+            if response.status // 100 != 2:
+                raise OSError(f"{address.hostname} answered {response.status}: {answer[:200]!r}")
 
-    def __call__(self, lines: str) -> None:
-        urlopen(self.request(lines), timeout=self.timeout_seconds).close()
+        with closing(kind(address.netloc, timeout=self.timeout_seconds)) as connection:
+            yield post
 
 
 @dataclass(frozen=True)
 class PointSender:
-    """Hands `transport` the lines of `group_size` points at a time.
+    """Opens the `transport` once per task, and sends the lines of `group_size` points at a time.
 
     A retried task sends its points again, which is harmless because the database replaces a point
     of the same series and time.
     """
 
-    transport: Callable[[str], None]
+    transport: Transport
     group_size: int = DEFAULT_GROUP_SIZE
 
     def send(self, points: DataFrame) -> None:
@@ -51,8 +65,9 @@ class PointSender:
         transport, group_size = self.transport, self.group_size
 
         def send_partition(rows: Iterator[Row]) -> None:
-            for group in batched(rows, group_size):
-                transport("\n".join(line for (line,) in group))
+            with transport() as send:
+                for group in batched(rows, group_size):
+                    send("\n".join(line for (line,) in group))
 
         lines = points.where(fits_line_protocol("point_time")).select(point_line())
         lines.foreachPartition(send_partition)

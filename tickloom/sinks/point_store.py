@@ -1,5 +1,7 @@
 """The time-series store: one point per measurement, symbol and time, partitioned by date."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,8 @@ from tickloom.schemas import (
     POINT_KEY,
     POINT_SCHEMA,
 )
-from tickloom.sinks.tables import PartitionedTable, Partitioning
+from tickloom.sinks.point_sender import PointSender
+from tickloom.sinks.tables import PartitionedTable, Partitioning, overwrite
 
 
 def last_writes(points: DataFrame) -> DataFrame:
@@ -33,12 +36,17 @@ class PointStore:
     There are two ways to upsert. `merge` rewrites the dates that it touches. `upsert` costs only as
     much as its own rows: it adds them as `pending`, and reads settle the dates that have such rows
     until a `merge` or `compact` does so for good.
+
+    Given a `sender`, both keep a database equal to the store. They note the keys that they are
+    about to write, and then send what the store holds for all noted keys. A key is struck off only
+    after that, so the next write makes up for a send that failed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sender: PointSender | None = None):
         schema = f"{POINT_SCHEMA}, {ARRIVAL_SCHEMA}, pending boolean"
         partitioning = Partitioning.by_date("point_time")
         self.table = PartitionedTable(spark, path, schema, partitioning, sorted_by=POINT_KEY)
+        self._sender, self._unsent_path = sender, f"{path}-unsent"
 
     def read(self) -> DataFrame:
         return self._read(F.lit(True))
@@ -54,14 +62,16 @@ class PointStore:
 
     def upsert(self, points: DataFrame) -> None:
         """Add writes as pending, without reading the store. A new store settles them at once."""
-        if self.table.exists():
-            self.table.append(self._stored(points, pending=True))
-        else:
-            self.merge(points)
+        with self._sent_on(points):
+            if self.table.exists():
+                self.table.append(self._stored(points, pending=True))
+            else:
+                self.table.merge(points, self._settled)
 
     def merge(self, points: DataFrame) -> None:
         """Work writes into the dates that they touch."""
-        self.table.merge(points, self._settled)
+        with self._sent_on(points):
+            self.table.merge(points, self._settled)
 
     def compact(self) -> None:
         """Rewrite the dates that have pending rows, with one row per point and in large files."""
@@ -78,6 +88,22 @@ class PointStore:
         if dates := table.partitions_of(expired):
             table.rewrite(dates, table.read_partitions(dates).where(kept))
 
+    @contextmanager
+    def _sent_on(self, points: DataFrame) -> Iterator[None]:
+        """Around a write of `points`: the noting before it, and the sending after it."""
+        if not self._sender:
+            yield
+            return
+        table, no_keys = self.table, self.table.no_rows().select(*POINT_KEY)
+        points.select(*POINT_KEY).write.parquet(self._unsent_path, "append")
+        yield
+        keys = table.spark.read.schema(no_keys.schema).parquet(self._unsent_path).distinct()
+        if dates := table.partitions_of(keys):
+            period = map(time_literal, keys.agg(F.min("point_time"), F.max("point_time")).first())
+            nearby = table.read_partitions(dates).where(F.col("point_time").between(*period))
+            self._sender.send(last_writes(nearby).join(keys, list(POINT_KEY), "semi"))
+        overwrite(no_keys, self._unsent_path)
+
     def _read(self, wanted: Column) -> DataFrame:
         table, dates = self.table, self._pending_dates(wanted)
         points = table.read(wanted & ~table.partition.isin(dates)).select(*POINT_COLUMNS)

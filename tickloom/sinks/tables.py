@@ -19,13 +19,14 @@ def overwrite(rows: DataFrame, path: str, file_format: str = "parquet", **option
     """Replace a derived table's content.
 
     A folder with foreign files, or one that a stream appends to such as the archive, is refused.
+    All partitions go, whatever overwrite mode the session is set to.
     """
     for name in Location(rows.sparkSession, path).children():
         if name == "_spark_metadata":
             raise ValueError(f"will not overwrite {path}: a stream appends to it")
         if not (name.startswith(("part-", "_", ".")) or "=" in name):
             raise ValueError(f"will not overwrite {path}: it holds {name!r} and is not a table")
-    rows.write.save(path, format=file_format, mode="overwrite", **options)
+    rows.write.save(path, file_format, "overwrite", partitionOverwriteMode="static", **options)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -72,6 +73,10 @@ class Partitioning:
     def by_date(cls, time: str) -> "Partitioning":
         return cls("on_date", "date", f"cast({time} AS date)")
 
+    @classmethod
+    def by_hour(cls, time: str) -> "Partitioning":
+        return cls("hour_no", "int", f"24 * unix_date(cast({time} AS date)) + hour({time})")
+
     @classmethod
     def by_hash(cls, expression: str, buckets: int = 8) -> "Partitioning":
         return cls("bucket", "int", f"pmod(hash({expression}), {buckets})")
@@ -172,9 +177,11 @@ class PartitionedTable:
         staged = self._rewrite_path("rows")
         overwrite(self._arranged(rows), staged, partitionBy=self.partitioning.name)
         filled = Location(self.spark, staged).children()
+        applied = self.last_batch()
         intent = {
             "id": uuid.uuid4().hex,
-            "batch_id": self._intent().get("batch_id") if batch_id is None else batch_id,
+            "after_batch": applied,
+            "batch_id": applied if batch_id is None else batch_id,
             "emptied": sorted(at_risk - set(filled)),
         }
         self._note("intent").write_text(json.dumps(intent))
@@ -183,13 +190,18 @@ class PartitionedTable:
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether the streaming batch has been applied. Finishes an interrupted rewrite first."""
         self.recover()
-        applied = self._intent().get("batch_id")
-        return batch_id is not None and applied is not None and batch_id <= applied
+        return batch_id is not None and batch_id <= self.last_batch()
+
+    def last_batch(self) -> int:
+        """The last streaming batch whose rewrite has been published; -1 if there is none."""
+        if not (intent := self._intent()):
+            return -1
+        return intent["batch_id" if self._is_published(intent) else "after_batch"]
 
     def recover(self) -> None:
         """Publish the staged rewrite, unless that has been done."""
         intent = self._intent()
-        if not intent or self._note("published").read_text() == intent["id"]:
+        if not intent or self._is_published(intent):
             return
         staged = self._rewrite_path("rows")
         self._overwrite_partitions(self.spark.read.schema(self._stored_schema).parquet(staged))
@@ -227,6 +239,9 @@ class PartitionedTable:
     def _intent(self) -> dict:
         return json.loads(self._note("intent").read_text() or "{}")
 
+    def _is_published(self, intent: dict) -> bool:
+        return self._note("published").read_text() == intent["id"]
+
     def _note(self, name: str) -> Location:
         return Location(self.spark, self._rewrite_path(name))
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import schemas
 from tickloom.functions.times import in_range
 from tickloom.sources.files import stream_files
-from tickloom.storage import Location
 
 TABLE_SCHEMAS = {
     "asset_polls": schemas.POLL_SCHEMA,
@@ -22,9 +21,6 @@ TABLE_SCHEMAS = {
     "quote_points": schemas.POINT_SCHEMA,
 }
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_MESSAGE_BYTES_PER_TASK = 256 * 1024
-
 
 class TableSource(Protocol):
     """Gives each table of `TABLE_SCHEMAS` under its declared schema."""
@@ -41,6 +37,12 @@ class TableSource(Protocol):
     def archive_path(self, spark: SparkSession) -> str:
         """Where `quote_archive` lies, for the jobs that work on its files."""
 
+    def topic_name(self, spark: SparkSession) -> str:
+        """The name of the topic that these tables belong to."""
+
+    def measurement(self, spark: SparkSession) -> str:
+        """The measurement that the topic's points carry."""
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -49,11 +51,10 @@ class TableFolder:
     path: str
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path_of(name))
-        return self._spread(rows, name)
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path_of(name))
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
-        return self._spread(stream_files(spark, self.path_of(name), TABLE_SCHEMAS[name]), name)
+        return stream_files(spark, self.path_of(name), TABLE_SCHEMAS[name])
 
     def read_points(self, spark: SparkSession, start: datetime, stop: datetime) -> DataFrame:
         return self.read(spark, "quote_points").where(in_range("point_time", start, stop))
@@ -61,23 +62,16 @@ class TableFolder:
     def archive_path(self, spark: SparkSession) -> str:
         return self.path_of("quote_archive")
 
-    def path_of(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+    def topic_name(self, spark: SparkSession) -> str:
+        """All messages name the one topic, so a single row tells it."""
+        message = self.read(spark, "quote_messages").select("topic").first()
+        return message.topic if message else schemas.TOPIC
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out the messages of a lone file that is too small to give every core a split.
+    def measurement(self, spark: SparkSession) -> str:
+        return schemas.measurement_of(self.topic_name(spark))
 
-        JSON compresses so well that such a file is still a lot of parsing. Anything larger is left
-        as the scan divides it, without a shuffle.
-        """
-        if name != "quote_messages":
-            return rows
-        file = Location(rows.sparkSession, self.path_of(name))
-        size = file.size() if file.is_file() else 0
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if not 2 * _MESSAGE_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
-            return rows
-        return rows.repartition(min(cores, size // _MESSAGE_BYTES_PER_TASK), *schemas.MESSAGE_ID)
+    def path_of(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
 
 
 # What every query takes as its input. A plain path stands for a `TableFolder`.
@@ -104,5 +98,15 @@ def archive_path(spark: SparkSession, tables: Tables) -> str:
     return _source(tables).archive_path(spark)
 
 
+def topic_name(spark: SparkSession, tables: Tables, given: str = "") -> str:
+    """The `given` name, or else that of the tables' own topic."""
+    return given or _source(tables).topic_name(spark)
+
+
+def measurement_name(spark: SparkSession, tables: Tables, given: str = "") -> str:
+    """The `given` name, or else that of the tables' own measurement."""
+    return given or _source(tables).measurement(spark)
+
+
 def _source(tables: Tables) -> TableSource:
     return TableFolder(fspath(tables)) if isinstance(tables, str | PathLike) else tables

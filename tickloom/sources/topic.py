@@ -1,7 +1,9 @@
 """The quote topic: a Kafka topic, or a folder that stands in for one.
 
-Both kinds are read as `key`, `value`, `topic`, `logged_at`, `partition_no` and `offset_no`, and
-written from the same columns without `topic`. Brokers assign the last three themselves.
+Both kinds are read as `key`, `value`, `topic`, `logged_at`, `partition_no` and `offset_no`. They
+are sent batches of the same columns without `topic`, in which the last three identify and order the
+messages by their origin. The answer has each message with the place that it got, a unique
+`report_id`, and the `error` for which it was refused, if any. Further columns pass through.
 """
 
 import logging
@@ -9,22 +11,28 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.times import from_instant
+from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
-from tickloom.schemas import ARRIVAL, MESSAGE_SCHEMA, TOPIC
+from tickloom.operators.running import Running, with_running
+from tickloom.operators.skew import Skew
+from tickloom.schemas import ARRIVAL, MESSAGE_ID, MESSAGE_SCHEMA, TOPIC
+from tickloom.sinks.file_log import FileLog
 from tickloom.sources.files import stream_files
 
 log = logging.getLogger(__name__)
 
+_MOST_PARTITIONS = 100_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on Kafka brokers. Needs Spark's Kafka connector on the class path.
 
     Kafka's sink delivers at least once: all messages of a batch that fails halfway are reported as
-    failed, and sent again at restart.
+    failed, and sent again at restart. The sink does not tell where a message went, so its place in
+    the answer is null.
     """
 
     servers: str
@@ -59,28 +67,73 @@ class KafkaTopic:
         options = self.from_beginning().read_options()
         return from_kafka_records(spark.read.load(format="kafka", **options))
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.select("key", "value").writeStream.foreachBatch(self._send)
-
-    def _send(self, records: DataFrame, batch_id: int) -> None:
+    def send(self, messages: DataFrame, batch_id: int) -> DataFrame:
         try:
-            records.write.save(format="kafka", **self.write_options())
+            messages.select("key", "value").write.save(format="kafka", **self.write_options())
         except Exception:
-            log.error("batch %d: %s", batch_id, {"delivered": 0, "failed": records.count()})
+            log.error("batch %d: %s", batch_id, {"delivered": 0, "failed": messages.count()})
             raise
+        nowhere = dict.fromkeys(MESSAGE_ID, F.expr("bigint(NULL)"))
+        return _all_accepted(messages).withColumns(nowhere)
+
+    def folders(self) -> list[str]:
+        return []
+
+
+@dataclass(frozen=True)
+class KeyedPartitions:
+    """Places messages as a broker does: equal keys in one of `count` partitions, without gaps.
+
+    A key beyond `max_key_bytes` is refused, and so is a null one if `keys_required`.
+    """
+
+    count: int = 8
+    max_key_bytes: int | None = None
+    keys_required: bool = False
+
+    def __post_init__(self):
+        if not 0 < self.count < _MOST_PARTITIONS:
+            raise ValueError(f"a topic has at least 1 partition, and fewer than {_MOST_PARTITIONS}")
+
+    def place(self, messages: DataFrame, totals: list[int]) -> tuple[DataFrame, list[int]]:
+        """The answer and the new `totals`, which count the messages so far in each lane.
+
+        Lane 0 takes the refused messages, and the others are the partitions. A lane is numbered in
+        slices of time, so a hot key does not make one task's work.
+        """
+        keyless = F.when(F.isnull("key") & self.keys_required, "the message has no key")
+        error = keyless.when(F.octet_length("key") > self.max_key_bytes, "the key is too long")
+        partition = F.crc32(F.coalesce("key", "value")) % self.count
+        lane = F.when(F.isnull(error), 1 + partition).otherwise(0).cast("int")
+        routed = messages.withColumns({"error": error, "lane": lane})
+        sizes = dict(routed.groupBy("lane").count().collect())
+        totals = totals + [0] * (1 + self.count - len(totals))
+
+        slices = Skew.of(routed, F.col("logged_at")).slices
+        ordering = Ordering.by_time(["lane"], "logged_at", slices, ties=MESSAGE_ID)
+        offset = F.lit(totals).cast("array<bigint>")[F.col("lane")] + F.col("turn") - 1
+        place = {
+            "partition_no": F.expr("if(lane > 0, lane - 1L, NULL)"),
+            "offset_no": F.when(F.col("lane") > 0, offset),
+            "report_id": offset * _MOST_PARTITIONS + F.col("lane"),
+        }
+        placed = with_running(routed, ordering, turn=Running.sum(F.lit(1))).withColumns(place)
+        answer = placed.select(*messages.columns, "report_id", "error")
+        return answer, [total + sizes.get(lane, 0) for lane, total in enumerate(totals)]
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files, written exactly once.
 
-    Messages keep the time, partition and offset that their writer derives from their origin. That
-    orders all messages without a shuffle, and the same way in every replay.
+    Messages keep the time of their origin. Unless the topic is `keyed`, they keep its partition and
+    offset too, which orders all of them without a shuffle. Either way, a replay is answered alike.
     """
 
     path: str
     name: str = TOPIC
     max_files_per_batch: int | None = None
+    keyed: KeyedPartitions | None = None
 
     def from_beginning(self) -> "FolderTopic":
         """A folder's consumers always start at the oldest file."""
@@ -92,9 +145,17 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        records = messages.select("key", "value", F.lit(self.name).alias("topic"), *ARRIVAL)
-        return records.writeStream.format("parquet").option("path", self.path)
+    def send(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        files = FileLog(messages.sparkSession, self.path)
+        answer, totals = _all_accepted(messages), None
+        if self.keyed:
+            answer, totals = self.keyed.place(messages, files.note_before(batch_id) or [])
+        accepted = answer.where("error IS NULL").withColumn("topic", F.lit(self.name))
+        files.append(accepted.select("key", "value", "topic", *ARRIVAL), batch_id, totals)
+        return answer
+
+    def folders(self) -> list[str]:
+        return [self.path]
 
 
 Topic = KafkaTopic | FolderTopic
@@ -108,3 +169,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         offset_no="`offset`",
     )
     return records.select("key", "value", "topic", *place)
+
+
+def _all_accepted(messages: DataFrame) -> DataFrame:
+    return messages.select("*", *named(report_id=F.xxhash64(*MESSAGE_ID), error="string(NULL)"))

@@ -95,6 +95,10 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, path: str) -> None:
+        if not self._fs.rename(self._path, self._hadoop_path(path)):
+            raise OSError(f"could not move {self._path} to {path}")
+
     def make_temporary_child(self) -> str:
         """Make a folder with a random name in this one, and return that name.
 

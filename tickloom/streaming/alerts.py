@@ -14,8 +14,9 @@ from tickloom.operators.ordering import Ordering
 from tickloom.operators.projection import named
 from tickloom.operators.running import Running, Span, with_running
 from tickloom.operators.skew import Skew
-from tickloom.schemas import ARRIVAL, MESSAGE_ID, MESSAGE_ID_SCHEMA, PRICE_SCHEMA
-from tickloom.sinks.tables import BatchTable, PartitionedTable, Partitioning
+from tickloom.schemas import ARRIVAL, ARRIVAL_SCHEMA, MESSAGE_ID, MESSAGE_ID_SCHEMA, PRICE_SCHEMA
+from tickloom.sinks.summaries import SummaryTable
+from tickloom.sinks.tables import BatchTable, Partitioning
 from tickloom.storage import materialize
 from tickloom.streaming.job import StreamJob, for_each_batch
 from tickloom.transforms.quotes import QUOTE_KEY, TIME_FIRST_KEY, priced_messages, quotes_between
@@ -32,41 +33,42 @@ class PriceJumps(StreamJob):
 
     percent: float = 3.0
 
+    name = "price-jumps"
+
     @property
     def alerts(self) -> BatchTable:
         change = "previous_time timestamp_ntz, previous_price double, change_percent double"
-        return BatchTable(self.spark, self.folder("price-jumps"), f"{PRICE_SCHEMA}, {change}")
+        return BatchTable(self.spark, self.folder(self.name), f"{PRICE_SCHEMA}, {change}")
 
     @property
-    def last_accepted(self) -> PartitionedTable:
-        path = self.folder("price-jumps-state")
-        return PartitionedTable(self.spark, path, PRICE_SCHEMA, Partitioning.by_hash("symbol"))
+    def last_accepted(self) -> SummaryTable:
+        path, buckets = self.folder(f"{self.name}-state"), Partitioning.by_hash("symbol")
+        schema = f"{PRICE_SCHEMA}, {ARRIVAL_SCHEMA}"
+        return SummaryTable(self.spark, path, schema, buckets, _newest, self.compact_every)
+
+    def numbered_outputs(self) -> list[str]:
+        return [self.alerts.path, self.last_accepted.path]
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         arriving = priced_messages(messages).select(*QUOTE_KEY, "priceUsd", *ARRIVAL)
-        return {"price-jumps": for_each_batch(arriving, self._handle)}
+        return for_each_batch(arriving, self._handle)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _handle(self, quotes: DataFrame, batch_id: int) -> None:
         """The state moves on only after the alerts are stored, so a replay can redo either."""
-
-        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            together = stored.unionByName(new, allowMissingColumns=True)
-            last = together.groupBy("symbol").agg(F.min(_newest_first()).alias("last"))
-            return last.select("symbol", "last.quote_time", "last.priceUsd")
-
         if not self.alerts.has_batch(batch_id):
             self.alerts.append(self._jumps(quotes), batch_id)
-        self.last_accepted.merge(quotes, newest)
+        self.last_accepted.append(quotes, batch_id)
 
     def _jumps(self, quotes: DataFrame) -> DataFrame:
         """Only a quote's first arrival can be accepted, so its copies are dropped up front."""
         first = F.min(F.struct(*ARRIVAL, "priceUsd")).alias("first")
         firsts = quotes.groupBy(*TIME_FIRST_KEY).agg(first).select(*QUOTE_KEY, "first.*")
-        history = self.last_accepted.read().unionByName(firsts, allowMissingColumns=True)
-        slices = Skew(quotes).time_slices(F.col("logged_at"), identity=MESSAGE_ID)
+        before_all = self.last_accepted.read().drop(*ARRIVAL)
+        history = before_all.unionByName(firsts, allowMissingColumns=True)
+        slices = Skew.of(quotes, F.col("logged_at")).slices
         ordering = Ordering.by_time(["symbol"], "logged_at", slices, ties=MESSAGE_ID)
         return (
             with_running(history, ordering, previous=Running.min(_newest_first(), Span.BEFORE))
@@ -93,16 +95,16 @@ class RangeBreakouts(StreamJob):
     since: datetime
     lookback: timedelta = WEEK
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    name = "breakouts"
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         priced = self.archive.where(is_positive("priceUsd"))
-        ranges = (
-            quotes_between(priced, self.since - self.lookback, self.since)
-            .groupBy("symbol")
-            .agg(*named(low="min(priceUsd)", high="max(priceUsd)"))
-        )
+        earlier = quotes_between(priced, self.since - self.lookback, self.since)
+        ranges = earlier.groupBy("symbol").agg(*named(low="min(priceUsd)", high="max(priceUsd)"))
+        ranges = materialize(ranges, "price-ranges")
         live = priced_messages(messages).where(F.col("quote_time") >= time_literal(self.since))
         breakouts = (
-            lookup_join(live, materialize(ranges, "price-ranges"), ["symbol"], MESSAGE_ID)
+            lookup_join(live, ranges, ["symbol"], MESSAGE_ID, keyed_like=earlier)
             .where("priceUsd NOT BETWEEN low AND high")
             .selectExpr(
                 *MESSAGE_ID,
@@ -112,12 +114,16 @@ class RangeBreakouts(StreamJob):
                 "if(priceUsd > high, high, low) AS bound",
             )
         )
-        writer = breakouts.writeStream.format("parquet").option("path", self.folder("breakouts"))
-        return {"breakouts": writer}
+        return breakouts.writeStream.format("parquet").option("path", self.folder(self.name))
 
     def read(self) -> DataFrame:
         schema = f"{MESSAGE_ID_SCHEMA}, {PRICE_SCHEMA}, side string, bound double"
-        return self.spark.read.schema(schema).parquet(self.folder("breakouts"))
+        return self.spark.read.schema(schema).parquet(self.folder(self.name))
+
+
+def _newest(quotes: DataFrame) -> DataFrame:
+    newest = quotes.groupBy("symbol").agg(F.min(_newest_first()).alias("newest"))
+    return newest.select("symbol", "newest.*").drop("age")
 
 
 def _newest_first() -> Column:

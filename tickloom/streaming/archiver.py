@@ -13,15 +13,24 @@ from tickloom.transforms.quotes import typed_quotes
 
 @dataclass(frozen=True)
 class Archiver(StreamJob):
-    """Appends without a shuffle. The file sink's commit log makes it exactly once."""
+    """Appends to a folder named after the topic, without a shuffle.
+
+    The file sink's commit log makes it exactly once.
+    """
+
+    topic_name: str = TOPIC
+
+    name = "archive"
 
     @property
     def path(self) -> str:
-        return self.folder(TOPIC)
+        return self.folder(self.topic_name)
+
+    def numbered_outputs(self) -> list[str]:
+        return [self.path]
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = typed_quotes(messages).writeStream.format("parquet").option("path", self.path)
-        return {"archive": writer}
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        return typed_quotes(messages).writeStream.format("parquet").option("path", self.path)
 
     def read(self) -> DataFrame:
         return read_archive(self.spark, self.path)

@@ -1,7 +1,7 @@
 """Live tables that accept messages however late they are.
 
 Without a lateness limit Spark's own state could never be forgotten. These jobs therefore condense
-each batch and merge it into the stored table, which is all the state there is.
+each batch and add it to a stored summary, which is all the state there is.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,7 @@ from tickloom.functions.times import (
 from tickloom.operators.projection import named
 from tickloom.operators.runs import with_session_no
 from tickloom.schemas import ARRIVAL, ARRIVAL_SCHEMA, NUMERIC_FIELDS, NUMERIC_SCHEMA, TIME_FIELDS
+from tickloom.sinks.summaries import SummaryTable
 from tickloom.sinks.tables import PartitionedTable, Partitioning
 from tickloom.streaming.job import StreamJob, for_each_batch
 from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, timed_quotes, with_quote
@@ -34,26 +35,21 @@ from tickloom.transforms.quotes import QUOTE_KEY, priced_messages, timed_quotes,
 class LatestQuotes(StreamJob):
     """The newest quote of every asset; of equally new ones, the last to arrive."""
 
+    name = "latest-quotes"
+
     @property
-    def table(self) -> PartitionedTable:
+    def table(self) -> SummaryTable:
         schema = f"symbol string, quote_time timestamp_ntz, {ARRIVAL_SCHEMA}, {NUMERIC_SCHEMA}"
-        partitioning = Partitioning.by_hash("symbol")
-        return PartitionedTable(self.spark, self.folder("latest-quotes"), schema, partitioning)
+        path, buckets = self.folder(self.name), Partitioning.by_hash("symbol")
+        return SummaryTable(self.spark, path, schema, buckets, _newest, self.compact_every)
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         quotes = timed_quotes(with_quote(messages)).select(*QUOTE_KEY, *ARRIVAL, *NUMERIC_FIELDS)
-        return {"latest-quotes": for_each_batch(quotes, self._merge)}
+        return for_each_batch(quotes, self.table.append)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*ARRIVAL)
 
-    def _merge(self, quotes: DataFrame, batch_id: int) -> None:
-        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            quote = F.max(F.struct("quote_time", *ARRIVAL, *NUMERIC_FIELDS)).alias("quote")
-            return stored.unionByName(new).groupBy("symbol").agg(quote).select("symbol", "quote.*")
-
-        self.table.merge(quotes, newest)
-
 
 @dataclass(frozen=True)
 class SlidingStats(StreamJob):
@@ -62,33 +58,35 @@ class SlidingStats(StreamJob):
     width: timedelta = HOUR
     step: timedelta = 15 * MINUTE
 
+    name = "sliding-stats"
+
     def __post_init__(self):
         if self.width % self.step:
             raise ValueError("the window's width must be a multiple of its step")
 
     @property
-    def table(self) -> PartitionedTable:
+    def table(self) -> SummaryTable:
         schema = (
             "symbol string, window_start timestamp_ntz, "
             "messages bigint, total double, low double, high double"
         )
-        partitioning = Partitioning.by_date("window_start")
-        return PartitionedTable(self.spark, self.folder("sliding-stats"), schema, partitioning)
+        path, dates = self.folder(self.name), Partitioning.by_date("window_start")
+        return SummaryTable(self.spark, path, schema, dates, _add_up, self.compact_every)
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         singles = priced_messages(messages).select(
             "symbol",
             period_start("quote_time", self.step).alias("window_start"),
             *named(messages="1L", total="priceUsd", low="priceUsd", high="priceUsd"),
         )
-        return {"sliding-stats": for_each_batch(singles, self._merge)}
+        return for_each_batch(singles, self._add)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
             "symbol", "window_start", "messages", "total / messages AS mean_price", "low", "high"
         )
 
-    def _merge(self, singles: DataFrame, batch_id: int) -> None:
+    def _add(self, singles: DataFrame, batch_id: int) -> None:
         """Sum up each step first, and copy only those sums to the windows that contain it."""
         window = F.window("window_start", interval_text(self.width), interval_text(self.step))
         windows = (
@@ -97,72 +95,72 @@ class SlidingStats(StreamJob):
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        self.table.merge(windows, lambda stored, new: _add_up(stored.unionByName(new)), batch_id)
+        self.table.append(windows, batch_id)
 
 
 @dataclass(frozen=True)
 class FeedSessions(StreamJob):
     """The periods in which an asset's quotes were never more than `gap` apart.
 
-    Sessions are stored by the date of their end. A batch rewrites only the dates of its quotes and
-    those on which the sessions around them end, even if one quote lies years back.
+    Sessions are stored by the date of their end. A compaction rewrites only the dates of new quotes
+    and those on which the sessions around them end, even if one quote lies years back.
     """
 
     gap: timedelta = 5 * MINUTE
 
+    name = "feed-sessions"
+
     @property
-    def table(self) -> PartitionedTable:
+    def table(self) -> SummaryTable:
         schema = (
             "symbol string, session_start timestamp_ntz, session_end timestamp_ntz, messages bigint"
         )
-        partitioning = Partitioning.by_date("session_end")
-        return PartitionedTable(self.spark, self.folder("feed-sessions"), schema, partitioning)
+        path, dates = self.folder(self.name), Partitioning.by_date("session_end")
+        return SummaryTable(
+            self.spark, path, schema, dates, self._joined, self.compact_every, self._dates_near
+        )
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         quotes = timed_quotes(with_quote(messages, TIME_FIELDS)).select(*QUOTE_KEY)
-        return {"feed-sessions": for_each_batch(quotes, self._merge)}
+        return for_each_batch(quotes, self._add)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, quotes: DataFrame, batch_id: int) -> None:
-        table = self.table
-        if table.has_batch(batch_id):
-            return
-        pieces = self._pieces(quotes)
-        quote_dates = table.partitions_of(quotes.selectExpr("quote_time AS session_end"))
-        dates = list({*quote_dates, *table.partitions_of(self._sessions_near(quote_dates))})
-        table.rewrite(dates, self._joined(table.read_partitions(dates), pieces), batch_id)
-
-    def _pieces(self, quotes: DataFrame) -> DataFrame:
+    def _add(self, quotes: DataFrame, batch_id: int) -> None:
         """Quotes within one period of `gap` always share a session, so they enter as one piece."""
         extent = named(
             session_start="min(quote_time)", session_end="max(quote_time)", messages="count(*)"
         )
         period = period_no("quote_time", self.gap).alias("period_no")
-        return quotes.groupBy("symbol", period).agg(*extent).drop("period_no")
+        self.table.append(quotes.groupBy("symbol", period).agg(*extent).drop("period_no"), batch_id)
 
-    def _sessions_near(self, dates: list[date]) -> DataFrame:
-        """The stored sessions that a quote on one of `dates` might extend."""
+    def _dates_near(self, stored: PartitionedTable, recent: DataFrame) -> list[date]:
+        """The dates on which the stored sessions end that the `recent` ones might touch."""
+        covered = "explode(sequence(date(session_start), date(session_end))) AS session_end"
         gap, overlaps = F.lit(self.gap), []
-        for first, last in date_spans(dates):
+        for first, last in date_spans(stored.partitions_of(recent.selectExpr(covered))):
             earliest = time_literal(datetime.combine(first, time.min)) - gap
             latest = time_literal(datetime.combine(last, time.max)) + gap
             overlaps.append((F.col("session_end") >= earliest) & (F.col("session_start") <= latest))
-        return self.table.read().where(reduce(or_, overlaps))
+        return stored.partitions_of(stored.read().where(reduce(or_, overlaps)))
 
-    def _joined(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        """The sessions that stored ones and new pieces form together."""
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        """The sessions that `pieces` form together."""
         extent = named(
             session_start="min(session_start)",
             session_end="max(session_end)",
             messages="sum(messages)",
         )
-        together = stored.unionByName(pieces)
-        numbered = with_session_no(together, ["symbol"], "session_start", "session_end", self.gap)
+        numbered = with_session_no(pieces, ["symbol"], "session_start", "session_end", self.gap)
         return numbered.groupBy("symbol", "session_no").agg(*extent).drop("session_no")
 
 
+def _newest(quotes: DataFrame) -> DataFrame:
+    quote = F.max(F.struct("quote_time", *ARRIVAL, *NUMERIC_FIELDS)).alias("quote")
+    return quotes.groupBy("symbol").agg(quote).select("symbol", "quote.*")
+
+
 def _add_up(stats: DataFrame) -> DataFrame:
     return stats.groupBy("symbol", "window_start").agg(
         *named(messages="sum(messages)", total="sum(total)", low="min(low)", high="max(high)")

@@ -36,6 +36,8 @@ class DeliveryMatch(StreamJob):
 
     max_delay: timedelta = 10 * MINUTE
 
+    name = "deliveries"
+
     @property
     def confirmed(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.folder("deliveries/confirmed"), _SCHEMA, _BY_DATE)
@@ -44,12 +46,16 @@ class DeliveryMatch(StreamJob):
     def unmatched(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.folder("deliveries/unmatched"), _SCHEMA, _BY_DATE)
 
-    def writers(self, messages: DataFrame, reports: DataFrame) -> dict[str, DataStreamWriter]:
+    def numbered_outputs(self) -> list[str]:
+        """None: matching a message or report again changes nothing."""
+        return []
+
+    def writer(self, messages: DataFrame, reports: DataFrame) -> DataStreamWriter:
         delivered = reports.where("error IS NULL").dropna(subset=list(MESSAGE_ID))
         events = messages.select(*MESSAGE_ID, "logged_at").unionByName(
             delivered.select(*MESSAGE_ID, "report_id", "reported_at"), allowMissingColumns=True
         )
-        return {"deliveries": for_each_batch(events, self._match)}
+        return for_each_batch(events, self._match)
 
     def read(self) -> DataFrame:
         return self.confirmed.read().unionByName(self.unmatched.read())

@@ -1,6 +1,7 @@
 """What all streaming jobs share: folders, triggers, batch handling and supervision."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import interval_text
-from tickloom.storage import cached
+from tickloom.sinks.summaries import COMPACT_EVERY
+from tickloom.storage import Location, cached
 
 log = logging.getLogger(__name__)
 
@@ -30,37 +32,41 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job whose tables live below `home`, with one checkpoint per stream that it writes.
+    """A job whose tables live below `home`, with a checkpoint that is called `name`.
 
-    Checkpoints go to `<home>/checkpoints` unless `checkpoints` names another durable folder. They
-    number the batches that the tables remember, so keep or discard both together.
+    It goes to `<home>/checkpoints` unless `checkpoints` names another durable folder. A checkpoint
+    numbers the batches that the tables remember, so keep or discard both together. Tables that
+    defer their merging are compacted once in `compact_every` batches.
     """
 
     spark: SparkSession
     home: str
     _: KW_ONLY
     checkpoints: str | None = None
+    compact_every: int = COMPACT_EVERY
 
+    name: ClassVar[str]
     default_trigger: ClassVar[Trigger] = AS_DATA_ARRIVES
 
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's outputs, by the names of their checkpoints."""
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """What the job does with its input."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's main output as stored so far."""
 
+    def numbered_outputs(self) -> list[str]:
+        """The folders that tell a new batch from a replayed one by its number."""
+        return [self.folder(self.name)]
+
     def start(self, *streams: DataFrame, trigger: Trigger | None = None) -> list[StreamingQuery]:
-        """Start all outputs, each resuming from its checkpoint. Pass the result to `supervise`."""
-        root = self.checkpoints or self.folder("checkpoints")
-        return [
-            writer.queryName(f"{name} at {self.home}")
-            .option("checkpointLocation", f"{root}/{name}")
-            .trigger(**(trigger or self.default_trigger))
-            .start()
-            for name, writer in self.writers(*streams).items()
-        ]
+        """Start, or resume from the checkpoint. Pass the result to `supervise`."""
+        checkpoint = f"{self.checkpoints or self.folder('checkpoints')}/{self.name}"
+        _claim(self.spark, checkpoint, self.numbered_outputs())
+        writer = self.writer(*streams).queryName(f"{self.name} at {self.home}")
+        writer = writer.trigger(**(trigger or self.default_trigger))
+        return [writer.start(checkpointLocation=checkpoint)]
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that is available now, stop, and return the main output."""
@@ -85,34 +91,33 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
 
 
 def supervise(queries: Sequence[StreamingQuery], stop: Event | None = None) -> None:
-    """Wait until all queries end or `stop` is set, logging what they report on the way.
+    """Wait until all queries end or `stop` is set.
 
     If one fails, the others are stopped and its error is raised.
     """
-    reported = dict.fromkeys(queries, -1)
     running = list(queries)
     try:
         while running and not (stop and stop.is_set()):
             query = running.pop(0)
             if not query.awaitTermination(1):
                 running.append(query)
-            reported[query] = _report_progress(query, reported[query])
     finally:
         for query in queries:
             query.stop()
-            _report_progress(query, reported[query])
             if query.exception():
                 log.error("%s: its last batch failed, and is written again at restart", query.name)
 
 
-def _report_progress(query: StreamingQuery, after_batch: int) -> int:
-    """Log the observed metrics of newly committed batches; returns the last batch reported."""
-    for progress in query.recentProgress:
-        if progress.batchId <= after_batch or not progress.numInputRows:
-            continue
-        after_batch = progress.batchId
-        for metrics in progress.observedMetrics.values():
-            log.info("%s: batch %d: %s", query.name, after_batch, metrics.asDict())
-        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            log.warning("%s: %d rows were behind the watermark", query.name, dropped)
-    return after_batch
+def _claim(spark: SparkSession, checkpoint: str, outputs: Sequence[str]) -> None:
+    """Tie `outputs` to the stream of this checkpoint, refusing those of any other stream.
+
+    A new checkpoint counts its batches from 0 again, and old tables would take them for replays.
+    """
+    own, *marks = (Location(spark, f"{folder}/_stream_id") for folder in (checkpoint, *outputs))
+    stream_id = own.read_text() or uuid.uuid4().hex
+    for folder, mark in zip(outputs, marks):
+        if mark.read_text() not in ("", stream_id):
+            raise ValueError(f"{folder} was written under another checkpoint than {checkpoint}")
+    for mark in (own, *marks):
+        if not mark.read_text():
+            mark.write_text(stream_id)

@@ -24,15 +24,22 @@ class DebugView(StreamJob):
     console: bool = False
     typed: bool = False
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    @property
+    def name(self) -> str:
+        if not self.console:
+            return "decoded"
+        return "console-typed" if self.typed else "console"
+
+    def numbered_outputs(self) -> list[str]:
+        return [] if self.console else [self.folder(self.name)]
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         decoded = decoded_messages(messages)
-        if self.console:
-            name = "console-typed" if self.typed else "console"
-            shown = typed_quotes(messages) if self.typed else decoded
-            shown.printSchema()
-            return {name: shown.writeStream.format("console").option("truncate", False)}
-        writer = decoded.writeStream.format("parquet").option("path", self.folder("decoded"))
-        return {"decoded": writer}
+        if not self.console:
+            return decoded.writeStream.format("parquet").option("path", self.folder(self.name))
+        shown = typed_quotes(messages) if self.typed else decoded
+        shown.printSchema()
+        return shown.writeStream.format("console").option("truncate", False)
 
     def read(self) -> DataFrame:
         texts = ", ".join(f"{name} string" for name in ("symbol_key", *QUOTE_FIELDS))
@@ -44,17 +51,19 @@ class DebugView(StreamJob):
 class BatchLedger(StreamJob):
     """Records which offsets each batch consumed per partition, and how many had a symbol."""
 
+    name = "batch-ledger"
+
     @property
     def ledger(self) -> BatchTable:
         columns = ("partition_no", "first_offset", "last_offset", "records", "with_symbol")
         schema = ", ".join(f"{name} bigint" for name in columns)
-        return BatchTable(self.spark, self.folder("batch-ledger"), schema)
+        return BatchTable(self.spark, self.folder(self.name), schema)
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         marks = with_members(messages, ["symbol"]).selectExpr(
             "partition_no", "offset_no", "symbol <> '' AS has_symbol"
         )
-        return {"batch-ledger": for_each_batch(marks, self._record)}
+        return for_each_batch(marks, self._record)
 
     def read(self) -> DataFrame:
         return self.ledger.read(with_batch_id=True)
@@ -73,18 +82,23 @@ class BatchLedger(StreamJob):
 class Quarantine(StreamJob):
     """Splits the stream into accepted typed quotes, and rejected messages with bytes and reason."""
 
+    name = "quarantine"
+
     @property
     def accepted(self) -> BatchTable:
         return BatchTable(self.spark, self.folder("accepted"), QUOTE_SCHEMA)
 
     @property
     def rejected(self) -> BatchTable:
-        return BatchTable(self.spark, self.folder("quarantine"), f"{MESSAGE_SCHEMA}, reason string")
+        return BatchTable(self.spark, self.folder(self.name), f"{MESSAGE_SCHEMA}, reason string")
+
+    def numbered_outputs(self) -> list[str]:
+        return [self.accepted.path, self.rejected.path]
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         judged = with_rejection_reason(with_quote(messages))
         slim = judged.withColumn("value", F.expr("nvl2(reason, value, NULL)"))
-        return {"quarantine": for_each_batch(slim, self._split)}
+        return for_each_batch(slim, self._split)
 
     def read(self) -> DataFrame:
         return self.rejected.read()

@@ -1,59 +1,113 @@
 """The producer: landed polls become keyed JSON messages on the topic."""
 
+import logging
 from dataclasses import dataclass
-from datetime import timedelta
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import MINUTE, WEEK, interval_text
-from tickloom.operators.copies import drop_nearby_copies
+from tickloom.functions.times import MINUTE
+from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.projection import named
+from tickloom.schemas import MESSAGE_ID, REPORT_SCHEMA
+from tickloom.sinks.file_log import FileLog
+from tickloom.sinks.summaries import SummaryTable
+from tickloom.sinks.tables import Partitioning
 from tickloom.sources.topic import Topic
-from tickloom.streaming.job import StreamJob, every
-from tickloom.transforms.polls import POLL_FAILED, quote_messages
+from tickloom.storage import cached
+from tickloom.streaming.job import StreamJob, every, for_each_batch
+from tickloom.transforms.polls import POLL_FAILED, SENDER, quote_messages
 
-POLL_MEMORY = WEEK
+log = logging.getLogger(__name__)
+
+_STATUS = "coalesce(cast(status AS string), 'timeout')"
 
 
 @dataclass(frozen=True)
 class Publisher(StreamJob):
     """Publishes each poll once, however often and however late it lands.
 
-    A batch is delivered as a whole or stops the job. Each one reports its delivered and failed
-    messages, and its failed polls with their statuses.
-
-    The state is one id per poll. `forget_after` bounds it by the time since a poll landed, not by
-    the poll's own time, so a late poll is never lost. A copy that lands even later than that is
-    published again, unless `forget_after` is None, which keeps every id.
+    The ids of all published polls are kept in a table. Each batch logs its delivered and refused
+    messages, and its failed polls with their statuses. Given a `reports_path`, the topic's answer
+    to every single send is stored there as well, as the table `delivery_reports`.
     """
 
     topic: Topic
-    forget_after: timedelta | None = POLL_MEMORY
+    reports_path: str | None = None
 
+    name = "publisher"
     default_trigger = every(MINUTE)
 
-    def writers(self, polls: DataFrame) -> dict[str, DataStreamWriter]:
-        status = "coalesce(cast(status AS string), 'timeout')"
-        poll_report = named(
-            polls="count(*)",
-            failed_polls=f"count_if({POLL_FAILED})",
-            failed_statuses=f"sort_array(collect_set(if({POLL_FAILED}, {status}, NULL)))",
-        )
-        messages = quote_messages(self._first_landings(polls).observe("polls", *poll_report))
-        counted = messages.observe("messages", *named(delivered="count(*)", failed="0"))
-        return {"publisher": self.topic.writer(counted)}
+    @property
+    def published_polls(self) -> SummaryTable:
+        path, ranges = self.folder("published-polls"), Partitioning.by_hash("poll_id >> 16", 64)
+        schema, settle = "poll_id bigint", methodcaller("distinct")
+        return SummaryTable(self.spark, path, schema, ranges, settle, self.compact_every)
+
+    def numbered_outputs(self) -> list[str]:
+        reports = [self.reports_path] if self.reports_path else []
+        return [self.published_polls.path, *self.topic.folders(), *reports]
+
+    def writer(self, polls: DataFrame) -> DataStreamWriter:
+        return for_each_batch(polls, self._publish)
 
     def read(self) -> DataFrame:
         return self.topic.read(self.spark)
 
-    def _first_landings(self, polls: DataFrame) -> DataFrame:
-        polls = drop_nearby_copies(polls, "poll_id")
-        if self.forget_after is None:
-            return polls.dropDuplicates(["poll_id"])
+    def read_reports(self) -> DataFrame:
+        """The stored reports, each with the `poll_id` and `list_position` of its send."""
+        schema = f"{REPORT_SCHEMA}, poll_id bigint, list_position int"
+        return self.spark.read.schema(schema).parquet(self.reports_path)
+
+    def verify_reports(self) -> None:
+        """Raise unless a folder topic holds exactly the messages that are reported as delivered."""
+        delivered = self.read_reports().where("error IS NULL")
+        both = self.read().unionByName(delivered, allowMissingColumns=True)
+        is_pair = named(is_pair="count(*) = 2 AND count(report_id) = 1")
+        places = both.groupBy(*MESSAGE_ID, "key").agg(*is_pair)
+        if unmatched := places.where("NOT is_pair").count():
+            raise RuntimeError(f"the topic and its reports disagree about {unmatched} messages")
+
+    def _publish(self, polls: DataFrame, batch_id: int) -> None:
+        """Every step can be repeated, and a replay sees only the polls of earlier batches."""
+        with cached(self._landings(polls, batch_id)) as landings:
+            first_landings = landings.where("is_new")
+            with cached(quote_messages(_once_each(polls, landings))) as messages:
+                self._report(self.topic.send(messages, batch_id), first_landings, batch_id)
+            self.published_polls.append(first_landings.select("poll_id"), batch_id)
+
+    def _landings(self, polls: DataFrame, batch_id: int) -> DataFrame:
+        """Per poll of the batch, its `status`, its `copies` and whether it `is_new`."""
+        ids = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
+        known = self.published_polls.unsettled(batch_id).where(F.col("poll_id").between(*ids))
+        landed = polls.selectExpr("poll_id", "status", "true AS landed")
         return (
-            polls.withColumn("landed_at", F.current_timestamp())
-            .withWatermark("landed_at", interval_text(self.forget_after))
-            .dropDuplicatesWithinWatermark(["poll_id"])
+            known.unionByName(landed, allowMissingColumns=True)
+            .groupBy("poll_id")
+            .agg(*named(status="max(status)", copies="count(landed)", sightings="count(*)"))
+            .where("copies > 0")
+            .withColumn("is_new", F.expr("copies = sightings"))
+        )
+
+    def _report(self, answer: DataFrame, polls: DataFrame, batch_id: int) -> None:
+        if self.reports_path:
+            reported_at = F.col("logged_at").alias("reported_at")
+            reports = answer.select("report_id", reported_at, "key", *MESSAGE_ID, "error", *SENDER)
+            FileLog(self.spark, self.reports_path).append(reports, batch_id)
+        poll_counts = named(
+            polls="count(*)",
+            failed_polls=f"count_if({POLL_FAILED})",
+            failed_statuses=f"sort_array(collect_set(if({POLL_FAILED}, {_STATUS}, NULL)))",
         )
+        send_counts = named(delivered="count_if(error IS NULL)", failed="count(error)")
+        for counts in (polls.agg(*poll_counts), answer.agg(*send_counts)):
+            log.info("batch %d: %s", batch_id, counts.first().asDict())
+
+
+def _once_each(polls: DataFrame, landings: DataFrame) -> DataFrame:
+    """One row of each new poll. As a rule, only the bodies that landed twice are shuffled."""
+    repeated = broadcast_if_small(landings.where("sightings > 1").select("poll_id", "is_new"))
+    copied = polls.join(repeated.where("is_new"), "poll_id", "semi").dropDuplicates(["poll_id"])
+    return polls.join(repeated, "poll_id", "anti").unionByName(copied)

@@ -26,13 +26,19 @@ class ArchiveReplay(StreamJob):
 
     default_trigger = UNTIL_CAUGHT_UP
 
-    def writers(self, archive_files: DataFrame) -> dict[str, DataStreamWriter]:
+    @property
+    def name(self) -> str:
+        return f"replay-to-{self.topic.name}"
+
+    def numbered_outputs(self) -> list[str]:
+        return self.topic.folders()
+
+    def writer(self, archive_files: DataFrame) -> DataStreamWriter:
         place = named(partition_no="xxhash64(_metadata.file_path)", offset_no="_metadata.row_index")
         placed = archive_files.select("*", *place)
         quotes = quotes_between(placed, *self.period) if self.period else timed_quotes(placed)
         messages = as_messages(quotes.withColumnRenamed("quote_time", "logged_at"))
-        counted = messages.observe("replay", *named(delivered="count(*)"))
-        return {f"replay-to-{self.topic.name}": self.topic.writer(counted)}
+        return messages.writeStream.foreachBatch(self.topic.send)
 
     def read(self) -> DataFrame:
         return self.topic.read(self.spark)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import ARRIVAL, MEASUREMENT, QUOTE_FIELDS
 from tickloom.sinks.point_sender import PointSender
-from tickloom.sinks.point_store import PointStore, last_writes
+from tickloom.sinks.point_store import PointStore
 from tickloom.streaming.job import StreamJob, for_each_batch
 from tickloom.transforms.points import arriving_points
 from tickloom.transforms.quotes import with_quote
@@ -22,10 +22,11 @@ class SpeedLayer(StreamJob):
     """Upserts each batch into the point store and, given a `sender`, into a database as well.
 
     A failed write stops the job, and the batch is done again at restart. With `skip_failed_writes`
-    it is logged and left out instead, for `backfill_points` to repair.
+    it is logged instead. What the database missed is then sent with the next batch, and what the
+    store missed is for `backfill_points` to repair.
 
     A batch costs only as much as its own rows, however large the store and however late the quotes.
-    Once in `upkeep_every` batches, the store is compacted and, given a `retention`, rid of the
+    Once in `compact_every` batches, the store is compacted and, given a `retention`, rid of the
     dates that have wholly expired by the wall clock.
     """
 
@@ -33,34 +34,34 @@ class SpeedLayer(StreamJob):
     sender: PointSender | None = None
     skip_failed_writes: bool = False
     retention: timedelta | None = None
-    upkeep_every: int = 500
+
+    name = "speed-layer"
 
     @property
     def store(self) -> PointStore:
-        return PointStore(self.spark, self.folder("points"))
+        return PointStore(self.spark, self.folder("points"), self.sender)
+
+    def numbered_outputs(self) -> list[str]:
+        """None: writing a message again changes nothing, so a lost checkpoint can be replaced."""
+        return []
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         quotes = with_quote(messages).select(*QUOTE_FIELDS, *ARRIVAL)
-        return {"speed-layer": for_each_batch(quotes, self._handle)}
+        return for_each_batch(quotes, self._handle)
 
     def read(self) -> DataFrame:
         return self.store.read()
 
     def _handle(self, quotes: DataFrame, batch_id: int) -> None:
         try:
-            self._write(arriving_points(quotes, self.measurement))
+            self.store.upsert(arriving_points(quotes, self.measurement))
         except Exception:
             if not self.skip_failed_writes:
                 raise
             log.exception("batch %d could not be written and is skipped", batch_id)
-        if batch_id % self.upkeep_every == 0:
+        if batch_id % self.compact_every == 0:
             self._tidy_up()
 
-    def _write(self, points: DataFrame) -> None:
-        self.store.upsert(points)
-        if self.sender:
-            self.sender.send(last_writes(points))
-
     def _tidy_up(self) -> None:
         if self.retention:
             self.store.expire(datetime.combine(datetime.now(UTC) - self.retention, time.min))

@@ -1,15 +1,13 @@
-"""Jobs with a lateness limit, whose state Spark forgets behind a watermark.
+"""Jobs with a lateness limit.
 
 A message is timely if it was logged within `lateness` of its quote's time, either way. That depends
-on the message alone and not on how batches fall, and it keeps a wrong clock from moving the
-watermark. Untimely messages go to a side output with their original bytes.
+on the message alone. There is no watermark, so a timely message counts however late it is read and
+however far its partition lags. Untimely messages go to a side output with their original bytes.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,119 +16,99 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom.functions.times import (
     HOUR,
     MINUTE,
-    SECOND,
-    from_instant,
-    interval_text,
     micros,
     micros_between,
-    to_instant,
+    period_start,
+    time_literal,
 )
 from tickloom.operators.projection import named
 from tickloom.schemas import (
     ARRIVAL,
-    MESSAGE_ID,
+    MESSAGE_ID_SCHEMA,
     MESSAGE_SCHEMA,
     NUMERIC_FIELDS,
     NUMERIC_SCHEMA,
-    PRICE_FIELDS,
-    QUOTE_FIELDS,
 )
+from tickloom.sinks.summaries import SummaryTable
 from tickloom.sinks.tables import BatchTable, PartitionedTable, Partitioning
 from tickloom.streaming.job import StreamJob, for_each_batch
-from tickloom.transforms.quotes import QUOTE_KEY, priced_quotes, timed_quotes, with_quote
+from tickloom.transforms.quotes import (
+    QUOTE_KEY,
+    TIME_FIRST_KEY,
+    priced_messages,
+    timed_quotes,
+    with_quote,
+)
 
 LATENESS = 10 * MINUTE
-READER_SKEW = HOUR
 
 
 @dataclass(frozen=True)
 class TimelyJob(StreamJob):
-    """A stateful aggregation of the timely quotes, beside a stream that stores the untimely ones.
-
-    In arrival order, timely quotes are at most twice the lateness out of order. The watermark
-    trails by that plus `reader_skew`, which is how far the reading of one partition may lag behind
-    that of another.
-    """
+    """Parses each batch once, and splits it into the timely quotes and the side output."""
 
     lateness: timedelta = LATENESS
-    reader_skew: timedelta = READER_SKEW
-
-    name: ClassVar[str]
-    fields: ClassVar[Sequence[str]]
-    needs_price: ClassVar[bool]
 
     @abstractmethod
-    def _updates(self, timely: DataFrame) -> DataFrame:
-        """The stateful aggregation over timely quotes, which are watermarked on `event_time`."""
+    def _usable(self, messages: DataFrame) -> DataFrame:
+        """The messages that the job can use, with their fields and `quote_time`."""
 
     @abstractmethod
-    def _store(self, updates: DataFrame, batch_id: int) -> None:
-        """Write one batch of updates. A replay must leave the same result."""
+    def _store(self, timely: DataFrame, batch_id: int) -> None:
+        """Work the timely quotes of one batch in. A replay must leave the same result."""
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        is_timely = F.abs(micros_between("quote_time", "logged_at")) <= micros(self.lateness)
-        delay = 2 * self.lateness + self.reader_skew + SECOND
-        timely = (
-            self._usable(messages, self.fields)
-            .where(is_timely)
-            .withColumn("event_time", to_instant("quote_time"))
-            .withWatermark("event_time", interval_text(delay))
-        )
-        untimely = self._usable(messages, PRICE_FIELDS).where(~is_timely).select(*messages.columns)
-        side_output = untimely.writeStream.format("parquet").option("path", self._untimely_path)
-        return {
-            self.name: for_each_batch(self._updates(timely), self._store).outputMode("update"),
-            f"{self.name}-untimely": side_output,
-        }
-
-    def read_untimely(self) -> DataFrame:
+    @property
+    def untimely(self) -> BatchTable:
         """The messages that were set aside, as they came."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._untimely_path)
+        return BatchTable(self.spark, self.folder(f"{self.name}-untimely"), MESSAGE_SCHEMA)
 
-    def _usable(self, messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """The messages that the job can use, with the given fields and their `quote_time`."""
-        quotes = with_quote(messages, fields)
-        return priced_quotes(quotes) if self.needs_price else timed_quotes(quotes)
+    def numbered_outputs(self) -> list[str]:
+        return [self.folder(self.name), self.untimely.path]
 
-    @property
-    def _untimely_path(self) -> str:
-        return self.folder(f"{self.name}-untimely")
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        is_timely = F.abs(micros_between("quote_time", "logged_at")) <= micros(self.lateness)
+        slim = {"timely": is_timely, "value": F.when(~is_timely, F.col("value"))}
+        return for_each_batch(self._usable(messages).withColumns(slim), self._split)
+
+    def _split(self, quotes: DataFrame, batch_id: int) -> None:
+        untimely = quotes.where("NOT timely").select("key", "value", "topic", *ARRIVAL)
+        self.untimely.append(untimely, batch_id)
+        self._store(quotes.where("timely"), batch_id)
 
 
 @dataclass(frozen=True)
 class Deduplicator(TimelyJob):
-    """Keeps the first arrival of each symbol and time.
+    """Appends each symbol and time once: its first arrival within the first batch that has it.
 
-    `dropDuplicates` would keep an arbitrary copy from within a batch, so the first is found by an
-    aggregation, and emitted only by the batch that saw it.
+    The table is the only memory. A batch is checked against just the stored hours and times that it
+    has quotes for, so older quotes are as good as forgotten and cost nothing.
     """
 
     name = "deduplicated"
-    fields = QUOTE_FIELDS
-    needs_price = False
 
     @property
-    def table(self) -> BatchTable:
-        key = "symbol string, quote_time timestamp_ntz, partition_no bigint, offset_no bigint"
-        return BatchTable(self.spark, self.folder(self.name), f"{key}, {NUMERIC_SCHEMA}")
+    def table(self) -> PartitionedTable:
+        schema = f"symbol string, quote_time timestamp_ntz, {MESSAGE_ID_SCHEMA}, {NUMERIC_SCHEMA}"
+        hours = Partitioning.by_hour("quote_time")
+        return PartitionedTable(self.spark, self.folder(self.name), schema, hours, ["quote_time"])
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _updates(self, timely: DataFrame) -> DataFrame:
-        # A batch's timestamp is kept in the checkpoint, so a replay sees the same one.
-        batch_time = F.current_timestamp()
-        return (
-            timely.withColumn("seen_at", batch_time)
-            .groupBy("event_time", "symbol")
-            .agg(F.min(F.struct("seen_at", *ARRIVAL, "quote_time", *NUMERIC_FIELDS)).alias("first"))
-            .select("symbol", "first.*")
-            .where(F.col("seen_at") == batch_time)
-            .select(*QUOTE_KEY, *MESSAGE_ID, *NUMERIC_FIELDS)
-        )
+    def _usable(self, messages: DataFrame) -> DataFrame:
+        return timed_quotes(with_quote(messages))
 
-    def _store(self, updates: DataFrame, batch_id: int) -> None:
-        self.table.append(updates, batch_id)
+    def _store(self, timely: DataFrame, batch_id: int) -> None:
+        hour = F.expr(self.table.partitioning.expression)
+        reach = F.collect_set(hour), F.min("quote_time"), F.max("quote_time")
+        hours, *period = timely.agg(*reach).first()
+        if not hours:
+            return
+        in_period = F.col("quote_time").between(*map(time_literal, period))
+        kept = self.table.read_partitions(hours).where(in_period)
+        first = F.min(F.struct(*ARRIVAL, *NUMERIC_FIELDS)).alias("first")
+        firsts = timely.groupBy(*TIME_FIRST_KEY).agg(first).select(*QUOTE_KEY, "first.*")
+        self.table.append(firsts.join(kept, list(TIME_FIRST_KEY), "anti").drop("logged_at"))
 
 
 @dataclass(frozen=True)
@@ -138,34 +116,42 @@ class HourlyBars(TimelyJob):
     """Keeps a bar per asset and clock hour current, the unfinished hours included."""
 
     name = "hourly-bars"
-    fields = PRICE_FIELDS
-    needs_price = True
 
     @property
-    def table(self) -> PartitionedTable:
+    def table(self) -> SummaryTable:
         schema = (
-            "symbol string, bar_start timestamp_ntz, "
-            "open double, high double, low double, close double, messages bigint"
+            "symbol string, bar_start timestamp_ntz, opened_at timestamp_ntz, open double, "
+            "high double, low double, closed_at timestamp_ntz, close double, messages bigint"
         )
-        partitioning = Partitioning.by_date("bar_start")
-        return PartitionedTable(self.spark, self.folder(self.name), schema, partitioning)
+        path, dates = self.folder(self.name), Partitioning.by_date("bar_start")
+        return SummaryTable(self.spark, path, schema, dates, _joined_bars, self.compact_every)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("opened_at", "closed_at")
 
-    def _updates(self, timely: DataFrame) -> DataFrame:
-        figures = {
-            "open": "-min(struct(quote_time, -priceUsd AS negated)).negated",
-            "high": "max(priceUsd)",
-            "low": "min(priceUsd)",
-            "close": "max(struct(quote_time, priceUsd)).priceUsd",
-            "messages": "count(*)",
-        }
-        return (
-            timely.groupBy("symbol", F.window("event_time", "1 hour"))
-            .agg(*named(**figures))
-            .select("symbol", from_instant("window.start").alias("bar_start"), *figures)
-        )
+    def _usable(self, messages: DataFrame) -> DataFrame:
+        return priced_messages(messages)
 
-    def _store(self, updates: DataFrame, batch_id: int) -> None:
-        self.table.upsert(updates, ["symbol", "bar_start"])
+    def _store(self, timely: DataFrame, batch_id: int) -> None:
+        single_bars = timely.select(
+            "symbol",
+            *named(bar_start=period_start("quote_time", HOUR), messages="1L"),
+            *named(opened_at="quote_time", closed_at="quote_time"),
+            *named(open="priceUsd", high="priceUsd", low="priceUsd", close="priceUsd"),
+        )
+        self.table.append(single_bars, batch_id)
+
+
+def _joined_bars(bars: DataFrame) -> DataFrame:
+    """Of several prices at a bar's first or last time, the highest counts."""
+    return bars.groupBy("symbol", "bar_start").agg(
+        *named(
+            opened_at="min(opened_at)",
+            open="-min(struct(opened_at, -open AS negated)).negated",
+            high="max(high)",
+            low="min(low)",
+            closed_at="max(closed_at)",
+            close="max(struct(closed_at, close)).close",
+            messages="sum(messages)",
+        )
+    )

@@ -1,15 +1,41 @@
 """Saved dashboard panels: reading their settings, and finding the points that they show."""
 
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import duration_micros
+from tickloom.functions.times import MICROSECOND, duration_micros
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.projection import named
 from tickloom.schemas import NUMERIC_FIELDS
 
 SERIES_KEY = ("measurement", "symbol")
 
+_PUSHED_SYMBOLS = 1000
+
+
+@dataclass(frozen=True)
+class PanelReach:
+    """What a scan for some panels has to cover: their `longest` range, and their `symbols`."""
+
+    longest: timedelta
+    symbols: Column
+
+    @classmethod
+    def of(cls, panels: DataFrame) -> "PanelReach":
+        """A long list of symbols would skip nothing, so the scan is then left unfiltered."""
+        ranges = answerable_panels(panels).groupBy("symbol").agg(*named(longest="max(lookback)"))
+        found = ranges.orderBy(F.desc("longest")).take(_PUSHED_SYMBOLS + 1)
+        listed = F.col("symbol").isin([row.symbol for row in found if row.symbol is not None])
+        longest = found[0].longest * MICROSECOND if found else timedelta()
+        return cls(longest, listed if len(found) <= _PUSHED_SYMBOLS else F.lit(True))
+
+    def start(self, viewed_at: datetime) -> datetime:
+        """The earliest time that a view at this moment shows."""
+        return viewed_at - min(self.longest, viewed_at - datetime.min)
+
 
 def with_durations(panels: DataFrame) -> DataFrame:
     """Add the range's `lookback` and the windows' width `every` in microseconds, null if bad."""

@@ -12,6 +12,8 @@ from tickloom.schemas import NUMERIC_FIELDS
 from tickloom.transforms.quotes import as_messages
 
 POLL_FAILED = "status IS DISTINCT FROM 200"
+# What identifies a send, and who made it.
+SENDER = ("poll_id", "list_position", "producer_id")
 
 
 def listed_assets(members: Sequence[str]) -> Column:
@@ -33,20 +35,21 @@ def listed_assets(members: Sequence[str]) -> Column:
 
 
 def listings(polls: DataFrame, members: Sequence[str]) -> DataFrame:
-    """One row per object listed by a usable poll: `poll_id`, `polled_at`, `position`, `asset`."""
+    """One row per object listed by a usable poll, with its `position` and `asset` for the body."""
     listed = F.posexplode(listed_assets(members)).alias("position", "asset")
-    return polls.select("poll_id", "polled_at", listed).where("asset IS NOT NULL")
+    return polls.select("*", listed).drop("body").where("asset IS NOT NULL")
 
 
 def quote_messages(polls: DataFrame) -> DataFrame:
     """One message per listing, keyed by the asset's id and stamped with the time of its poll.
 
-    Numbers pass through as text. On a folder topic, each poll is a partition of its own, with list
-    positions as offsets.
+    Numbers pass through as text. As the messages' origin, each poll is a partition of its own, with
+    list positions as offsets. The `SENDER` columns come along.
     """
     quotes = listings(polls, ["id", *NUMERIC_FIELDS]).select(
         *named(symbol="asset.id", timestamp=time_text("polled_at")),
         *[f"asset.{name}" for name in NUMERIC_FIELDS],
         *named(logged_at="polled_at", partition_no="poll_id", offset_no="bigint(position)"),
+        *named(poll_id="poll_id", list_position="position", producer_id="producer_id"),
     )
-    return as_messages(quotes)
+    return as_messages(quotes, keep=SENDER)

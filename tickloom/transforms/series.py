@@ -17,18 +17,16 @@ Analysis = Callable[[DataFrame, Slices], DataFrame]
 def per_asset(quotes: DataFrame, analyse: Analysis) -> DataFrame:
     """The rows of `analyse(timed, slices)`, which must treat every asset on its own.
 
-    The assets are counted first. Ordinary ones are known to fit a task, so they are shuffled once,
-    by symbol, and analysed without slices. The few busy ones are passed on unshuffled and with time
-    slices, to be pre-aggregated and then spread over all tasks.
+    The quotes are probed first. Ordinary assets are then known to fit a task, so they are shuffled
+    once, by symbol, and analysed without slices. The few busy ones are passed on unshuffled and
+    with time slices, to be pre-aggregated and then spread over all tasks.
     """
-    timed, skew = timed_quotes(quotes), Skew(quotes)
-    busy = skew.busy_keys("symbol")
-    is_busy = F.col("symbol").isin(busy)
+    timed, skew = timed_quotes(quotes), Skew.of(quotes, valid_time("timestamp"), "symbol")
+    is_busy = F.col("symbol").isin(skew.busy_keys)
     ordinary = analyse(timed.where(~is_busy).repartition("symbol"), None)
-    if not busy:
+    if not skew.busy_keys:
         return ordinary
-    slices = skew.time_slices(valid_time("timestamp"), identity=["timestamp"])
-    return ordinary.unionByName(analyse(timed.where(is_busy), slices))
+    return ordinary.unionByName(analyse(timed.where(is_busy), skew.slices))
 
 
 def by_quote_time(slices: Slices) -> Ordering:
