@@ -22,9 +22,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every node's larger neighbours to its smallest neighbour."""
+    """Connect every node's larger neighbours to its smallest neighbour.
+
+    Both sides of the join are stored, because only then can Spark split the edges of a hub.
+    """
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    joined = edges.join(smallest, "low", "left")
+    joined = edges.join(materialize(smallest, "smallest-neighbours"), "low", "left")
     return joined.selectExpr("high", "coalesce(smallest, low) AS low").distinct()
 
 
