@@ -43,7 +43,8 @@ def documents(spark: SparkSession, texts) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     names = [name for name in [*WORKING_NAMES, "dotted.name"] if name not in rows.columns]
-    return rows.withColumns(dict.fromkeys(names, F.lit("extra")))
+    unsortable = F.create_map(F.lit("key"), F.lit(1))
+    return rows.withColumns({**dict.fromkeys(names, F.lit("extra")), "metadata": unsortable})
 
 
 def write_corpus(folder: Path, **tables) -> str:

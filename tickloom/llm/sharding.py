@@ -72,8 +72,9 @@ def assign_shards(
     shard = _shard_function(histogram, packing)("size", "rank").alias("shard")
     homes = materialize(_ranked(groups, "size", "group").select("group", shard), "shard-homes")
     placed = materialize(items.join(homes, "group").select("row", "shard"), "shard-rows")
+    placed = placed.withColumn("content", F.to_json("row"))
     slotted = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("rank"))
-    return _ranked(placed, "shard", "row").select(slotted.alias("row")).select("row.*")
+    return _ranked(placed, "shard", "content").select(slotted.alias("row")).select("row.*")
 
 
 def write_shards(rows: DataFrame, path: str) -> None:
