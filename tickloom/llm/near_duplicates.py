@@ -4,7 +4,8 @@ No list of candidate pairs is ever a table, so large groups of copies stay affor
 
 1. Documents with equal shingle sets collapse into one representative.
 2. Each representative is tried against one leader, the one that most of its buckets have. This
-   connects most of a group of near copies with one comparison per member.
+   connects most of a group of near copies with one comparison per member. Buckets that are left
+   with very many components get new leaders for as long as that helps.
 3. Every bucket that still spans several components is searched exhaustively, except for pairs of
    one component. Nothing is capped.
 
@@ -14,6 +15,7 @@ that have a promising partner in it send their text. It then returns a spanning
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from tickloom.llm.hyperminhash import HyperMinHash, shingle_sets
 from tickloom.llm.words import cut_up, laid_out
 from tickloom.operators.components import connected_components
 from tickloom.operators.lookup import broadcast_if_small
+from tickloom.operators.projection import named
 from tickloom.storage import materialize
 
 # An estimate may fall this many standard errors short of the threshold and still be verified.
@@ -35,6 +38,12 @@ _TOLERATED_MISS_CHANCE = 1e-4
 _PAIRS_AT_ONCE = 1 << 15
 # A document takes up one more place in its block for every so many shingles.
 _SHINGLES_PER_PLACE = 2000
+# So many members of one component in one bucket are a crowd.
+_CROWD = 8
+# Tiles grow with the square of a bucket. Beyond so many blocks, it is cheaper to try new leaders,
+# as long as each attempt leaves no more than the given share of its components.
+_BLOCKS_WORTH_TILING = 4
+_WORTHWHILE_SHRINKING = 0.9
 # A tile pairs either one block with itself, or a left block with a right one.
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
 _TILE_ORDER = ["tile", "side", "id"]
@@ -69,8 +78,8 @@ class NearDuplicates:
 
         `component_id` is the smallest id reachable through links, and `kept` says that it is the
         row's own. A null text or one without words has no shingles and no links. A row with a null
-        id has no links and no component, and is kept. Rows that share an id are one document. An
-        empty table stays empty, and other columns are ignored.
+        id has no links and no component, and is kept. Repeated rows get the same answer. An empty
+        table stays empty, and other columns are ignored.
         """
         texts = id_and_text(docs, self.id_col, self.text_col)
         schema = "id long, size long, digest binary, registers binary"
@@ -79,21 +88,22 @@ class NearDuplicates:
         firsts = linkable.groupBy("digest").agg(F.min("id").alias("id"))
         firsts = materialize(firsts, "first-copies")
         representatives = materialize(linkable.join(firsts, ["digest", "id"]), "representatives")
-        copies = linkable.join(firsts.withColumnRenamed("id", "other"), "digest")
-        links = self._links(representatives, texts).union(copies.select("id", "other"))
-        return _with_component(sketches, connected_components(links, "id", "other")).select(
+        roots = connected_components(self._links(representatives, texts), "id", "other")
+        by_digest = materialize(_with_component(firsts, roots).drop("id"), "set-components")
+        component = F.when(F.isnotnull("id"), F.coalesce("component", "id"))
+        return sketches.join(by_digest, "digest", "left").select(
             F.col("id").alias(self.id_col),
             F.col("size").alias("n_shingles"),
-            F.col("component").alias("component_id"),
-            F.col("id").eqNullSafe(F.col("component")).alias("kept"),
+            component.alias("component_id"),
+            component.eqNullSafe(F.col("id")).alias("kept"),
         )
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` that are `kept`, with all their columns, and one row for each id."""
         surplus = (
             self.components(docs)
-            .groupBy(F.col(self.id_col).alias("id"), "kept")
-            .count()
+            .groupBy(F.col(self.id_col).alias("id"))
+            .agg(F.max("kept").alias("kept"), F.count("*").alias("count"))
             .where("id IS NOT NULL AND (count > 1 OR NOT kept)")
         )
         surplus = broadcast_if_small(materialize(surplus.drop("count"), "surplus-documents"))
@@ -116,10 +126,17 @@ class NearDuplicates:
             with_text = hopeful.join(texts, "id")
             return map_groups(with_text, _TILE_ORDER, "text", self._confirmed, _LINK)
 
-        stars = connected_components(search(_leader_groups(members)), "id", "other")
-        known = _with_component(members, stars)
-        buckets = known.select(F.col("bucket").alias("group"), "band", "id", "size", "component")
-        return search(buckets.withColumn("party", F.col("component"))).union(stars)
+        links, waiting = search(_leader_groups(members)), np.inf
+        for attempt in count():
+            stars = connected_components(links, "id", "other")
+            known = _with_component(members, stars)
+            buckets = _large_buckets(known, attempt)
+            torn = buckets.where(F.col("parties") > _BLOCKS_WORTH_TILING * self.block_rows)
+            before, waiting = waiting, torn.agg(F.sum("parties")).first()[0] or 0
+            if not 0 < waiting < _WORTHWHILE_SHRINKING * before:
+                return search(_bucket_groups(known, buckets)).union(stars)
+            led = members.drop("leader").join(torn, "bucket")
+            links = search(_leader_groups(led)).union(stars)
 
     def _bucket_members(self, representatives: DataFrame) -> DataFrame:
         """`bucket`, `band`, `id`, `size` and the bucket's `leader`, for buckets of two or more."""
@@ -205,13 +222,42 @@ class NearDuplicates:
 
 def _leader_groups(members: DataFrame) -> DataFrame:
     """A group per leader, in which the leader is one party and all its followers are the other."""
-    followers = members.where("leader < id").groupBy("id")
+    followers = members.where("leader <> id").groupBy("id")
     followers = followers.agg(F.mode("leader", True).alias("group"), F.max("size").alias("size"))
     follower_and_leader = "stack(2, id, size, 1L, group, 0L, 0L) AS (id, size, party)"
     seats = followers.selectExpr("group", follower_and_leader)
     return seats.distinct().selectExpr("*", "0 AS band", "id AS component")
 
 
+def _large_buckets(members: DataFrame, seed: int) -> DataFrame:
+    """The number of components as `parties`, the `crowd` if any, and a `leader` drawn by `seed`."""
+    lot = F.min(F.struct(F.xxhash64("id", F.lit(seed)), "id"))
+    buckets = (
+        members.groupBy("bucket", "component")
+        .agg(*named(members="count(*)", lot=lot))
+        .groupBy("bucket")
+        .agg(*named(parties="count(*)", top="max(struct(members, component))", lot="min(lot)"))
+        .withColumn("crowd", F.expr(f"if(top.members >= {_CROWD}, top.component, NULL)"))
+        .where(f"crowd IS NOT NULL OR parties > {_BLOCKS_WORTH_TILING}")
+        .selectExpr("bucket", "parties", "crowd", "lot.id AS leader")
+    )
+    return materialize(buckets, "large-buckets")
+
+
+def _bucket_groups(members: DataFrame, large_buckets: DataFrame) -> DataFrame:
+    """A group per bucket, whose parties are its components.
+
+    Near copies fill a bucket of every band, and would send their texts to each. So a crowd leaves
+    its buckets, and meets all their other members once, in a group of its own.
+    """
+    in_bucket = "struct(bucket AS group, band, component AS party)"
+    at_crowd = "struct(crowd AS group, 0 AS band, bigint(component = crowd) AS party)"
+    seats = f"""inline(CASE WHEN crowd IS NULL THEN array({in_bucket})
+        WHEN crowd = component THEN array({at_crowd}) ELSE array({in_bucket}, {at_crowd}) END)"""
+    marked = members.join(large_buckets.select("bucket", "crowd").dropna(), "bucket", "left")
+    return marked.selectExpr("id", "size", "component", seats).distinct()
+
+
 def _tiled(members: DataFrame, block_rows: int) -> DataFrame:
     """Seat the `members` of each `group` in tiles, so that any two of different `party` share one.
 
@@ -272,7 +318,7 @@ def _pairs_in_tiles(tiles: np.ndarray, sides: np.ndarray) -> Iterator[Pairs]:
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.toDF("id", "root"), "id", "left")
-    return joined.withColumn("component", F.coalesce("root", "id"))
+    return joined.withColumn("component", F.coalesce("root", "id")).drop("root")
 
 
 def _binary_rows(matrix: np.ndarray) -> pa.Array:
