@@ -112,11 +112,6 @@ def from_epoch_micros(count: str) -> Column:
     return F.expr(f"{_EPOCH_SQL} + ({count}) * {_ONE_MICRO}")
 
 
-def to_instant(time: str) -> Column:
-    """A time as a zoned `timestamp`, which is what watermarks require."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: str) -> Column:
     """A zoned `timestamp` as the time that a UTC clock shows then."""
     return from_epoch_micros(f"unix_micros({instant})")

@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.projection import named
 from tickloom.storage import materialize
 
@@ -77,12 +76,11 @@ def correlation_links(
 def tiled_series(series: DataFrame, min_shared: int, block_size: int) -> DataFrame:
     """Each series that can correlate, once for each `other` block that its `block` has to meet."""
     eligible = f"size(values) >= {min_shared} AND array_min(values) < array_max(values)"
-    series = materialize(series.where(eligible), "packed-series")
-    blocks = series.count() // block_size + 1
     span = F.array_min("positions"), F.array_max("positions"), "name"
-    blocked = series.repartitionByRange(blocks, *span).withColumn("block", F.spark_partition_id())
-    blocked = materialize(blocked, "series-blocks")
-    return blocked.join(broadcast_if_small(_overlapping_blocks(blocked, min_shared)), "block")
+    ordered = series.where(eligible).repartitionByRange(*span).sortWithinPartitions(*span)
+    block = F.expr(f"monotonically_increasing_id() div {block_size}")
+    blocked = materialize(ordered.withColumn("block", block), "series-blocks")
+    return blocked.join(_overlapping_blocks(blocked, min_shared), "block")
 
 
 def _overlapping_blocks(blocked: DataFrame, min_shared: int) -> DataFrame:
@@ -92,12 +90,13 @@ def _overlapping_blocks(blocked: DataFrame, min_shared: int) -> DataFrame:
         .groupBy("block", *named(word_no="shiftright(position, 6)"))
         .agg(*named(bits="bit_or(shiftleft(1L, int(position & 63)))"))
     )
-    overlaps = (
+    return (
         active.join(active.toDF("other", "word_no", "other_bits"), "word_no")
         .groupBy("block", "other")
         .agg(*named(common="sum(bit_count(bits & other_bits))"))
+        .where(f"common >= {min_shared}")
+        .drop("common")
     )
-    return materialize(overlaps.where(f"common >= {min_shared}").drop("common"), "series-tiles")
 
 
 def _map_tiles(
@@ -108,10 +107,10 @@ def _map_tiles(
     block_size: int,
 ) -> DataFrame:
     """Tiles are much work in few bytes, so their tasks must not be merged by size."""
-    tile = F.expr("shiftleft(bigint(least(block, other)), 32) + greatest(block, other)")
+    tile = {"row": F.least("block", "other"), "column": F.greatest("block", "other")}
     tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled = tiled_series(series, min_shared, block_size).withColumn("tile", tile)
-    return tiled.repartition(tasks, "tile").groupBy("tile").applyInPandas(work, schema)
+    tiled = tiled_series(series, min_shared, block_size).withColumns(tile)
+    return tiled.repartition(tasks, *tile).groupBy(*tile).applyInPandas(work, schema)
 
 
 def _tile_pairs(tile: pd.DataFrame, threshold: float, min_shared: int) -> pd.DataFrame:

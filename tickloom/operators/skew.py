@@ -6,7 +6,6 @@ What is found here decides only how work is divided among tasks. Every row is pr
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, epoch_micros, parse_duration, period_no
 from tickloom.operators.ordering import TimeSlices
@@ -55,15 +54,18 @@ class Skew:
             .select(*named(key=key or "string(NULL)", time=time))
             .select("key", *named(period_no=period_no("time", width), cut=epoch_micros("time")))
         )
-        is_busy = f"count(key) >= {enough} AND grouping(key) = 0"
-        is_burst = f"count(DISTINCT cut) >= {_DRAWS_WHEN_BUSY} AND grouping(period_no) = 0"
-        busy_keys, bursts = (
-            drawn.groupingSets([["key"], ["period_no"]], "key", "period_no")
-            .agg(*named(is_busy=is_busy, is_burst=is_burst))
-            .selectExpr("collect_list(if(is_busy, key, NULL))", "count_if(is_burst)")
-            .first()
+        groups = "stack(2, key, NULL, NULL, NULL, period_no, cut) AS (key, period_no, cut)"
+        crowded = (
+            drawn.selectExpr(groups)
+            .groupBy("key", "period_no")
+            .agg(*named(draws="count(key)", cuts="size(collect_set(cut))"))
+            .where(f"draws >= {enough} OR cuts >= {_DRAWS_WHEN_BUSY}")
+            .select("key")
+            .collect()
         )
-        return cls(sorted(busy_keys), TimeSlices(width, _stored_cuts(drawn) if bursts else None))
+        busy_keys = sorted(row.key for row in crowded if row.key is not None)
+        has_bursts = len(crowded) > len(busy_keys)
+        return cls(busy_keys, TimeSlices(width, _stored_cuts(drawn) if has_bursts else None))
 
 
 def fair_shares(rows: DataFrame) -> int:
