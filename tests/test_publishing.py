@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.rows import at, land, message, poll
+from tests.rows import at, frame, land, message, poll
 from tests.test_streaming import Feed, run_in_thirds
 from tickloom.analytics.ingest_health import delivery_counts
 from tickloom.plans.layers import delivery_report_job
@@ -80,6 +80,15 @@ def test_restarts_neither_lose_nor_repeat_a_report(publisher, polls):
     assert_places(rows_of(delivered.select("key", "partition_no", "offset_no")))
 
 
+def test_a_poll_is_remembered_across_any_number_of_batches(spark, publisher, polls, monkeypatch):
+    handlers = []
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", lambda _, handle: handlers.append(handle))
+    publisher.writer(polls.after([]))
+    for batch_id in (0, 64, 128, 10**6):
+        handlers[0](frame(spark, [poll(0, ASSETS), poll(batch_id, ASSETS)], POLL_SCHEMA), batch_id)
+    assert publisher.read().count() == 4 * 3
+
+
 @pytest.mark.parametrize("moves", [0, 1])
 def test_consumers_see_each_message_once_across_a_crash(spark, publisher, polls, moves):
     allowed, real = iter(range(moves)), Location.move_to

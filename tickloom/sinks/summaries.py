@@ -38,7 +38,10 @@ class SummaryTable:
             raise ValueError(f"a summary is compacted every 1 to {_SLOTS} batches")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the summary of a batch in place of whatever an earlier attempt at it left."""
+        """Store the summary of a batch in place of whatever an earlier attempt at it left.
+
+        `rows` must not be derived from this table, whose files may be replaced first.
+        """
         if not self._compacted.has_batch(batch_id - self.compact_every):
             touched, settled = self._settled(self._recent(before=batch_id))
             self._compacted.rewrite(touched, settled, batch_id - 1)

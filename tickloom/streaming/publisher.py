@@ -72,11 +72,12 @@ class Publisher(StreamJob):
 
     def _publish(self, polls: DataFrame, batch_id: int) -> None:
         """Every step can be repeated, and a replay sees only the polls of earlier batches."""
-        with cached(self._landings(polls, batch_id)) as landings:
-            first_landings = landings.where("is_new")
-            with cached(quote_messages(_once_each(polls, landings))) as messages:
-                self._report(self.topic.send(messages, batch_id), first_landings, batch_id)
-            self.published_polls.append(first_landings.select("poll_id"), batch_id)
+        with (
+            cached(self._landings(polls, batch_id)) as landings,
+            cached(quote_messages(_once_each(polls, landings))) as messages,
+        ):
+            self._report(self.topic.send(messages, batch_id), landings.where("is_new"), batch_id)
+        self.published_polls.append(polls.select("poll_id"), batch_id)
 
     def _landings(self, polls: DataFrame, batch_id: int) -> DataFrame:
         """Per poll of the batch, its `status`, its `copies` and whether it `is_new`."""
