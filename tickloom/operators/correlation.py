@@ -76,10 +76,14 @@ def correlation_links(
 def tiled_series(series: DataFrame, min_shared: int, block_size: int) -> DataFrame:
     """Each series that can correlate, once for each `other` block that its `block` has to meet."""
     eligible = f"size(values) >= {min_shared} AND array_min(values) < array_max(values)"
-    span = F.array_min("positions"), F.array_max("positions"), "name"
-    ordered = series.where(eligible).repartitionByRange(*span).sortWithinPartitions(*span)
-    block = F.expr(f"monotonically_increasing_id() div {block_size}")
-    blocked = materialize(ordered.withColumn("block", block), "series-blocks")
+    blocked = (
+        series.where(eligible)
+        .withColumn("era", F.expr(f"array_min(positions) div {max(min_shared, 1)}"))
+        .hint("rebalance", "era")
+        .sortWithinPartitions("era", F.array_max("positions"), "name")
+        .withColumn("block", F.expr(f"monotonically_increasing_id() div {block_size}"))
+    )
+    blocked = materialize(blocked.drop("era"), "series-blocks")
     return blocked.join(_overlapping_blocks(blocked, min_shared), "block")
 
 

@@ -74,8 +74,8 @@ class Partitioning:
         return cls("on_date", "date", f"cast({time} AS date)")
 
     @classmethod
-    def by_hour(cls, time: str) -> "Partitioning":
-        return cls("hour_no", "int", f"24 * unix_date(cast({time} AS date)) + hour({time})")
+    def by_quarter_day(cls, time: str) -> "Partitioning":
+        return cls("quarter_no", "int", f"int(4 * unix_date(date({time})) + hour({time}) div 6)")
 
     @classmethod
     def by_hash(cls, expression: str, buckets: int = 8) -> "Partitioning":

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.times import MINUTE
-from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.projection import named
 from tickloom.schemas import MESSAGE_ID, REPORT_SCHEMA
 from tickloom.sinks.file_log import FileLog
@@ -23,6 +22,14 @@ from tickloom.transforms.polls import POLL_FAILED, SENDER, quote_messages
 log = logging.getLogger(__name__)
 
 _STATUS = "coalesce(cast(status AS string), 'timeout')"
+_POLL_COUNTS = {
+    "polls": "count_if(is_new)",
+    "repeated_polls": "count_if(sightings > 1)",
+    "failed_polls": f"count_if(is_new AND {POLL_FAILED})",
+    "failed_statuses": f"sort_array(collect_set(if(is_new AND {POLL_FAILED}, {_STATUS}, NULL)))",
+}
+_SEND_COUNTS = {"delivered": "count_if(error IS NULL)", "failed": "count(error)"}
+_MOST_BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -72,11 +79,14 @@ class Publisher(StreamJob):
 
     def _publish(self, polls: DataFrame, batch_id: int) -> None:
         """Every step can be repeated, and a replay sees only the polls of earlier batches."""
-        with (
-            cached(self._landings(polls, batch_id)) as landings,
-            cached(quote_messages(_once_each(polls, landings))) as messages,
-        ):
-            self._report(self.topic.send(messages, batch_id), landings.where("is_new"), batch_id)
+        with cached(self._landings(polls, batch_id)) as landings:
+            counts = landings.agg(*named(**_POLL_COUNTS)).first().asDict()
+            new_polls = _once_each(polls, landings, counts["repeated_polls"])
+            with cached(quote_messages(new_polls)) as messages:
+                answer = self.topic.send(messages, batch_id)
+                self._store_reports(answer, batch_id)
+                counts |= answer.agg(*named(**_SEND_COUNTS)).first().asDict()
+        log.info("batch %d: %s", batch_id, counts)
         self.published_polls.append(polls.select("poll_id"), batch_id)
 
     def _landings(self, polls: DataFrame, batch_id: int) -> DataFrame:
@@ -92,23 +102,17 @@ class Publisher(StreamJob):
             .withColumn("is_new", F.expr("copies = sightings"))
         )
 
-    def _report(self, answer: DataFrame, polls: DataFrame, batch_id: int) -> None:
+    def _store_reports(self, answer: DataFrame, batch_id: int) -> None:
         if self.reports_path:
             reported_at = F.col("logged_at").alias("reported_at")
             reports = answer.select("report_id", reported_at, "key", *MESSAGE_ID, "error", *SENDER)
             FileLog(self.spark, self.reports_path).append(reports, batch_id)
-        poll_counts = named(
-            polls="count(*)",
-            failed_polls=f"count_if({POLL_FAILED})",
-            failed_statuses=f"sort_array(collect_set(if({POLL_FAILED}, {_STATUS}, NULL)))",
-        )
-        send_counts = named(delivered="count_if(error IS NULL)", failed="count(error)")
-        for counts in (polls.agg(*poll_counts), answer.agg(*send_counts)):
-            log.info("batch %d: %s", batch_id, counts.first().asDict())
 
 
-def _once_each(polls: DataFrame, landings: DataFrame) -> DataFrame:
-    """One row of each new poll. As a rule, only the bodies that landed twice are shuffled."""
-    repeated = broadcast_if_small(landings.where("sightings > 1").select("poll_id", "is_new"))
+def _once_each(polls: DataFrame, landings: DataFrame, repeated_polls: int) -> DataFrame:
+    """One row of each new poll. Unless very many are repeated, only their bodies are shuffled."""
+    repeated = landings.where("sightings > 1").select("poll_id", "is_new")
+    if repeated_polls <= _MOST_BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
     copied = polls.join(repeated.where("is_new"), "poll_id", "semi").dropDuplicates(["poll_id"])
     return polls.join(repeated, "poll_id", "anti").unionByName(copied)

@@ -80,8 +80,8 @@ class TimelyJob(StreamJob):
 class Deduplicator(TimelyJob):
     """Appends each symbol and time once: its first arrival within the first batch that has it.
 
-    The table is the only memory. A batch is checked against just the stored hours and times that it
-    has quotes for, so older quotes are as good as forgotten and cost nothing.
+    The table is the only memory. A batch is checked against just the stored quotes of its own times,
+    so older ones are as good as forgotten: after six hours their files are not even listed.
     """
 
     name = "deduplicated"
@@ -89,8 +89,8 @@ class Deduplicator(TimelyJob):
     @property
     def table(self) -> PartitionedTable:
         schema = f"symbol string, quote_time timestamp_ntz, {MESSAGE_ID_SCHEMA}, {NUMERIC_SCHEMA}"
-        hours = Partitioning.by_hour("quote_time")
-        return PartitionedTable(self.spark, self.folder(self.name), schema, hours, ["quote_time"])
+        path, quarters = self.folder(self.name), Partitioning.by_quarter_day("quote_time")
+        return PartitionedTable(self.spark, path, schema, quarters, sorted_by=["quote_time"])
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -99,13 +99,13 @@ class Deduplicator(TimelyJob):
         return timed_quotes(with_quote(messages))
 
     def _store(self, timely: DataFrame, batch_id: int) -> None:
-        hour = F.expr(self.table.partitioning.expression)
-        reach = F.collect_set(hour), F.min("quote_time"), F.max("quote_time")
-        hours, *period = timely.agg(*reach).first()
-        if not hours:
+        partition = F.expr(self.table.partitioning.expression)
+        reach = F.collect_set(partition), F.min("quote_time"), F.max("quote_time")
+        partitions, *period = timely.agg(*reach).first()
+        if not partitions:
             return
         in_period = F.col("quote_time").between(*map(time_literal, period))
-        kept = self.table.read_partitions(hours).where(in_period)
+        kept = self.table.read_partitions(partitions).where(in_period)
         first = F.min(F.struct(*ARRIVAL, *NUMERIC_FIELDS)).alias("first")
         firsts = timely.groupBy(*TIME_FIRST_KEY).agg(first).select(*QUOTE_KEY, "first.*")
         self.table.append(firsts.join(kept, list(TIME_FIRST_KEY), "anti").drop("logged_at"))
