@@ -8,6 +8,8 @@ An empty table stays empty throughout.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,26 @@ from tickloom.llm.queries import (
 from tickloom.llm.toxicity import ToxicityModel
 from tickloom.storage import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Unless the session has a limit of its own, texts go to Python 4 MB at a time from now on.
+
+    Spark's default of 64 MB costs each task several times that outside the executor's heap.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "4m"))
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
+
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that has learned from the folder's labelled documents.
 
@@ -33,6 +54,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(ToxicityModel.fit(corpus, labels).score("text") < TOXIC_FROM)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and one row of a repeated id.
 
@@ -41,11 +63,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return NearDuplicates(shingle=5, percent=75).drop(docs)
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that holds an item of the folder's benchmark. Null and empty texts stay."""
     return Decontaminator(read_corpus_table(spark, sf_dir, "benchmark")).drop(docs)
 
 
+@_in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and count `n_chars` anew. Rows stay, and null stays null."""
     redacted = default_personal_data(spark).redacted("text")
@@ -53,6 +77,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, `doc_id`, `token_ids`, `n_tokens`, and whether decoding gives the text back.
 

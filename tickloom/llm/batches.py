@@ -17,17 +17,12 @@ CHUNK_BYTES = 1 << 20
 _BYTES_PER_ROW = 32
 
 
-def map_texts(
-    text: Column | str,
-    compute: Callable[[pa.Array], pa.Array],
-    returns: str,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> Column:
+def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that `compute` makes of `text`. It sees valid UTF-8, and null as empty."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for chunk in slabs(_weights(texts), chunk_bytes):
+        for texts in _releasing_memory(batches):
+            for chunk in slabs(_weights(texts), CHUNK_BYTES):
                 yield compute(texts[chunk])
 
     return F.arrow_udf(evaluate, returns)(valid_text(text))
@@ -39,16 +34,13 @@ def valid_text(text: Column | str) -> Column:
 
 
 def map_chunks(
-    rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """The rows that `compute` makes of each chunk of `rows`, which have a column `text`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in slabs(_weights(batch["text"]), chunk_bytes):
+        for batch in _releasing_memory(batches):
+            for chunk in slabs(_weights(batch["text"]), CHUNK_BYTES):
                 yield compute(batch[chunk])
 
     return rows.mapInArrow(run, schema)
@@ -74,7 +66,7 @@ def map_groups(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             batch = pa.concat_batches([*unfinished, batch])
             last_group = run_offsets(batch[order[0]].to_numpy())[-2]
             unfinished = [batch[last_group:]]
@@ -95,5 +87,12 @@ def structs_of(**fields) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _releasing_memory[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Workers outlive their tasks, and Arrow would keep the most that each has ever needed."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _weights(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW

@@ -25,7 +25,6 @@ from tickloom.llm.pretokens import piece_offsets
 from tickloom.llm.words import cut_up, laid_out
 from tickloom.storage import Location
 
-_CHUNK_BYTES = 2 << 20
 _TOKENS_AT_ONCE = 1 << 20
 _REMEMBERED_WINDOWS = 200_000
 _LONGEST_REMEMBERED = 32
@@ -54,7 +53,7 @@ class BytePairEncoding:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text. Null is empty, and special tokens are ordinary text."""
-        return map_texts(text, self.encode_texts, "array<int>", _CHUNK_BYTES)
+        return map_texts(text, self.encode_texts, "array<int>")
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the text's `ids` and their `decoded` bytes.
@@ -66,7 +65,7 @@ class BytePairEncoding:
             ids = self.encode_texts(texts)
             return structs_of(ids=ids, decoded=self.decode_lists(ids))
 
-        return map_texts(text, both_ways, "struct<ids: array<int>, decoded: binary>", _CHUNK_BYTES)
+        return map_texts(text, both_ways, "struct<ids: array<int>, decoded: binary>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of a list of ids. Null is empty, and a null or unknown id makes them null."""

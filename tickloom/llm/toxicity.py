@@ -23,7 +23,6 @@ from tickloom.storage import materialize
 
 GRAM_LENGTHS = range(3, 9)
 
-_CHUNK_BYTES = 4 << 20
 # Each n-gram is given this many extra occurrences, shared out like all others.
 _SMOOTHING = 2
 # A smaller ratio scales a feature down to nothing, however sure it is.
@@ -85,12 +84,12 @@ class ToxicityModel:
             columns = [batch["id"], batch["toxic"], words.counts, cells]
             return pa.record_batch(columns, ["id", "toxic", "n_words", "cells"])
 
-        matrix = map_chunks(examples, vectorised, _VECTOR, _CHUNK_BYTES).toArrow().sort_by("id")
+        matrix = map_chunks(examples, vectorised, _VECTOR).toArrow().sort_by("id")
         return cls(grams, ratios, *_regression(matrix, ratios, penalty))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null text is scored as the empty one."""
-        return map_texts(text, self._probabilities, "double", _CHUNK_BYTES)
+        return map_texts(text, self._probabilities, "double")
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         words = Words.folded(texts)
@@ -105,7 +104,7 @@ def _telling_grams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
     A word counts once per text, so that one text's repetitions prove nothing.
     """
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    vocabulary = map_chunks(examples, _word_counts, f"text string, {_COUNTS}", _CHUNK_BYTES)
+    vocabulary = map_chunks(examples, _word_counts, f"text string, {_COUNTS}")
     vocabulary = vocabulary.groupBy("text").agg(*sums).sortWithinPartitions("text")
     counts = map_chunks(vocabulary, _gram_counts, f"gram long, {_COUNTS}")
     counts = materialize(counts.groupBy("gram").agg(*sums), "toxicity-grams")
