@@ -4,6 +4,7 @@ A ragged array is a flat one plus `offsets`: part `i` is `flat[offsets[i]:offset
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -73,12 +74,16 @@ class HashIndex:
     """Finds well-mixed hashes among fixed ones. A sieve on their top bits turns most away early."""
 
     def __init__(self, hashes: np.ndarray):
-        bits = min(len(hashes).bit_length() + 6, 24)
         self._order = np.argsort(hashes, kind="stable").astype(np.int32)
         self._sorted = hashes[self._order]
-        self._shift = 64 - bits
-        self._sieve = np.zeros(1 << bits, bool)
-        self._sieve[hashes >> self._shift] = True
+        self._shift = 64 - min(len(hashes).bit_length() + 6, 24)
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        """Many times the size of the hashes, so a task builds it rather than being sent it."""
+        sieve = np.zeros(1 << 64 - self._shift, bool)
+        sieve[self._sorted >> self._shift] = True
+        return sieve
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """True for every hash that is held, and for a few others."""
