@@ -3,21 +3,28 @@
 Services often log the whole conversation again with every request, so the log holds each of its
 prefixes too. A rolling hash identifies every prefix of every conversation, an anti-join keeps the
 conversations that are no proper prefix of another, and only those are rendered.
+
+A prefix's hash is the exclusive or of one term per turn, made of its content and its place. Slices
+of a conversation are therefore hashed on their own, and only their totals meet in one task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import with_running_sums
+from tickloom.operators.projection import named
 from tickloom.storage import materialize
 
 TURNS_PER_PART = 1024
 
 _UNNUMBERED = 2**63 - 1
-# What identifies a prefix: its length, and two independent sums over its turns and their places.
-_PREFIX = ["position", "low", "high"]
+_SLICE = ["conv_id", "slice_no"]
+# What identifies a prefix: its length, and two independent 64-bit hashes.
+_HALVES = ("low", "high")
+_PREFIX = ["n_turns", *_HALVES]
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -42,17 +49,18 @@ def format_chats(
     numbers is a part of its own. Parts count from 0, and their texts in order are the whole text.
     Odd rows are treated as `maximal_conversations` describes.
     """
-    spoken = F.array_sort(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = _tidied(turns, turns_per_part).groupBy("conv_id", "slice_no").agg(spoken.alias("turns"))
-    kept, slices = _collapse(turns, turns_per_part)
-    part = F.row_number().over(Window.partitionBy("conv_id").orderBy("slice_no")) - 1
-    wanted = slices.join(kept, "conv_id").withColumn("part", part)
-    return parts.join(wanted, ["conv_id", "slice_no"]).select(
+    tidied = _tidied(turns, turns_per_part)
+    slices = _hashed_slices(tidied)
+    wanted = slices.join(_maximal(slices), "conv_id").select(*_SLICE, "part", "copies")
+    spoken = tidied.groupBy(*_SLICE).agg(*named(turns="collect_set(struct(turn, role, text))"))
+    keyed = F.transform("turns", lambda it: F.struct(it["turn"], _digest(it), it.alias("said")))
+    rendered = F.transform(F.sort_array(keyed)["said"], template.render)
+    return spoken.join(materialize(wanted, "chat-parts"), _SLICE).select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
         "copies",
-        F.array_join(F.transform("turns", template.render), "").alias("text"),
+        F.array_join(rendered, "").alias("text"),
     )
 
 
@@ -67,41 +75,62 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     null text is empty, and a null turn number comes last. Turns of one number are ordered by a hash
     of their content. An empty table stays empty.
     """
-    return _collapse(turns, TURNS_PER_PART)[0]
+    return _maximal(_hashed_slices(_tidied(turns, TURNS_PER_PART)))
 
 
-def _collapse(turns: DataFrame, turns_per_slice: int) -> tuple[DataFrame, DataFrame]:
-    """The maximal conversations, and the slices of all conversations."""
-    prefixes = _prefixes(_tidied(turns, turns_per_slice))
-    whole = prefixes.groupBy("conv_id").agg(
-        *(F.max_by(name, "position").alias(name) for name in _PREFIX)
-    )
-    distinct = whole.groupBy(*_PREFIX).agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("copies")
-    )
-    continued = prefixes.where("position > 1").select("before.*").distinct()
-    kept = distinct.join(continued, _PREFIX, "anti")
-    return (
-        kept.select("conv_id", F.col("position").alias("n_turns"), "copies"),
-        prefixes.select("conv_id", "slice_no").distinct(),
-    )
+def _maximal(slices: DataFrame) -> DataFrame:
+    hashes = named(**{half: F.bit_xor(_total(half)) for half in _HALVES})
+    whole = slices.groupBy("conv_id").agg(*named(n_turns="sum(size(terms))"), *hashes)
+    distinct = whole.groupBy(*_PREFIX).agg(*named(conv_id="min(conv_id)", copies="count(*)"))
+    kept = distinct.join(_proper_prefixes(slices), _PREFIX, "anti")
+    return kept.select("conv_id", "n_turns", "copies")
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
-    """For each turn, the hash of the prefix that it ends, and of the one `before` it."""
-    in_order = ("conv_id", "slice_no", ["turn", "digest"])
-    digests = materialize(turns.drop("role", "text").distinct(), "turn-digests")
-    numbered = materialize(with_running_sums(digests, *in_order, position=F.lit(1)), "turn-places")
-    terms = {
-        name: F.xxhash64(F.lit(name), "position", "digest").cast("decimal(28, 0)")
-        for name in ("low", "high")
+def _proper_prefixes(slices: DataFrame) -> DataFrame:
+    """Once each, what has been said before some turn of some conversation."""
+    carried = _with_earlier(slices, F.bit_xor, **{half: _total(half) for half in _HALVES})
+    turns = carried.select(*_SLICE, "start", *_HALVES, F.posexplode("terms").alias("step", "term"))
+    before = Window.partitionBy(*_SLICE).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    rolled = {
+        half: F.col(half).bitwiseXOR(F.zeroifnull(F.bit_xor(f"term.{half}").over(before)))
+        for half in _HALVES
     }
-    steps = {"position": F.lit(1), **terms}
-    before = F.struct(*((F.col(name) - step).alias(name) for name, step in steps.items()))
-    rolled = with_running_sums(numbered, *in_order, **terms)
-    return materialize(
-        rolled.select("conv_id", "slice_no", *_PREFIX, before.alias("before")), "turn-prefixes"
-    )
+    return turns.select(*named(n_turns="start + step", **rolled)).where("n_turns > 0").distinct()
+
+
+def _hashed_slices(tidied: DataFrame) -> DataFrame:
+    """Each slice with its `part` number, the place of its `start`, and its turns' `terms`."""
+
+    def term(digest: Column, step: Column) -> Column:
+        place = F.col("start") + step
+        return F.struct(*(F.xxhash64(F.lit(half), place, digest).alias(half) for half in _HALVES))
+
+    turn = F.struct("turn", _digest(F.struct("role", "text")).alias("digest"))
+    digests = F.sort_array(F.collect_set(turn))["digest"].alias("digests")
+    slices = materialize(tidied.groupBy(*_SLICE).agg(digests), "turn-digests")
+    placed = _with_earlier(slices, F.sum, part=F.lit(1), start=F.size("digests"))
+    hashed = named(part="int(part)", start="start", terms=F.transform("digests", term))
+    return materialize(placed.select(*_SLICE, *hashed), "turn-terms")
+
+
+def _with_earlier(
+    slices: DataFrame, combine: Callable[[Column], Column], **values: Column
+) -> DataFrame:
+    """Add each of the `values`, combined over the conversation's earlier slices; 0 for the first."""
+    in_order = Window.partitionBy("conv_id").orderBy("slice_no")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    totals = slices.select(*_SLICE, *named(**values))
+    carried = totals.withColumns({name: combine(F.col(name)).over(earlier) for name in values})
+    return slices.join(carried.dropna(), _SLICE, "left").fillna(0, list(values))
+
+
+def _total(half: str) -> Column:
+    return F.aggregate(f"terms.{half}", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+
+def _digest(turn: Column) -> Column:
+    content = F.concat_ws(":", F.octet_length(turn["role"]), turn["role"], turn["text"])
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 2 * _DIGEST_BYTES))
 
 
 def _tidied(turns: DataFrame, turns_per_slice: int) -> DataFrame:
@@ -111,7 +140,4 @@ def _tidied(turns: DataFrame, turns_per_slice: int) -> DataFrame:
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    content = F.concat_ws(":", F.octet_length("role"), "role", "text")
-    return filled.withColumns(
-        {"slice_no": F.expr(f"turn div {turns_per_slice}"), "digest": F.unhex(F.sha2(content, 256))}
-    )
+    return filled.withColumn("slice_no", F.expr(f"turn div {turns_per_slice}"))
