@@ -111,6 +111,8 @@ class Publisher(StreamJob):
 
 def _once_each(polls: DataFrame, landings: DataFrame, repeated_polls: int) -> DataFrame:
     """One row of each new poll. Unless very many are repeated, only their bodies are shuffled."""
+    if not repeated_polls:
+        return polls
     repeated = landings.where("sightings > 1").select("poll_id", "is_new")
     if repeated_polls <= _MOST_BROADCAST_IDS:
         repeated = F.broadcast(repeated)
