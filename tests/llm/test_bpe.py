@@ -77,6 +77,14 @@ def test_unknown_ids_decode_to_null(spark, encodings):
     assert_rows(lists.select("ids", ours.decode("ids")), cases)
 
 
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=70)))
+def test_trees_of_any_shape_decode_side_by_side(strings):
+    encoding = BytePairEncoding({bytes([byte]): byte for byte in range(256)})
+    lists = pa.array(list(map(list, strings)), pa.list_(pa.int32()))
+    assert encoding.decode_lists(lists).to_pylist() == strings
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         BytePairEncoding({b"a": 0})

@@ -7,7 +7,7 @@ stay as they are. Once both would, every pair of neighbours is sound, which prov
 trees of a chunk of texts advance together, on the distinct strings of each level.
 
 Between the matches of the split pattern nothing merges, and a join is plain concatenation. So it is
-at every level of decoding, where Arrow does all levels in one pass.
+in decoding, which starts from the tokens' bytes and joins neighbours level by level up to the root.
 """
 
 import base64
@@ -92,8 +92,13 @@ class BytePairEncoding:
         """`decode` within a task."""
         unknown = len(self._tokens) - 1
         ids = np.clip(lists.flatten().fill_null(unknown).to_numpy(), -1, unknown) % (unknown + 1)
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids)), b"")
+        nodes, counts = self._tokens.take(ids), lists.value_lengths().fill_null(0).to_numpy()
+        while counts.max(initial=0) > 1:
+            parents = (counts + 1) // 2
+            children = np.full(parents.sum(), 2, np.int8)
+            children[np.cumsum(parents)[counts % 2 == 1] - 1] = 1
+            nodes, counts = _concatenated(nodes, children), parents
+        return _concatenated(nodes, counts)
 
     def _reduce(self, strings: pa.Array) -> pa.ListArray:
         """The encoding of each string: of single bytes directly, and else from its halves."""
@@ -177,3 +182,8 @@ class BytePairEncoding:
                 offer(start_of[start], start)
                 offer(start, end)
         return [self._ranks[data[start:end]] for start, end in enumerate(end_of) if end]
+
+
+def _concatenated(nodes: pa.Array, counts: np.ndarray) -> pa.Array:
+    """One string for each count, made of that many consecutive `nodes`."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(counts), nodes), b"")
