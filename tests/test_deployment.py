@@ -178,6 +178,8 @@ def test_sql_joins_the_tables_of_a_deployment(spark, deployed, capsys):
 
 @pytest.mark.parametrize("name", commands_of(BatchJobs))
 def test_every_batch_job_runs_and_keeps_the_points(spark, deployed, name):
+    if name == "import-lines":
+        command(spark, "run export-lines", deployed)
     command(spark, f"run {name} --now 2025-02-10T00:30", deployed)
     assert spark.read.parquet(f"{deployed.home}/points").count() == 2
 
