@@ -116,7 +116,7 @@ def _hashed_slices(tidied: DataFrame) -> DataFrame:
 def _with_earlier(
     slices: DataFrame, combine: Callable[[Column], Column], **values: Column
 ) -> DataFrame:
-    """Add each of the `values`, combined over the conversation's earlier slices; 0 for the first."""
+    """Add each of the `values`, combined over the conversation's earlier slices, or else 0."""
     in_order = Window.partitionBy("conv_id").orderBy("slice_no")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     totals = slices.select(*_SLICE, *named(**values))
