@@ -28,7 +28,7 @@ from tickloom.operators.ordering import SLICE
 from tickloom.operators.projection import named
 from tickloom.operators.scan import scan_groups
 from tickloom.transforms.prices import highest_prices
-from tickloom.transforms.series import Slices, by_quote_time, per_asset
+from tickloom.transforms.series import Slices, asset_skew, by_quote_time, per_asset
 
 _TREND_SCHEMA = "rising boolean, extreme_at bigint, extreme double, turns bigint"
 _SLICE_SCHEMA = f"symbol string, {SLICE} bigint"
@@ -164,7 +164,7 @@ def price_swings(quotes: DataFrame, fall: float = 0.95, rise: float = 1.05) -> D
     """
     if not 0 < fall < 1 < rise:
         raise ValueError("a fall must be a factor below 1, and a rise one above 1")
-    zigzag = _Zigzag(fall, rise)
+    zigzag, skew = _Zigzag(fall, rise), asset_skew(quotes)
 
     def turns(timed: DataFrame, slices: Slices) -> DataFrame:
         ordering = by_quote_time(slices)
@@ -175,11 +175,11 @@ def price_swings(quotes: DataFrame, fall: float = 0.95, rise: float = 1.05) -> D
             keys, started = ordering.keys, prices.withColumns(opening)
         else:
             keys = ordering.slice_keys
-            started = prices.join(_slice_starts(prices, zigzag), keys)
+            started = ordering.spread(prices).join(_slice_starts(prices, zigzag, skew.tasks), keys)
         schema = f"symbol string, {_TREND_SCHEMA}, confirmed bigint"
-        return scan_groups(started, keys, ["moment"], zigzag.turns, schema)
+        return scan_groups(started, keys, ["moment"], zigzag.turns, schema, skew.tasks)
 
-    return per_asset(quotes, turns).select(
+    return per_asset(quotes, turns, skew).select(
         "symbol",
         *named(
             turn_no="int(turns + 1)",
@@ -197,9 +197,10 @@ def _groups(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[int, _Quot
         yield start, _Quotes(moments[start:end], prices[start:end])
 
 
-def _slice_starts(sliced: DataFrame, zigzag: _Zigzag) -> DataFrame:
+def _slice_starts(sliced: DataFrame, zigzag: _Zigzag, tasks: int | None) -> DataFrame:
     """The trend at the start of every slice in which a turn is confirmed."""
     record = f"{_SLICE_SCHEMA}, priceUsd double, step bigint, is_high boolean, {_TREND_SCHEMA}"
-    endings = scan_groups(sliced, ["symbol", SLICE], ["moment"], zigzag.slice_endings, record)
+    keys = ["symbol", SLICE]
+    endings = scan_groups(sliced, keys, ["moment"], zigzag.slice_endings, record, tasks)
     start = f"{_SLICE_SCHEMA}, {_TREND_SCHEMA}"
     return scan_groups(endings, ["symbol"], [SLICE, "step"], zigzag.slice_starts, start)

@@ -43,6 +43,7 @@ def asof_join(
     return (
         ordering.sliced(probes)
         .unionByName(entries, allowMissingColumns=True)
+        .transform(ordering.spread)
         .withColumn("latest", F.last("entry", ignorenulls=True).over(so_far))
         .where("entry IS NULL")
         .withColumn("latest", F.when(is_fresh, F.col("latest")))

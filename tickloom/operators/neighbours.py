@@ -25,7 +25,7 @@ def with_neighbours(
     in_slice = ordering.in_slice()
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place = F.row_number().over(in_slice)
-    placed = ordering.sliced(rows).withColumn(
+    placed = ordering.spread(ordering.sliced(rows)).withColumn(
         "slice_depth", F.least(place, F.count("*").over(whole_slice) - place + 1)
     )
     inner = placed.withColumns(dict(columns(in_slice))).where(f"slice_depth > {reach}")

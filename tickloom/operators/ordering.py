@@ -6,7 +6,7 @@ per-key step that stitches the slices together. Results never depend on where th
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,11 +23,13 @@ _FIRST_SLICE = -(2**62)
 class TimeSlices:
     """A new slice begins at every multiple of `width`, and at each `cut` in the table `cuts`.
 
-    Cuts and moments are microseconds since 1970.
+    Cuts and moments are microseconds since 1970. The slices are spread over so many `tasks`, or
+    over as many as Spark chooses.
     """
 
     width: timedelta
     cuts: DataFrame | None = None
+    tasks: int | None = None
 
     def numbered(self, rows: DataFrame, name: str, *moments: Column) -> DataFrame:
         """Add the number of the slice that holds a moment, or the sum of those for several.
@@ -52,7 +54,7 @@ class TimeSlices:
         if self.cuts is None:
             return self
         both = f"explode(array(cut, cut + {micros(shift)})) AS cut"
-        return TimeSlices(self.width, self.cuts.selectExpr(both))
+        return replace(self, cuts=self.cuts.selectExpr(both))
 
 
 def _passed(cuts: Column, moment: Column) -> Column:
@@ -76,13 +78,23 @@ class Ordering:
     keys: Sequence[str]
     order: Sequence[str]
     slice_no: Column | Callable[[DataFrame], DataFrame] | None = None
+    tasks: int | None = None
 
     @classmethod
     def by_time(
         cls, keys: Sequence[str], time: str, slices: TimeSlices | None, ties: Sequence[str] = ()
     ) -> "Ordering":
         """Series in order of `time` and then of `ties`, in `slices` or, without any, whole."""
-        return cls(keys, [time, *ties], slices and slices.slicer(epoch_micros(time)))
+        return cls.by_moments(keys, [time, *ties], slices, epoch_micros(time))
+
+    @classmethod
+    def by_moments(
+        cls, keys: Sequence[str], order: Sequence[str], slices: TimeSlices | None, *moments: Column
+    ) -> "Ordering":
+        """Series in the `slices` that hold their `moments` or, without any, whole."""
+        if slices is None:
+            return cls(keys, order)
+        return cls(keys, order, slices.slicer(*moments), slices.tasks)
 
     @property
     def is_whole(self) -> bool:
@@ -102,6 +114,13 @@ class Ordering:
             return self.slice_no(rows).withColumn(SLICE, F.coalesce(SLICE, first))
         return rows.withColumn(SLICE, first if self.is_whole else F.coalesce(self.slice_no, first))
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle whole slices to the `tasks`, if their number is set. Spark does not merge these.
+
+        Windows, joins and aggregations by slice then need no shuffle of their own.
+        """
+        return sliced.repartition(self.tasks, *self.slice_keys) if self.tasks else sliced
+
     def in_series(self) -> WindowSpec:
         """The window over the rows of one key."""
         return Window.partitionBy(*self.keys).orderBy(*self.order)
@@ -114,3 +133,8 @@ class Ordering:
     def across_slices(self, backwards: bool = False) -> WindowSpec:
         """The window over a series' slice summaries."""
         return Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if backwards else SLICE)
+
+
+def shuffled(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """`rows` with equal `keys` together, in so many `tasks` or else in as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)

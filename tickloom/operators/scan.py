@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tickloom.operators.ordering import shuffled
+
 
 def scan_groups(
     rows: DataFrame,
@@ -13,11 +15,13 @@ def scan_groups(
     order: Sequence[str],
     scan: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame],
     schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The rows that `scan(frame, bounds)` makes of whole groups, each sorted by `order`.
 
     A frame holds many groups, and group `i` is its rows from `bounds[i]` up to `bounds[i + 1]`.
-    Unlike `applyInPandas`, this has no set-up cost per group. The `keys` are never null.
+    Unlike `applyInPandas`, this has no set-up cost per group. The `keys` are never null. Groups are
+    spread over so many `tasks`, or over as many as Spark chooses.
     """
 
     def scanned(pieces: list[pd.DataFrame]) -> pd.DataFrame:
@@ -34,7 +38,7 @@ def scan_groups(
         if waiting:
             yield scanned(waiting)
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    ordered = shuffled(rows, keys, tasks).sortWithinPartitions(*keys, *order)
     return ordered.mapInPandas(scan_partition, schema)
 
 

@@ -4,6 +4,7 @@ What is found here decides only how work is divided among tasks. Every row is pr
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 
@@ -14,10 +15,14 @@ from tickloom.storage import materialize
 
 BUSY_ROWS_SETTING = "spark.tickloom.busyRows"
 SLICE_WIDTH_SETTING = "spark.tickloom.sliceWidth"
+TASK_ROWS_SETTING = "spark.tickloom.taskRows"
 
 # Rows are never divided into more fair shares than this, which bounds all that a probe returns.
 MOST_SHARES = 16_384
 
+# A quote takes some 25 bytes in a shuffle, but up to 1,000 while it is aggregated and sorted. Spark
+# merges partitions by their shuffled bytes, and would give one task millions of quotes.
+_TASK_ROWS = 200_000
 # A task sorts this many rows in a moment, so cutting up a shorter series never pays.
 _SHORT_SERIES = 20_000
 # The probe draws this many rows from a key or period that is just busy.
@@ -26,10 +31,14 @@ _DRAWS_WHEN_BUSY = 16
 
 @dataclass(frozen=True)
 class Skew:
-    """The `busy_keys` of a table, and `slices` of its time; None if one task can take all rows."""
+    """The `busy_keys` of a table, `slices` of its time, and how many `tasks` should share it.
+
+    The last two are None if one task can take all rows.
+    """
 
     busy_keys: list
     slices: TimeSlices | None
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, time: Column, key: str | None = None) -> "Skew":
@@ -39,14 +48,18 @@ class Skew:
         per shuffle partition, or more than `spark.tickloom.busyRows` if that is set. A day has a
         period per partition, unless `spark.tickloom.sliceWidth` names their duration. A busy period
         is cut further at the distinct times drawn from it, so cuts fall where rows are dense.
+
+        There is a task for every `spark.tickloom.taskRows` rows. If that makes more tasks than
+        shuffle partitions, shares and periods follow the tasks, so they do not grow with the table.
         """
-        conf, shares = rows.sparkSession.conf, fair_shares(rows)
+        conf, total = rows.sparkSession.conf, rows.count()
+        needed = ceil(total / int(conf.get(TASK_ROWS_SETTING, None) or _TASK_ROWS))
+        shares, tasks = fair_shares(rows, needed), _task_count(rows, needed)
         limit, width = conf.get(BUSY_ROWS_SETTING, None), conf.get(SLICE_WIDTH_SETTING, None)
-        total = rows.count()
         limit = int(limit) if limit else max(_SHORT_SERIES, total // shares)
         width = parse_duration(width) if width else 2 * DAY // shares
         if total <= limit:
-            return cls([], None)
+            return cls([], None, tasks)
 
         enough = min(_DRAWS_WHEN_BUSY, limit + 1)
         drawn = (
@@ -65,12 +78,25 @@ class Skew:
         )
         busy_keys = sorted(row.key for row in crowded if row.key is not None)
         has_bursts = len(crowded) > len(busy_keys)
-        return cls(busy_keys, TimeSlices(width, _stored_cuts(drawn) if has_bursts else None))
+        cuts = _stored_cuts(drawn) if has_bursts else None
+        return cls(busy_keys, TimeSlices(width, cuts, tasks), tasks)
+
+
+def fair_shares(rows: DataFrame, tasks: int = 1) -> int:
+    """Into how many equal parts work should fall, so that no partition or task stands out."""
+    return min(2 * max(_shuffle_partitions(rows), tasks), MOST_SHARES)
+
+
+def _task_count(rows: DataFrame, needed: int) -> int | None:
+    """The `needed` tasks, but at least one per core and at most one per share or partition."""
+    if needed <= 1:
+        return None
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(needed, cores), max(MOST_SHARES, _shuffle_partitions(rows)))
 
 
-def fair_shares(rows: DataFrame) -> int:
-    """Into how many equal parts work should fall, so that no shuffle partition stands out."""
-    return min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_SHARES)
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _stored_cuts(drawn: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import valid_time
-from tickloom.operators.ordering import Ordering, TimeSlices
+from tickloom.operators.ordering import Ordering, TimeSlices, shuffled
 from tickloom.operators.skew import Skew
 from tickloom.transforms.quotes import timed_quotes
 
@@ -14,16 +14,22 @@ Slices = TimeSlices | None
 Analysis = Callable[[DataFrame, Slices], DataFrame]
 
 
-def per_asset(quotes: DataFrame, analyse: Analysis) -> DataFrame:
+def asset_skew(quotes: DataFrame) -> Skew:
+    """Probe how the quotes are spread over assets and time."""
+    return Skew.of(quotes, valid_time("timestamp"), "symbol")
+
+
+def per_asset(quotes: DataFrame, analyse: Analysis, skew: Skew | None = None) -> DataFrame:
     """The rows of `analyse(timed, slices)`, which must treat every asset on its own.
 
-    The quotes are probed first. Ordinary assets are then known to fit a task, so they are shuffled
-    once, by symbol, and analysed without slices. The few busy ones are passed on unshuffled and
-    with time slices, to be pre-aggregated and then spread over all tasks.
+    The quotes are probed first, unless their `skew` is given. Ordinary assets are then known to fit
+    a task, so they are shuffled once, by symbol, to as many tasks as the quotes need, and analysed
+    without slices. The few busy ones are passed on unshuffled and with time slices, to be
+    pre-aggregated and then spread over all tasks.
     """
-    timed, skew = timed_quotes(quotes), Skew.of(quotes, valid_time("timestamp"), "symbol")
+    timed, skew = timed_quotes(quotes), skew or asset_skew(quotes)
     is_busy = F.col("symbol").isin(skew.busy_keys)
-    ordinary = analyse(timed.where(~is_busy).repartition("symbol"), None)
+    ordinary = analyse(shuffled(timed.where(~is_busy), ["symbol"], skew.tasks), None)
     if not skew.busy_keys:
         return ordinary
     return ordinary.unionByName(analyse(timed.where(is_busy), skew.slices))
