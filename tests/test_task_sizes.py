@@ -75,3 +75,9 @@ def test_trailing_figures_are_summed_in_small_tasks(spark, archive_dir):
     stats = QUERIES["trailing_24h_stats"](spark, archive_dir)
     assert most_in_a_task(stats) <= 3 * TASK_ROWS
     assert_matches_sql(stats, STATEMENTS["trailing_24h_stats"], archive_dir)
+
+
+def test_runs_of_equal_prices_are_found_in_small_tasks(spark, archive_dir):
+    frozen = QUERIES["frozen_prices"](spark, archive_dir)
+    assert most_in_a_task(frozen, "quotes") <= 3 * TASK_ROWS
+    assert_matches_sql(frozen, STATEMENTS["frozen_prices"], archive_dir)

@@ -28,7 +28,7 @@ def runs(
         *lowest,
         *named(run_start=time, run_end=time, next_start=unknown, run_length="1L"),
     )
-    local = _merge_pieces(pieces, ordering.slice_keys, state, lowest).drop(SLICE)
+    local = _merge_pieces(ordering.spread(pieces), ordering.slice_keys, state, lowest).drop(SLICE)
     if ordering.is_whole:
         return local.drop("run_no")
     at_edge = F.expr("run_no = 1 OR next_start IS NULL")
