@@ -7,12 +7,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import assert_rows, rows_of, run_sql
+from tests.executions import cached_bytes, recorded_stages
 from tests.rows import at, frame, land, message, poll
 from tests.test_streaming import Feed, run_in_thirds
 from tickloom.analytics.ingest_health import delivery_counts
 from tickloom.plans.layers import delivery_report_job
 from tickloom.plans.shared_sql import POLLS
 from tickloom.schemas import MESSAGE_SCHEMA, POLL_SCHEMA
+from tickloom.sinks.file_log import FileLog
 from tickloom.sources.topic import FolderTopic, KeyedPartitions
 from tickloom.storage import Location
 from tickloom.streaming.archiver import Archiver
@@ -108,6 +110,55 @@ def test_consumers_see_each_message_once_across_a_crash(spark, publisher, polls,
     assert archiver.catch_up(publisher.topic.stream(spark)).count() == 3
 
 
+def test_a_batch_is_placed_once_for_topic_reports_and_log(spark, publisher, polls, tmp_path):
+    landed = [poll(no, [{"id": f"a{asset}"} for asset in range(20)], at(no)) for no in range(5)]
+    with recorded_stages(spark) as stages:
+        publisher.catch_up(polls.after(landed))
+    assert [stage.shuffled for stage in stages].count(100) == 1
+    assert [len(list(tmp_path.glob(f"{name}/part-*"))) for name in ("topic", "reports")] == [1, 1]
+
+
+def test_the_answer_is_cached_in_place_of_the_polls(spark, publisher, polls, monkeypatch):
+    earlier, large, real = cached_bytes(spark), [], FileLog.append
+
+    def watched(*arguments):
+        real(*arguments)
+        sizes = [size for cache, size in cached_bytes(spark).items() if cache not in earlier]
+        large.append(sum(size > 100_000 for size in sizes))
+
+    monkeypatch.setattr(FileLog, "append", watched)
+    publisher.catch_up(polls.after([poll(1, [{"id": "a", "supply": "9" * 100_000}])]))
+    assert large == [2, 2]
+    assert cached_bytes(spark).keys() <= earlier.keys()
+
+
+def test_a_batch_that_fails_before_sending_is_sent_at_restart(publisher, polls):
+    def crash(*_):
+        raise OSError("crash")
+
+    publisher.catch_up(polls.after([poll(1, ASSETS)]))
+    stream = polls.after([poll(1, ASSETS), poll(2, ASSETS)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FolderTopic, "send", crash)
+        publisher.catch_up(stream)
+    publisher.catch_up(stream)
+    publisher.verify_reports()
+    assert_rows(publisher.read_reports().groupBy("poll_id").count(), [(1, 5), (2, 5)])
+
+
+def test_null_keys_are_reported_and_repeated_or_unusable_polls_are_not(publisher, polls):
+    # The broken bodies are made up for this test.
+    unusable = [poll(2, None), poll(3, []), poll(4, '{"data": ['), poll(5, ASSETS, status=None)]
+    listing = poll(1, [{"id": ""}, None, {}, {"id": ""}])
+    for landed in (unusable, [listing, listing], [listing]):
+        publisher.catch_up(polls.after(landed))
+    publisher.verify_reports()
+    assert_rows(
+        publisher.read_reports().select("list_position", "key", "offset_no", "error"),
+        [(0, b"", 0, None), (2, None, None, "the message has no key"), (3, b"", 1, None)],
+    )
+
+
 def test_a_message_without_a_report_fails_the_verification(publisher, polls, tmp_path):
     publisher.catch_up(polls.after([poll(1, ASSETS)]))
     land(tmp_path / "topic", [message(99, None)], MESSAGE_SCHEMA)

Number a batch's messages once in delivery_report_job

Symptom: delivery_report_job worked out every message's partition and offset three times per batch: for the topic, for the reports and for the counts in the log.
Evidence: On 19,089 polls it ran 48 stages, shuffled all 175,235 messages in three of them, wrote and read 36 MB of shuffle and took 1558 CPU seconds a GB.
Fix: The publisher caches a keyed topic's answer before the first write and releases the cached polls to make room for it; the batch's poll ids are stored first, which is safe because a replay sees only those of earlier batches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 602 -> 448 s, shuffle 0.38 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 8.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1204 -> 976 s, shuffle 2.73 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 64.68 -> 49.23 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 578 -> 493 s, shuffle 0.38 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 8.31 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -4,9 +4,13 @@ Both kinds are read as `key`, `value`, `topic`, `logged_at`, `partition_no` and
 are sent batches of the same columns without `topic`, in which the last three identify and order the
 messages by their origin. The answer has each message with the place that it got, a unique
 `report_id`, and the `error` for which it was refused, if any. Further columns pass through.
+
+A topic that has to work out the places calls `on_placed` with the answer, after it has read all
+messages and before it stores any. A sender that goes on to read the answer can cache it there.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,8 @@ from tickloom.sources.files import stream_files
 
 log = logging.getLogger(__name__)
 
+OnPlaced = Callable[[DataFrame], None] | None
+
 _MOST_PARTITIONS = 100_000
 
 
@@ -67,7 +73,7 @@ class KafkaTopic:
         options = self.from_beginning().read_options()
         return from_kafka_records(spark.read.load(format="kafka", **options))
 
-    def send(self, messages: DataFrame, batch_id: int) -> DataFrame:
+    def send(self, messages: DataFrame, batch_id: int, on_placed: OnPlaced = None) -> DataFrame:
         try:
             messages.select("key", "value").write.save(format="kafka", **self.write_options())
         except Exception:
@@ -145,11 +151,13 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def send(self, messages: DataFrame, batch_id: int) -> DataFrame:
+    def send(self, messages: DataFrame, batch_id: int, on_placed: OnPlaced = None) -> DataFrame:
         files = FileLog(messages.sparkSession, self.path)
         answer, totals = _all_accepted(messages), None
         if self.keyed:
             answer, totals = self.keyed.place(messages, files.note_before(batch_id) or [])
+            if on_placed:
+                on_placed(answer)
         accepted = answer.where("error IS NULL").withColumn("topic", F.lit(self.name))
         files.append(accepted.select("key", "value", "topic", *ARRIVAL), batch_id, totals)
         return answer

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +60,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_for_writing(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but Spark still merges small partitions, so that few rows make few files."""
+    conf = rows.sparkSession.conf
+    was_coalescing = conf.get(_COALESCE_CACHES)
+    conf.set(_COALESCE_CACHES, "true")
+    try:
+        with cached(rows):
+            yield rows
+    finally:
+        conf.set(_COALESCE_CACHES, was_coalescing)
+
+
 class Location:
     """A file or folder on any file system that Spark can reach."""
 

@@ -1,6 +1,7 @@
 """The producer: landed polls become keyed JSON messages on the topic."""
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from operator import methodcaller
 
@@ -15,7 +16,7 @@ from tickloom.sinks.file_log import FileLog
 from tickloom.sinks.summaries import SummaryTable
 from tickloom.sinks.tables import Partitioning
 from tickloom.sources.topic import Topic
-from tickloom.storage import cached
+from tickloom.storage import cached, cached_for_writing
 from tickloom.streaming.job import StreamJob, every, for_each_batch
 from tickloom.transforms.polls import POLL_FAILED, SENDER, quote_messages
 
@@ -78,16 +79,25 @@ class Publisher(StreamJob):
             raise RuntimeError(f"the topic and its reports disagree about {unmatched} messages")
 
     def _publish(self, polls: DataFrame, batch_id: int) -> None:
-        """Every step can be repeated, and a replay sees only the polls of earlier batches."""
-        with cached(self._landings(polls, batch_id)) as landings:
+        """Every step can be repeated, and a replay sees only the polls of earlier batches.
+
+        So the ids can be stored first, and nothing needs the polls once they are messages.
+        """
+        caches = ExitStack()
+
+        def cache_in_place_of_polls(answer: DataFrame) -> None:
+            polls.unpersist()
+            caches.enter_context(cached_for_writing(answer))
+
+        self.published_polls.append(polls.select("poll_id"), batch_id)
+        with cached(self._landings(polls, batch_id)) as landings, caches:
             counts = landings.agg(*named(**_POLL_COUNTS)).first().asDict()
             new_polls = _once_each(polls, landings, counts["repeated_polls"])
-            with cached(quote_messages(new_polls)) as messages:
-                answer = self.topic.send(messages, batch_id)
-                self._store_reports(answer, batch_id)
-                counts |= answer.agg(*named(**_SEND_COUNTS)).first().asDict()
+            messages = caches.enter_context(cached(quote_messages(new_polls)))
+            answer = self.topic.send(messages, batch_id, cache_in_place_of_polls)
+            self._store_reports(answer, batch_id)
+            counts |= answer.agg(*named(**_SEND_COUNTS)).first().asDict()
         log.info("batch %d: %s", batch_id, counts)
-        self.published_polls.append(polls.select("poll_id"), batch_id)
 
     def _landings(self, polls: DataFrame, batch_id: int) -> DataFrame:
         """Per poll of the batch, its `status`, its `copies` and whether it `is_new`."""
