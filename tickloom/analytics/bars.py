Shuffle prices instead of partial bars in ohlc_bars

Symptom: ohlc_bars shuffled more than twice the size of the archive, because every price became a wide partial bar for each size and few of those could be combined.
Evidence: On 1.4 million quotes it wrote and read 124 MB of shuffle, 92 MB of it for 1.9 million partial bars, with 101 MB in the largest task and 208 CPU seconds a GB.
Fix: Bring each asset's distinct prices together by day, in tasks that multiply with the rows, and make all bars there; a probe of symbols and times finds assets whose day would overfill a task, and those get their own scan and still travel as partial bars.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 308 -> 272 s, shuffle 1.41 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 1136 -> 1111 s, shuffle 9.25 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.27 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 1074 -> 570 MB; with hot keys, at 1 GB of input CPU 273 -> 322 s, shuffle 1.27 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.39 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
+from math import lcm
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,13 +12,17 @@ from tickloom.functions.times import (
     HOUR,
     MICROSECOND,
     MINUTE,
+    micros,
     micros_between,
     period_from_no,
     period_no,
     period_start,
+    valid_time,
 )
 from tickloom.operators.neighbours import with_neighbours
+from tickloom.operators.ordering import shuffled
 from tickloom.operators.projection import named
+from tickloom.operators.skew import probe_periods
 from tickloom.transforms.prices import highest_prices, price_series
 from tickloom.transforms.quotes import priced_quotes
 from tickloom.transforms.series import Slices, by_quote_time, per_asset
@@ -39,13 +44,29 @@ def price_bars(prices: DataFrame, *periods: Column | str) -> DataFrame:
 
 
 def ohlc_bars(quotes: DataFrame, sizes: Mapping[str, timedelta] = BAR_SIZES) -> DataFrame:
-    """Bars of all `sizes` in one pass. There is no volume, as the source's is a rolling figure."""
+    """Bars of all `sizes`. There is no volume, as the source's is a rolling figure.
+
+    Most short bars hold a single quote, so partial bars would outweigh their prices in a shuffle.
+    Instead, an asset's prices are brought together per span: the shortest period, by default a day,
+    that no bar crosses. Only an asset that overfills a task in one span travels as partial bars.
+    """
     periods = [
         F.struct(*named(bar_size=F.lit(label), bar_start=period_start("quote_time", width)))
         for label, width in sizes.items()
     ]
-    prices = price_series(quotes).select("*", F.inline(F.array(*periods)))
-    return price_bars(prices, "bar_size", "bar_start")
+
+    def bars(prices: DataFrame, *within: str) -> DataFrame:
+        per_size = prices.select("*", F.inline(F.array(*periods)))
+        return price_bars(per_size, *within, "bar_size", "bar_start").drop(*within)
+
+    span = lcm(*map(micros, sizes.values())) * MICROSECOND
+    busy_assets, tasks = probe_periods(quotes, "symbol", valid_time("timestamp"), span)
+    is_busy, span_no = F.col("symbol").isin(busy_assets), period_no("quote_time", span)
+    prices = price_series(quotes.where(~is_busy)).withColumn("span_no", span_no)
+    ordinary = bars(shuffled(prices, ["symbol", "span_no"], tasks), "span_no")
+    if not busy_assets:
+        return ordinary
+    return ordinary.unionByName(bars(price_series(quotes.where(is_busy))))
 
 
 def daily_bars(prices: DataFrame) -> DataFrame:

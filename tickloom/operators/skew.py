@@ -4,6 +4,7 @@ What is found here decides only how work is divided among tasks. Every row is pr
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +83,32 @@ class Skew:
         return cls(busy_keys, TimeSlices(width, cuts, tasks), tasks)
 
 
+def probe_periods(
+    rows: DataFrame, key: str, time: Column, width: timedelta
+) -> tuple[list, int | None]:
+    """The keys that overfill a task in one period of `width`, and how many tasks all rows need.
+
+    One scan of `key` and `time` estimates both from rows drawn at random. There are two tasks for
+    every `spark.tickloom.taskRows` rows, or None if one can take all.
+    """
+    limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, None) or _TASK_ROWS)
+    enough = min(_DRAWS_WHEN_BUSY, limit)
+    periods_and_total = (
+        rows.sample(enough / limit, seed=0)
+        .select(*named(key=key, time=time))
+        .dropna()
+        .withColumn("period_no", period_no("time", width))
+        .groupingSets([["key", "period_no"], []], "key", "period_no")
+        .agg(*named(draws="count(*)"))
+        .where(f"draws >= {enough}")
+        .orderBy("draws", ascending=False)
+        .take(MOST_SHARES + 1)
+    )
+    busy_keys = sorted({row.key for row in periods_and_total if row.key is not None})
+    total = max((row.draws for row in periods_and_total), default=0)
+    return busy_keys, _task_count(rows, ceil(2 * total / enough))
+
+
 def fair_shares(rows: DataFrame, tasks: int = 1) -> int:
     """Into how many equal parts work should fall, so that no partition or task stands out."""
     return min(2 * max(_shuffle_partitions(rows), tasks), MOST_SHARES)
