@@ -1,5 +1,7 @@
 """The publisher's cadence and memory, and the reports of its sends."""
 
+import logging
+import re
 from collections import defaultdict
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.executions import cached_bytes, recorded_stages
 from tests.rows import at, frame, land, message, poll
-from tests.test_streaming import Feed, run_in_thirds
+from tests.test_streaming import Feed, crash_before_commit, run_in_thirds
 from tickloom.analytics.ingest_health import delivery_counts
 from tickloom.plans.layers import delivery_report_job
 from tickloom.plans.shared_sql import POLLS
@@ -35,6 +37,12 @@ def publisher(spark, tmp_path):
     return Publisher(spark, str(tmp_path), topic, str(tmp_path / "reports"))
 
 
+@pytest.fixture
+def plain_publisher(spark, tmp_path):
+    """Without reports, and with a topic that takes every message as it comes."""
+    return Publisher(spark, str(tmp_path), FolderTopic(str(tmp_path / "topic")))
+
+
 def assert_places(sends) -> None:
     """Of (key, partition, offset) in order, keys keep their partition and offsets count up."""
     homes, offsets = {}, defaultdict(list)
@@ -159,6 +167,34 @@ def test_null_keys_are_reported_and_repeated_or_unusable_polls_are_not(publisher
     )
 
 
+def test_messages_for_a_plain_topic_are_read_only_by_its_write(spark, plain_publisher, polls):
+    with recorded_stages(spark) as stages:
+        plain_publisher.catch_up(polls.after([poll(1, ASSETS), poll(2, ASSETS)]))
+    scans = [stage for stage in stages if stage.scans]
+    assert len(scans) <= 6 and scans[-1].stored == 10
+
+
+@pytest.mark.parametrize(
+    ("kind", "delivered", "failed"), [("plain_publisher", 5, 0), ("publisher", 3, 2)]
+)
+def test_a_replayed_batch_logs_the_same_counts(request, polls, caplog, kind, delivered, failed):
+    caplog.set_level(logging.INFO, "tickloom")
+    job, stream = request.getfixturevalue(kind), polls.after([poll(1, ASSETS)])
+    job.catch_up(stream)
+    crash_before_commit(job)
+    assert job.catch_up(stream).count() == delivered
+    assert caplog.text.count(f"'delivered': {delivered}, 'failed': {failed}") == 2
+
+
+def test_batches_without_new_messages_or_without_ids_are_counted(plain_publisher, polls, caplog):
+    caplog.set_level(logging.INFO, "tickloom")
+    first, keyless = poll(1, [{"id": "a"}]), poll(None, [{}, {}])
+    for landed in ([first, first], [first], [poll(2, None)], [keyless]):
+        published = plain_publisher.catch_up(polls.after(landed))
+    assert_rows(published.select("key"), [(b"a",), (None,), (None,)])
+    assert re.findall(r"'delivered': (\d+)", caplog.text) == ["1", "0", "0", "2"]
+
+
 def test_a_message_without_a_report_fails_the_verification(publisher, polls, tmp_path):
     publisher.catch_up(polls.after([poll(1, ASSETS)]))
     land(tmp_path / "topic", [message(99, None)], MESSAGE_SCHEMA)

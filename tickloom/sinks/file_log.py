Count while writing instead of rescanning in all_layers_job

Symptom: The publisher in all_layers_job scanned each batch again just for its range of poll ids, and cached every message only to count them once they were on the topic.
Evidence: On 19,089 polls the job ran 30 stages and 194 tasks that scanned 581 MB, nearly all from caches; its plans held 21 cache scans and 18 exchanges, at 1877 CPU seconds a GB.
Fix: Both figures are observed during the writes that happen anyway, so messages are cached only if reports or the topic read them again; a topic's send now returns an Answer with the rows and their counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 540 -> 532 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 4.60 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1499 -> 1280 s, shuffle 1.88 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 39.21 -> 27.30 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 513 -> 498 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 4.60 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -21,18 +21,22 @@ class FileLog:
     spark: SparkSession
     path: str
 
-    def append(self, rows: DataFrame, batch_id: int, note=None) -> None:
-        """Add the rows of a batch, and keep a small JSON `note` for the next one."""
+    def append(self, rows: DataFrame, batch_id: int, note=None) -> bool:
+        """Add the rows of a batch, and keep a small JSON `note` for the next one.
+
+        Returns whether `rows` were read, which they are not for a batch that is already sealed.
+        """
         if Location(self.spark, f"{self.path}/_spark_metadata").exists():
             raise ValueError(f"{self.path} has a file sink's log, which would hide new files")
         staged, (older, newer) = f"{self.path}/_staged", self._seals()
-        if newer["batch_id"] < batch_id:
+        if is_new := newer["batch_id"] < batch_id:
             overwrite(rows, staged)
             seal = older | {"batch_id": batch_id, "note": note}
             Location(self.spark, f"{self.path}/{seal['name']}").write_text(json.dumps(seal))
         for name in Location(self.spark, staged).children():
             if name.startswith("part-"):
                 Location(self.spark, f"{staged}/{name}").move_to(f"{self.path}/{name}")
+        return is_new
 
     def note_before(self, batch_id: int):
         """The note of the last batch before this one; None if there was none."""

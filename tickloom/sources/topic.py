@@ -13,7 +13,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import from_instant
@@ -30,6 +30,21 @@ log = logging.getLogger(__name__)
 OnPlaced = Callable[[DataFrame], None] | None
 
 _MOST_PARTITIONS = 100_000
+_SEND_COUNTS = {"delivered": "count_if(error IS NULL)", "failed": "count(error)"}
+
+
+@dataclass(frozen=True)
+class Answer:
+    """One of the `rows` per message sent, and their `tally` if it was taken during the write."""
+
+    rows: DataFrame
+    tally: Observation | None = None
+
+    def counts(self) -> dict[str, int]:
+        """How many messages were `delivered`, and how many `failed`."""
+        if self.tally:
+            return self.tally.get
+        return self.rows.agg(*named(**_SEND_COUNTS)).first().asDict()
 
 
 @dataclass(frozen=True)
@@ -73,14 +88,18 @@ class KafkaTopic:
         options = self.from_beginning().read_options()
         return from_kafka_records(spark.read.load(format="kafka", **options))
 
-    def send(self, messages: DataFrame, batch_id: int, on_placed: OnPlaced = None) -> DataFrame:
+    def send(self, messages: DataFrame, batch_id: int, on_placed: OnPlaced = None) -> Answer:
         try:
             messages.select("key", "value").write.save(format="kafka", **self.write_options())
         except Exception:
             log.error("batch %d: %s", batch_id, {"delivered": 0, "failed": messages.count()})
             raise
         nowhere = dict.fromkeys(MESSAGE_ID, F.expr("bigint(NULL)"))
-        return _all_accepted(messages).withColumns(nowhere)
+        return Answer(_all_accepted(messages).withColumns(nowhere))
+
+    def reads_once(self) -> bool:
+        """No: the messages are counted after the sink has taken them."""
+        return False
 
     def folders(self) -> list[str]:
         return []
@@ -151,16 +170,22 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def send(self, messages: DataFrame, batch_id: int, on_placed: OnPlaced = None) -> DataFrame:
+    def send(self, messages: DataFrame, batch_id: int, on_placed: OnPlaced = None) -> Answer:
         files = FileLog(messages.sparkSession, self.path)
         answer, totals = _all_accepted(messages), None
         if self.keyed:
             answer, totals = self.keyed.place(messages, files.note_before(batch_id) or [])
             if on_placed:
                 on_placed(answer)
-        accepted = answer.where("error IS NULL").withColumn("topic", F.lit(self.name))
-        files.append(accepted.select("key", "value", "topic", *ARRIVAL), batch_id, totals)
-        return answer
+        tally = Observation()
+        counted = answer.observe(tally, *named(**_SEND_COUNTS))
+        accepted = counted.where("error IS NULL").withColumn("topic", F.lit(self.name))
+        is_new = files.append(accepted.select("key", "value", "topic", *ARRIVAL), batch_id, totals)
+        return Answer(answer, tally if is_new else None)
+
+    def reads_once(self) -> bool:
+        """Whether sending messages and counting the answer take a single pass over them."""
+        return not self.keyed
 
     def folders(self) -> list[str]:
         return [self.path]

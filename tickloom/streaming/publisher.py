@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from operator import methodcaller
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,7 +29,6 @@ _POLL_COUNTS = {
     "failed_polls": f"count_if(is_new AND {POLL_FAILED})",
     "failed_statuses": f"sort_array(collect_set(if(is_new AND {POLL_FAILED}, {_STATUS}, NULL)))",
 }
-_SEND_COUNTS = {"delivered": "count_if(error IS NULL)", "failed": "count(error)"}
 _MOST_BROADCAST_IDS = 1_000_000
 
 
@@ -89,20 +88,30 @@ class Publisher(StreamJob):
             polls.unpersist()
             caches.enter_context(cached_for_writing(answer))
 
-        self.published_polls.append(polls.select("poll_id"), batch_id)
-        with cached(self._landings(polls, batch_id)) as landings, caches:
+        id_range = self._store_ids(polls, batch_id)
+        with cached(self._landings(polls, id_range, batch_id)) as landings, caches:
             counts = landings.agg(*named(**_POLL_COUNTS)).first().asDict()
-            new_polls = _once_each(polls, landings, counts["repeated_polls"])
-            messages = caches.enter_context(cached(quote_messages(new_polls)))
+            messages = quote_messages(_once_each(polls, landings, counts["repeated_polls"]))
+            if self.reports_path or not self.topic.reads_once():
+                caches.enter_context(cached(messages))
             answer = self.topic.send(messages, batch_id, cache_in_place_of_polls)
-            self._store_reports(answer, batch_id)
-            counts |= answer.agg(*named(**_SEND_COUNTS)).first().asDict()
+            self._store_reports(answer.rows, batch_id)
+            counts |= answer.counts()
         log.info("batch %d: %s", batch_id, counts)
 
-    def _landings(self, polls: DataFrame, batch_id: int) -> DataFrame:
+    def _store_ids(self, polls: DataFrame, batch_id: int) -> tuple:
+        """Store the ids of a batch, and return the lowest and the highest from the same pass.
+
+        The union moves the rows into the session that writes them, where alone they are observed.
+        """
+        ids = self.spark.range(0).toDF("poll_id").union(polls.select("poll_id"))
+        seen, ends = Observation(), named(lowest="min(poll_id)", highest="max(poll_id)")
+        self.published_polls.append(ids.observe(seen, *ends), batch_id)
+        return seen.get["lowest"], seen.get["highest"]
+
+    def _landings(self, polls: DataFrame, id_range: tuple, batch_id: int) -> DataFrame:
         """Per poll of the batch, its `status`, its `copies` and whether it `is_new`."""
-        ids = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
-        known = self.published_polls.unsettled(batch_id).where(F.col("poll_id").between(*ids))
+        known = self.published_polls.unsettled(batch_id).where(F.col("poll_id").between(*id_range))
         landed = polls.selectExpr("poll_id", "status", "true AS landed")
         return (
             known.unionByName(landed, allowMissingColumns=True)
