@@ -126,6 +126,14 @@ def test_a_batch_is_placed_once_for_topic_reports_and_log(spark, publisher, poll
     assert [len(list(tmp_path.glob(f"{name}/part-*"))) for name in ("topic", "reports")] == [1, 1]
 
 
+def test_placing_a_small_batch_scans_it_once_beforehand(spark, tmp_path):
+    land(tmp_path / "sent", [message(0, None, key=b"a"), message(1, None)], MESSAGE_SCHEMA)
+    with recorded_stages(spark) as stages:
+        messages = FolderTopic(str(tmp_path / "sent")).read(spark)
+        _, totals = KeyedPartitions(1, keys_required=True).place(messages, [3, 4])
+    assert totals == [4, 5] and sum(stage.scans for stage in stages) == 1
+
+
 def test_the_answer_is_cached_in_place_of_the_polls(spark, publisher, polls, monkeypatch):
     earlier, large, real = cached_bytes(spark), [], FileLog.append
 

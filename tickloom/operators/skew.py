Reuse the batch's known size in delivery_report_job

Symptom: delivery_report_job counted a batch's messages per partition and then scanned them again for their total.
Evidence: On 19,089 polls it ran 34 stages that scanned 892 MB, and its plans held 62 cache scans and 44 exchanges.
Fix: The skew probe takes a row count from callers that have one, and the keyed topic passes the sum of its partition sizes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 602 -> 448 s, shuffle 0.38 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 8.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1204 -> 976 s, shuffle 2.73 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 64.68 -> 49.23 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 578 -> 493 s, shuffle 0.38 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 8.31 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -42,9 +42,13 @@ class Skew:
     tasks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, time: Column, key: str | None = None) -> "Skew":
+    def of(
+        cls, rows: DataFrame, time: Column, key: str | None = None, total: int | None = None
+    ) -> "Skew":
         """Probe `rows` with one scan of `time` and `key`, which draws some rows at random.
 
+        The rows are counted first, unless their `total` is given.
+
         A key or period is busy if it has more than a fair share of the rows, of which there are two
         per shuffle partition, or more than `spark.tickloom.busyRows` if that is set. A day has a
         period per partition, unless `spark.tickloom.sliceWidth` names their duration. A busy period
@@ -53,7 +57,7 @@ class Skew:
         There is a task for every `spark.tickloom.taskRows` rows. If that makes more tasks than
         shuffle partitions, shares and periods follow the tasks, so they do not grow with the table.
         """
-        conf, total = rows.sparkSession.conf, rows.count()
+        conf, total = rows.sparkSession.conf, rows.count() if total is None else total
         needed = ceil(total / int(conf.get(TASK_ROWS_SETTING, None) or _TASK_ROWS))
         shares, tasks = fair_shares(rows, needed), _task_count(rows, needed)
         limit, width = conf.get(BUSY_ROWS_SETTING, None), conf.get(SLICE_WIDTH_SETTING, None)

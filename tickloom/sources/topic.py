@@ -134,7 +134,7 @@ class KeyedPartitions:
         sizes = dict(routed.groupBy("lane").count().collect())
         totals = totals + [0] * (1 + self.count - len(totals))
 
-        slices = Skew.of(routed, F.col("logged_at")).slices
+        slices = Skew.of(routed, F.col("logged_at"), total=sum(sizes.values())).slices
         ordering = Ordering.by_time(["lane"], "logged_at", slices, ties=MESSAGE_ID)
         offset = F.lit(totals).cast("array<bigint>")[F.col("lane")] + F.col("turn") - 1
         place = {
